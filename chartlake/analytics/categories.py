@@ -30,7 +30,8 @@ def share_trend(silver: DataFrame, trailing_days: int = 7) -> DataFrame:
     )
     days = calendar_of(counts, "report_date").scalar()
     grid = counts.select("category_id").distinct().withColumn("report_date", F.explode(days))
-    week = Window.partitionBy("category_id").orderBy("report_date").rowsBetween(1 - trailing_days, 0)
+    over_time = Window.partitionBy("category_id").orderBy("report_date")
+    week = over_time.rowsBetween(1 - trailing_days, Window.currentRow)
     filled = (
         join_groups(grid, counts, cell, "left")
         .fillna(0, "snapshots")

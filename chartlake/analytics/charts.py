@@ -49,10 +49,10 @@ def retention(silver: DataFrame) -> DataFrame:
         .select("debut", F.col("retained").alias("observable"), F.explode(loaded_days).alias("day"))
         .where(F.col("day") >= F.col("debut"))
     )
-    cohort = [week_start("debut").alias("cohort_week"), F.datediff("day", "debut").alias("age_days")]
+    age = F.datediff("day", "debut")
     return (
         chances.join(sightings, ["debut", "day"], "left")
-        .groupBy(cohort)
+        .groupBy(week_start("debut").alias("cohort_week"), age.alias("age_days"))
         .agg(F.sum("observable").alias("observable"), total("retained").alias("retained"))
         .withColumn("retention", F.col("retained") / F.col("observable"))
     )

@@ -231,14 +231,16 @@ GROUP BY CUBE (batch_month, category_id, definition) HAVING snapshots > 0
 """
 
 DURATION_BAND_ENGAGEMENT = rf"""
-WITH parsed AS (
+WITH matched AS (
     SELECT *, regexp_extract(duration,
         '^P(?:(\d{{1,9}})D)?(?:T(?:(\d{{1,9}})H)?(?:(\d{{1,9}})M)?(?:(\d{{1,9}})S)?)?$',
-        ['d', 'h', 'm', 's']) AS part,
-        CASE WHEN concat(part.d, part.h, part.m, part.s) <> '' AND duration NOT LIKE '%T' THEN
-            ('0' || part.d)::BIGINT * 86400 + ('0' || part.h)::BIGINT * 3600
-            + ('0' || part.m)::BIGINT * 60 + ('0' || part.s)::BIGINT END AS length
+        ['d', 'h', 'm', 's']) AS unit
     FROM {_LAST_SNAPSHOTS}
+), parsed AS (
+    SELECT *, CASE WHEN concat(unit.d, unit.h, unit.m, unit.s) <> '' AND duration NOT LIKE '%T'
+        THEN ('0' || unit.d)::BIGINT * 86400 + ('0' || unit.h)::BIGINT * 3600
+            + ('0' || unit.m)::BIGINT * 60 + ('0' || unit.s)::BIGINT END AS length
+    FROM matched
 )
 SELECT category_id,
     CASE WHEN length IS NULL THEN 'unknown' WHEN length = 0 THEN 'live'

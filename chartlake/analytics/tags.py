@@ -53,7 +53,8 @@ def frequent_tags(bronze: DataFrame, share: float = 0.003, error: float = 0.001)
             F.count("*").alias("uses"),
         )
     )
-    merged = lanes.agg(
+    # With a grouping key, no tags give no row. Spark cannot combine zero sketches.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("uses").alias("total_uses"),
     )

@@ -4,19 +4,17 @@ Both models train on the dates before ``holdout_from``, and predict and are scor
 """
 
 import math
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.models.features import snapshot_examples
 from chartlake.models.outcome import Outcome
-from chartlake.operators.quantiles import exact_median
 from chartlake.plans.silver import KEY
 from chartlake.sources.scratch import materialize_measured
 
@@ -24,6 +22,28 @@ from chartlake.sources.scratch import materialize_measured
 _LARGEST_LOG_GAIN = 63 * math.log(2)
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """Fitted weights by feature name. Applying them is a plain column expression."""
+
+    weights: dict[str, float]
+    intercept: float
+
+    @classmethod
+    def fit(
+        cls, learner: LogisticRegression | LinearRegression, rows: DataFrame, features: list[str]
+    ) -> "LinearModel":
+        """Train on the ``label`` column and the named feature columns."""
+        assembler = VectorAssembler(inputCols=features, outputCol="features")
+        fitted = learner.fit(assembler.transform(rows))
+        return cls(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+
+    def margin(self) -> Column:
+        """The intercept plus the weighted features of a row."""
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
+
+
 def predict_still_trending(silver: DataFrame, holdout_from: str) -> Outcome:
     """The probability, by logistic regression, that a snapshot's video is in the next day's batch.
 
@@ -33,20 +53,19 @@ def predict_still_trending(silver: DataFrame, holdout_from: str) -> Outcome:
     day_before = F.date_sub("_batch_date", 1).cast("string").alias("_batch_date")
     # One row per calendar date at most.
     followed = F.broadcast(silver.select("_batch_date").distinct().select(day_before))
-    labelled = examples.join(followed, "_batch_date", "left_semi").withColumn(
-        "label", F.isnotnull("next_day_gain").cast("double")
+    stays = F.isnotnull("next_day_gain")
+    labelled = examples.join(followed, "_batch_date", "left_semi").withColumns(
+        {"still_trending": stays, "label": stays.cast("double")}
     )
     training, held_out = _split(labelled, holdout_from)
-    model, scored = None, held_out.withColumn("probability", F.lit(0.5))
-    if training is not None:
-        regression = LogisticRegression(maxIter=20, regParam=0.001)
-        model = Pipeline(stages=[_assembler(features), regression]).fit(training)
-        # A model that has only seen videos leave has no entry for staying.
-        chance = F.get(vector_to_array(F.col("probability")), 1)
-        scored = model.transform(held_out).withColumn("probability", F.zeroifnull(chance))
+    if training is None:
+        return Outcome(held_out.select(*KEY, "still_trending", F.lit(0.5).alias("probability")))
+
+    model = LinearModel.fit(LogisticRegression(maxIter=20, regParam=0.001), training, features)
+    scored = held_out.withColumn("probability", 1 / (1 + F.exp(-model.margin())))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
-    outcome = F.col("label").cast("boolean").alias("still_trending")
-    return Outcome(scored.select(*KEY, outcome, "probability"), {"area_under_roc": area}, model)
+    predictions = scored.select(*KEY, "still_trending", "probability")
+    return Outcome(predictions, {"area_under_roc": area}, model)
 
 
 def forecast_view_gain(silver: DataFrame, holdout_from: str) -> Outcome:
@@ -64,16 +83,14 @@ def forecast_view_gain(silver: DataFrame, holdout_from: str) -> Outcome:
     if training is None:
         return Outcome(held_out.select(*KEY, "actual_gain", F.lit(0.0).alias("predicted_gain")))
 
-    regression = LinearRegression(solver="normal", regParam=0.001)
-    model = Pipeline(stages=[_assembler(features), regression]).fit(training)
-    log_gain = F.least(F.greatest("prediction", F.lit(0)), F.lit(_LARGEST_LOG_GAIN))
-    scored = model.transform(held_out).withColumn("predicted_gain", F.expm1(log_gain))
-    median_gain = exact_median(training, [], "actual_gain", "median_gain").first()[0]
-    errors = scored.agg(
+    model = LinearModel.fit(LinearRegression(solver="normal", regParam=0.001), training, features)
+    log_gain = F.least(F.greatest(model.margin(), F.lit(0)), F.lit(_LARGEST_LOG_GAIN))
+    median_gain = training.agg(F.percentile_approx("actual_gain", 0.5)).first()[0]
+    errors = held_out.agg(
         F.avg(F.abs(F.col("label") - log_gain)).alias("model_error"),
         F.avg(F.abs(F.col("label") - math.log1p(median_gain))).alias("constant_error"),
     )
-    predictions = scored.select(*KEY, "actual_gain", "predicted_gain")
+    predictions = held_out.select(*KEY, "actual_gain", F.expm1(log_gain).alias("predicted_gain"))
     return Outcome(predictions, errors.first().asDict(), model)
 
 
@@ -82,7 +99,3 @@ def _split(examples: DataFrame, holdout_from: str) -> tuple[DataFrame | None, Da
     is_early = F.col("_batch_date") < holdout_from
     stored, counted = materialize_measured(examples, early=F.count_if(is_early))
     return stored.where(is_early) if counted["early"] else None, stored.where(~is_early)
-
-
-def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=features, outputCol="features")

@@ -2,8 +2,8 @@
 
 import logging
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
@@ -11,11 +11,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """Predictions for the held-out rows, and their scores. Without training rows there is no model."""
+    """Predictions for the held-out rows, their scores, and the model if one could be trained."""
 
     predictions: DataFrame
     scores: dict[str, float | None] = field(default_factory=dict)
-    model: Transformer | None = None
+    model: Any = None
 
     def reported(self, label: str) -> DataFrame:
         """Log the scores under ``label``, and return the predictions."""

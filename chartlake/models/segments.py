@@ -28,18 +28,16 @@ def segment_channels(silver: DataFrame, segments: int = 6, seed: int = 0) -> Dat
     """``channel_features`` and each channel's k-means segment, with all features scaled alike."""
     channels, stats = materialize_measured(
         channel_features(silver),
-        channels=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in FEATURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in FEATURES},
     )
-    if not stats["channels"]:
-        return channels.withColumn("segment", F.lit(0))
     scaled = [
         (F.col(name) - stats[f"mean_{name}"]) / stats[f"spread_{name}"]
-        if stats[f"spread_{name}"] > _SMALLEST_SPREAD
-        else F.lit(0.0)
         for name in FEATURES
+        if (stats[f"spread_{name}"] or 0) > _SMALLEST_SPREAD
     ]
+    if not scaled:
+        return channels.withColumn("segment", F.lit(0))
     points = channels.withColumn("features", array_to_vector(F.array(*scaled)))
     clustering = KMeans(k=segments, maxIter=50, tol=0.005, seed=seed, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")

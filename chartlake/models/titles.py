@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from chartlake.functions.measures import latest_known
 from chartlake.functions.text import words
 from chartlake.models.outcome import Outcome
+from chartlake.operators.batches import number_batches
 from chartlake.sources.scratch import materialize, materialize_measured
 
 # The models weigh this many of the commonest words, which bounds their size.
 VOCABULARY_SIZE = 1 << 18
 # Stands for a title without words, so that every title has a feature. It cannot be a word itself.
 _NO_WORDS = "(no words)"
+# A title teaches a topic nothing once its share in that topic is below this.
+_NEGLIGIBLE_SHARE = 0.001
 
 
 def classify_category(silver: DataFrame, holdout_from: str) -> Outcome:
@@ -26,7 +29,9 @@ def classify_category(silver: DataFrame, holdout_from: str) -> Outcome:
     all others. ``accuracy`` is measured on those of them that have a category.
     """
     videos = silver.groupBy("video_id").agg(
-        latest_known("video_title"), latest_known("category_id"), F.min("_batch_date").alias("debut")
+        latest_known("video_title"),
+        latest_known("category_id"),
+        F.min("_batch_date").alias("debut"),
     )
     is_example = F.isnotnull("category_id") & (F.col("debut") < holdout_from)
     videos, counted = materialize_measured(
@@ -40,7 +45,7 @@ def classify_category(silver: DataFrame, holdout_from: str) -> Outcome:
 
     indexer = StringIndexer(inputCol="category_id", outputCol="label").fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category")
-    stages = [_word_counter(), NaiveBayes(smoothing=0.3), naming.setLabels(indexer.labels)]
+    stages = [_word_counter(), _naive_bayes(), naming.setLabels(indexer.labels)]
     model = Pipeline(stages=stages).fit(indexer.transform(training))
     predictions = model.transform(held_out).select("video_id", "category_id", "predicted_category")
     correct = (F.col("category_id") == F.col("predicted_category")).cast("int")
@@ -50,65 +55,79 @@ def classify_category(silver: DataFrame, holdout_from: str) -> Outcome:
 def title_topics(silver: DataFrame, topics: int = 12, iterations: int = 12) -> DataFrame:
     """Per date and topic: its keywords, its snapshots and their share of the date's chart.
 
-    A title is too short to mix topics, so each has one. Snapshots whose title has no words are
-    reported under a null topic, which makes a date's shares add up to 1. ``share_change`` is the
-    difference from the previous batch, and null for the first.
+    A title is too short to mix topics, so each has one. Snapshots whose title shares no word with
+    another are reported under a null topic, which makes a date's shares add up to 1.
+    ``share_change`` is the difference from the previous batch, and null for the first.
     """
-    titled = materialize(
+    # Each distinct title is one document, however many videos bear it on however many dates.
+    titles = materialize(
         silver.groupBy("video_title", "_batch_date")
         .agg(F.count("*").alias("snapshots"))
         .groupBy("video_title")
         .agg(F.collect_list(F.struct("_batch_date", "snapshots")).alias("dates"))
-        .select(_title_words(), "dates")
+        .select(words("video_title").alias("words"), "dates")
     )
-    has_words = F.col("words")[0] != _NO_WORDS
-    daily = titled.where(~has_words).select(F.inline("dates"), F.lit(None).cast("int").alias("topic"))
-    keywords = F.lit(None).cast("string")
-    if not titled.where(has_words).isEmpty():
-        counter = _word_counter().fit(titled.where(has_words))
-        titles = materialize(counter.transform(titled.where(has_words)))
-        model = _fit_mixture(titles, topics, iterations)
-        assigned = model.transform(titles)
-        daily = daily.union(assigned.select(F.inline("dates"), F.col("prediction").cast("int")))
-        keywords = F.lit(_keywords(model, counter.vocabulary))[F.col("topic")]
-    return _topic_shares(daily).select(
-        "_batch_date", "topic", keywords.alias("keywords"), "snapshots", "share", "share_change"
+    counts = materialize(
+        assign_topics(titles, topics, iterations)
+        .select("topic", "keywords", F.inline("dates"))
+        .groupBy("_batch_date", "topic", "keywords")
+        .agg(F.sum("snapshots").alias("snapshots"))
+    )
+    share = F.col("snapshots") / F.sum("snapshots").over(Window.partitionBy("_batch_date"))
+    batch_before = Window.partitionBy("topic").orderBy("batch_no").rangeBetween(-1, -1)
+    change = F.col("share") - F.zeroifnull(F.sum("share").over(batch_before))
+    return (
+        number_batches(counts)
+        .withColumn("share", share)
+        .withColumn("share_change", F.when(F.col("batch_no") > 1, change))
+        .drop("batch_no")
+    )
+
+
+def assign_topics(documents: DataFrame, topics: int, iterations: int) -> DataFrame:
+    """Discover topics in rows of ``words``, and add each row's ``topic`` and its ``keywords``.
+
+    A word that only one row has relates it to nothing. Rows without other words get no topic.
+    """
+    counter = _word_counter().setMinDF(2).setBinary(True).fit(documents)
+    if not counter.vocabulary:
+        none = F.lit(None)
+        return documents.withColumns({"topic": none.cast("int"), "keywords": none.cast("string")})
+    counted = materialize(counter.transform(documents))
+    related = F.array_size(F.unwrap_udt("features")["values"]) > 0
+    model = _fit_mixture(counted.where(related), topics, iterations)
+    topic = F.when(related, F.col("prediction").cast("int"))
+    keywords = F.get(F.lit(_keywords(model, counter.vocabulary)), topic)
+    return model.transform(counted).select(
+        *documents.columns, topic.alias("topic"), keywords.alias("keywords")
     )
 
 
-def _fit_mixture(titles: DataFrame, topics: int, iterations: int) -> NaiveBayesModel:
+def _fit_mixture(documents: DataFrame, topics: int, iterations: int) -> NaiveBayesModel:
     """Fit a mixture of multinomials by expectation maximisation (Nigam et al., 2000).
 
-    Titles start in arbitrary topics. Each iteration fits naive Bayes to all titles, with every
-    title divided among the topics as the model before it suggests. No title is shuffled.
+    Each iteration fits naive Bayes to all documents, with each divided among the topics as the
+    model before it suggests, or at first arbitrarily. Only word totals are shuffled.
     """
-    learner = NaiveBayes(smoothing=0.1, weightCol="weight")
-    start = F.pmod(F.xxhash64("words"), F.lit(topics))
-    model = learner.fit(titles.withColumns({"label": start, "weight": F.lit(1.0)}))
+    learner = _naive_bayes().setWeightCol("weight")
+    arbitrary = -F.log((F.pmod(F.xxhash64("words", "label"), F.lit(1000)) + 1) / 1001) / topics
+    everywhere = documents.withColumn("label", F.explode(F.lit(list(range(topics)))))
+    model = learner.fit(everywhere.withColumn("weight", arbitrary))
     for _ in range(iterations):
         shares = F.posexplode(vector_to_array(F.col("probability"))).alias("label", "weight")
-        model = learner.fit(model.transform(titles).select("features", shares))
+        divided = model.transform(documents).select("features", shares)
+        model = learner.fit(divided.where(F.col("weight") >= _NEGLIGIBLE_SHARE))
     return model
 
 
 def _keywords(model: NaiveBayesModel, vocabulary: list[str], count: int = 5) -> list[str]:
     """For each topic, the words that do most to set it apart from titles in general."""
-    log_shares = model.theta.toArray()
-    overall = np.exp(model.pi.toArray()) @ np.exp(log_shares)
-    distinction = np.exp(log_shares) * (log_shares - np.log(overall))
+    shares = np.exp(model.theta.toArray())
+    overall = np.exp(model.pi.toArray()) @ shares
+    distinction = shares * np.log(shares / overall)
     return [" ".join(vocabulary[word] for word in np.argsort(-row)[:count]) for row in distinction]
 
 
-def _topic_shares(daily: DataFrame) -> DataFrame:
-    """Shares and their changes, from at most one row per date and topic."""
-    counts = materialize(daily.groupBy("_batch_date", "topic").agg(F.sum("snapshots").alias("snapshots")))
-    share = F.col("snapshots") / F.sum("snapshots").over(Window.partitionBy("_batch_date"))
-    batch_before = Window.partitionBy("topic").orderBy("batch_no").rangeBetween(-1, -1)
-    change = F.col("share") - F.zeroifnull(F.sum("share").over(batch_before))
-    shares = number_batches(counts).withColumn("share", share)
-    return shares.withColumn("share_change", F.when(F.col("batch_no") > 1, change))
-
-
 def _title_words() -> Column:
     found = F.nullif(words("video_title"), F.array().cast("array<string>"))
     return F.coalesce(found, F.array(F.lit(_NO_WORDS))).alias("words")
@@ -116,3 +135,8 @@ def _title_words() -> Column:
 
 def _word_counter() -> CountVectorizer:
     return CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+
+
+def _naive_bayes() -> NaiveBayes:
+    # Titles have few words, which the usual smoothing of 1 would drown.
+    return NaiveBayes(smoothing=0.3)

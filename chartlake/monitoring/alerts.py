@@ -4,6 +4,7 @@ Windows are aligned to 1970-01-01 00:00 UTC and include their start but not thei
 when its aggregate is strictly above its threshold. Null values and empty windows count for nothing.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.constants import translate
 from chartlake.functions.times import add_minutes, time_slot
 from chartlake.operators.joins import Lookup
 
@@ -29,6 +31,10 @@ class AlertRule:
     threshold: int
     severity: int
 
+    def __post_init__(self) -> None:
+        if self.aggregation not in AGGREGATIONS:
+            raise ValueError(f"{self.aggregation!r} is not one of {AGGREGATIONS}")
+
 
 FAILED_RUNS = AlertRule("PipelineFailedRuns", "Total", 15, 5, threshold=0, severity=1)
 SUCCEEDED_RUNS = AlertRule("PipelineSucceededRuns", "Total", 15, 5, threshold=0, severity=3)
@@ -45,26 +51,24 @@ def evaluate_windows(points: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
     """
     if len({rule.metric for rule in rules}) != len(rules):
         raise ValueError("several rules on one metric belong in a table for rule_table_alerts")
-    measured = points.dropna(subset="value")
+    metrics_by_shape = defaultdict(list)
+    for rule in rules:
+        metrics_by_shape[rule.window_minutes, rule.slide_minutes].append(rule.metric)
     windowed = [
-        measured.where(F.col("metric") == rule.metric).select(
-            "feed_id",
-            "metric",
-            F.window("ts", f"{rule.window_minutes} minutes", f"{rule.slide_minutes} minutes"),
-            "value",
+        points.where(F.col("metric").isin(metrics) & F.isnotnull("value")).select(
+            "feed_id", "metric", F.window("ts", f"{length} minutes", f"{slide} minutes"), "value"
         )
-        for rule in rules
+        for (length, slide), metrics in metrics_by_shape.items()
     ]
     summaries = (
         reduce(DataFrame.union, windowed).groupBy("feed_id", "metric", "window").agg(*_summary())
     )
-    conditions = F.create_map(*[part for rule in rules for part in _condition_entry(rule)])
-    condition = conditions[F.col("metric")]
+    condition = translate("metric", {rule.metric: _condition(rule) for rule in rules})
     described = summaries.withColumns(
         {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         | {name: condition[name] for name in ("aggregation", "threshold", "severity")}
     )
-    return _judged(described)
+    return _compared(described)
 
 
 def window_alerts(points: DataFrame, rule: AlertRule) -> DataFrame:
@@ -108,7 +112,7 @@ def rule_table_alerts(points: DataFrame, rules: DataFrame) -> DataFrame:
         )
         .withColumns({"window_start": start, "window_end": add_minutes(start, length)})
     )
-    return _judged(windows).where("firing").select("rule_name", *ALERT_COLUMNS)
+    return _compared(windows).where("firing").select("rule_name", *ALERT_COLUMNS)
 
 
 def incidents(points: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
@@ -117,8 +121,7 @@ def incidents(points: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     It fires when its first window ends, and resolves when the first quiet window after it does.
     A feed has at most one window per slide, however many points it sends.
     """
-    slides = [F.lit(part) for rule in rules for part in (rule.metric, rule.slide_minutes)]
-    slide = F.create_map(*slides)[F.col("metric")]
+    slide = translate("metric", {rule.metric: rule.slide_minutes for rule in rules})
     in_order = Window.partitionBy("feed_id", "metric").orderBy("window_start")
     quiet_windows_before = time_slot("window_start", slide) - F.row_number().over(in_order)
     return (
@@ -146,17 +149,15 @@ def _summary() -> list[Column]:
     ]
 
 
-def _condition_entry(rule: AlertRule) -> tuple[Column, Column]:
-    if rule.aggregation not in AGGREGATIONS:
-        raise ValueError(f"{rule.aggregation!r} is not one of {AGGREGATIONS}")
-    return F.lit(rule.metric), F.struct(
+def _condition(rule: AlertRule) -> Column:
+    return F.struct(
         F.lit(rule.aggregation).alias("aggregation"),
         F.lit(rule.threshold).cast("long").alias("threshold"),
         F.lit(rule.severity).alias("severity"),
     )
 
 
-def _judged(windows: DataFrame) -> DataFrame:
+def _compared(windows: DataFrame) -> DataFrame:
     """Add ``observed`` and ``firing``. A mean is compared as a sum, so rounding cannot tip it."""
     is_mean = F.col("aggregation") == "Average"
     amount = F.when(is_mean, F.col("Total"))

@@ -54,6 +54,16 @@ def activity_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.activity_reliability(activities, load(spark, data_dir, "batch_runs"))
 
 
+def timeout_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each feed's steps come to their time limits."""
+    return runs.timeout_headroom(load(spark, data_dir, "activity_runs"))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that broke the rule of one run per feed at a time."""
+    return runs.overlapping_runs(load(spark, data_dir, "batch_runs"))
+
+
 def rerun_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run traced back to its original, with the attempts and time that recovery took."""
     return runs.rerun_chains(load(spark, data_dir, "batch_runs"))

@@ -100,6 +100,25 @@ FROM (SELECT *, count(code) OVER (PARTITION BY batch_date, activity, code) AS fr
 GROUP BY ALL
 """
 
+TIMEOUT_HEADROOM = """
+SELECT feed_id, activity, limit_seconds, count(*) AS attempts,
+    count(*) FILTER (took > 0.8 * limit_seconds) AS near_limit, max(took) AS worst_seconds,
+    1 - worst_seconds / limit_seconds AS headroom
+FROM (SELECT DISTINCT *, epoch(ended_at - started_at) AS took,
+        if(activity = 'silver', 900, 600) AS limit_seconds FROM activity_runs)
+WHERE activity IN ('bronze', 'silver', 'gold', 'optimize') AND ended_at IS NOT NULL
+GROUP BY feed_id, activity, limit_seconds
+"""
+
+OVERLAPPING_RUNS = """
+WITH lasting AS (FROM batch_runs WHERE coalesce(ended_at > started_at, true))
+SELECT run.run_id, run.feed_id, run.batch_date, run.started_at, count(*) AS other_runs
+FROM lasting run JOIN lasting other USING (feed_id)
+WHERE (other.started_at, other.run_id) < (run.started_at, run.run_id)
+    AND coalesce(other.ended_at > run.started_at, true)
+GROUP BY ALL
+"""
+
 RERUN_CHAINS = """
 WITH RECURSIVE chain(run_id, root_run_id, attempt) AS (
     SELECT run_id, run_id, 1 FROM batch_runs run

@@ -1,18 +1,24 @@
 """How reliably and how fast runs and their steps finish."""
 
+from collections.abc import Mapping
 from datetime import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.constants import translate
 from chartlake.functions.times import at_utc_time, seconds_between
 from chartlake.operators.graphs import trace_roots
 from chartlake.operators.joins import Lookup, join_groups
 from chartlake.operators.quantiles import exact_quantiles
+from chartlake.operators.running import running
 from chartlake.sources.scratch import materialize
 
 DELIVERY_DEADLINE = time(6, 30)
 
+# How many seconds each Spark step of a run is allowed.
+STEP_LIMITS = {"bronze": 600, "silver": 900, "gold": 600, "optimize": 600}
+
 
 def delivery_report(runs: DataFrame, deadline: time = DELIVERY_DEADLINE) -> DataFrame:
     """Per feed, the dates delivered by the UTC ``deadline``, later or never, and its run time.
@@ -68,6 +74,56 @@ def activity_reliability(activities: DataFrame, runs: DataFrame) -> DataFrame:
     return join_groups(outcomes, exact_quantiles(steps, group, "seconds", shares), group, "left")
 
 
+def timeout_headroom(
+    activities: DataFrame, limits: Mapping[str, int] = STEP_LIMITS, warn_share: float = 0.8
+) -> DataFrame:
+    """Per feed and time-limited step, how close its finished attempts came to that limit.
+
+    ``near_limit`` counts those that used more than ``warn_share`` of it, including any that went
+    over. ``headroom`` is the share of the limit that the slowest one left unused.
+    """
+    limit, seconds = F.col("limit_seconds"), F.col("seconds")
+    finished = activities.select(
+        "activity_run_id",
+        "feed_id",
+        "activity",
+        translate("activity", limits).alias("limit_seconds"),
+        seconds_between("started_at", "ended_at").alias("seconds"),
+    ).dropna()
+    return (
+        finished.distinct()
+        .groupBy("feed_id", "activity", "limit_seconds")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(seconds > warn_share * limit).alias("near_limit"),
+            F.max(seconds).alias("worst_seconds"),
+            (1 - F.max(seconds) / limit).alias("headroom"),
+        )
+    )
+
+
+def overlapping_runs(runs: DataFrame) -> DataFrame:
+    """The runs that began while others of their feed were going, and how many others.
+
+    Tables take one writer at a time, so the dates of these runs are worth loading again. Runs are
+    not compared in pairs: a sweep over time adds one at each start and takes one off at each end.
+    """
+    lasting = runs.where(F.isnull("ended_at") | (F.col("ended_at") > F.col("started_at")))
+    edges = F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change")),
+    )
+    events = lasting.select("run_id", "feed_id", "batch_date", F.inline(edges)).dropna(subset="at")
+    swept = running(events, ["at", "change", "run_id"], ["feed_id"], sums={"going": "change"})
+    return swept.where((F.col("change") == 1) & (F.col("going") > 1)).select(
+        "run_id",
+        "feed_id",
+        "batch_date",
+        F.col("at").alias("started_at"),
+        (F.col("going") - 1).alias("other_runs"),
+    )
+
+
 def rerun_chains(runs: DataFrame) -> DataFrame:
     """For each run: its original run, its attempt number, its chain's size and first success.
 

@@ -22,11 +22,8 @@ def latest_batch(df: DataFrame, column: str = "_batch_date") -> DataFrame:
 
 
 def within_batches_of(df: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose batch also occurs in ``other``; files outside its span are skipped."""
-    dates = other.select("_batch_date").distinct()
-    first, last = (dates.agg(bound("_batch_date")).scalar() for bound in (F.min, F.max))
-    spanned = df.where(F.col("_batch_date").between(first, last))
-    return spanned.join(F.broadcast(dates), "_batch_date", "left_semi")
+    """The rows of ``df`` whose batch is also in ``other``, by a filter that reaches the scan."""
+    return df.where(F.col("_batch_date").isin(distinct_dates(other)))
 
 
 def number_batches(df: DataFrame) -> DataFrame:

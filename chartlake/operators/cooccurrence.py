@@ -76,7 +76,8 @@ class Cooccurrence:
         base = uniform
         for done in range(1, iterations + 1):
             base = (1 - damping + damping * self._isolated_count * base) * uniform
-            scores = _pass_scores(scores, pools).withColumn("score", base + damping * F.col("score"))
+            received = _pass_scores(scores, pools)
+            scores = received.withColumn("score", base + damping * F.col("score"))
             if done % _ITERATIONS_PER_JOB == 0:
                 scores = materialize(scores)
         isolated = self.members.where(F.col("strength") == 0).select("member", F.lit(base))

@@ -9,7 +9,7 @@ from chartlake.errors import GateFailed
 
 
 def verdicts(observations: DataFrame, check_name: str, passed: Column) -> DataFrame:
-    """Name a check and judge each row of its ``observed`` numbers."""
+    """Label ``observed`` numbers with the name of their check and whether they pass it."""
     return observations.select(F.lit(check_name).alias("check_name"), "*", passed.alias("passed"))
 
 

@@ -29,6 +29,18 @@ def upsert(
     return staying.unionByName(source).select(*target.columns)
 
 
+def within_span_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose keys lie between the least and the greatest in ``other``.
+
+    Put before a join on these keys, this lets the scan skip files that cannot hold a match. The
+    bounds are fetched first, because Parquet statistics are only compared with literals.
+    """
+    spans = other.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
+    for key, (least, greatest) in spans.toArrow().to_pylist()[0].items():
+        df = df.where(F.col(key).between(least, greatest))
+    return df
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -33,7 +33,9 @@ def running(
         *[aggregate(value).alias(name) for name, value, aggregate, _ in measures]
     )
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = {f"_before_{name}": aggregate(name).over(before) for name, _, aggregate, _ in measures}
+    offsets = {
+        f"_before_{name}": aggregate(name).over(before) for name, _, aggregate, _ in measures
+    }
     # Only the first group of a range can have begun earlier: at most one row per range remains.
     carried = subtotals.withColumns(offsets).select(*keys, "_range", *offsets)
     carried = carried.dropna(how="all", subset=list(offsets))

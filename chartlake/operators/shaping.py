@@ -38,7 +38,7 @@ def explode_fields(
 
 def cast_counters(df: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
     """Turn text into 64-bit counts. A missing one is 0; so is a bad one, unless ``strict``."""
-    return df.withColumns({name: F.coalesce(parse_count(name, strict), F.lit(0)) for name in columns})
+    return df.withColumns({name: F.zeroifnull(parse_count(name, strict)) for name in columns})
 
 
 def trim_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,14 +1,14 @@
 """A Z-order curve over columns of any sortable type, so that one sort clusters them all."""
 
-import json
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.constants import constant
+
 # With this many rows, a bucket edge is within 1% of its true rank for all but 1 in 10^11 tables.
 SAMPLE_ROWS = 131_072
 
@@ -23,61 +23,58 @@ class ZCurve:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], bits: int = 8) -> "ZCurve":
         """Estimate the cuts from a sample of bounded size, as a range partitioner does."""
-        if bits * len(columns) > 63:
-            raise ValueError("the interleaved buckets must fit in a 64-bit integer")
+        if bits > 16 or bits * len(columns) > 63:
+            raise ValueError("a curve has at most 16 bits per column and 63 in all")
         fraction = min(1.0, SAMPLE_ROWS / max(df.count(), 1))
-        sample = df.select(*columns).sample(fraction, seed=0).repartition(1)
-        edges = reduce(DataFrame.union, [_edges(sample, name, 1 << bits) for name in columns])
-        cuts: dict[str, list[str | None]] = {name: [None] * ((1 << bits) - 1) for name in columns}
-        for name, first, last, value in edges.collect():
-            cuts[name][first:last] = [value] * (last - first)
-        return cls(cuts, bits)
+        sample = df.select(*columns).sample(fraction, seed=0)
+        ordered = sample.agg(
+            F.count("*").alias("_sampled"),
+            *[F.sort_array(F.collect_list(name)).alias(name) for name in columns],
+        )
+        cuts = ordered.select(*[_cuts(name, 1 << bits).alias(name) for name in columns]).first()
+        return cls(cuts.asDict(), bits)
 
     def locate(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_bucket`` for each column, and their interleaved bits as ``z_value``."""
-        buckets = {name: f"{name}_bucket" for name in self.cuts}
-        cuts = {
-            name: F.from_json(F.lit(json.dumps(values)), "array<string>").cast(
-                f"array<{df.schema[name].dataType.simpleString()}>"
-            )
-            for name, values in self.cuts.items()
-        }
-        # A binary search for the number of cuts below each value: one step per bit, no join.
-        located = df.withColumns({bucket: F.lit(0) for bucket in buckets.values()})
-        for bit in reversed(range(self.bits)):
-            located = located.withColumns(
-                {
-                    bucket: _search_step(F.col(name), cuts[name], F.col(bucket), 1 << bit)
-                    for name, bucket in buckets.items()
-                }
-            )
-        return located.withColumn("z_value", interleave(list(buckets.values()), self.bits))
+        for name in self.cuts:
+            df = self._with_bucket(df, name)
+        buckets = [f"{name}_bucket" for name in self.cuts]
+        return df.withColumn("z_value", interleave(buckets, self.bits))
+
+    def _with_bucket(self, df: DataFrame, name: str) -> DataFrame:
+        """Count the cuts below each value by binary search: one step per bit, and no join."""
+        value, target = F.col(name), f"{name}_bucket"
+        bucket = F.col(target)
+        value_type = df.schema[name].dataType.simpleString()
+        cuts = constant(self.cuts[name], "array<string>").cast(f"array<{value_type}>")
+        df = df.withColumn(target, F.lit(0))
+        for step in (1 << bit for bit in reversed(range(self.bits))):
+            stays = value <= F.get(cuts, bucket.bitwiseOR(step - 1))
+            df = df.withColumn(target, F.when(stays, bucket).otherwise(bucket.bitwiseOR(step)))
+        return df.withColumn(target, F.when(value.isNull(), 0).otherwise(bucket))
 
 
 def interleave(columns: Sequence[str], bits: int) -> Column:
-    """Merge the low ``bits`` of integer columns, most significant first and in column order."""
-    placed = [
-        F.shiftleft(F.getbit(name, F.lit(bit)).cast("long"), bit * len(columns) + offset)
-        for offset, name in enumerate(reversed(columns))
-        for bit in range(bits)
+    """Merge the low ``bits`` of integer columns, most significant first and in column order.
+
+    One table lookup per column keeps the generated code small enough for the JVM to compile.
+    """
+    width = len(columns)
+    spaced_out = [
+        sum((number >> bit & 1) << (bit * width) for bit in range(bits))
+        for number in range(1 << bits)
     ]
-    return reduce(operator.add, placed)
-
-
-def _edges(sample: DataFrame, name: str, buckets: int) -> DataFrame:
-    """The sampled values at which buckets end, each with the range of cuts that it fills."""
-    rank = F.row_number().over(Window.orderBy(name)).cast("long")
-    size = F.count("*").over(Window.partitionBy())
-    ranked = sample.select(
-        F.lit(name),
-        F.floor((rank - 1) * buckets / size).alias("first"),
-        F.least(F.floor(rank * buckets / size), F.lit(buckets - 1)).alias("last"),
-        F.col(name).cast("string"),
-    )
-    return ranked.where(F.col("first") < F.col("last"))
-
-
-def _search_step(value: Column, cuts: Column, bucket: Column, step: int) -> Column:
-    cut = F.get(cuts, bucket + (step - 1))
-    above_cut = value.isNotNull() & F.coalesce(value > cut, F.lit(True))
-    return bucket + above_cut.cast("int") * step
+    table = constant(spaced_out, "array<bigint>")
+    placed = [F.shiftleft(F.get(table, name), shift) for shift, name in enumerate(columns[::-1])]
+    return reduce(lambda merged, part: merged.bitwiseOR(part), placed)
+
+
+def _cuts(name: str, buckets: int) -> Column:
+    """The value that ends each bucket but the last, from the sorted non-null values."""
+    values, size = F.col(name), F.col("_sampled")
+    nulls = size - F.array_size(values)
+
+    def last_of(bucket: Column) -> Column:
+        return F.get(values, (F.ceil(bucket * size / buckets) - 1 - nulls).cast("int"))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(buckets - 1)), last_of).cast("array<string>")

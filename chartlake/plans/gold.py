@@ -79,7 +79,8 @@ def publish_gold(
     now = datetime.now(UTC)
 
     def rebuild(name: str) -> int:
-        return lake.gold(name).overwrite(stamp_lineage(GOLD_TABLES[name](source), "gold", now))
+        report = stamp_lineage(GOLD_TABLES[name](source), "gold", now)
+        return lake.gold(name).overwrite(report).rows
 
     return dict(zip(names, run_together(lake.spark, rebuild, names)))
 
@@ -93,7 +94,7 @@ def refresh_channels(lake: Lake, silver: DataFrame, changed: DataFrame) -> int:
     table = lake.gold("gold_top_channels")
     touched = Lookup(changed.select(*CHANNEL).distinct(), CHANNEL)
     refreshed = stamp_lineage(channel_stats(touched.join_to(silver, "left_semi")), "gold")
-    return table.overwrite(touched.join_to(table.read(), "left_anti").unionByName(refreshed))
+    return table.overwrite(touched.join_to(table.read(), "left_anti").unionByName(refreshed)).rows
 
 
 def _total_views() -> Column:

@@ -48,7 +48,7 @@ def maintain_layout(
         expired = expired_files(listing, listing.where("is_live"), datetime.now(UTC))
     return MaintenanceReport(
         {table.name: rows for table, rows in zip(tables, verified)},
-        expired_list(lake).overwrite(expired),
+        expired_list(lake).overwrite(expired).rows,
     )
 
 

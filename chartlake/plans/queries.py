@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import GateFailed
 from chartlake.functions.measures import total
-from chartlake.operators.batches import filter_batch
+from chartlake.operators.batches import filter_batch, latest_batch
 from chartlake.operators.joins import upsert
 from chartlake.plans import bronze, daily, gold, maintenance, runbook, silver
 from chartlake.sources import schemas
 from chartlake.sources.datasets import LISTING_TIME, load, restore_raw_zone
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw_zone import RawZone
+from chartlake.sources.scratch import materialize
 from chartlake.storage.inventory import expired_files
 
 _GOLD_GROUPS = {
@@ -157,7 +158,7 @@ def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     before = _silver_rows(spark, data_dir)
     gold.publish_gold(lake, before, names=("gold_top_channels",))
     corrections = load(spark, data_dir, "snapshot_updates").dropna(subset="video_id")
-    written = silver.as_silver(silver.best_snapshots(corrections))
+    written = materialize(silver.as_silver(silver.best_snapshots(corrections)))
     replaced = before.join(written, silver.KEY, "left_semi")
     gold.refresh_channels(lake, upsert(before, written, silver.KEY), written.unionByName(replaced))
     return lake.gold("gold_top_channels").read_registered().drop("_gold_updated_at")
@@ -239,6 +240,11 @@ def latest_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runbook.latest_batch_summary(load(spark, data_dir, "video_snapshots"))
 
 
+def latest_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots of the latest batch, with all of silver's columns: what is trending now."""
+    return latest_batch(_silver_rows(spark, data_dir))
+
+
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-viewed snapshots."""
     return runbook.top_videos(_silver_rows(spark, data_dir))

@@ -16,6 +16,10 @@ from chartlake.storage.queries_sql import EXPIRED_FILES
 _PUBLISH_MONTH = """year(timezone('UTC', published_at))::INT AS published_year,
     month(timezone('UTC', published_at))::INT AS published_month"""
 
+_SILVER_VALUES = f"""video_id, published_at, channel_id, video_title, channel_title, category_id,
+    view_count, like_count, comment_count, duration, definition, {_PUBLISH_MONTH},
+    timezone('UTC', published_at)::DATE AS published_date, {RATE} AS engagement_rate"""
+
 _LAST_LANDED_ITEMS = f"""(FROM {LANDED_ITEMS}
     WHERE _batch_date = (SELECT max(batch_date) FROM landed_files WHERE {is_date("batch_date")}))"""
 
@@ -61,12 +65,7 @@ FROM (SELECT *, [len(item.snippet.tags) FOR item IN items] AS tag_counts FROM {L
 WHERE NOT is_corrupt GROUP BY _batch_date
 """
 
-REFINE_SILVER = f"""
-SELECT video_id, published_at, channel_id, video_title, channel_title, category_id, view_count,
-    like_count, comment_count, duration, definition, {_PUBLISH_MONTH},
-    timezone('UTC', published_at)::DATE AS published_date, {RATE} AS engagement_rate, _batch_date
-FROM {best_of(past_id_gate(BRONZE_ITEMS))}
-"""
+REFINE_SILVER = f"SELECT {_SILVER_VALUES}, _batch_date FROM {best_of(past_id_gate(BRONZE_ITEMS))}"
 
 MERGE_SILVER_BATCH = f"""
 WITH batch AS (
@@ -129,8 +128,11 @@ WITH contents AS (
     SELECT gold_table AS table_name, total_views FROM ({PUBLISH_GOLD})
     UNION ALL SELECT 'silver_videos', view_count FROM video_snapshots
 ), tables AS (
-    SELECT table_name, count(*) AS row_count, sum(total_views)::BIGINT AS total_views
-    FROM contents GROUP BY table_name
+    SELECT table_name, count(total_views) AS row_count,
+        coalesce(sum(total_views), 0)::BIGINT AS total_views
+    FROM unnest(['silver_videos', 'gold_top_channels', 'gold_trending_monthly',
+        'gold_category_stats', 'gold_daily_summary']) names(table_name)
+    LEFT JOIN contents USING (table_name) GROUP BY table_name
 )
 SELECT table_name, row_count, total_views, count(path) AS expired_files,
     coalesce(sum(size_bytes), 0)::BIGINT AS expired_bytes
@@ -177,6 +179,11 @@ WITH latest AS (FROM video_snapshots QUALIFY rank() OVER (ORDER BY _batch_date D
 SELECT any_value(_batch_date) AS latest_batch, count(*) AS videos_in_latest_batch FROM latest
 """
 
+LATEST_CHART = f"""
+SELECT {_SILVER_VALUES}, _batch_date, _silver_processed_at, 'silver' AS _layer
+FROM video_snapshots QUALIFY rank() OVER (ORDER BY _batch_date DESC) = 1
+"""
+
 TOP_VIDEOS = f"""
 SELECT (row_number() OVER (ORDER BY view_count DESC, video_id, _batch_date))::INT AS place,
     video_id, _batch_date, video_title, channel_title, view_count, {RATE} AS engagement_rate

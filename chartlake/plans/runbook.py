@@ -6,6 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.plans.bronze import read_bronze
+from chartlake.plans.gold import channel_stats
+from chartlake.sources.lake import Lake
+
+
+def morning_reports(lake: Lake) -> list[DataFrame]:
+    """The reports below for a stored lake. A table that is not there yet counts as empty."""
+    silver = lake.silver.read()
+    channels = lake.gold("gold_top_channels").with_schema(channel_stats(silver).schema).read()
+    layers = {"bronze": read_bronze(lake), "silver": silver, "gold_channels": channels}
+    return [layer_row_counts(layers), latest_batch_summary(silver), top_videos(silver)]
+
 
 def layer_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of (layer, rows) per labelled table."""

@@ -22,7 +22,7 @@ from chartlake.operators.shaping import (
 from chartlake.plans.bronze import read_bronze
 from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
-from chartlake.sources.tables import MergeResult
+from chartlake.sources.tables import Written
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ ITEM_FIELDS = {
 class SilverReport:
     """What was merged, and the number of items without an id for each date that was rejected."""
 
-    merged: MergeResult
+    merged: Written
     rejected: dict[str, int]
 
 
@@ -67,7 +67,7 @@ def typed_items(
     keep: Sequence[str] = (),
     strict: bool = False,
 ) -> DataFrame:
-    """``item_values`` cleaned and typed. A bad count is 0 and a bad time null, unless ``strict``."""
+    """``item_values`` as typed columns. A bad count is 0 and a bad time null, unless ``strict``."""
     items = item_values(bronze, columns, keep)
     items = cast_counters(items, [name for name in columns if name in COUNTS], strict)
     items = trim_text(items, [name for name in columns if name.endswith("_title")])
@@ -97,7 +97,7 @@ def as_silver(snapshots: DataFrame) -> DataFrame:
     return derived.select(*StructType.fromDDL(schemas.SILVER).names)
 
 
-def merge_candidates(lake: Lake, candidates: DataFrame) -> MergeResult:
+def merge_candidates(lake: Lake, candidates: DataFrame) -> Written:
     """Upsert the best of the typed items. They replace stored rows even with lower counts."""
     return lake.silver.merge(as_silver(stamp_lineage(best_snapshots(candidates), "silver")), KEY)
 
@@ -116,12 +116,12 @@ def refine_silver(lake: Lake, bronze: DataFrame, strict: bool = False) -> Silver
     return SilverReport(merge_candidates(lake, typed_items(accepted, strict=strict)), rejected)
 
 
-def load_snapshots(lake: Lake, snapshots: DataFrame) -> int:
+def load_snapshots(lake: Lake, snapshots: DataFrame) -> Written:
     """Make silver hold exactly these snapshots, which have one row per key."""
     return lake.silver.overwrite(as_silver(snapshots))
 
 
-def upsert_snapshots(lake: Lake, updates: DataFrame) -> MergeResult:
+def upsert_snapshots(lake: Lake, updates: DataFrame) -> Written:
     """Merge typed snapshots into silver. A corrected publish time moves its row's partition."""
     return lake.silver.merge(as_silver(best_snapshots(updates)), KEY)
 

@@ -10,6 +10,7 @@ from chartlake.functions.times import parse_batch_date
 from chartlake.operators.batches import calendar_of, within_batches_of
 from chartlake.operators.gates import check_not_empty, verdicts
 from chartlake.plans.silver import KEY, item_values, typed_items
+from chartlake.sources.raw_zone import parse_records
 
 
 def bronze_counts(bronze: DataFrame) -> DataFrame:
@@ -74,6 +75,26 @@ def quality_gates(landed: DataFrame, bronze: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
+def failed_fetches(landed: DataFrame) -> DataFrame:
+    """Per landed date, the responses that brought no videos, by cause, and the feeds they hit.
+
+    ``problem`` is 'api_error' (with its ``error_code``), 'corrupt' or 'empty_chart'. Such files
+    pass the landing gate, so an exhausted quota otherwise shows only as a thin silver batch.
+    """
+    dated = landed.where(parse_batch_date("batch_date").isNotNull()).select("batch_date", "body")
+    problem = (
+        F.when(F.isnotnull("error.code"), "api_error")
+        .when(F.isnotnull("_corrupt_record"), "corrupt")
+        .otherwise("empty_chart")
+    )
+    return (
+        parse_records(dated)
+        .where(F.zeroifnull(F.array_size("items")) == 0)
+        .groupBy("batch_date", problem.alias("problem"), F.col("error.code").alias("error_code"))
+        .agg(F.count("*").alias("responses"), F.count_distinct("feedId").alias("feeds"))
+    )
+
+
 def daily_health(runs: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """For every feed and bronze date: the state of its runs, and how far its videos got."""
     feed_day = ["feed_id", "_batch_date"]
@@ -115,7 +136,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The keys of bronze's dates that only one layer has, or whose views differ between them."""
     fetched = typed_items(bronze, ["video_id", "view_count"]).dropna(subset="video_id")
     best = fetched.groupBy(KEY).agg(F.max("view_count").alias("bronze_views"))
-    stored = within_batches_of(silver, bronze).select(*KEY, F.col("view_count").alias("silver_views"))
+    stored = within_batches_of(silver, bronze).withColumnRenamed("view_count", "silver_views")
     finding = (
         F.when(F.isnull("silver_views"), "missing_in_silver")
         .when(F.isnull("bronze_views"), "missing_in_bronze")

@@ -3,14 +3,24 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.constants import translate
 from chartlake.functions.measures import total
 from chartlake.functions.times import parse_batch_date
-from chartlake.sources.raw_zone import as_members, parse_responses
+from chartlake.sources.raw_zone import parse_responses
 from chartlake.sources.scratch import materialize_measured
 
+# JSON's names for the kinds of variant. Every other kind is a number.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per batch and column: nulls, exact distinct values and the rows of the commonest value.
@@ -45,9 +55,8 @@ def schema_drift(landed: DataFrame) -> DataFrame:
     The responses are unfolded one level of nesting per pass, until no object or array is left.
     """
     dated = landed.where(parse_batch_date("batch_date").isNotNull()).select("batch_date", "body")
-    containers = parse_responses(dated, "body").select(
-        "batch_date", F.lit(None).cast("string").alias("json_path"), F.col("response").alias("value")
-    )
+    responses = parse_responses(dated).withColumnRenamed("response", "value")
+    containers = responses.withColumn("json_path", F.lit(None).cast("string"))
     levels = []
     while True:
         level, left = materialize_measured(_children(containers), containers=F.count("value"))
@@ -66,20 +75,15 @@ def schema_drift(landed: DataFrame) -> DataFrame:
 
 def _children(containers: DataFrame) -> DataFrame:
     """The values directly inside objects and arrays. Only those that nest keep their ``value``."""
-    members = containers.lateralJoin(
-        containers.sparkSession.tvf.variant_explode(F.col("value").outer()).toDF("pos", "key", "child")
-    )
-    path = F.when(F.isnull("key"), F.concat("json_path", F.lit("[]"))).otherwise(
-        F.concat_ws(".", "json_path", "key")
-    )
-    typed = members.select(
-        "batch_date", path.alias("json_path"), _json_type(F.col("child")).alias("json_type"), "child"
+    inside = containers.sparkSession.tvf.variant_explode(F.col("value").outer())
+    element_path = F.concat("json_path", F.lit("[]"))
+    path = F.when(F.isnull("key"), element_path).otherwise(F.concat_ws(".", "json_path", "key"))
+    kind = F.substring_index(F.schema_of_variant("child"), "<", 1)
+    typed = containers.lateralJoin(inside.toDF("index", "key", "child")).select(
+        "batch_date",
+        path.alias("json_path"),
+        F.coalesce(translate(kind, _JSON_TYPES), F.lit("number")).alias("json_type"),
+        "child",
     )
     nests = F.col("json_type").isin("object", "array")
     return typed.withColumn("value", F.when(nests, F.col("child"))).drop("child")
-
-
-def _json_type(value: Column) -> Column:
-    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    lookup = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.coalesce(lookup[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))

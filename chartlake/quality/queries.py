@@ -20,6 +20,11 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.quality_gates(landed, load(spark, data_dir, "bronze_responses"))
 
 
+def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses that brought no videos, by date and cause."""
+    return loads.failed_fetches(load(spark, data_dir, "landed_files"))
+
+
 def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's run succeeded and its data reached bronze and silver."""
     return loads.daily_health(

@@ -3,6 +3,7 @@
 from chartlake.sources.datasets_sql import (
     BRONZE_ITEMS,
     LANDED_JSON,
+    LANDED_RESPONSES,
     LATEST_INGESTS,
     best_of,
     count_of,
@@ -48,6 +49,14 @@ UNION ALL SELECT 'video_id_not_null', _batch_date, null_id_rows, null_id_rows =
 FROM ({STAGE_COUNTS})
 """
 
+FAILED_FETCHES = f"""
+SELECT _batch_date AS batch_date,
+    CASE WHEN error_code IS NOT NULL THEN 'api_error' WHEN is_corrupt THEN 'corrupt'
+        ELSE 'empty_chart' END AS problem,
+    error_code::BIGINT AS error_code, count(*) AS responses, count(DISTINCT feed_id) AS feeds
+FROM {LANDED_RESPONSES} WHERE coalesce(len(items), 0) = 0 GROUP BY ALL
+"""
+
 DAILY_HEALTH_CHECK = f"""
 WITH expected AS (
     SELECT DISTINCT feed_id,
@@ -135,7 +144,8 @@ WHERE old_value IS DISTINCT FROM new_value
 """
 
 SILVER_COLUMN_PROFILE = f"""
-SELECT *, lag(null_share) OVER (PARTITION BY column_name ORDER BY _batch_date) AS previous_null_share
+SELECT *,
+    lag(null_share) OVER (PARTITION BY column_name ORDER BY _batch_date) AS previous_null_share
 FROM (
     SELECT _batch_date, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
         count(DISTINCT value) AS distinct_count,

@@ -49,7 +49,8 @@ def quarantine(lake: Lake, bronze: DataFrame, strict: bool = False) -> Table:
     """
     faults = faulty_values(bronze)
     table = lake.table("audit", "quarantine", faults.schema, ("_batch_date",))
-    count = table.overwrite_partitions(faults, stale=[(day,) for day in distinct_dates(bronze)])
+    batches = [(day,) for day in distinct_dates(bronze)]
+    count = table.overwrite_partitions(faults, stale=batches).rows
     if strict and count:
         raise GateFailed(f"{count} faulty values are listed in {table.path}")
     return table

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -34,8 +34,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     The library also runs in a session made elsewhere, whatever its time zone or ANSI mode.
     """
-    conf = SparkConf().setAppName("chartlake").setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    chosen = {**DEFAULTS, **(settings or {})}
+    return SparkSession.builder.appName("chartlake").config(map=chosen).getOrCreate()
 
 
 def run_together(

@@ -8,13 +8,15 @@ BEST_FIRST = """view_count DESC, like_count DESC, comment_count DESC, channel_id
 
 def count_of(text: str) -> str:
     """SQL for the 64-bit integer that a text spells, or null."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS BIGINT) END"
+    is_integer = f"regexp_full_match({text}, ' *[+-]?[0-9]+ *')"
+    return f"CASE WHEN {is_integer} THEN try_cast({text} AS BIGINT) END"
 
 
 def instant_of(text: str) -> str:
     """SQL for the instant that a text like 2024-01-31T23:59:59Z spells, or null."""
     parsed = f"try_strptime({text}, '%Y-%m-%dT%H:%M:%SZ')"
-    return f"CASE WHEN strftime({parsed}, '%Y-%m-%dT%H:%M:%SZ') = {text} THEN timezone('UTC', {parsed}) END"
+    is_exact = f"strftime({parsed}, '%Y-%m-%dT%H:%M:%SZ') = {text}"
+    return f"CASE WHEN {is_exact} THEN timezone('UTC', {parsed}) END"
 
 
 def is_date(text: str) -> str:

@@ -4,6 +4,7 @@ Only the first JSON value of a file counts, and it may span lines. An object is
 an array of objects is one response per element. A blank file holds nothing; any other is corrupt.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -11,25 +12,26 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chartlake.functions.times import is_batch_date
+from chartlake.functions.times import is_batch_date, parse_batch_date
 from chartlake.sources import files, schemas
 
+log = logging.getLogger(__name__)
+
 CORRUPT_RECORD = "_corrupt_record"
 
 # Spark names the folders that it writes like this. A folder named by its bare date is read too.
 _FOLDER_PREFIX = "_batch_date="
 
-_JSON_OPTIONS = {
-    "multiLine": True,
-    "mode": "PERMISSIVE",
+_BYTE_ORDER_MARK = "\ufeff"
+
+_STANDARD_JSON = {
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
-    "allowSingleQuotes": False,
-    "allowNonNumericNumbers": False,
-    "recursiveFileLookup": True,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -50,8 +52,11 @@ class RawZone:
         return found
 
     def batch_dates(self) -> list[str]:
-        """The valid dates that have a folder, in order."""
-        return sorted(filter(is_batch_date, self.folders()))
+        """The dates that have a folder, in order. Folders with any other name are logged."""
+        names = sorted(self.folders())
+        if misnamed := [name for name in names if not is_batch_date(name)]:
+            log.warning("%s has folders that are not batch dates: %s", self.root, misnamed)
+        return list(filter(is_batch_date, names))
 
     def count_files(self, batch_dates: Sequence[str]) -> dict[str, int]:
         """How many files have landed for each date, whatever they hold."""
@@ -100,64 +105,75 @@ class RawZone:
         Unlike the JSON reader's inference this does not guess text for a field that is always
         null or an empty list: it is ``void``. A field with values of several types is ``variant``.
         """
-        bodies = self.spark.read.text(
-            self._paths(batch_dates), wholetext=True, recursiveFileLookup=True
-        )
-        responses = parse_responses(bodies.select(_folder_date().alias("day"), "value"), "value")
-        found = dict(responses.groupBy("day").agg(F.schema_of_variant_agg("response")).collect())
-        return {day: _as_struct(found.get(day, "OBJECT<>")) for day in batch_dates}
+        responses = parse_responses(self._bodies(batch_dates)).groupBy("_batch_date")
+        found = dict(responses.agg(F.schema_of_variant_agg("response")).collect())
+        return {day: _as_struct(found.get(day, "VOID")) for day in batch_dates}
 
     def read(self, batch_dates: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        """One row per response or corrupt file of these dates, with its date and source file.
-
-        Without a ``schema`` the known members of a response are read.
-        """
-        reader = self.spark.read.schema(_reader_schema(schema)).options(**_JSON_OPTIONS)
-        return _with_origin(reader.json(self._paths(batch_dates)))
+        """``parse_records`` over the files of some dates, with each one's date and source file."""
+        return parse_records(self._bodies(batch_dates), schema)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Like ``read``, for the files of every folder as they land."""
-        reader = self.spark.readStream.schema(_reader_schema(None)).options(**_JSON_OPTIONS)
+        """Like ``read``, for the files of every validly named folder as they land."""
+        reader = self.spark.readStream.schema("value STRING")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _with_origin(reader.json(self.root))
+        bodies = _with_origin(reader.text(self.root, wholetext=True, recursiveFileLookup=True))
+        return parse_records(bodies.where(parse_batch_date("_batch_date").isNotNull()))
 
-    def _paths(self, batch_dates: Sequence[str]) -> list[str]:
+    def _bodies(self, batch_dates: Sequence[str]) -> DataFrame:
         folders = self.folders()
-        return [path for day in batch_dates for path in folders.get(day, [])]
-
-
-def parse_responses(df: DataFrame, body: str) -> DataFrame:
-    """Replace each file ``body`` by a row per ``response``, a variant; skip corrupt files."""
-    others = [column for column in df.columns if column != body]
-    parsed = df.select(*others, F.try_parse_json(body).alias("_value"))
-    listed = parsed.withColumn(
-        "_value", F.coalesce(F.col("_value").try_cast("array<variant>"), F.array("_value"))
+        paths = [path for day in batch_dates for path in folders.get(day, [])]
+        return _with_origin(self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True))
+
+
+def parse_records(landed: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Replace each file's ``body`` by a row per response, with the members that ``schema`` names.
+
+    These default to the known members of a response. A response with a value of another type
+    keeps the rest, and its text in ``_corrupt_record``. A corrupt file gives a single row with
+    only its text. Spark's JSON file reader would instead keep whatever it can salvage from such
+    a file, which is why files are read whole and parsed here.
+    """
+    members = StructType.fromDDL(schemas.RESPONSE) if schema is None else schema
+    with_text = StructType([*members, StructField(CORRUPT_RECORD, StringType())])
+    parsed = _split(landed).withColumn("_record", F.from_json("body", with_text, _STANDARD_JSON))
+    record = F.col("_record")
+    is_sound = record[CORRUPT_RECORD].isNull() | F.try_parse_json("body").isNotNull()
+    return parsed.withColumn("_sound", is_sound).select(
+        *[F.when(F.col("_sound"), record[name]).alias(name) for name in members.names],
+        record[CORRUPT_RECORD].alias(CORRUPT_RECORD),
+        *landed.drop("body").columns,
     )
-    all_objects = F.forall("_value", lambda value: as_members(value).isNotNull())
-    return listed.select(*others, F.explode(F.when(all_objects, F.col("_value"))).alias("response"))
-
 
-def as_members(value: Column) -> Column:
-    """The members of a variant by name, or null unless it is a JSON object."""
-    return value.try_cast("map<string,variant>")
 
+def parse_responses(landed: DataFrame) -> DataFrame:
+    """Replace each file's ``body`` by a row per ``response``: a variant, or null if corrupt."""
+    as_object = F.when(F.col("body").rlike(r"\A\s*\{"), F.try_parse_json("body"))
+    return _split(landed).withColumn("response", as_object).drop("body")
 
-def _reader_schema(schema: StructType | None) -> StructType:
-    fields = StructType.fromDDL(schemas.RESPONSE) if schema is None else schema
-    return StructType([*fields, StructField(CORRUPT_RECORD, StringType())])
 
+def _split(landed: DataFrame) -> DataFrame:
+    """Split each ``body`` that is an array of objects into their texts, and drop blank ones."""
+    body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
+    elements = F.try_parse_json(body).try_cast("array<map<string, variant>>")
+    lists_objects = body.rlike(r"\A\s*\[") & F.forall(elements, F.isnotnull)
+    texts = F.when(lists_objects, F.from_json(body, "array<string>"))
+    return landed.withColumn("body", F.explode(texts.when(body.rlike(r"\S"), F.array(body))))
 
-def _folder_date() -> Column:
-    return F.regexp_extract("_metadata.file_path", f"/(?:{_FOLDER_PREFIX})?([^/]*)/[^/]*$", 1)
 
-
-def _with_origin(records: DataFrame) -> DataFrame:
-    source_file = F.substring_index("_metadata.file_path", "/", -2)
-    return records.withColumns({"_source_file": source_file, "_batch_date": _folder_date()})
+def _with_origin(whole_files: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    return whole_files.select(
+        F.col("value").alias("body"),
+        F.substring_index(path, "/", -2).alias("_source_file"),
+        F.regexp_extract(path, f"/(?:{_FOLDER_PREFIX})?([^/]*)/[^/]*$", 1).alias("_batch_date"),
+    )
 
 
 def _as_struct(variant_schema: str) -> StructType:
     """Parse the schema of a variant, which is DDL except that it calls a struct an object."""
+    if variant_schema == "VOID":
+        return StructType()
     ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", variant_schema)
     return StructType.fromDDL(ddl)

@@ -1,6 +1,10 @@
 """Intermediate results, kept in shared storage so that losing an executor loses nothing."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from chartlake.errors import LakeError
 from chartlake.sources import files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -24,6 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends, not when the session does."""
+    with files.staging_folder(spark, _scratch_prefix(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and read it from there.
 
@@ -31,8 +48,9 @@ def materialize(df: DataFrame) -> DataFrame:
     true size of the rows, and lets later steps read single columns.
     """
     spark = df.sparkSession
-    path = files.session_folder(spark, f"{shared_folder(spark)}/chartlake-scratch-")
-    df.write.mode("append").parquet(path)
+    folder = _scope_folder.get() or files.session_folder(spark, _scratch_prefix(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -41,3 +59,7 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(df.observe(observation, *named)), observation.get
+
+
+def _scratch_prefix(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/chartlake-scratch-"

@@ -4,17 +4,17 @@ Old files stay in place until their replacements are completely written, so a fa
 executor leaves the table as it was. Only the final exchange of folders is not atomic.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chartlake.operators.joins import upsert
+from chartlake.functions.constants import constant
+from chartlake.operators.joins import upsert, within_span_of
 from chartlake.sources import files
 from chartlake.sources.catalog import Database
 from chartlake.sources.scratch import materialize_measured
@@ -27,12 +27,12 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class MergeResult:
-    """The rows that a merge was given, the stored rows they replaced, and where."""
+class Written:
+    """The rows that a write stored, the partitions it changed, and the rows a merge replaced."""
 
-    source_rows: int
-    replaced_rows: int
-    partitions: frozenset[Partition]
+    rows: int
+    partitions: frozenset[Partition] = field(repr=False)
+    replaced_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Table:
         if self.database and (known := self.database.registered_schema(self.name, self.path)):
             return known
         merged = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
-        stored = [field for field in merged if field.name not in self.partition_by]
+        stored = [column for column in merged if column.name not in self.partition_by]
         return StructType(stored + [StructField(name, StringType()) for name in self.partition_by])
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -104,40 +104,37 @@ class Table:
             columns = schema or self.current_schema()
             self.database.register(self.name, self.path, columns, self.partition_by)
 
-    def append(self, df: DataFrame, widened: StructType | None = None) -> int:
-        """Add rows as new files and return their number.
-
-        ``widened`` is the table's new schema, if the rows add fields to it.
-        """
-        written = Observation()
-        rows = self._balanced(df).observe(written, F.count("*").alias("rows"))
-        self._writer(rows).mode("append").parquet(self.path)
+    def append(self, df: DataFrame, widened: StructType | None = None) -> Written:
+        """Add rows as new files. ``widened`` is the table's new schema, if they add fields."""
+        rows, written = self._balanced(df)
+        # Under Hadoop's default attempt number, the commit would also publish whatever a killed
+        # writer has left in the table's temporary folder.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
         self.register(widened)
-        return written.get["rows"]
+        return written()
 
-    def overwrite(self, df: DataFrame) -> int:
-        """Replace all rows and return their new number. ``df`` may read the table itself."""
-        written = Observation()
-        self.swap_in(self._balanced(df).observe(written, F.count("*").alias("rows")))
-        return written.get["rows"]
+    def overwrite(self, df: DataFrame) -> Written:
+        """Replace all rows. ``df`` may read the table itself."""
+        rows, written = self._balanced(df)
+        self.swap_in(rows)
+        return written()
 
-    def overwrite_partitions(self, df: DataFrame, stale: Collection[Partition] = ()) -> int:
-        """Replace the partitions that ``df`` has rows for, and return the number of these rows.
+    def overwrite_partitions(self, df: DataFrame, stale: Collection[Partition] = ()) -> Written:
+        """Replace the partitions that ``df`` has rows for. ``df`` may read the table itself.
 
-        Partitions listed as ``stale`` lose their rows even if ``df`` has none for them. ``df``
-        may read the table itself.
+        Partitions listed as ``stale`` lose their rows even if ``df`` has none for them.
         """
-        written = Observation()
-        rows = self._balanced(df).observe(
-            written, F.count("*").alias("rows"), self.partition_set().alias("partitions")
-        )
+        if not self.partition_by:
+            return self.overwrite(df)
+        rows, written = self._balanced(df)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         retired = self._retired_copy()
-        for partition in set(stale) - set(written.get["partitions"]):
+        for partition in set(stale) - written().partitions:
             self._move(partition, retired)
         self.register()
-        return written.get["rows"]
+        return written()
 
     def swap_in(
         self,
@@ -166,67 +163,60 @@ class Table:
                     raise
         self.register(None if self.schema else df.schema)
 
-    def merge(
-        self, source: DataFrame, keys: Sequence[str], keep: Column | None = None
-    ) -> MergeResult:
+    def merge(self, source: DataFrame, keys: Sequence[str], keep: Column | bool = True) -> Written:
         """Upsert ``source``, which has one row per key, creating the table if it is absent.
 
         Only partitions that hold a replaced row are rewritten; rows for other partitions are
         appended, so a load of new keys rewrites nothing. A source row that fails ``keep`` only
         removes the stored row. A merge that was interrupted is completed by repeating it.
         """
-        if not self.partition_by:
-            raise ValueError("merge needs a partitioned table; overwrite this one with upsert()")
+        columns = self.current_schema().names
+        if not self.exists():
+            return self.append(source.where(F.lit(keep)).select(columns))
         source, incoming = materialize_measured(
-            source,
-            rows=F.count("*"),
-            partitions=self.partition_set(),
-            **{f"least_{key}": F.min(key).cast("string") for key in keys},
-            **{f"greatest_{key}": F.max(key).cast("string") for key in keys},
+            source, rows=F.count_if(F.lit(keep)), partitions=self._partition_set()
         )
-        key_ranges = {key: (incoming[f"least_{key}"], incoming[f"greatest_{key}"]) for key in keys}
-        replaced = self._count_matches(source, key_ranges)
-        columns = self.current_schema().names
-        kept = (source if keep is None else source.where(keep)).select(*columns)
+        targets = frozenset(map(tuple, incoming["partitions"]))
+        replaced = self._count_matches(source, keys)
+        kept = source.where(F.lit(keep)).select(columns)
         rewritten = self.per_partition(replaced).isNotNull()
         # Appending first means that a row on its way to another partition is never missing.
-        if not replaced or set(incoming["partitions"]) - set(replaced):
+        if targets.difference(replaced):
             self.append(kept.where(~rewritten))
         if replaced:
             merged = upsert(self.read(replaced), kept.where(rewritten), keys, replaced_keys=source)
             self.overwrite_partitions(merged, stale=replaced)
-        touched = frozenset(map(tuple, incoming["partitions"])) | frozenset(replaced)
-        return MergeResult(incoming["rows"], sum(replaced.values()), touched)
-
-    def partition_set(self) -> Column:
-        """Aggregate rows of this table to the set of partitions that they belong in."""
-        return F.collect_set(F.struct(*self.partition_by))
+        return Written(incoming["rows"], targets.union(replaced), sum(replaced.values()))
 
     def per_partition(self, numbers: Mapping[Partition, int]) -> Column:
         """For each row of this table, the number given for its partition, or null."""
         texts = [F.col(column).cast("string") for column in self.partition_by]
         label = F.concat_ws("/", *[F.coalesce(text, F.lit(_NULL_FOLDER)) for text in texts])
         by_label = {"/".join(map(_folder_value, key)): number for key, number in numbers.items()}
-        return F.from_json(F.lit(json.dumps(by_label)), "map<string, bigint>")[label]
+        return F.try_element_at(constant(by_label, "map<string, bigint>"), label)
 
-    def _count_matches(
-        self, source: DataFrame, key_ranges: dict[str, tuple[str, str]]
-    ) -> dict[Partition, int]:
+    def _count_matches(self, source: DataFrame, keys: Sequence[str]) -> dict[Partition, int]:
         """Count per partition the stored rows that share a key with ``source``."""
-        if not self.exists():
-            return {}
-        stored = self.read()
-        # The ranges reach the Parquet scan, which skips the files of all other batches.
-        for key, bounds in key_ranges.items():
-            least, greatest = (F.lit(bound).cast(source.schema[key].dataType) for bound in bounds)
-            stored = stored.where(F.col(key).between(least, greatest))
-        matches = stored.join(source, list(key_ranges), "left_semi")
+        matches = within_span_of(self.read(), source, keys).join(source, list(keys), "left_semi")
         counts = matches.groupBy(*self.partition_by).count().collect()
         return {tuple(partition): count for *partition, count in counts}
 
-    def _balanced(self, df: DataFrame) -> DataFrame:
-        """Let Spark gather small partitions into one file and split large ones over many tasks."""
-        return df.hint("rebalance", *self.partition_by)
+    def _partition_set(self) -> Column:
+        return F.collect_set(F.struct(*self.partition_by))
+
+    def _balanced(self, df: DataFrame) -> tuple[DataFrame, Callable[[], Written]]:
+        """The rows arranged for writing, and a function that describes them once they are written.
+
+        Spark gathers a small partition into one file, and splits a large one over many tasks.
+        """
+        seen = Observation()
+        measures = F.count("*").alias("rows"), self._partition_set().alias("partitions")
+        rows = df.hint("rebalance", *self.partition_by).observe(seen, *measures)
+
+        def written() -> Written:
+            return Written(seen.get["rows"], frozenset(map(tuple, seen.get["partitions"])))
+
+        return rows, written
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return df.write.partitionBy(*self.partition_by) if self.partition_by else df.write

@@ -14,6 +14,9 @@ from chartlake.sources.tables import Partition, Table
 
 ROWS_PER_FILE = 1_000_000
 
+# Even a small table is clustered into several files, or a lookup would have none to skip.
+_FEWEST_CLUSTERED_FILES = 8
+
 
 class Fingerprint(NamedTuple):
     """What a partition holds, whatever the order of its rows and their division into files."""
@@ -61,7 +64,8 @@ def cluster(
     before = fingerprints(rows, table.partition_by)
     if not before:
         return 0
-    ranges = math.ceil(sum(found.rows for found in before.values()) / rows_per_file)
+    row_count = sum(found.rows for found in before.values())
+    ranges = max(math.ceil(row_count / rows_per_file), _FEWEST_CLUSTERED_FILES)
     # Sorting by the partition columns first stops the writer from sorting the rows again. The
     # hash lets a crowd of rows at one point of the curve spread over several files.
     order = [*table.partition_by, "z_value"]

@@ -106,7 +106,8 @@ def data_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
         report = files_read_per_lookup(table, CLUSTER_COLUMNS)
         return report.select(F.lit(name).alias("layout"), "*")
 
-    table.swap_in(rows.repartitionByRange(file_count, "_batch_date", F.xxhash64("video_id")))
+    load_order = [*table.partition_by, "_batch_date", F.xxhash64("video_id")]
+    table.swap_in(rows.repartitionByRange(file_count, *load_order))
     before = measure("load_order")
     curve = ZCurve.fit(table.read(), CLUSTER_COLUMNS)
     layout.cluster(table, curve, rows_per_file=row_count // file_count + 1)

@@ -37,7 +37,7 @@ def raise_alerts(
 
 
 def divert_late_points(lake: Lake, points: DataFrame, tolerance_minutes: int = 10) -> StreamJob:
-    """Append to a side table the points that lag their feed's clock, from a stream in arrival order.
+    """Set aside the points that lag their feed's clock, from a stream in order of arrival.
 
     A feed's clock is the greatest ``ts`` that it has sent before. A watermark cannot stand in for
     it, since that is shared by all feeds and moves only between deliveries.
@@ -69,4 +69,5 @@ def late_points(points: DataFrame, clocks: DataFrame, tolerance_minutes: int) ->
 
 
 def _with_clock(points: DataFrame, clock: Column) -> DataFrame:
-    return points.select("feed_id", "metric", "ts", "value", "received_at", clock.alias("feed_clock"))
+    point = ["feed_id", "metric", "ts", "value", "received_at"]
+    return points.select(*point, clock.alias("feed_clock"))

@@ -38,6 +38,7 @@ def announce_milestones(lake: Lake, snapshots: DataFrame) -> StreamJob:
     announced = Journal(lake, "view_milestones", reached.schema)
 
     def handle(updated: DataFrame, delivery: int) -> None:
-        announced.record(announced.unseen(updated, ["video_id", "milestone"], delivery), delivery)
+        fresh = updated.join(announced.before(delivery), ["video_id", "milestone"], "left_anti")
+        announced.record(fresh, delivery)
 
     return StreamJob(lake, "announce_milestones", reached, handle, announced.table, "update")

@@ -56,7 +56,9 @@ def stream_dedup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table of the four built-in rules after all points have streamed in."""
     points = load(spark, data_dir, "metric_points"), "received_at"
-    return replay(metrics.raise_alerts, Lake.fresh(spark), points)
+    return replay(metrics.raise_alerts, Lake.fresh(spark), points).select(
+        "feed_id", "metric", "window_start", "window_end", "observed", "severity"
+    )
 
 
 def stream_late_points(spark: SparkSession, data_dir: str) -> DataFrame:

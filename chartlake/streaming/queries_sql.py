@@ -34,7 +34,9 @@ FROM bronze_responses WHERE _corrupt_record IS NULL
 QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY _ingested_at) = 1
 """
 
-STREAM_ALERTS = BUILT_IN_ALERTS
+STREAM_ALERTS = f"""
+SELECT feed_id, metric, window_start, window_end, observed, severity FROM ({BUILT_IN_ALERTS})
+"""
 
 STREAM_LATE_POINTS = """
 SELECT feed_id, metric, ts, value, received_at,
@@ -63,3 +65,15 @@ FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY feed_id ORDER BY ende
     FROM marked)
 GROUP BY feed_id, burst
 """
+
+STREAM_VIEW_MILESTONES = """
+SELECT video_id, milestone, _batch_date::DATE AS reached_date, view_count,
+    (reached_date - debut)::INT AS days_since_debut
+FROM (
+    SELECT *, min(_batch_date::DATE) OVER (PARTITION BY video_id) AS debut,
+        unnest([100000, 1000000, 10000000, 100000000])::BIGINT AS milestone
+    FROM video_snapshots
+)
+WHERE view_count >= milestone
+QUALIFY row_number() OVER (PARTITION BY video_id, milestone ORDER BY _batch_date) = 1
+"""

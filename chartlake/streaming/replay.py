@@ -1,4 +1,4 @@
-"""Feeding stored history to a streaming job, to build its tables or to try a change on real data."""
+"""Feeding stored history to a streaming job, to build its tables or to try out a change."""
 
 import math
 from collections.abc import Callable
@@ -31,7 +31,7 @@ def replay(
     ]
     for parts in zip(*[cut_by_arrival(rows, arrival, deliveries) for rows, arrival in histories]):
         for inbox, part in zip(inboxes, parts):
-            inbox.append(part)
+            part.write.mode("append").parquet(inbox.path)
         job = make_job(lake, *[inbox.read_stream() for inbox in inboxes])
         job.catch_up()
     return job.result()
