@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, and with rows written out in a test."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -16,7 +18,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(parts)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -42,6 +45,13 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run, with the full details of each scan."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
