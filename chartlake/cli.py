@@ -72,7 +72,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Cluster all of silver, compact gold and list the files past retention."""
+    """Cluster silver, compact gold and list the files past retention."""
     log.info("%s", maintain_layout(_lake(spark, arguments)))
 
 

@@ -62,7 +62,7 @@ def run_batch(
         "bronze": lambda: ingest_bronze(lake, raw, [day]),
         "silver": lambda: _refine_or_fail(lake, day),
         "gold": lambda: publish_gold(lake),
-        "maintenance": lambda: maintain_layout(lake, report.stages["silver"].merged.partitions),
+        "maintenance": lambda: maintain_layout(lake),
     }
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
         try:

@@ -1,6 +1,5 @@
 """Daily upkeep of the lake's files. It changes no row and deletes no file."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -11,9 +10,9 @@ from chartlake.plans.gold import GOLD_TABLES
 from chartlake.session import run_together
 from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
-from chartlake.sources.tables import Partition, Table
+from chartlake.sources.tables import Table
 from chartlake.storage.inventory import EXPIRING_LAYERS, expired_files
-from chartlake.storage.layout import cluster, compact
+from chartlake.storage.layout import cluster, compact, due_for_clustering
 
 # The columns by which silver is looked up.
 CLUSTER_COLUMNS = ("channel_id", "video_id", "published_date")
@@ -27,19 +26,18 @@ class MaintenanceReport:
     expired_files: int
 
 
-def maintain_layout(
-    lake: Lake, partitions: Collection[Partition] | None = None, expired: DataFrame | None = None
-) -> MaintenanceReport:
-    """Cluster silver, compact gold and store the list of files that may be deleted.
+def maintain_layout(lake: Lake, expired: DataFrame | None = None) -> MaintenanceReport:
+    """Cluster the parts of silver that are due, compact gold, and list what may be deleted.
 
-    ``partitions`` limits the clustering to the parts of silver that have changed. ``expired``
-    defaults to what a listing of the lake shows now; pass it to use a storage inventory instead.
+    ``expired`` defaults to what a listing of the lake shows now. Pass it to go by a storage
+    inventory instead.
     """
 
     def rewrite(table: Table) -> int:
         if table is not lake.silver:
             return compact(table)
-        return cluster(table, ZCurve.fit(table.read(partitions), CLUSTER_COLUMNS), partitions)
+        due = due_for_clustering(table)
+        return cluster(table, ZCurve.fit(table.read(due), CLUSTER_COLUMNS), due)
 
     tables = [table for table in (lake.silver, *map(lake.gold, GOLD_TABLES)) if table.exists()]
     verified = run_together(lake.spark, rewrite, tables)

@@ -83,15 +83,18 @@ def failed_fetches(landed: DataFrame) -> DataFrame:
     """
     dated = landed.where(parse_batch_date("batch_date").isNotNull()).select("batch_date", "body")
     problem = (
-        F.when(F.isnotnull("error.code"), "api_error")
+        F.when(F.array_size("items") > 0, None)
+        .when(F.isnotnull("error.code"), "api_error")
         .when(F.isnotnull("_corrupt_record"), "corrupt")
         .otherwise("empty_chart")
     )
+    # Good responses are dropped only after the count. An earlier filter would parse files twice.
     return (
         parse_records(dated)
-        .where(F.zeroifnull(F.array_size("items")) == 0)
-        .groupBy("batch_date", problem.alias("problem"), F.col("error.code").alias("error_code"))
-        .agg(F.count("*").alias("responses"), F.count_distinct("feedId").alias("feeds"))
+        .withColumn("problem", problem)
+        .groupBy("batch_date", "problem", F.col("error.code").alias("error_code"))
+        .agg(F.count("problem").alias("responses"), F.count_distinct("feedId").alias("feeds"))
+        .where(F.col("responses") > 0)
     )
 
 

@@ -140,8 +140,8 @@ class Table:
         self,
         df: DataFrame,
         partitions: Collection[Partition] | None = None,
-        rows_per_file: int = 0,
         verify: Callable[[DataFrame], None] | None = None,
+        write_options: Mapping[str, str | int] | None = None,
     ) -> None:
         """Replace the table, or some partitions, by ``df`` in the file layout that it has.
 
@@ -150,7 +150,7 @@ class Table:
         """
         with files.staging_folder(self.spark, f"{self.path}.staging-") as folder:
             staged = replace(self.with_schema(df.schema), path=f"{folder}/{self.name}")
-            self._writer(df).option("maxRecordsPerFile", rows_per_file).parquet(staged.path)
+            self._writer(df).options(**write_options or {}).parquet(staged.path)
             if verify:
                 verify(staged.read())
             retired = self._retired_copy()

@@ -16,6 +16,8 @@ ROWS_PER_FILE = 1_000_000
 
 # Even a small table is clustered into several files, or a lookup would have none to skip.
 _FEWEST_CLUSTERED_FILES = 8
+# Clustered files are named like this, which tells them from those that loads have written since.
+_CLUSTERED_FILE_PREFIX = "clustered"
 
 
 class Fingerprint(NamedTuple):
@@ -47,7 +49,19 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
         return _rewrite(table, rows.repartition(min(needed[()], len(rows.inputFiles()))), before)
     file_slot = pick_salt(table.per_partition(needed), *rows.columns)
     arranged = rows.repartition(sum(needed.values()), *table.partition_by, file_slot)
-    return _rewrite(table, arranged, before, rows_per_file)
+    return _rewrite(table, arranged, before, {"maxRecordsPerFile": rows_per_file})
+
+
+def due_for_clustering(table: Table, tolerated_share: float = 0.1) -> list[Partition]:
+    """The partitions in which more than ``tolerated_share`` of the rows are not clustered.
+
+    A daily load adds a few rows to nearly every old partition. Waiting until they add up keeps
+    the daily rewrite in proportion to the new data, not to the table. No column is read.
+    """
+    is_clustered = F.col("_metadata.file_name").startswith(_CLUSTERED_FILE_PREFIX)
+    unclustered_share = F.avg((~is_clustered).cast("int"))
+    shares = table.read().groupBy(*table.partition_by).agg(unclustered_share).collect()
+    return [tuple(partition) for *partition, share in shares if (share or 0) > tolerated_share]
 
 
 def cluster(
@@ -75,11 +89,14 @@ def cluster(
         .sortWithinPartitions(*order)
         .select(*rows.columns)
     )
-    return _rewrite(table, arranged, before)
+    return _rewrite(table, arranged, before, {"mapreduce.output.basename": _CLUSTERED_FILE_PREFIX})
 
 
 def _rewrite(
-    table: Table, arranged: DataFrame, before: dict[Partition, Fingerprint], rows_per_file: int = 0
+    table: Table,
+    arranged: DataFrame,
+    before: dict[Partition, Fingerprint],
+    write_options: dict[str, str | int] | None = None,
 ) -> int:
     """Swap the rearranged rows in, once they have been read back and found unchanged."""
 
@@ -87,5 +104,5 @@ def _rewrite(
         if fingerprints(staged, table.partition_by) != before:
             raise RowsChanged(f"the rewrite of {table.path} differs from it; the table was kept")
 
-    table.swap_in(arranged, before, rows_per_file, verify)
+    table.swap_in(arranged, before, verify, write_options)
     return sum(found.rows for found in before.values())

@@ -16,7 +16,7 @@ from chartlake.storage import layout, queries
 from chartlake.storage.inventory import expired_files
 from chartlake.storage.skipping import files_read_per_lookup
 from tests.awkward_dataset import write_awkward_dataset
-from tests.builders import data_files
+from tests.builders import data_files, frame
 from tests.comparison import assert_matches_sql, rows
 
 
@@ -95,6 +95,15 @@ def test_clustered_files_hold_consecutive_sorted_stretches_of_the_curve(fragment
     assert len(by_file) > 10 and along_files == sorted(along_files)
 
 
+def test_a_partition_is_due_again_only_once_enough_new_rows_have_come(spark, fragmented):
+    assert set(layout.due_for_clustering(fragmented)) == {(1,), (None,)}
+    layout.cluster(fragmented, ZCurve.fit(fragmented.read(), ["x", "y"]))
+    assert layout.due_for_clustering(fragmented) == []
+    twenty_each = [("", 0, 1), ("", 0, None)] * 20
+    fragmented.append(frame(spark, "x STRING, y BIGINT, part INT", twenty_each))
+    assert layout.due_for_clustering(fragmented) == [(None,)]
+
+
 def test_buckets_follow_ranks_when_only_a_sample_is_seen(spark):
     skewed = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.pow("id", 3))
     values = spark.range(400_000).select(skewed.alias("v"))
