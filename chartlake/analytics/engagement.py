@@ -81,14 +81,15 @@ def time_to_trend(silver: DataFrame, fetch_time: time = FETCH_TIME) -> DataFrame
     debuts = materialize(
         first_snapshots(silver).select("category_id", F.when(delay >= 0, delay).alias("hours"))
     )
-    counts = debuts.groupBy("category_id").agg(
+    return exact_quantiles(
+        debuts,
+        ["category_id"],
+        "hours",
+        {"median_hours": 0.5, "p90_hours": 0.9},
         F.count("*").alias("videos"),
         F.count_if(F.isnull("hours")).alias("unusable"),
         F.count_if(F.col("hours") <= 24).alias("within_day"),
     )
-    shares = {"median_hours": 0.5, "p90_hours": 0.9}
-    quantiles = exact_quantiles(debuts, ["category_id"], "hours", shares)
-    return join_groups(counts, quantiles, ["category_id"], "left")
 
 
 def publish_slots(silver: DataFrame) -> DataFrame:
@@ -105,10 +106,8 @@ def publish_slots(silver: DataFrame) -> DataFrame:
         .select(F.weekday(utc_date("published_at")) + 1, utc_hour("published_at"), "stay", "peak")
         .toDF(*slot, "stay", "peak")
     )
-    stays = videos.groupBy(slot).agg(
-        F.count("*").alias("videos"), F.avg("stay").alias("avg_days_trending")
-    )
-    return stays.join(exact_median(videos, slot, "peak", "median_peak_views"), slot)
+    stays = F.count("*").alias("videos"), F.avg("stay").alias("avg_days_trending")
+    return exact_median(videos, slot, "peak", "median_peak_views", *stays)
 
 
 def engagement_outliers(silver: DataFrame, cutoff: float = 6, min_peers: int = 5) -> DataFrame:
@@ -120,9 +119,9 @@ def engagement_outliers(silver: DataFrame, cutoff: float = 6, min_peers: int = 5
     rates = silver.where((F.col("view_count") > 0) & (F.col("like_count") > 0)).select(
         "video_id", *peers, (F.col("like_count") / F.col("view_count") * 1000).alias("rate")
     )
-    sizeable = rates.groupBy(peers).count().where(F.col("count") >= min_peers)
-    medians = exact_median(rates, peers, "rate", "median_rate")
-    centred = Lookup(join_groups(medians, sizeable, peers, "left_semi"), peers).join_to(rates)
+    medians = exact_median(rates, peers, "rate", "median_rate", F.count("*").alias("peers"))
+    sizeable = medians.where(F.col("peers") >= min_peers).drop("peers")
+    centred = Lookup(sizeable, peers).join_to(rates)
 
     offset = F.col("rate") - F.col("median_rate")
     distances = centred.withColumn("distance", F.abs(offset))

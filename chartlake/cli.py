@@ -83,6 +83,12 @@ def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
         report.show(arguments.rows, truncate=40)
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the lake's tables."""
+    runbook.register_layers(_lake(spark, arguments))
+    spark.sql(arguments.statement).show(arguments.rows, truncate=40)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of exported tables."""
     result = QUERIES[arguments.name](spark, arguments.data)
@@ -116,10 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--date", help="yyyy-MM-dd; today in UTC if left out")
     run.add_argument("--until", choices=daily.STAGES, default=daily.STAGES[-1], help="last stage")
     add(_backfill, raw, lake, shown)
-    add(_follow, raw, lake).add_argument("--every", help="keep going, e.g. every '5 minutes'")
+    add(_follow, raw, lake).add_argument("--every", help="keep going, e.g. every '1 hour'")
     add(_publish, lake)
     add(_maintain, lake)
     add(_status, lake, shown)
+    add(_sql, lake, shown).add_argument("statement", help="names tables as <database>.<table>")
     query = add(_query, shown)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="the folder that holds <table>.parquet")

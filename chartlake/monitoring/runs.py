@@ -71,7 +71,7 @@ def activity_reliability(activities: DataFrame, runs: DataFrame) -> DataFrame:
         F.min_by("error_code", commonest_first).alias("top_error_code"),
     )
     shares = {"median_seconds": 0.5, "p95_seconds": 0.95}
-    return join_groups(outcomes, exact_quantiles(steps, group, "seconds", shares), group, "left")
+    return join_groups(outcomes, exact_quantiles(steps, group, "seconds", shares), group)
 
 
 def timeout_headroom(

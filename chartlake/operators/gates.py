@@ -20,8 +20,10 @@ def check_not_empty(df: DataFrame, name: str) -> DataFrame:
 
 
 def check_not_null(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count the nulls in ``column``, overall or per group. The check passes if there are none."""
-    counted = df.groupBy(*by).agg(F.count_if(F.isnull(column)).alias("observed"))
+    """Count the nulls among the ``checked`` rows, overall or per group. It passes without any."""
+    counted = df.groupBy(*by).agg(
+        F.count("*").alias("checked"), F.count_if(F.isnull(column)).alias("observed")
+    )
     return verdicts(counted, f"{column}_not_null", F.col("observed") == 0)
 
 

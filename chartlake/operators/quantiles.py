@@ -8,6 +8,7 @@ sketches first narrow down such an interval until few distinct values are left i
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,43 +23,48 @@ _SHRINK_PER_PASS = _GRID // 5
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], *others: Column
 ) -> DataFrame:
     """Per group and named share, the least value with at least that share at or below it.
 
-    Null values are ignored, and a group without any other gives no row. ``df`` is read more
-    than once, so it should be a plain scan or materialized.
+    Null values are ignored. ``others`` are further aggregates to take in the same pass. ``df`` is
+    read more than once, so it should be a plain scan or materialized.
     """
     picks = [
         F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {name})").alias(name)
         for name, share in shares.items()
     ]
-    return _clamped(df, keys, value, shares).groupBy(*keys).agg(*picks)
+    return clamp_around_quantiles(df, keys, value, shares).groupBy(*keys).agg(*others, *picks)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, name: str, *others: Column
+) -> DataFrame:
     """Like ``exact_quantiles`` for one half, but the mean of the middle two for an even count."""
-    return _clamped(df, keys, value, {name: 0.5}).groupBy(*keys).agg(F.median(name).alias(name))
+    clamped = clamp_around_quantiles(df, keys, value, {name: 0.5})
+    return clamped.groupBy(*keys).agg(*others, F.median(name).alias(name))
 
 
-def _clamped(
+def clamp_around_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """The keys and, per share, the value clamped to a narrow interval around that quantile."""
-    values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
+    """Add for each named share a copy of ``value`` with that quantile but few distinct values."""
+    if not keys:
+        raise ValueError("quantiles need at least one column to group by")
+    values = df.withColumn("_value", F.col(value).cast("double"))
     largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    bounded = values.withColumns(
-        {f"_low_{name}": F.lit(-math.inf) for name in shares}
-        | {f"_high_{name}": F.lit(math.inf) for name in shares}
-    )
+    unbounded = {f"_low_{name}": F.lit(-math.inf) for name in shares}
+    unbounded |= {f"_high_{name}": F.lit(math.inf) for name in shares}
+    bounded = values.withColumns(unbounded)
     while largest > VALUES_PER_GROUP:
         bounded = Lookup(_narrowed(bounded, keys, shares), keys).join_to(values)
         largest //= _SHRINK_PER_PASS
-    clamped = [
-        F.least(F.greatest("_value", f"_low_{name}"), f"_high_{name}").alias(name)
-        for name in shares
-    ]
-    return bounded.select(*keys, *clamped)
+    return bounded.select(*df.columns, *map(_clamped, shares))
+
+
+def _clamped(name: str) -> Column:
+    within_bounds = F.least(F.greatest("_value", f"_low_{name}"), f"_high_{name}")
+    return F.when(F.isnotnull("_value"), within_bounds).alias(name)
 
 
 def _narrowed(bounded: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
@@ -71,7 +77,7 @@ def _narrowed(bounded: DataFrame, keys: Sequence[str], shares: Mapping[str, floa
 def _summary(name: str) -> Column:
     value, low, high = F.col("_value"), F.col(f"_low_{name}"), F.col(f"_high_{name}")
     inside = F.when((value > low) & (value < high), value)
-    steps = F.expr(f"array({', '.join(f'{step / _GRID}D' for step in range(_GRID + 1))})")
+    steps = F.lit(np.linspace(0, 1, _GRID + 1))
     return F.struct(
         F.min(low).alias("low"),
         F.max(high).alias("high"),

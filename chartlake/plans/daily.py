@@ -15,6 +15,7 @@ from chartlake.plans.bronze import ingest_bronze, read_bronze
 from chartlake.plans.gold import publish_gold
 from chartlake.plans.maintenance import maintain_layout
 from chartlake.plans.silver import SilverReport, refine_silver
+from chartlake.sources import files
 from chartlake.sources.lake import DEFAULT_DATABASE, Lake
 from chartlake.sources.raw_zone import RawZone
 
@@ -53,13 +54,14 @@ def run_batch(
 
     A blank date means today in UTC. It is resolved once, so a run that crosses midnight stays on
     its date. After any stop, run the date again: bronze then holds its responses twice, while
-    silver and gold end up as after one clean run.
+    silver and gold end up as after one clean run. Files that are all blank fail the run only if
+    the lake has no history either.
     """
     day = resolve_batch_date(batch_date)
     lake, raw = Lake(spark, lake_root, database), RawZone(spark, raw_root)
     report = RunReport(day, {})
     jobs: dict[str, Callable[[], Any]] = {
-        "bronze": lambda: ingest_bronze(lake, raw, [day]),
+        "bronze": lambda: ingest_bronze(lake, raw, [day], allow_empty=lake.silver.exists()),
         "silver": lambda: _refine_or_fail(lake, day),
         "gold": lambda: publish_gold(lake),
         "maintenance": lambda: maintain_layout(lake),
@@ -79,6 +81,8 @@ def backfill(lake: Lake, raw: RawZone) -> DataFrame:
     ``status`` is 'bad_date' if the folder was not read, 'null_ids' if it reached only bronze, and
     otherwise 'loaded'. The other columns are its bronze rows and its gold daily summary.
     """
+    if not files.exists(lake.spark, raw.root):
+        raise GateFailed(f"there is no raw zone at {raw.root}")
     folders = list(raw.folders())
     file_counts = raw.count_files([name for name in folders if is_batch_date(name)])
     dates = [day for day, count in file_counts.items() if count]

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.plans.bronze import read_bronze
-from chartlake.plans.gold import channel_stats
+from chartlake.plans.gold import GOLD_TABLES, channel_stats
 from chartlake.sources.lake import Lake
 
 
+def register_layers(lake: Lake) -> None:
+    """Make the stored bronze, silver and gold tables known to a session with an empty catalog."""
+    if lake.bronze.has_partitions():
+        lake.bronze.register()
+    for table in (lake.silver, *map(lake.gold, GOLD_TABLES)):
+        if table.exists():
+            table.register()
+
+
 def morning_reports(lake: Lake) -> list[DataFrame]:
     """The reports below for a stored lake. A table that is not there yet counts as empty."""
     silver = lake.silver.read()

@@ -47,8 +47,9 @@ ITEM_FIELDS = {
 
 @dataclass(frozen=True)
 class SilverReport:
-    """What was merged, and the number of items without an id for each date that was rejected."""
+    """The items read, what was merged, and the items without an id of each rejected date."""
 
+    items: int
     merged: Written
     rejected: dict[str, int]
 
@@ -109,11 +110,13 @@ def refine_silver(lake: Lake, bronze: DataFrame, strict: bool = False) -> Silver
     date, and neither reaches the table nor holds back another date.
     """
     gate = check_not_null(item_values(bronze, ["video_id"]), "video_id", by=["_batch_date"])
-    rejected = dict(gate.where(~F.col("passed")).select("_batch_date", "observed").collect())
+    dates = gate.collect()
+    rejected = {date["_batch_date"]: date.observed for date in dates if not date.passed}
     for day, count in sorted(rejected.items()):
         log.warning("rejected batch %s: %d items lack an id", day, count)
     accepted = bronze.where(~F.col("_batch_date").isin(list(rejected)))
-    return SilverReport(merge_candidates(lake, typed_items(accepted, strict=strict)), rejected)
+    merged = merge_candidates(lake, typed_items(accepted, strict=strict))
+    return SilverReport(sum(date.checked for date in dates), merged, rejected)
 
 
 def load_snapshots(lake: Lake, snapshots: DataFrame) -> Written:

@@ -10,7 +10,7 @@ from chartlake.functions.times import parse_batch_date
 from chartlake.operators.batches import calendar_of, within_batches_of
 from chartlake.operators.gates import check_not_empty, verdicts
 from chartlake.plans.silver import KEY, item_values, typed_items
-from chartlake.sources.raw_zone import parse_records
+from chartlake.sources.raw_zone import dated_bodies, parse_records
 
 
 def bronze_counts(bronze: DataFrame) -> DataFrame:
@@ -81,7 +81,6 @@ def failed_fetches(landed: DataFrame) -> DataFrame:
     ``problem`` is 'api_error' (with its ``error_code``), 'corrupt' or 'empty_chart'. Such files
     pass the landing gate, so an exhausted quota otherwise shows only as a thin silver batch.
     """
-    dated = landed.where(parse_batch_date("batch_date").isNotNull()).select("batch_date", "body")
     problem = (
         F.when(F.array_size("items") > 0, None)
         .when(F.isnotnull("error.code"), "api_error")
@@ -90,7 +89,7 @@ def failed_fetches(landed: DataFrame) -> DataFrame:
     )
     # Good responses are dropped only after the count. An earlier filter would parse files twice.
     return (
-        parse_records(dated)
+        parse_records(dated_bodies(landed))
         .withColumn("problem", problem)
         .groupBy("batch_date", "problem", F.col("error.code").alias("error_code"))
         .agg(F.count("problem").alias("responses"), F.count_distinct("feedId").alias("feeds"))

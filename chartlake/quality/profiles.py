@@ -1,24 +1,25 @@
 """The shape of each batch, set against earlier ones: its JSON fields and its column values."""
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from types import NoneType
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartlake.functions.constants import translate
 from chartlake.functions.measures import total
-from chartlake.functions.times import parse_batch_date
-from chartlake.sources.raw_zone import parse_responses
-from chartlake.sources.scratch import materialize_measured
+from chartlake.sources.raw_zone import dated_bodies, split_responses
 
-# JSON's names for the kinds of variant. Every other kind is a number.
 _JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    NoneType: "null",
 }
 
 
@@ -50,40 +51,45 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:
-    """Count the JSON values of each landed date by path and type, and mark the pairs that are new.
-
-    The responses are unfolded one level of nesting per pass, until no object or array is left.
-    """
-    dated = landed.where(parse_batch_date("batch_date").isNotNull()).select("batch_date", "body")
-    responses = parse_responses(dated).withColumnRenamed("response", "value")
-    containers = responses.withColumn("json_path", F.lit(None).cast("string"))
-    levels = []
-    while True:
-        level, left = materialize_measured(_children(containers), containers=F.count("value"))
-        levels.append(level.drop("value"))
-        if not left["containers"]:
-            break
-        containers = level.where(F.isnotnull("value"))
+    """Count the JSON values of each landed date by path and type, and mark the new pairs."""
     counted = (
-        reduce(DataFrame.union, levels)
+        _count_json_values(split_responses(dated_bodies(landed)))
         .groupBy("batch_date", "json_path", "json_type")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
     first_seen = F.min("batch_date").over(Window.partitionBy("json_path", "json_type"))
     return counted.withColumn("is_new", F.col("batch_date") == first_seen)
 
 
-def _children(containers: DataFrame) -> DataFrame:
-    """The values directly inside objects and arrays. Only those that nest keep their ``value``."""
-    inside = containers.sparkSession.tvf.variant_explode(F.col("value").outer())
-    element_path = F.concat("json_path", F.lit("[]"))
-    path = F.when(F.isnull("key"), element_path).otherwise(F.concat_ws(".", "json_path", "key"))
-    kind = F.substring_index(F.schema_of_variant("child"), "<", 1)
-    typed = containers.lateralJoin(inside.toDF("index", "key", "child")).select(
-        "batch_date",
-        path.alias("json_path"),
-        F.coalesce(translate(kind, _JSON_TYPES), F.lit("number")).alias("json_type"),
-        "child",
+def _count_json_values(responses: DataFrame) -> DataFrame:
+    """Partial counts by date, path and type, from rows of (batch_date, body).
+
+    Spark's functions unfold only one level of nesting per pass over the data. This walks to any
+    depth in a single pass, and emits one row per path for a whole batch of responses.
+    """
+    schema = StructType.fromDDL(
+        "batch_date STRING, json_path STRING, json_type STRING, occurrences BIGINT"
     )
-    nests = F.col("json_type").isin("object", "array")
-    return typed.withColumn("value", F.when(nests, F.col("child"))).drop("child")
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # int() refuses NaN and Infinity, which are not JSON.
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+        for batch in batches:
+            counts: Counter[tuple[str, str, str]] = Counter()
+            for day, body in zip(*(column.to_pylist() for column in batch.columns)):
+                try:
+                    response, _ = decoder.raw_decode(body.lstrip(" \t\r\n"))
+                except (ValueError, RecursionError):
+                    continue
+                pending = list(response.items()) if isinstance(response, dict) else []
+                for path, value in pending:
+                    counts[day, path, _JSON_TYPES[type(value)]] += 1
+                    if isinstance(value, dict):
+                        pending += [(f"{path}.{name}", member) for name, member in value.items()]
+                    elif isinstance(value, list):
+                        pending += [(f"{path}[]", element) for element in value]
+            if counts:
+                columns = [*map(list, zip(*counts)), list(counts.values())]
+                yield pa.record_batch(columns, schema.names)
+
+    return responses.mapInArrow(count_batches, schema)

@@ -127,6 +127,11 @@ class RawZone:
         return _with_origin(self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True))
 
 
+def dated_bodies(archive: DataFrame) -> DataFrame:
+    """(batch_date, body) of the archived files whose folder is named as a real date."""
+    return archive.where(parse_batch_date("batch_date").isNotNull()).select("batch_date", "body")
+
+
 def parse_records(landed: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Replace each file's ``body`` by a row per response, with the members that ``schema`` names.
 
@@ -137,7 +142,8 @@ def parse_records(landed: DataFrame, schema: StructType | None = None) -> DataFr
     """
     members = StructType.fromDDL(schemas.RESPONSE) if schema is None else schema
     with_text = StructType([*members, StructField(CORRUPT_RECORD, StringType())])
-    parsed = _split(landed).withColumn("_record", F.from_json("body", with_text, _STANDARD_JSON))
+    responses = split_responses(landed)
+    parsed = responses.withColumn("_record", F.from_json("body", with_text, _STANDARD_JSON))
     record = F.col("_record")
     is_sound = record[CORRUPT_RECORD].isNull() | F.try_parse_json("body").isNotNull()
     return parsed.withColumn("_sound", is_sound).select(
@@ -150,12 +156,12 @@ def parse_records(landed: DataFrame, schema: StructType | None = None) -> DataFr
 def parse_responses(landed: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by a row per ``response``: a variant, or null if corrupt."""
     as_object = F.when(F.col("body").rlike(r"\A\s*\{"), F.try_parse_json("body"))
-    return _split(landed).withColumn("response", as_object).drop("body")
+    return split_responses(landed).withColumn("response", as_object).drop("body")
 
 
-def _split(landed: DataFrame) -> DataFrame:
+def split_responses(landed: DataFrame) -> DataFrame:
     """Split each ``body`` that is an array of objects into their texts, and drop blank ones."""
-    body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
+    body = F.btrim("body", F.lit(_BYTE_ORDER_MARK))
     elements = F.try_parse_json(body).try_cast("array<map<string, variant>>")
     lists_objects = body.rlike(r"\A\s*\[") & F.forall(elements, F.isnotnull)
     texts = F.when(lists_objects, F.from_json(body, "array<string>"))

@@ -58,7 +58,8 @@ def late_points(points: DataFrame, clocks: DataFrame, tolerance_minutes: int) ->
     """The late ones among ``points``, given each feed's clock (feed_id, ts) before any of them.
 
     The clocks have no arrival time and so sort first. Points that arrive together are taken in
-    order of ``ts``, which keeps any of them from making another late.
+    order of ``ts``, which keeps any of them from making another late. Numbering the rows lets
+    even a flood of identical points be split over several tasks.
     """
     timeline = points.withColumn("copy", F.monotonically_increasing_id()).unionByName(
         clocks, allowMissingColumns=True

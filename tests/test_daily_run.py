@@ -85,6 +85,7 @@ def test_two_days_with_a_stop_and_a_rerun_give_the_expected_tables(lake, raw):
         ("v3", 8, 2, 1, 250.0),
         ("v4", 0, 0, 0, 0.0),
     ]
+    assert (rerun["bronze"].appended_rows, rerun["silver"].items) == (1, 10)
     assert (rerun["silver"].merged.rows, rerun["silver"].merged.replaced_rows) == (4, 4)
     assert (second["silver"].merged.rows, second["silver"].merged.replaced_rows) == (2, 0)
     assert second["gold"] == {name: len(expected) for name, expected in GOLD.items()}
@@ -103,6 +104,14 @@ def test_an_item_without_an_id_stops_the_run_before_silver_changes(lake, raw):
     assert not lake.gold("gold_top_channels").exists()
 
 
+def test_blank_files_fail_only_the_run_of_a_lake_without_history(spark, lake):
+    land(lake.raw_zone(), "2024-03-02", "")
+    with pytest.raises(daily.StageFailed, match="bronze_not_empty"):
+        run(lake, "2024-03-02")
+    silver.load_snapshots(lake, frame(spark, schemas.SNAPSHOT, [snapshot("v1")]))
+    assert run(lake, "2024-03-02", last_stage="gold").stages["gold"]["gold_daily_summary"] == 1
+
+
 def test_a_bad_date_is_refused_before_any_stage(lake, raw):
     with pytest.raises(BadBatchDate):
         run(lake, "2024-3-1")
@@ -124,6 +133,12 @@ def test_failed_dates_do_not_hold_back_a_backfill(lake, raw):
     assert_gold_is_complete(lake)
 
 
+def test_a_backfill_from_a_missing_folder_writes_nothing(lake):
+    with pytest.raises(GateFailed, match="no raw zone"):
+        daily.backfill(lake, lake.raw_zone())
+    assert not lake.bronze.exists()
+
+
 TIED_COPIES = [
     item("v", 9, 9, 9),
     item("v", 10, 1, 9),
@@ -183,6 +198,10 @@ def test_the_command_line_builds_and_describes_a_lake(spark, lake, raw, monkeypa
     assert_gold_is_complete(lake)
     assert "|gold_channels|3|" in capsys.readouterr().out.replace(" ", "")
 
+    statement = "SELECT max(_batch_date), count(*) FROM unknown_so_far.bronze_raw"
+    assert cli.main(["sql", "--lake", lake.root, "--database", "unknown_so_far", statement]) == 0
+    assert "|2024-03-02|2|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_the_command_line_runs_a_named_query(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)

@@ -99,17 +99,19 @@ def test_quantiles_stay_exact_when_narrowed(at_scale, distributions, measurement
     assert {key: picks for key, *picks in found} == {
         key: [sorted(values)[math.ceil(share * len(values)) - 1] for share in shares.values()]
         for key, values in distributions.items()
-    }
+    } | {"only null": [None] * 3}
 
 
 def test_medians_stay_exact_when_narrowed(at_scale, distributions, measurements):
     found = dict(quantiles.exact_median(measurements, ["k"], "v", "median").collect())
+    assert found.pop("only null") is None
     assert found == {key: statistics.median(values) for key, values in distributions.items()}
 
 
 def test_narrowing_leaves_a_group_few_distinct_values(at_scale, measurements):
-    clamped = quantiles._clamped(measurements, ["k"], "v", {"middle": 0.5})
-    assert clamped.distinct().groupBy("k").count().agg(F.max("count")).first()[0] < 20
+    clamped = quantiles.clamp_around_quantiles(measurements, ["k"], "v", {"middle": 0.5})
+    left = clamped.groupBy("k").agg(F.count_distinct("middle")).collect()
+    assert max(distinct for _, distinct in left) < 20
 
 
 def test_roots_are_found_along_long_branching_chains_but_not_in_cycles(spark):
@@ -162,6 +164,6 @@ def test_a_giant_group_is_not_expanded_into_its_ten_billion_pairs(spark):
 def test_gates_report_what_they_observe_and_raise_only_when_enforced(spark):
     ids = frame(spark, "video_id STRING", [("a",), (None,), (None,)])
     enforce(check_not_empty(ids, "bronze"))
-    assert rows(check_not_null(ids, "video_id")) == [("video_id_not_null", 2, False)]
+    assert rows(check_not_null(ids, "video_id")) == [("video_id_not_null", 3, 2, False)]
     with pytest.raises(GateFailed, match="observed=2"):
         enforce(check_not_null(ids, "video_id"))
