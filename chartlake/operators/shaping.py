@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.text import parse_count
@@ -17,23 +17,23 @@ _LINEAGE = {
 }
 
 
+def pick_leaves(array: str, fields: Mapping[str, str]) -> Column:
+    """An array of nested structs reduced to flat ones, with a named field per path in ``fields``.
+
+    Spark prunes the Parquet scan to these leaves, which it does not if they are taken from an
+    element after an explode.
+    """
+    return F.arrays_zip(*[F.col(f"{array}.{path}").alias(name) for name, path in fields.items()])
+
+
 def explode_fields(
-    df: DataFrame,
-    array: str,
-    fields: Mapping[str, str],
-    keep: Sequence[str] = (),
-    position: str | None = None,
+    df: DataFrame, array: str, fields: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per element of an array of structs, with a column per nested path in ``fields``.
+    """One row per element of an array, with the ``keep`` columns and the element's ``fields``.
 
-    A null element gives a row of nulls; a null or empty array gives no row. ``position`` names a
-    column for the element's place, counted from 1. The paths are taken before the explode, since
-    only then does Spark prune the Parquet scan to just these leaves.
+    A null element gives null fields. A null or empty array gives no row.
     """
-    leaves = F.arrays_zip(*[F.col(f"{array}.{path}").alias(name) for name, path in fields.items()])
-    exploded = df.select(*keep, F.posexplode(leaves).alias("_index", "_leaves"))
-    place = [(F.col("_index") + 1).alias(position)] if position else []
-    return exploded.select(*keep, *place, "_leaves.*")
+    return df.select(*keep, F.inline(pick_leaves(array, fields)))
 
 
 def cast_counters(df: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:

@@ -54,12 +54,10 @@ class SilverReport:
     rejected: dict[str, int]
 
 
-def item_values(
-    bronze: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), position: str | None = None
-) -> DataFrame:
+def item_values(bronze: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per item of a response, with its batch date and some columns as their raw text."""
     fields = {name: ITEM_FIELDS[name] for name in columns}
-    return explode_fields(bronze, "items", fields, ["_batch_date", *keep], position)
+    return explode_fields(bronze, "items", fields, ["_batch_date", *keep])
 
 
 def typed_items(

@@ -7,36 +7,30 @@ from chartlake.errors import GateFailed
 from chartlake.functions.text import parse_count
 from chartlake.functions.times import format_utc, parse_utc
 from chartlake.operators.batches import distinct_dates
+from chartlake.operators.shaping import pick_leaves
 from chartlake.plans.bronze import latest_ingests
 from chartlake.plans.silver import COUNTS, ITEM_FIELDS, KEY, best_snapshots, typed_items
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import Table
 
-# The fields of an item that silver parses, each with its parser.
-_PARSED_FIELDS = {
-    "statistics.viewCount": parse_count,
-    "statistics.likeCount": parse_count,
-    "statistics.commentCount": parse_count,
-    "snippet.publishedAt": parse_utc,
+# The fields of an item that can be faulty, by their own name.
+_CHECKED_FIELDS = {
+    ITEM_FIELDS[column].rpartition(".")[2]: ITEM_FIELDS[column]
+    for column in ["video_id", "published_at", *COUNTS]
 }
 
 
 def faulty_values(bronze: DataFrame) -> DataFrame:
     """A row per missing id, and per count or time that is present but would not parse."""
-    names = {path: path.rpartition(".")[2] for path in ["id", *_PARSED_FIELDS]}
     # Narrowing the items first keeps their long texts out of both the scan and the shuffle.
-    leaves = F.arrays_zip(*[F.col(f"items.{path}").alias(name) for path, name in names.items()])
-    items = latest_ingests(bronze.withColumn("items", leaves)).select(
+    narrowed = bronze.withColumn("items", pick_leaves("items", _CHECKED_FIELDS))
+    items = latest_ingests(narrowed).select(
         "response_id", "_batch_date", F.posexplode("items").alias("index", "item")
     )
-    faults = [_fault("id", F.isnull("item.id"))]
-    for path, parse in _PARSED_FIELDS.items():
-        text = F.col("item")[names[path]]
-        faults.append(_fault(names[path], text.isNotNull() & parse(text).isNull()))
     return items.select(
         "response_id",
         (F.col("index") + 1).alias("item_position"),
-        F.inline(F.array(*faults)),
+        F.inline(F.array(*map(_fault, _CHECKED_FIELDS))),
         F.col("item.id").alias("video_id"),
         "_batch_date",
     ).dropna(subset="field")
@@ -87,9 +81,12 @@ def change_log(silver: DataFrame, updates: DataFrame) -> DataFrame:
     return changes.dropna(subset="column_name")
 
 
-def _fault(field: str, is_faulty: Column) -> Column:
-    details = F.struct(F.lit(field).alias("field"), F.col("item")[field].alias("raw_value"))
-    return F.when(is_faulty, details)
+def _fault(field: str) -> Column:
+    """The name and text of an item's field if it is faulty, else null."""
+    text = F.col("item")[field]
+    parse = parse_utc if field == "publishedAt" else parse_count
+    is_faulty = text.isNull() if field == "id" else text.isNotNull() & parse(text).isNull()
+    return F.when(is_faulty, F.struct(F.lit(field).alias("field"), text.alias("raw_value")))
 
 
 def _change(name: str) -> Column:

@@ -5,7 +5,14 @@ import json
 import pytest
 
 from chartlake.errors import BadBatchDate, GateFailed
-from chartlake.plans.bronze import evolve_bronze, ingest_bronze, read_bronze
+from chartlake.plans.bronze import (
+    evolve_bronze,
+    ingest_bronze,
+    latest_ingests,
+    read_bronze,
+    read_responses,
+)
+from chartlake.quality.values import faulty_values
 from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw_zone import parse_records
@@ -78,6 +85,14 @@ def test_records_carry_their_lineage_and_are_appended_again_by_a_rerun(lake, raw
     assert stored.select("_ingested_at").dropna().distinct().count() == 2
 
 
+def test_reports_on_responses_can_read_a_lakes_own_bronze(lake, raw):
+    land(raw, "2024-03-01", [{"feedId": feed, "items": [item("a", "n/a")]} for feed in (1, 2)])
+    for _ in range(2):
+        ingest_bronze(lake, raw, ["2024-03-01"])
+    assert rows(latest_ingests(read_responses(lake)), "feed_id") == [(1,), (2,)]
+    assert rows(faulty_values(read_responses(lake)), "raw_value") == [("n/a",)] * 2
+
+
 @pytest.mark.parametrize("day, error", [("2024-3-1", BadBatchDate), ("2024-03-02", GateFailed)])
 def test_a_bad_or_missing_date_fails_before_any_write(lake, raw, day, error):
     land(raw, "2024-03-01", {})
