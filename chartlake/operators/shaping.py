@@ -1,7 +1,6 @@
-"""Row-wise steps that turn nested responses into flat, typed and traceable rows."""
+"""Row-wise steps that turn nested responses into flat, typed rows."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,6 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import parse_count
 from chartlake.functions.times import utc_date
 
-# Per layer: the column that records when a row was made, and the labels that it is given.
-_LINEAGE = {
-    "bronze": ("_ingested_at", {"_source_system": "video_api_v3", "_layer": "bronze"}),
-    "silver": ("_silver_processed_at", {"_layer": "silver"}),
-    "gold": ("_gold_updated_at", {}),
-}
-
 
 def pick_leaves(array: str, fields: Mapping[str, str]) -> Column:
     """An array of nested structs reduced to flat ones, with a named field per path in ``fields``.
@@ -51,10 +43,3 @@ def date_parts(df: DataFrame, instant: str, prefix: str) -> DataFrame:
     day = utc_date(instant)
     parts = {"year": F.year(day), "month": F.month(day), "date": day}
     return df.withColumns({f"{prefix}_{part}": value for part, value in parts.items()})
-
-
-def stamp_lineage(df: DataFrame, layer: str, now: datetime | None = None) -> DataFrame:
-    """Add the audit columns of a layer. ``now`` defaults to the time at which the job runs."""
-    clock_column, labels = _LINEAGE[layer]
-    clock = F.current_timestamp() if now is None else F.lit(now)
-    return df.withColumns({clock_column: clock} | {name: F.lit(labels[name]) for name in labels})

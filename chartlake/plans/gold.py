@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import year_month
 from chartlake.operators.joins import Lookup
-from chartlake.operators.shaping import stamp_lineage
+from chartlake.plans.lineage import stamp_lineage
 from chartlake.session import run_together
 from chartlake.sources.lake import Lake
 

@@ -12,14 +12,9 @@ from chartlake.functions.measures import engagement_rate
 from chartlake.functions.times import parse_utc
 from chartlake.operators.gates import check_not_null
 from chartlake.operators.ranking import keep_best
-from chartlake.operators.shaping import (
-    cast_counters,
-    date_parts,
-    explode_fields,
-    stamp_lineage,
-    trim_text,
-)
+from chartlake.operators.shaping import cast_counters, date_parts, explode_fields, trim_text
 from chartlake.plans.bronze import read_bronze
+from chartlake.plans.lineage import stamp_lineage
 from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import Written

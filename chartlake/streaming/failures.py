@@ -7,19 +7,20 @@ recomputes only the days of the output that it can affect.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import add_minutes, time_slot, utc_date
 from chartlake.monitoring.alerts import FAILED_RUNS
 from chartlake.operators.batches import distinct_dates
 from chartlake.sources.lake import Lake
-from chartlake.streaming.sinks import Journal, StreamJob
+from chartlake.streaming.sinks import DAY, Journal, StreamJob, with_day
 
 MINUTES_BEFORE_SIGNAL = 15
 MINUTES_AFTER_SIGNAL = 5
 QUIET_MINUTES = 30
 
+_SIGNAL = ["feed_id", "signal_ts"]
 _CAUSE = ["activity_run_id", "run_id", "activity", "error_code"]
 
 
@@ -39,7 +40,8 @@ def match_causes(signals: DataFrame, steps: DataFrame) -> DataFrame:
     """Each distinct signal with its feed's failed steps around it, or with nulls if there are none.
 
     The join is on feed and time slot, so a busy feed spreads over many tasks, and a signal meets
-    only the steps of the two slots that its period touches.
+    only the steps near its own slot. It is an inner join because Spark can split a crowded slot,
+    as in an outage, on both sides of that but not of an outer join.
     """
     span = MINUTES_BEFORE_SIGNAL + MINUTES_AFTER_SIGNAL
     earliest = add_minutes("at", -MINUTES_AFTER_SIGNAL)
@@ -53,7 +55,9 @@ def match_causes(signals: DataFrame, steps: DataFrame) -> DataFrame:
         & F.col("signal_ts").between(earliest, latest)
     )
     moments = signals.select("feed_id", F.col("at").alias("signal_ts")).distinct()
-    return moments.join(causes, in_period, "left").select("feed_id", "signal_ts", *_CAUSE)
+    explained = moments.join(causes, in_period).select(*_SIGNAL, *_CAUSE)
+    unexplained = moments.join(explained.select(_SIGNAL).distinct(), _SIGNAL, "left_anti")
+    return explained.unionByName(unexplained, allowMissingColumns=True)
 
 
 def group_bursts(steps: DataFrame, quiet_minutes: int = QUIET_MINUTES) -> DataFrame:
@@ -87,22 +91,22 @@ def group_bursts(steps: DataFrame, quiet_minutes: int = QUIET_MINUTES) -> DataFr
 def explain_failures(lake: Lake, points: DataFrame, activities: DataFrame) -> StreamJob:
     """Keep a table of ``match_causes`` over both streams, whichever side arrives first."""
     events = failed_steps(activities).unionByName(failure_signals(points), allowMissingColumns=True)
-    journal = Journal(lake, "failure_events", _dated(events, "at").schema)
+    journal = Journal(lake, "failure_events", with_day(events, "at").schema)
 
     def explain(known: DataFrame) -> DataFrame:
         is_signal = F.isnull("activity_run_id")
-        return _dated(match_causes(known.where(is_signal), known.where(~is_signal)), "signal_ts")
+        return with_day(match_causes(known.where(is_signal), known.where(~is_signal)), "signal_ts")
 
-    causes = lake.table("streams", "failure_causes", explain(journal.before(0)).schema, ("_day",))
+    causes = lake.table("streams", "failure_causes", explain(journal.before(0)).schema, (DAY,))
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        journal.record(_dated(delivered, "at"), delivery)
+        journal.record(with_day(delivered, "at"), delivery)
         reach = (-MINUTES_AFTER_SIGNAL, MINUTES_BEFORE_SIGNAL)
         signal_days = F.array(*[utc_date(add_minutes("at", minutes)) for minutes in reach])
         days = distinct_dates(journal.of(delivery), F.explode(signal_days))
         nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
-        known = journal.through(delivery).where(F.col("_day").isin(nearby))
-        causes.overwrite_partitions(explain(known).where(F.col("_day").isin(days)))
+        known = journal.through(delivery).where(F.col(DAY).isin(nearby))
+        causes.overwrite_partitions(explain(known).where(F.col(DAY).isin(days)))
 
     return StreamJob(lake, "explain_failures", events, handle, causes)
 
@@ -110,24 +114,20 @@ def explain_failures(lake: Lake, points: DataFrame, activities: DataFrame) -> St
 def track_bursts(lake: Lake, activities: DataFrame) -> StreamJob:
     """Keep a table of ``group_bursts`` over the stream. A late failure can join two bursts."""
     steps = failed_steps(activities)
-    journal = Journal(lake, "failed_steps", _dated(steps, "at").schema)
-    schema = _dated(group_bursts(journal.before(0)), "burst_start").schema
-    bursts = lake.table("streams", "failure_bursts", schema, ("_day",))
+    journal = Journal(lake, "failed_steps", with_day(steps, "at").schema)
+    schema = with_day(group_bursts(journal.before(0)), "burst_start").schema
+    bursts = lake.table("streams", "failure_bursts", schema, (DAY,))
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        if not journal.record(_dated(delivered, "at"), delivery):
+        if not journal.record(with_day(delivered, "at"), delivery):
             return
         arrived = journal.of(delivery)
         horizon = arrived.agg(add_minutes(F.min("at"), -QUIET_MINUTES)).scalar()
         reopened = bursts.read().where(F.col("burst_end") >= horizon)
-        days = distinct_dates(reopened.select("_day").union(arrived.select("_day")), "_day")
+        days = distinct_dates(reopened.select(DAY).union(arrived.select(DAY)), DAY)
         # The day before shows which early failures only continue an older, unchanged burst.
-        known = journal.through(delivery).where(F.col("_day") >= days[0] - timedelta(days=1))
-        regrouped = _dated(group_bursts(known), "burst_start").where(F.col("_day").isin(days))
+        known = journal.through(delivery).where(F.col(DAY) >= days[0] - timedelta(days=1))
+        regrouped = with_day(group_bursts(known), "burst_start").where(F.col(DAY).isin(days))
         bursts.overwrite_partitions(regrouped, stale=[(day,) for day in days])
 
     return StreamJob(lake, "track_bursts", steps, handle, bursts)
-
-
-def _dated(df: DataFrame, instant: Column | str) -> DataFrame:
-    return df.withColumn("_day", utc_date(instant))

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.times import add_minutes, utc_date
+from chartlake.functions.times import add_minutes
 from chartlake.monitoring.alerts import ALERT_COLUMNS, BUILT_IN_RULES, AlertRule, evaluate_windows
 from chartlake.operators.running import running
 from chartlake.sources.lake import Lake
-from chartlake.streaming.sinks import Journal, StreamJob
+from chartlake.streaming.sinks import DAY, Journal, StreamJob, with_day
 
 
 def raise_alerts(
@@ -25,13 +25,12 @@ def raise_alerts(
     """
     if allowed_lateness:
         points = points.withWatermark("ts", allowed_lateness)
-    windows = evaluate_windows(points, rules).select(
-        *ALERT_COLUMNS, "firing", utc_date("window_start").alias("_day")
-    )
-    alerts = lake.table("streams", "alerts", windows.drop("firing").schema, ("_day",))
+    evaluated = evaluate_windows(points, rules).select(*ALERT_COLUMNS, "firing")
+    windows = with_day(evaluated, "window_start")
+    alerts = lake.table("streams", "alerts", windows.drop("firing").schema, (DAY,))
 
     def handle(changed: DataFrame, _: int) -> None:
-        alerts.merge(changed, ["_day", "feed_id", "metric", "window_start"], keep=F.col("firing"))
+        alerts.merge(changed, [DAY, "feed_id", "metric", "window_start"], keep=F.col("firing"))
 
     return StreamJob(lake, "raise_alerts", windows, handle, alerts, output_mode="update")
 

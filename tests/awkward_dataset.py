@@ -11,9 +11,12 @@ from pathlib import Path
 from tests.builders import response, snapshot, utc, write_dataset
 
 DAYS = ["2023-12-31", "2024-01-01", "2024-02-27", "2024-02-28", "2024-03-01", "2024-03-02"]
-VIDEOS = ["", "a", "A", "a ", "é", "😀", "￮", *(f"v{number}" for number in range(25))]
-CHANNELS = [None, "", "c", "C", "😀", "￮", "hot", "hot", "hot", "d", "e", "f", "g"]
-TITLES = [None, "", " ", "One", " one ", "ONE", "\tone", " one", 'two\n"lines"', "Äpfel", "äpfel"]
+VIDEOS = ["", "a", "A", "a ", "é", "😀", "\uffee", *(f"v{number}" for number in range(25))]
+CHANNELS = [None, "", "c", "C", "😀", "\uffee", "hot", "hot", "hot", "d", "e", "f", "g"]
+TITLES = [
+    *(None, "", " ", "One", " one ", "ONE"),
+    *("\tone", "\u00a0one", 'two\n"lines"', "Äpfel", "äpfel"),
+]
 CATEGORIES = [None, "", "7", "7", "7", "07"]
 COUNTS = [0, 0, 1, 7, 7, 300, 100_000, 999_999, 1_000_000, 5_000_000_000]
 COUNT_TEXTS = [

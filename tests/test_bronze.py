@@ -65,7 +65,7 @@ def test_a_file_damaged_anywhere_gives_one_record_with_nothing_but_its_text(spar
 
 
 def test_only_the_first_json_value_of_a_file_counts(lake, raw):
-    sound = ['{"etag": "a"} {"etag": "b"}', [{"etag": "c"}, {"etag": "d"}], '﻿{"etag": "e"}']
+    sound = ['{"etag": "a"} {"etag": "b"}', [{"etag": "c"}, {"etag": "d"}], '\ufeff{"etag": "e"}']
     land(raw, "2024-03-01", *sound, "", " \n", [], '[{"etag": "f"}, 1]')
     report = ingest_bronze(lake, raw, ["2024-03-01"])
     assert (report.files, report.appended_rows) == (7, 5)
