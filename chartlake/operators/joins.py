@@ -1,6 +1,8 @@
 """Upserts, and joins that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +31,15 @@ def upsert(
     return staying.unionByName(source).select(*target.columns)
 
 
-def within_span_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys lie between the least and the greatest in ``other``.
+def in_key_span(df: DataFrame, keys: Sequence[str]) -> Column:
+    """The condition that a row's keys lie between the least and the greatest in ``df``.
 
-    Put before a join on these keys, this lets the scan skip files that cannot hold a match. The
-    bounds are fetched first, because Parquet statistics are only compared with literals.
+    Before a join with ``df``, it lets the other side's scan skip files that cannot hold a match.
+    The bounds are fetched first, because Parquet statistics are only compared with literals.
     """
-    spans = other.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
-    for key, (least, greatest) in spans.toArrow().to_pylist()[0].items():
-        df = df.where(F.col(key).between(least, greatest))
-    return df
+    spans = df.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
+    [bounds] = spans.toArrow().to_pylist()
+    return reduce(operator.and_, [F.col(key).between(*bounds[key]) for key in keys])
 
 
 def join_groups(

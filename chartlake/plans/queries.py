@@ -96,11 +96,12 @@ def merge_silver_batch(
     history = load(spark, data_dir, "video_snapshots")
     responses = load(spark, data_dir, "bronze_responses")
     silver.load_snapshots(lake, history)
-    batch = filter_batch(responses, batch_date or responses.agg(F.max("_batch_date")).first()[0])
+    day = batch_date or responses.agg(F.max("_batch_date")).first()[0]
+    batch = filter_batch(responses, day)
     rejected = silver.refine_silver(lake, batch).rejected
     merged = silver.item_values(batch, ["video_id"]).where(F.lit(not rejected))
     stored = lake.silver.read_registered().select(*silver.KEY, *silver.COUNTS, "engagement_rate")
-    return silver.label_outcomes(stored, history, merged)
+    return silver.label_outcomes(stored, filter_batch(history, day), merged)
 
 
 def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

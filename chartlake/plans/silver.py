@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from chartlake.functions.measures import engagement_rate
 from chartlake.functions.times import parse_utc
 from chartlake.operators.gates import check_not_null
+from chartlake.operators.joins import Lookup
 from chartlake.operators.ranking import keep_best
 from chartlake.operators.shaping import cast_counters, date_parts, explode_fields, trim_text
 from chartlake.plans.bronze import read_bronze
@@ -126,7 +127,8 @@ def label_outcomes(after: DataFrame, before: DataFrame, merged: DataFrame) -> Da
     """Mark each row after a merge as 'updated', 'inserted' or 'kept', from the keys involved."""
     existed = before.select(*KEY, F.lit("updated").alias("outcome"))
     outcomes = merged.select(*KEY).distinct().join(existed, KEY, "left")
-    return after.join(outcomes.fillna("inserted", "outcome"), KEY, "left").fillna("kept", "outcome")
+    labelled = Lookup(outcomes.fillna("inserted", "outcome"), KEY).join_to(after, "left")
+    return labelled.fillna("kept", "outcome")
 
 
 def with_bronze_support(lake: Lake) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.functions.constants import constant
-from chartlake.operators.joins import upsert, within_span_of
+from chartlake.operators.joins import in_key_span, upsert
 from chartlake.sources import files
 from chartlake.sources.catalog import Database
 from chartlake.sources.scratch import materialize_measured
@@ -106,7 +106,7 @@ class Table:
 
     def append(self, df: DataFrame, widened: StructType | None = None) -> Written:
         """Add rows as new files. ``widened`` is the table's new schema, if they add fields."""
-        rows, written = self._balanced(df)
+        rows, written = self._observed(self._balanced(df))
         # Under Hadoop's default attempt number, the commit would also publish whatever a killed
         # writer has left in the table's temporary folder.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
@@ -116,7 +116,7 @@ class Table:
 
     def overwrite(self, df: DataFrame) -> Written:
         """Replace all rows. ``df`` may read the table itself."""
-        rows, written = self._balanced(df)
+        rows, written = self._observed(self._balanced(df))
         self.swap_in(rows)
         return written()
 
@@ -125,16 +125,7 @@ class Table:
 
         Partitions listed as ``stale`` lose their rows even if ``df`` has none for them.
         """
-        if not self.partition_by:
-            return self.overwrite(df)
-        rows, written = self._balanced(df)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        retired = self._retired_copy()
-        for partition in set(stale) - written().partitions:
-            self._move(partition, retired)
-        self.register()
-        return written()
+        return self._replace_partitions(self._balanced(df), stale)
 
     def swap_in(
         self,
@@ -177,15 +168,20 @@ class Table:
             source, rows=F.count_if(F.lit(keep)), partitions=self._partition_set()
         )
         targets = frozenset(map(tuple, incoming["partitions"]))
-        replaced = self._count_matches(source, keys)
+        may_match = in_key_span(source, keys)
+        matches = self.read().where(may_match).join(source, list(keys), "left_semi")
+        replaced = self._count_by_partition(matches)
         kept = source.where(F.lit(keep)).select(columns)
         rewritten = self.per_partition(replaced).isNotNull()
         # Appending first means that a row on its way to another partition is never missing.
         if targets.difference(replaced):
             self.append(kept.where(~rewritten))
         if replaced:
-            merged = upsert(self.read(replaced), kept.where(rewritten), keys, replaced_keys=source)
-            self.overwrite_partitions(merged, stale=replaced)
+            stored = self.read(replaced)
+            merged = upsert(stored.where(may_match), kept.where(rewritten), keys, source)
+            # The other rows, such as those of all other dates, are copied without any shuffle.
+            bystanders = stored.where(~may_match.eqNullSafe(True))
+            self._replace_partitions(self._balanced(merged).unionByName(bystanders), replaced)
         return Written(incoming["rows"], targets.union(replaced), sum(replaced.values()))
 
     def per_partition(self, numbers: Mapping[Partition, int]) -> Column:
@@ -195,28 +191,39 @@ class Table:
         by_label = {"/".join(map(_folder_value, key)): number for key, number in numbers.items()}
         return F.try_element_at(constant(by_label, "map<string, bigint>"), label)
 
-    def _count_matches(self, source: DataFrame, keys: Sequence[str]) -> dict[Partition, int]:
-        """Count per partition the stored rows that share a key with ``source``."""
-        matches = within_span_of(self.read(), source, keys).join(source, list(keys), "left_semi")
-        counts = matches.groupBy(*self.partition_by).count().collect()
+    def _replace_partitions(self, df: DataFrame, stale: Collection[Partition]) -> Written:
+        rows, written = self._observed(df)
+        if not self.partition_by:
+            self.swap_in(rows)
+            return written()
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        retired = self._retired_copy()
+        for partition in set(stale) - written().partitions:
+            self._move(partition, retired)
+        self.register()
+        return written()
+
+    def _count_by_partition(self, df: DataFrame) -> dict[Partition, int]:
+        counts = df.groupBy(*self.partition_by).count().collect()
         return {tuple(partition): count for *partition, count in counts}
 
     def _partition_set(self) -> Column:
         return F.collect_set(F.struct(*self.partition_by))
 
-    def _balanced(self, df: DataFrame) -> tuple[DataFrame, Callable[[], Written]]:
-        """The rows arranged for writing, and a function that describes them once they are written.
+    def _balanced(self, df: DataFrame) -> DataFrame:
+        """Let Spark gather a small partition into one file, and split a large one over tasks."""
+        return df.hint("rebalance", *self.partition_by)
 
-        Spark gathers a small partition into one file, and splits a large one over many tasks.
-        """
+    def _observed(self, df: DataFrame) -> tuple[DataFrame, Callable[[], Written]]:
+        """The rows to write, and a function that describes them once they are written."""
         seen = Observation()
         measures = F.count("*").alias("rows"), self._partition_set().alias("partitions")
-        rows = df.hint("rebalance", *self.partition_by).observe(seen, *measures)
 
         def written() -> Written:
             return Written(seen.get["rows"], frozenset(map(tuple, seen.get["partitions"])))
 
-        return rows, written
+        return df.observe(seen, *measures), written
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return df.write.partitionBy(*self.partition_by) if self.partition_by else df.write

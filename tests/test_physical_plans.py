@@ -6,7 +6,7 @@ import pytest
 
 from chartlake.cli import QUERIES
 from chartlake.operators.batches import filter_batch, latest_batch
-from chartlake.operators.joins import within_span_of
+from chartlake.operators.joins import in_key_span
 from chartlake.plans.silver import best_snapshots, typed_items
 from chartlake.quality.values import faulty_values
 from chartlake.sources import schemas
@@ -94,5 +94,5 @@ def test_key_spans_and_the_latest_batch_skip_the_other_files(spark, lake, config
     configure("spark.sql.adaptive.enabled", "false")
     table = lake.gold("sorted_ids")
     table.swap_in(spark.range(1_000, numPartitions=10))
-    assert scanned_rows(within_span_of(table.read(), spark.range(310, 320), ["id"])) == 100
+    assert scanned_rows(table.read().where(in_key_span(spark.range(310, 320), ["id"]))) == 100
     assert scanned_rows(latest_batch(table.read(), "id")) == 100

@@ -48,13 +48,19 @@ def test_rows_that_move_leave_nothing_in_the_partitions_they_empty(spark, table)
 
 def test_an_interrupted_merge_is_completed_by_repeating_it(table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(Table, "overwrite_partitions", None)
+        patch.setattr(Table, "_replace_partitions", None)
         merge(table, ("a", 2, 2024, 2))
     assert table.read().where("k = 'a'").count() == 2
     merge(table, ("a", 2, 2024, 2))
     assert rows(table.read()) == [("a", 2, 2024, 2), *STORED[1:]]
 
 
+def test_stored_rows_with_a_null_key_survive_the_rewrite_of_their_partition(table):
+    merge(table, (None, 7, 2024, 1))
+    merge(table, (None, 8, 2024, 1), ("b", 9, 2024, 1))
+    assert rows(table.read([(2024, 1)]), "k", "v") == [("b", 9), ("c", 1), (None, 7), (None, 8)]
+
+
 def test_a_merge_can_take_rows_out(spark, table):
     source = frame(spark, SCHEMA, [("a", 0, 2023, 12), ("b", 9, 2024, 1), ("z", 0, 2024, 1)])
     table.merge(source, ["k"], keep=F.col("v") > 0)
