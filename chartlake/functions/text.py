@@ -39,3 +39,10 @@ def parent_folder(path: Column | str) -> Column:
     """The text before a path's last slash, or the empty text if it has none."""
     file_name = F.substring_index(path, "/", -1)
     return F.left(path, F.length(path) - F.length(file_name) - 1)
+
+
+def path_below(path: Column | str, root: str) -> Column:
+    """The parts of a qualified path that follow those of ``root``, a qualified folder above it."""
+    root_parts = len([part for part in root.split("/") if part])
+    parts = F.split(path, "/+")
+    return F.slice(parts, root_parts + 1, F.array_size(parts))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.functions.text import path_below
 from chartlake.sources import files, schemas
 from chartlake.sources.catalog import Database
 from chartlake.sources.raw_zone import RawZone
@@ -62,8 +63,7 @@ class Lake:
         present = set(files.subfolders(self.spark, self.root))
         folders = [f"{self.root}/{layer}" for layer in layers if layer in present]
         listing = self.spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
-        depth = self.root.rstrip("/").count("/") + 1
-        layer, folder, version = (F.get(F.split("path", "/"), depth + level) for level in range(3))
+        layer, folder, version = (F.get(path_below("path", self.root), level) for level in range(3))
         table_name = F.substring_index(folder, ".", 1)
         retired_second = F.substring_index(version, "-", 1).try_cast("long")
         retired_at = F.when(folder.endswith(RETIRED_SUFFIX), F.timestamp_seconds(retired_second))

@@ -1,4 +1,4 @@
-"""The landing zone: one folder of JSON files per batch date.
+"""The landing zone: one folder per batch date, with JSON files in it or in its subfolders.
 
 Only the first JSON value of a file counts, and it may span lines. An object is one response and
 an array of objects is one response per element. A blank file holds nothing; any other is corrupt.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chartlake.functions.text import path_below
 from chartlake.functions.times import is_batch_date, parse_batch_date
 from chartlake.sources import files, schemas
 
@@ -28,6 +29,8 @@ _FOLDER_PREFIX = "_batch_date="
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+
 _STANDARD_JSON = {
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
     "allowSingleQuotes": "false",
@@ -118,13 +121,21 @@ class RawZone:
         reader = self.spark.readStream.schema("value STRING")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        bodies = _with_origin(reader.text(self.root, wholetext=True, recursiveFileLookup=True))
+        bodies = self._with_origin(reader.text(self.root, **_WHOLE_FILES))
         return parse_records(bodies.where(parse_batch_date("_batch_date").isNotNull()))
 
     def _bodies(self, batch_dates: Sequence[str]) -> DataFrame:
         folders = self.folders()
         paths = [path for day in batch_dates for path in folders.get(day, [])]
-        return _with_origin(self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True))
+        return self._with_origin(self.spark.read.text(paths, **_WHOLE_FILES))
+
+    def _with_origin(self, whole_files: DataFrame) -> DataFrame:
+        parts = path_below("_metadata.file_path", files.qualify(self.spark, self.root))
+        return whole_files.select(
+            F.col("value").alias("body"),
+            F.array_join(parts, "/").alias("_source_file"),
+            F.regexp_replace(F.get(parts, 0), f"^{_FOLDER_PREFIX}", "").alias("_batch_date"),
+        )
 
 
 def dated_bodies(archive: DataFrame) -> DataFrame:
@@ -168,15 +179,6 @@ def split_responses(landed: DataFrame) -> DataFrame:
     return landed.withColumn("body", F.explode(texts.when(body.rlike(r"\S"), F.array(body))))
 
 
-def _with_origin(whole_files: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    return whole_files.select(
-        F.col("value").alias("body"),
-        F.substring_index(path, "/", -2).alias("_source_file"),
-        F.regexp_extract(path, f"/(?:{_FOLDER_PREFIX})?([^/]*)/[^/]*$", 1).alias("_batch_date"),
-    )
-
-
 def _as_struct(variant_schema: str) -> StructType:
     """Parse the schema of a variant, which is DDL except that it calls a struct an object."""
     if variant_schema == "VOID":

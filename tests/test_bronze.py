@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from chartlake.errors import BadBatchDate, GateFailed
 from chartlake.plans.bronze import (
@@ -16,6 +18,7 @@ from chartlake.quality.values import faulty_values
 from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw_zone import parse_records
+from chartlake.streaming.layers import ingest_files
 from tests.builders import data_files, frame, item, land, local_path
 from tests.comparison import rows
 
@@ -85,6 +88,13 @@ def test_records_carry_their_lineage_and_are_appended_again_by_a_rerun(lake, raw
     assert stored.select("_ingested_at").dropna().distinct().count() == 2
 
 
+def test_a_file_in_a_subfolder_belongs_to_the_date_above_it(lake, raw):
+    land(raw, "2024-03-01/feed 7/2020-01-01", {"etag": "a"})
+    ingest_bronze(lake, raw, ["2024-03-01"])
+    ingest_files(lake, raw).catch_up()
+    assert rows(read_bronze(lake), "etag", "_batch_date") == [("a", "2024-03-01")]
+
+
 def test_reports_on_responses_can_read_a_lakes_own_bronze(lake, raw):
     land(raw, "2024-03-01", [{"feedId": feed, "items": [item("a", "n/a")]} for feed in (1, 2)])
     for _ in range(2):
@@ -137,3 +147,22 @@ def test_a_batch_with_conflicting_types_is_refused_alone(lake, raw):
         "2024-03-03": "QUOTA differs only in case from quota",
     }
     assert rows(lake.bronze.read_registered(), "quota") == [(1,), (2,)]
+
+
+NAMES = st.sampled_from(["items", "id", "ID", "error", "feedId", "body", "x", "a.b", "`", "", "é"])
+SCALARS = st.sampled_from([None, True, 1, 1.5, 1e300, 10**30, "", "text"])
+JSON_VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(NAMES, inner, max_size=3)
+)
+FOLDERS = st.lists(st.dictionaries(NAMES, JSON_VALUES, min_size=2), min_size=1, max_size=3)
+
+
+@given(first=FOLDERS, second=FOLDERS)
+def test_bronze_stays_readable_whatever_json_lands(spark, first, second):
+    lake = Lake.fresh(spark)
+    for day, documents in {"2024-03-01": first, "2024-03-02": second}.items():
+        land(lake.raw_zone(), day, *documents)
+        ingest_bronze(lake, lake.raw_zone(), [day])
+    by_footers = Lake(spark, lake.root, "never_registered").bronze.read()
+    for stored in (lake.bronze.read_registered(), read_bronze(lake), by_footers):
+        assert len(stored.collect()) == len(first) + len(second)
