@@ -18,119 +18,148 @@ from chartlake.sources.lake import Lake
 
 
 def current_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the video dimension: latest known attributes and trending record."""
+    """Store and return a row per video, for other tables to join to.
+
+    An attribute that the last snapshot lacks is taken from an earlier one.
+    """
     return _publish("dim_videos", videos.video_dimension(load(spark, data_dir, "video_snapshots")))
 
 
 def channel_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the channel dimension, with the period in which each title was valid."""
+    """Store and return what each channel was called, and when.
+
+    A report can join to it by date to show the title of the time, or filter on ``is_current``.
+    """
     history = channels.title_history(load(spark, data_dir, "video_snapshots"))
     return _publish("dim_channel_titles", history)
 
 
 def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and likes gained between each video's consecutive snapshots."""
+    """The momentum behind each snapshot: what it added to the video's running counts."""
     return videos.daily_growth(load(spark, data_dir, "video_snapshots"))
 
 
 def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's unbroken stays on the chart."""
+    """How long videos hold on: a row per video and spell on the chart."""
     return videos.trending_streaks(load(spark, data_dir, "video_snapshots"))
 
 
 def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many videos debuted, stayed, returned and dropped out in each batch."""
+    """How fast the chart renews itself: arrivals and departures per batch."""
     return charts.chart_turnover(load(spark, data_dir, "video_snapshots"))
 
 
 def trending_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By debut week, the share of videos still trending a given number of days later."""
+    """Survival curves: how each week's newcomers thin out as the days pass."""
     return charts.retention(load(spark, data_dir, "video_snapshots"))
 
 
 def chart_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's chart position on each feed, and its move since the day before."""
+    """Climbers and fallers: a row per feed, date and video on its chart.
+
+    Silver does not keep chart order, so this reads bronze.
+    """
     return charts.rank_moves(load(spark, data_dir, "bronze_responses"))
 
 
 def category_daily_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most-viewed videos of each category on each day."""
+    """A daily top ten for every category, and how much of its audience each entry takes."""
     return categories.daily_top_videos(load(spark, data_dir, "video_snapshots"))
 
 
 def category_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of the chart by day and over a trailing week."""
+    """Which categories are gaining ground.
+
+    Every category has a row for every calendar date, so the result can be plotted as it is.
+    """
     return categories.share_trend(load(spark, data_dir, "video_snapshots"))
 
 
 def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All channels ranked by views, counting each video and each channel once."""
+    """A ranking of all channels, and how concentrated the views are at its top.
+
+    Unlike the gold channel table, it is not inflated by long stays or split by renames.
+    """
     return channels.leaderboard(load(spark, data_dir, "video_snapshots"))
 
 
 def channel_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of channels that a report keyed on title would confuse."""
+    """Channels that cannot be told apart by name.
+
+    There is a row per channel. In a group of more than one, only ``channel_id`` is safe to join on.
+    """
     return channels.alias_groups(load(spark, data_dir, "video_snapshots"))
 
 
 def related_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five channels that each channel most typically shares a chart with."""
+    """Up to five peers for each channel, going by the charts that they appear on together."""
     return network.related_channels(load(spark, data_dir, "bronze_responses"))
 
 
 def channel_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's centrality among the channels that trend together."""
+    """How well connected each channel is through the charts that it shares with others."""
     return network.channel_influence(load(spark, data_dir, "bronze_responses"))
 
 
 def feed_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feeds grouped by the videos that they share, with how much each one adds."""
+    """Which feeds duplicate each other.
+
+    There is a row per feed. One with a high overlap and no exclusive videos is a candidate to stop
+    fetching.
+    """
     return feeds.feed_communities(load(spark, data_dir, "bronze_responses"))
 
 
 def tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty leading tags of each batch and their videos the day before."""
+    """What the chart is about: a daily top twenty of tags, beside yesterday's figures."""
     return tags.tag_trends(load(spark, data_dir, "bronze_responses"))
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags with at least 0.3% of all uses, with estimated counts."""
+    """The tags that dominate all of history, each with 0.3% of all uses or more."""
     return tags.frequent_tags(load(spark, data_dir, "bronze_responses"))
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard subtotals over trending month, category and definition."""
+    """Ready-made totals for any mix of month, category and definition.
+
+    Distinct counts cannot be added up from finer rows, so a dashboard needs each level computed.
+    """
     return engagement.engagement_cube(load(spark, data_dir, "video_snapshots"))
 
 
 def duration_band_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engagement by category and video length."""
+    """Whether short, long or live videos do best in each category."""
     return engagement.duration_bands(load(spark, data_dir, "video_snapshots"))
 
 
 def time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each category's videos take from publication to the chart."""
+    """How quickly each category's videos catch on after they are published."""
     return engagement.time_to_trend(load(spark, data_dir, "video_snapshots"))
 
 
 def publish_slot_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How videos fare by the weekday and hour of their publication."""
+    """The best times to publish: results for every hour of the week."""
     return engagement.publish_slots(load(spark, data_dir, "video_snapshots"))
 
 
 def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots whose likes per view suggest bad or inflated counts."""
+    """The snapshots whose likes look too high or too low to be true."""
     return engagement.engagement_outliers(load(spark, data_dir, "video_snapshots"))
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches, and estimate from them each category's reach over a trailing week."""
+    """About how many different videos and channels each category had in the last seven days.
+
+    The daily sketches are stored, so that other periods can be answered without reading silver
+    again.
+    """
     daily = sketches.daily_reach_sketches(load(spark, data_dir, "video_snapshots"))
     return sketches.rolling_reach(_publish("daily_reach_sketches", daily))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of views, likes and comments per category."""
+    """What a typical and an exceptional snapshot look like in each category."""
     return sketches.count_quantiles(load(spark, data_dir, "video_snapshots"))
 
 

@@ -102,6 +102,10 @@ def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
     return Lake(spark, arguments.lake, arguments.database)
 
 
+def _summary(name: str) -> str:
+    return f"{name:28}{inspect.getdoc(QUERIES[name]).splitlines()[0]}"
+
+
 def _parser() -> argparse.ArgumentParser:
     lake, raw, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("--lake", required=True, help="the lake's root folder")
@@ -128,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_status, lake, shown)
     add(_sql, lake, shown).add_argument("statement", help="names tables as <database>.<table>")
     query = add(_query, shown)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(map(_summary, QUERIES))
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     return parser

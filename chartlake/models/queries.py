@@ -12,7 +12,7 @@ HOLDOUT_FROM = "2024-02-15"
 def predict_still_trending(
     spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """For each later snapshot, the chance that its video is on the chart the next day."""
+    """Rate each held-out snapshot's chance of lasting another day, beside what happened."""
     silver = load(spark, data_dir, "video_snapshots")
     return next_day.predict_still_trending(silver, holdout_from).reported("still trending")
 
@@ -20,7 +20,7 @@ def predict_still_trending(
 def forecast_view_gain(
     spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """For each later snapshot, the views that its video gains by the next day."""
+    """Estimate each held-out snapshot's growth until tomorrow, beside what happened."""
     silver = load(spark, data_dir, "video_snapshots")
     return next_day.forecast_view_gain(silver, holdout_from).reported("view gain")
 
@@ -28,16 +28,23 @@ def forecast_view_gain(
 def classify_category(
     spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """For each later or uncategorised video, the category that its title suggests."""
+    """Suggest a category for every recent or uncategorised video.
+
+    The suggestion fills a gap, or flags a video that may be filed wrongly.
+    """
     silver = load(spark, data_dir, "video_snapshots")
     return titles.classify_category(silver, holdout_from).reported("category from title")
 
 
 def channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six segments of channels with similar presence, audience and engagement."""
+    """Sort channels into six peer groups, so that each is measured against its like."""
     return segments.segment_channels(load(spark, data_dir, "video_snapshots"))
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics of trending titles, and each one's share of the chart from day to day."""
+    """The themes that run through titles, and how they rise and fall.
+
+    There is a row per date and topic. Topics are learnt from the words alone, and named by
+    keywords.
+    """
     return titles.title_topics(load(spark, data_dir, "video_snapshots"))

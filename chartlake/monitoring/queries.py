@@ -7,55 +7,61 @@ from chartlake.sources.datasets import load
 
 
 def failed_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A severity 1 alert for each 15-minute window in which a feed's run failed."""
+    """Urgent alerts on failed runs: a row per feed and firing quarter of an hour."""
     return alerts.window_alerts(load(spark, data_dir, "metric_points"), alerts.FAILED_RUNS)
 
 
 def succeeded_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A severity 3 notice for each 15-minute window in which a feed's run succeeded."""
+    """Routine notices of finished runs: a row per feed and firing quarter of an hour."""
     return alerts.window_alerts(load(spark, data_dir, "metric_points"), alerts.SUCCEEDED_RUNS)
 
 
 def failed_activity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A severity 1 alert for each 15-minute window in which a step of a feed's run failed."""
+    """Urgent alerts on failed steps: a row per feed and firing quarter of an hour."""
     return alerts.window_alerts(load(spark, data_dir, "metric_points"), alerts.FAILED_ACTIVITIES)
 
 
 def capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A severity 2 alert for each six hours in which a feed used over 4 GiB on average."""
+    """Storage warnings: a row per feed and six hours in which it averaged over 4 GiB."""
     return alerts.window_alerts(load(spark, data_dir, "metric_points"), alerts.CAPACITY)
 
 
 def rule_driven_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of the rules that users have added."""
+    """The alerts of the rules that users keep in a table.
+
+    A new rule needs no new code. There is a row per rule, feed and firing window.
+    """
     points = load(spark, data_dir, "metric_points")
     return alerts.rule_table_alerts(points, load(spark, data_dir, "alert_rules"))
 
 
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed-run and capacity alerts collapsed into incidents, so that one problem pages once."""
+    """Failed-run and capacity alerts as incidents with a start and an end.
+
+    Overlapping windows fire many times for one cause; an incident is what should reach a person.
+    """
     points = load(spark, data_dir, "metric_points")
     return alerts.incidents(points, [alerts.FAILED_RUNS, alerts.CAPACITY])
 
 
 def capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's storage trend, and whether it passes the capacity threshold within a week."""
+    """Which feeds will run short of storage within a week, at their current rate of growth."""
     return capacity.capacity_forecast(load(spark, data_dir, "metric_points"))
 
 
 def delivery_deadline_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each feed's data was ready by 06:30 UTC, and how long its runs take."""
+    """Each feed's record against the 06:30 UTC promise to its readers."""
     return runs.delivery_report(load(spark, data_dir, "batch_runs"))
 
 
 def activity_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which steps fail on each batch date, why, and how long they take."""
+    """The weak spots of the daily run: failures and durations per date and step."""
     activities = load(spark, data_dir, "activity_runs")
     return runs.activity_reliability(activities, load(spark, data_dir, "batch_runs"))
 
 
 def timeout_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each feed's steps come to their time limits."""
+    """How close each feed's steps come to their time limits, before they start to hit them."""
     return runs.timeout_headroom(load(spark, data_dir, "activity_runs"))
 
 
@@ -65,5 +71,9 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run traced back to its original, with the attempts and time that recovery took."""
+    """The effort that each failure cost.
+
+    There is a row per run, linking it to the first attempt of its chain and to the chain's first
+    success.
+    """
     return runs.rerun_chains(load(spark, data_dir, "batch_runs"))

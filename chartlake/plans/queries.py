@@ -27,7 +27,11 @@ _GOLD_GROUPS = {
 
 
 def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the last sound copy of each response as a JSON file, and describe the files."""
+    """Write stored responses back out as raw JSON files.
+
+    This rebuilds a landing zone from bronze. A response whose last ingest was corrupt is left out.
+    The result describes each file as it reads back.
+    """
     raw = Lake.fresh(spark).raw_zone()
     latest = bronze.latest_ingests(load(spark, data_dir, "bronze_responses"))
     sound = latest.where(F.isnull("_corrupt_record"))
@@ -46,7 +50,11 @@ def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every validly named folder into bronze, and describe each record."""
+    """Load the landed files into a new bronze table.
+
+    Nothing is cleaned or dropped at this point, so that later layers can always be rebuilt. The
+    result has a row per stored record, corrupt ones included.
+    """
     lake = Lake.fresh(spark)
     raw = restore_raw_zone(lake, data_dir)
     bronze.ingest_bronze(lake, raw, raw.batch_dates())
@@ -63,7 +71,11 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the folders one by one as their fields change, and count these fields per date."""
+    """Grow bronze date by date while the API adds fields.
+
+    Old files are never rewritten for a new field. The result counts per date how often the newer
+    fields are filled, which shows when each one arrived.
+    """
     lake = Lake.fresh(spark)
     raw = restore_raw_zone(lake, data_dir)
     bronze.evolve_bronze(lake, raw, raw.batch_dates())
@@ -81,7 +93,11 @@ def evolve_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine every bronze date that passes the id gate into a new silver table."""
+    """Build silver from all of bronze, and return it.
+
+    This is where text becomes typed values and the many copies of a video become one snapshot.
+    Dates stopped by the id gate are logged and left out.
+    """
     lake = Lake.fresh(spark)
     silver.refine_silver(lake, load(spark, data_dir, "bronze_responses"))
     stored = lake.silver.read_registered().select(*lake.silver.current_schema().names)
@@ -91,7 +107,11 @@ def refine_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_silver_batch(
     spark: SparkSession, data_dir: str, batch_date: str | None = None
 ) -> DataFrame:
-    """Upsert one bronze batch, by default the last, and say what became of each silver row."""
+    """Add one bronze date, by default the last, to an existing silver table.
+
+    The result has every silver row afterwards, with an ``outcome`` that tells whether the merge
+    updated it, inserted it or left it alone.
+    """
     lake = Lake.fresh(spark)
     history = load(spark, data_dir, "video_snapshots")
     responses = load(spark, data_dir, "bronze_responses")
@@ -105,7 +125,11 @@ def merge_silver_batch(
 
 
 def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create silver with one merge and apply the waiting corrections with a second."""
+    """Apply the waiting corrections to silver, and return all of it.
+
+    The first merge creates the table and the second corrects it. The year and month returned are
+    those of the partition in which a row now lies.
+    """
     lake = Lake.fresh(spark)
     lake.silver.merge(_silver_rows(spark, data_dir), silver.KEY)
     silver.upsert_snapshots(lake, load(spark, data_dir, "snapshot_updates"))
@@ -114,27 +138,43 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's trending volume, views, likes and engagement."""
+    """Totals and means for every pairing of a channel and its title.
+
+    It is not ranked. For a ranking that counts each video and channel once, use
+    ``channel_leaderboard``.
+    """
     return gold.channel_stats(_silver_rows(spark, data_dir))
 
 
 def gold_trending_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trending volume and engagement by publish month and category."""
+    """Totals for every category and month of publication.
+
+    It shows how much of the chart is new material and how much is back catalogue.
+    """
     return gold.monthly_trends(_silver_rows(spark, data_dir))
 
 
 def gold_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean views, likes and engagement per category."""
+    """The average snapshot of every category.
+
+    A few hits pull these means up; ``approx_view_quantiles`` shows the typical one.
+    """
     return gold.category_stats(_silver_rows(spark, data_dir))
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos, channels, views and engagement per batch date."""
+    """The size and engagement of every batch.
+
+    A sudden change from one date to the next usually points to an incomplete load.
+    """
     return gold.daily_summary(_silver_rows(spark, data_dir))
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four gold tables, and stack the measures that they have in common."""
+    """Replace the four gold tables and make them available to SQL.
+
+    The result stacks the measures that they share, so that their totals can be compared.
+    """
     lake = Lake.fresh(spark)
     gold.publish_gold(lake, _silver_rows(spark, data_dir))
     stacked = [
@@ -154,7 +194,11 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the channel table, then refresh only the groups that the corrections touch."""
+    """Carry the waiting corrections into the stored channel table, and return it.
+
+    Only the groups that a correction joins or leaves are aggregated again, which spares a full
+    rebuild.
+    """
     lake = Lake.fresh(spark)
     before = _silver_rows(spark, data_dir)
     gold.publish_gold(lake, before, names=("gold_top_channels",))
@@ -168,7 +212,11 @@ def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintain_layout(
     spark: SparkSession, data_dir: str, as_of: datetime = LISTING_TIME
 ) -> DataFrame:
-    """Maintain silver and gold, and report per table what it holds and what has expired."""
+    """Tidy the files of silver and gold, and list those that may be deleted.
+
+    The result has a row per table: what it holds afterwards, and how much of its storage has
+    expired.
+    """
     lake = Lake.fresh(spark)
     silver.load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
     gold.publish_gold(lake)
@@ -193,9 +241,10 @@ def maintain_layout(
 
 
 def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the last landed date on top of the stored history, and return the daily summary.
+    """Run the whole daily job for the last landed date, on top of stored history.
 
-    There are no rows if a gate stops the run.
+    The result is the gold daily summary that it publishes. There are no rows if a gate stops the
+    run.
     """
     lake = Lake.fresh(spark)
     raw = restore_raw_zone(lake, data_dir)
@@ -206,13 +255,20 @@ def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a lake from all landed folders, and report the outcome of each."""
+    """Build a whole lake from the landed files.
+
+    The result has a row per folder, telling how far it got and what it contributed.
+    """
     lake = Lake.fresh(spark)
     return daily.backfill(lake, restore_raw_zone(lake, data_dir))
 
 
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the last landed date as far as silver, then again in full, and return silver."""
+    """Recover from a run that stopped after silver, by running its date again.
+
+    The result is silver, with the number of bronze items behind each row. Only that number shows
+    that there were two runs.
+    """
     lake = Lake.fresh(spark)
     raw = restore_raw_zone(lake, data_dir)
     _run_last_date(lake, raw, last_stage="silver")
@@ -221,7 +277,11 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and register a table of each layer, and count their rows by name."""
+    """Count a table of each layer through the catalog.
+
+    The tables are stored and registered first. A zero means that a layer is empty, or that SQL
+    users cannot see its partitions.
+    """
     lake = Lake.fresh(spark)
     responses = lake.table("bronze", "bronze_raw", schemas.BRONZE_RESPONSE, ("_batch_date",))
     responses.append(load(spark, data_dir, "bronze_responses"))
@@ -237,17 +297,17 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest batch in silver and how many videos it holds."""
+    """How fresh silver is: its newest date and that date's size, in one row."""
     return runbook.latest_batch_summary(load(spark, data_dir, "video_snapshots"))
 
 
 def latest_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots of the latest batch, with all of silver's columns: what is trending now."""
+    """What is trending now: the newest date's snapshots, with all of silver's columns."""
     return latest_batch(_silver_rows(spark, data_dir))
 
 
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most-viewed snapshots."""
+    """The ten highest view counts on record, with their videos and dates."""
     return runbook.top_videos(_silver_rows(spark, data_dir))
 
 

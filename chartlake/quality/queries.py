@@ -9,13 +9,19 @@ from chartlake.sources.lake import Lake
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows at each step from bronze to stored silver, per batch date."""
+    """Where a date's rows go on their way into silver.
+
+    It explains a batch that came out smaller than expected. There is a row per bronze date.
+    """
     bronze = load(spark, data_dir, "bronze_responses")
     return loads.stage_counts(bronze, load(spark, data_dir, "video_snapshots"))
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether files landed, bronze has rows and every item has an id."""
+    """The verdict of every load gate, without stopping anything.
+
+    A failing row names a date that never landed or that silver would reject.
+    """
     landed = load(spark, data_dir, "landed_files")
     return loads.quality_gates(landed, load(spark, data_dir, "bronze_responses"))
 
@@ -26,7 +32,11 @@ def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each feed's run succeeded and its data reached bronze and silver."""
+    """The morning check: a row per feed and date, with ``healthy`` as its verdict.
+
+    A run can report success and still deliver nothing, so the data is checked as well as the
+    status.
+    """
     return loads.daily_health(
         load(spark, data_dir, "batch_runs"),
         load(spark, data_dir, "bronze_responses"),
@@ -35,24 +45,37 @@ def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows that are missing, unsupported or stale compared with bronze."""
+    """Where silver disagrees with its source.
+
+    Each row is a video and date that only one layer has, or for which they have different views.
+    """
     bronze = load(spark, data_dir, "bronze_responses")
     return loads.reconcile(bronze, load(spark, data_dir, "video_snapshots"))
 
 
 def quarantine_bad_values(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Store and return the bronze values that the lenient load turns into zero or null."""
+    """Keep the malformed values that silver would hide, and return them.
+
+    Silver stores 0 or null in their place, so this table is where their original text can be found.
+    """
     bronze = load(spark, data_dir, "bronze_responses")
     return values.quarantine(Lake.fresh(spark), bronze, strict).read_registered()
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disagreements among a key's copies that deduplication hides."""
+    """The videos whose copies of one date carry different counts.
+
+    Silver keeps one copy without comment. This shows how far apart they were, and when views alone
+    could not decide.
+    """
     return values.duplicate_conflicts(load(spark, data_dir, "bronze_responses"))
 
 
 def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return, field by field, what the waiting corrections would overwrite."""
+    """Keep the old and new value of everything that the waiting corrections would change.
+
+    A merge replaces rows whole, so this table is the only record of what they held.
+    """
     silver = load(spark, data_dir, "video_snapshots")
     changes = values.change_log(silver, load(spark, data_dir, "snapshot_updates"))
     audit = Lake.fresh(spark).table("audit", "snapshot_changes", changes.schema)
@@ -61,10 +84,16 @@ def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of silver's columns per batch, beside the null share of the batch before."""
+    """Nulls and variety in every column of every batch.
+
+    A jump in nulls, or one value taking over, is often the first sign of a change upstream.
+    """
     return profiles.column_profile(load(spark, data_dir, "video_snapshots"), list(ITEM_FIELDS))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields and types of each landed batch, and which of them are new."""
+    """Every JSON path and type in the landed files, by date.
+
+    Rows marked ``is_new`` are what the next load will add to bronze, or clash with.
+    """
     return profiles.schema_drift(load(spark, data_dir, "landed_files"))

@@ -21,18 +21,24 @@ _FEWEST_FILES_TO_COMPARE = 64
 
 
 def expired_files(spark: SparkSession, data_dir: str, as_of: datetime = LISTING_TIME) -> DataFrame:
-    """Unreferenced silver and gold files past the retention period."""
+    """The files that can be deleted safely.
+
+    They belong to silver or gold, no table uses them, and they have been that way for over a week.
+    """
     listing, live = load(spark, data_dir, "lake_files"), load(spark, data_dir, "live_files")
     return inventory.expired_files(listing, live, as_of)
 
 
 def storage_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which layer holds the most storage."""
+    """Where the bytes are: a row per layer, to look at first when storage runs short."""
     return inventory.storage_by_layer(load(spark, data_dir, "lake_files"))
 
 
 def storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table folders that need compaction, hold dead files or lack live ones."""
+    """The state of every table folder.
+
+    Too many live files call for compaction, dead ones for clean-up, and missing ones for a restore.
+    """
     listing, live = load(spark, data_dir, "lake_files"), load(spark, data_dir, "live_files")
     return inventory.storage_audit(listing, live)
 
@@ -40,7 +46,11 @@ def storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def zorder_silver(
     spark: SparkSession, data_dir: str, rows_per_file: int = layout.ROWS_PER_FILE
 ) -> DataFrame:
-    """Cluster silver, and show where each snapshot lies on the curve and in which file."""
+    """Sort silver so that a filter on channel, video or publish date reads few files.
+
+    The result has a row per snapshot, with its place on the Z-order curve and the file it landed
+    in.
+    """
     lake = Lake.fresh(spark)
     table = lake.silver
     load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
@@ -67,7 +77,11 @@ def zorder_silver(
 
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver with separate files for every batch, compact it and compare the partitions."""
+    """Merge the many small files that daily loads leave in silver.
+
+    Silver is first stored with separate files for every batch. The result has a row per partition,
+    with its contents and its file counts before and after.
+    """
     table = Lake.fresh(spark).silver
     rows = as_silver(load(spark, data_dir, "video_snapshots"))
     batch_count = max(rows.select("_batch_date").distinct().count(), 1)
@@ -93,9 +107,10 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files read per lookup by channel, video or publish date, before and after clustering.
+    """What clustering silver buys: the files that one lookup has to open.
 
-    Both layouts have files of the same size, so the difference is due to the order of rows alone.
+    There is a row per layout and lookup column. Both layouts have files of the same size, so the
+    difference is due to the order of rows alone.
     """
     table = Lake.fresh(spark).silver
     rows = as_silver(load(spark, data_dir, "video_snapshots"))

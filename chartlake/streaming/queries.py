@@ -18,7 +18,10 @@ RESTART_AT = datetime(2024, 3, 1, 6, 5, tzinfo=UTC)
 def ingest_incremental(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
-    """Stream the landed files into bronze and silver, and return silver."""
+    """Load files as they land, with a stop and a restart halfway.
+
+    The result is silver, with the number of bronze items behind each row.
+    """
     lake = Lake.fresh(spark)
     raw = lake.raw_zone()
     landed = load(spark, data_dir, "landed_files")
@@ -30,7 +33,10 @@ def ingest_incremental(
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the waiting corrections into silver, and return the rows that stand."""
+    """Apply corrections to silver as they come, and return all of it.
+
+    The newest correction of a snapshot stands, even if an older one is delivered after it.
+    """
     lake = Lake.fresh(spark)
     load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
     updates = load(spark, data_dir, "snapshot_updates"), "_silver_processed_at"
@@ -39,13 +45,16 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold daily summary after all bronze rows have streamed in."""
+    """Maintain the gold daily summary from arriving bronze rows, and return it.
+
+    Readers get figures during the day instead of waiting for the next rebuild.
+    """
     bronze = load(spark, data_dir, "bronze_responses"), "_ingested_at"
     return replay(layers.summarise_days, Lake.fresh(spark), bronze).drop("_gold_updated_at")
 
 
 def stream_dedup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each API response once, as it was first ingested."""
+    """Shield consumers of bronze from reruns, by forwarding each response only once."""
     bronze = load(spark, data_dir, "bronze_responses"), "_ingested_at"
     item_count = F.array_size("items").alias("item_count")
     return replay(layers.first_copies, Lake.fresh(spark), bronze).select(
@@ -54,7 +63,7 @@ def stream_dedup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert table of the four built-in rules after all points have streamed in."""
+    """Maintain the alerts of all built-in rules from arriving points, and return them."""
     points = load(spark, data_dir, "metric_points"), "received_at"
     return replay(metrics.raise_alerts, Lake.fresh(spark), points).select(
         "feed_id", "metric", "window_start", "window_end", "observed", "severity"
@@ -62,25 +71,31 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that arrived more than ten minutes behind their feed's clock."""
+    """Collect the points that came too late for a prompt alert.
+
+    A feed with many of them has a slow reporter, and its alerts should be trusted less.
+    """
     points = load(spark, data_dir, "metric_points"), "received_at"
     return replay(metrics.divert_late_points, Lake.fresh(spark), points)
 
 
 def stream_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed-run signal with the steps that failed around it."""
+    """Tell whoever gets a failed-run alert which steps to look at.
+
+    There is a row per signal and step that failed close to it in time.
+    """
     points = load(spark, data_dir, "metric_points"), "received_at"
     activities = load(spark, data_dir, "activity_runs"), "started_at"
     return replay(failures.explain_failures, Lake.fresh(spark), points, activities)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's failed steps grouped into bursts."""
+    """Count outages rather than failures: a row per feed and spell of failing steps."""
     activities = load(spark, data_dir, "activity_runs"), "started_at"
     return replay(failures.track_bursts, Lake.fresh(spark), activities)
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One announcement per video and view milestone that it reaches."""
+    """Report the day on which a video passes 100 thousand, 1, 10 and 100 million views."""
     snapshots = load(spark, data_dir, "video_snapshots"), "_batch_date"
     return replay(milestones.announce_milestones, Lake.fresh(spark), snapshots)
