@@ -94,7 +94,8 @@ def as_silver(snapshots: DataFrame) -> DataFrame:
 
 def merge_candidates(lake: Lake, candidates: DataFrame) -> Written:
     """Upsert the best of the typed items. They replace stored rows even with lower counts."""
-    return lake.silver.merge(as_silver(stamp_lineage(best_snapshots(candidates), "silver")), KEY)
+    winners = as_silver(stamp_lineage(best_snapshots(candidates), "silver"))
+    return lake.silver.merge(winners, KEY, audit_columns=["_silver_processed_at"])
 
 
 def refine_silver(lake: Lake, bronze: DataFrame, strict: bool = False) -> SilverReport:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.functions.constants import constant
+from chartlake.operators.fingerprints import count_rows, fingerprints, row_hash
 from chartlake.operators.joins import in_key_span, upsert
 from chartlake.sources import files
 from chartlake.sources.catalog import Database
-from chartlake.sources.scratch import materialize_measured
+from chartlake.sources.scratch import materialize
 
 # The values of a table's partition columns, in their order.
 Partition = tuple
@@ -154,35 +155,45 @@ class Table:
                     raise
         self.register(None if self.schema else df.schema)
 
-    def merge(self, source: DataFrame, keys: Sequence[str], keep: Column | bool = True) -> Written:
+    def merge(
+        self,
+        source: DataFrame,
+        keys: Sequence[str],
+        keep: Column | bool = True,
+        audit_columns: Collection[str] = (),
+    ) -> Written:
         """Upsert ``source``, which has one row per key, creating the table if it is absent.
 
-        Only partitions that hold a replaced row are rewritten; rows for other partitions are
-        appended, so a load of new keys rewrites nothing. A source row that fails ``keep`` only
-        removes the stored row. A merge that was interrupted is completed by repeating it.
+        A partition is appended to if it only gains rows, and rewritten if rows are replaced. It
+        is left alone if it already holds its rows, ``audit_columns`` aside, so repeating a merge
+        does only what an interruption left undone. A source row that fails ``keep`` takes the
+        stored row out without replacing it.
         """
         columns = self.current_schema().names
         if not self.exists():
             return self.append(source.where(F.lit(keep)).select(columns))
-        source, incoming = materialize_measured(
-            source, rows=F.count_if(F.lit(keep)), partitions=self._partition_set()
-        )
-        targets = frozenset(map(tuple, incoming["partitions"]))
+        source = materialize(source)
+        incoming = source.where(F.lit(keep)).select(columns)
         may_match = in_key_span(source, keys)
-        matches = self.read().where(may_match).join(source, list(keys), "left_semi")
-        replaced = self._count_by_partition(matches)
-        kept = source.where(F.lit(keep)).select(columns)
-        rewritten = self.per_partition(replaced).isNotNull()
+
+        content = row_hash([column for column in columns if column not in audit_columns])
+        candidates = self.read().where(may_match).withColumn("_content", content)
+        matches = candidates.join(source.select(*keys), list(keys))
+        held = fingerprints(matches, self.partition_by, F.col("_content"))
+        wanted = fingerprints(incoming, self.partition_by, content)
+        extended = wanted.keys() - held.keys()
+        changed = {partition for partition in held if held[partition] != wanted.get(partition)}
+
         # Appending first means that a row on its way to another partition is never missing.
-        if targets.difference(replaced):
-            self.append(kept.where(~rewritten))
-        if replaced:
-            stored = self.read(replaced)
-            merged = upsert(stored.where(may_match), kept.where(rewritten), keys, source)
+        if extended:
+            self.append(incoming.where(self._within(extended)))
+        if changed:
+            stored, replacing = self.read(changed), incoming.where(self._within(changed))
+            merged = upsert(stored.where(may_match), replacing, keys, replaced_keys=source)
             # The other rows, such as those of all other dates, are copied without any shuffle.
             bystanders = stored.where(~may_match.eqNullSafe(True))
-            self._replace_partitions(self._balanced(merged).unionByName(bystanders), replaced)
-        return Written(incoming["rows"], targets.union(replaced), sum(replaced.values()))
+            self._replace_partitions(self._balanced(merged).unionByName(bystanders), changed)
+        return Written(count_rows(wanted), frozenset(extended | changed), count_rows(held))
 
     def per_partition(self, numbers: Mapping[Partition, int]) -> Column:
         """For each row of this table, the number given for its partition, or null."""
@@ -204,12 +215,8 @@ class Table:
         self.register()
         return written()
 
-    def _count_by_partition(self, df: DataFrame) -> dict[Partition, int]:
-        counts = df.groupBy(*self.partition_by).count().collect()
-        return {tuple(partition): count for *partition, count in counts}
-
-    def _partition_set(self) -> Column:
-        return F.collect_set(F.struct(*self.partition_by))
+    def _within(self, partitions: Collection[Partition]) -> Column:
+        return self.per_partition(dict.fromkeys(partitions, 1)).isNotNull()
 
     def _balanced(self, df: DataFrame) -> DataFrame:
         """Let Spark gather a small partition into one file, and split a large one over tasks."""
@@ -218,7 +225,8 @@ class Table:
     def _observed(self, df: DataFrame) -> tuple[DataFrame, Callable[[], Written]]:
         """The rows to write, and a function that describes them once they are written."""
         seen = Observation()
-        measures = F.count("*").alias("rows"), self._partition_set().alias("partitions")
+        partitions = F.collect_set(F.struct(*self.partition_by))
+        measures = F.count("*").alias("rows"), partitions.alias("partitions")
 
         def written() -> Written:
             return Written(seen.get["rows"], frozenset(map(tuple, seen.get["partitions"])))

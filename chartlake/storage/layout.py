@@ -1,13 +1,13 @@
 """Rewriting a table's files without changing its rows: compaction and clustering."""
 
 import math
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.errors import RowsChanged
+from chartlake.operators.fingerprints import Fingerprint, count_rows, fingerprints
 from chartlake.operators.joins import pick_salt
 from chartlake.operators.zorder import ZCurve
 from chartlake.sources.tables import Partition, Table
@@ -20,20 +20,6 @@ _FEWEST_CLUSTERED_FILES = 8
 _CLUSTERED_FILE_PREFIX = "clustered"
 
 
-class Fingerprint(NamedTuple):
-    """What a partition holds, whatever the order of its rows and their division into files."""
-
-    rows: int
-    checksum: int
-
-
-def fingerprints(df: DataFrame, partition_by: Sequence[str]) -> dict[Partition, Fingerprint]:
-    """The fingerprint of each non-empty partition, over all columns."""
-    row_hash = F.xxhash64(*sorted(df.columns)).cast("decimal(20, 0)")
-    summed = df.groupBy(*partition_by).agg(F.count("*"), F.sum(row_hash)).collect()
-    return {tuple(key): Fingerprint(rows, int(total)) for *key, rows, total in summed if rows}
-
-
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Rewrite a table into few, large files, and return its number of rows.
 
@@ -78,8 +64,7 @@ def cluster(
     before = fingerprints(rows, table.partition_by)
     if not before:
         return 0
-    row_count = sum(found.rows for found in before.values())
-    ranges = max(math.ceil(row_count / rows_per_file), _FEWEST_CLUSTERED_FILES)
+    ranges = max(math.ceil(count_rows(before) / rows_per_file), _FEWEST_CLUSTERED_FILES)
     # Sorting by the partition columns first stops the writer from sorting the rows again. The
     # hash lets a crowd of rows at one point of the curve spread over several files.
     order = [*table.partition_by, "z_value"]
@@ -105,4 +90,4 @@ def _rewrite(
             raise RowsChanged(f"the rewrite of {table.path} differs from it; the table was kept")
 
     table.swap_in(arranged, before, verify, write_options)
-    return sum(found.rows for found in before.values())
+    return count_rows(before)

@@ -87,6 +87,7 @@ def test_two_days_with_a_stop_and_a_rerun_give_the_expected_tables(lake, raw):
     ]
     assert (rerun["bronze"].appended_rows, rerun["silver"].items) == (1, 10)
     assert (rerun["silver"].merged.rows, rerun["silver"].merged.replaced_rows) == (4, 4)
+    assert not rerun["silver"].merged.partitions
     assert (second["silver"].merged.rows, second["silver"].merged.replaced_rows) == (2, 0)
     assert second["gold"] == {name: len(expected) for name, expected in GOLD.items()}
     assert second["maintenance"].verified_rows == second["gold"] | {"silver_videos": 5}

@@ -4,6 +4,8 @@ import shutil
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartlake.errors import LakeError
@@ -38,6 +40,21 @@ def test_a_merge_rewrites_only_the_partitions_with_replaced_rows(table):
     assert rows(table.read_registered(), "k", "v") == list(zip("abcde", [1, 0, 1, 1, 5]))
 
 
+def test_a_repeated_merge_writes_nothing(table):
+    source = [("a", 2, 2024, 2), ("b", 0, 2024, 1), ("e", 5, 2024, 1)]
+    merge(table, *source)
+    before = data_files(table)
+    assert merge(table, *source).partitions == set()
+    assert data_files(table) == before
+
+
+def test_a_value_that_only_trades_places_with_a_null_is_a_change(spark, lake):
+    table = lake.table("silver", "pairs", "k INT, x STRING, y STRING")
+    for row in [(1, "text", None), (1, None, "text")]:
+        table.merge(frame(spark, table.schema, [row]), ["k"])
+        assert rows(table.read()) == [row]
+
+
 def test_rows_that_move_leave_nothing_in_the_partitions_they_empty(spark, table):
     merge(table, ("a", 2, 2024, 2), ("d", 2, 2024, 1))
     expected = [("a", 2, 2024, 2), *STORED[1:3], ("d", 2, 2024, 1)]
@@ -61,6 +78,20 @@ def test_stored_rows_with_a_null_key_survive_the_rewrite_of_their_partition(tabl
     assert rows(table.read([(2024, 1)]), "k", "v") == [("b", 9), ("c", 1), (None, 7), (None, 8)]
 
 
+VALUES = st.tuples(st.integers(0, 1), st.just(2024), st.sampled_from([1, 2, None]))
+BATCHES = st.dictionaries(st.sampled_from("abcde"), VALUES)
+
+
+@given(batches=st.lists(BATCHES, min_size=3, max_size=3))
+def test_any_series_of_merges_acts_like_updates_of_a_dictionary(spark, batches):
+    table = Lake.fresh(spark).table("silver", "things", SCHEMA, ("year", "month"))
+    expected = {}
+    for batch in batches:
+        merge(table, *[(key, *values) for key, values in batch.items()])
+        expected |= batch
+    assert rows(table.read_registered()) == [(key, *expected[key]) for key in sorted(expected)]
+
+
 def test_a_merge_can_take_rows_out(spark, table):
     source = frame(spark, SCHEMA, [("a", 0, 2023, 12), ("b", 9, 2024, 1), ("z", 0, 2024, 1)])
     table.merge(source, ["k"], keep=F.col("v") > 0)
