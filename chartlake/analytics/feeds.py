@@ -1,19 +1,25 @@
-"""Communities of feeds whose charts show largely the same videos.
+"""Finding feeds that mostly repeat what a broader feed, one with more videos, already shows.
 
-Feeds are never compared in pairs. Each video names the broadest feed that shows it, and each feed
-is compared with the one that most of its videos name. Videos are weighted by their rarity, so the
-few hits that every chart shows do not make all feeds look alike.
+Feeds fall into buckets by the videos that they show, and each is compared with the broadest feed
+of a bucket, never with all its members. So the work stays linear even if most feeds are alike.
+Videos are weighted by rarity, which keeps the hits on every chart from linking unrelated feeds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.measures import total
 from chartlake.operators.graphs import trace_roots
 from chartlake.operators.joins import Lookup
+from chartlake.operators.ranking import keep_best
 from chartlake.plans.silver import item_values
 from chartlake.sources.scratch import materialize
 
+# Two feeds with a Jaccard index of one half share a MinHash bucket 99 times in 100.
+BANDS = 16
+HASHES_PER_BAND = 2
+
+_PAIR = ["feed_id", "broader_feed_id"]
+
 
 def feed_communities(bronze: DataFrame, min_overlap: float = 0.5) -> DataFrame:
     """``feed_overlaps`` with each feed's ``community_id`` and the number of ``community_feeds``.
@@ -30,45 +36,72 @@ def feed_communities(bronze: DataFrame, min_overlap: float = 0.5) -> DataFrame:
 
 
 def feed_overlaps(bronze: DataFrame) -> DataFrame:
-    """Per feed that shows any video, what it adds and which feed covers most of the rest.
+    """Per feed that shows any video, what it adds and which feed was found to cover most of it.
 
     ``exclusive_videos`` are those of its ``videos`` that no other feed shows. ``overlap`` is the
     exact weighted share of its videos that ``broader_feed_id`` shows too, 0 if it has no such feed.
     """
     shown = _weighted_showings(bronze)
-    votes = shown.groupBy("feed_id", "broadest").agg(F.sum("weight").alias("votes"))
-    most_named = F.when(F.col("broadest") != F.col("feed_id"), F.struct("votes", "broadest"))
-    chosen = votes.groupBy("feed_id").agg(F.max_by("broadest", most_named).alias("broader_feed_id"))
-    also_shown = shown.select("feed_id", "video_id", F.lit(True))
+    candidates = _containing_feeds(shown).union(_similar_feeds(shown)).distinct()
+    also_shown = shown.select(F.col("feed_id").alias("broader_feed_id"), "video_id")
     compared = (
-        Lookup(chosen, ["feed_id"])
-        .join_to(shown)
-        .join(
-            also_shown.toDF("broader_feed_id", "video_id", "covered"),
-            ["broader_feed_id", "video_id"],
-            "left",
-        )
+        Lookup(candidates, ["feed_id"])
+        .join_to(shown.select("feed_id", "video_id", "weight"))
+        .join(also_shown, ["broader_feed_id", "video_id"])
+        .groupBy(_PAIR)
+        .agg(F.sum("weight").alias("covered"))
     )
-    return compared.groupBy("feed_id", "broader_feed_id").agg(
-        (total(F.when(F.col("covered"), F.col("weight"))) / F.sum("weight")).alias("overlap"),
+    closest = keep_best(compared, ["feed_id"], [F.desc("covered"), "broader_feed_id"])
+    totals = shown.groupBy("feed_id").agg(
+        F.sum("weight").alias("weight"),
         F.count("*").alias("videos"),
         F.count_if(F.col("feeds") == 1).alias("exclusive_videos"),
     )
+    overlap = F.zeroifnull("covered") / F.col("weight")
+    return totals.join(closest, "feed_id", "left").select(
+        *_PAIR, overlap.alias("overlap"), "videos", "exclusive_videos"
+    )
 
 
 def _weighted_showings(bronze: DataFrame) -> DataFrame:
-    """Distinct (feed_id, video_id), with the video's ``feeds``, ``broadest`` feed and weight."""
+    """Distinct (feed_id, video_id), with the video's ``feeds``, the broadest one and its weight."""
     items = item_values(bronze, ["video_id"], keep=["feed_id"])
     shown = materialize(items.select("feed_id", "video_id").dropna().distinct())
-    breadths = Lookup(shown.groupBy("feed_id").count(), ["feed_id"], feeds=F.count("*"))
-    videos = (
-        breadths.join_to(shown)
-        .groupBy("video_id")
-        .agg(
-            F.count("*").alias("feeds"),
-            F.max_by("feed_id", F.struct("count", "feed_id")).alias("broadest"),
-        )
-    )
+    sizes = shown.groupBy("feed_id").agg(F.count("*").alias("breadth"))
+    breadths = Lookup(sizes, ["feed_id"], feeds=F.count("*"))
+    by_video = breadths.join_to(shown).groupBy("video_id")
+    videos = by_video.agg(F.count("*").alias("feeds"), _broadest_feed())
     # Whole-number weights add up alike in any order, so ties fall the same way in every run.
     rarity = F.log((breadths.measures["feeds"] + 1) / F.col("feeds"))
-    return Lookup(videos.withColumn("weight", F.ceil(1000 * rarity)), ["video_id"]).join_to(shown)
+    weights = Lookup(videos.withColumn("weight", F.ceil(1000 * rarity)), ["video_id"])
+    return materialize(weights.join_to(shown))
+
+
+def _containing_feeds(shown: DataFrame) -> DataFrame:
+    """For each feed, the one that is most often the broadest to show its videos.
+
+    This finds a feed that contains it, however much larger that is.
+    """
+    others = shown.where(F.col("feed_id") != F.col("broader_feed_id"))
+    votes = others.groupBy(_PAIR).agg(F.sum("weight").alias("votes"))
+    return keep_best(votes, ["feed_id"], [F.desc("votes"), "broader_feed_id"]).select(_PAIR)
+
+
+def _similar_feeds(shown: DataFrame) -> DataFrame:
+    """For each feed, the broadest feed of each of its MinHash buckets. This finds near twins."""
+
+    def bucket(band: int) -> Column:
+        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+        return F.xxhash64(*[F.min(F.xxhash64("video_id", F.lit(seed))) for seed in seeds])
+
+    signatures = shown.groupBy("feed_id").agg(
+        F.count("*").alias("breadth"), F.array(*map(bucket, range(BANDS))).alias("buckets")
+    )
+    bucketed = signatures.select("feed_id", "breadth", F.explode("buckets").alias("bucket"))
+    leaders = Lookup(bucketed.groupBy("bucket").agg(_broadest_feed()), ["bucket"])
+    led = leaders.join_to(bucketed).select(_PAIR)
+    return led.where(F.col("feed_id") != F.col("broader_feed_id"))
+
+
+def _broadest_feed() -> Column:
+    return F.max_by("feed_id", F.struct("breadth", "feed_id")).alias("broader_feed_id")

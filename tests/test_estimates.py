@@ -1,7 +1,9 @@
 """Approximate and open-ended reports, held against exact answers."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,11 +90,37 @@ def test_feed_communities_cover_every_feed_with_exact_counts(spark, data_dir):
         assert (feed.community_id, feed.community_feeds) == (joined, sizes[joined])
 
 
+def test_buckets_find_nearly_all_the_feeds_that_comparing_every_pair_would(spark, sample_dir):
+    showings = f"""
+        SELECT feed_id, list(DISTINCT video_id) FROM {BRONZE_ITEMS}
+        WHERE feed_id IS NOT NULL AND video_id IS NOT NULL GROUP BY feed_id"""
+    charts = {feed: set(videos) for feed, videos in sorted_rows(run_sql(showings, sample_dir))}
+    feed_counts = Counter(video for videos in charts.values() for video in videos)
+
+    def overlap(feed, other):
+        weight = {video: math.log((len(charts) + 1) / feed_counts[video]) for video in charts[feed]}
+        return sum(weight[video] for video in charts[feed] & charts[other]) / sum(weight.values())
+
+    narrow_first = sorted(charts, key=lambda feed: (len(charts[feed]), feed))
+    covered = {feed for feed, other in combinations(narrow_first, 2) if overlap(feed, other) >= 0.5}
+    joined = queries.feed_communities(spark, sample_dir).where("community_id <> feed_id").collect()
+    for feed in joined:
+        assert feed.overlap == pytest.approx(overlap(feed.feed_id, feed.broader_feed_id), abs=0.001)
+    assert len(joined) >= 0.95 * len(covered) > 0
+
+
+def communities(spark, charts):
+    responses = [response(feed, list(map(item, charts[feed])), feed_id=feed) for feed in charts]
+    found = feeds.feed_communities(frame(spark, schemas.BRONZE_RESPONSE, responses))
+    return dict(rows(found, "feed_id", "community_id"))
+
+
 def test_planted_communities_are_not_blurred_by_hits_on_every_chart(spark, at_scale):
     charts = {1: "abcde", 2: "abcd", 3: "bc", 4: "mnopq", 5: "nopz", 6: "y"}
-    responses = [
-        response(feed, [item(video) for video in f"{videos}HITS"], feed_id=feed)
-        for feed, videos in charts.items()
-    ]
-    found = feeds.feed_communities(frame(spark, schemas.BRONZE_RESPONSE, responses))
-    assert dict(rows(found, "feed_id", "community_id")) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+    with_hits = {feed: f"{videos}HITS" for feed, videos in charts.items()}
+    assert communities(spark, with_hits) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+
+
+def test_twin_feeds_are_joined_although_broader_feeds_each_show_a_part_of_them(spark):
+    charts = {1: "abc", 2: "abc", 3: "aDEFG", 4: "bHIJK", 5: "cLMNO"}
+    assert communities(spark, charts) == {1: 2, 2: 2, 3: 3, 4: 4, 5: 5}
