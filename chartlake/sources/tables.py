@@ -193,6 +193,8 @@ class Table:
             # The other rows, such as those of all other dates, are copied without any shuffle.
             bystanders = stored.where(~may_match.eqNullSafe(True))
             self._replace_partitions(self._balanced(merged).unionByName(bystanders), changed)
+        if not extended and not changed:
+            self.register()
         return Written(count_rows(wanted), frozenset(extended | changed), count_rows(held))
 
     def per_partition(self, numbers: Mapping[Partition, int]) -> Column:
@@ -210,8 +212,10 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         retired = self._retired_copy()
-        for partition in set(stale) - written().partitions:
-            self._move(partition, retired)
+        refilled = set(map(self._folder, written().partitions))
+        for partition in stale:
+            if self._folder(partition) not in refilled:
+                self._move(partition, retired)
         self.register()
         return written()
 

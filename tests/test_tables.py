@@ -40,12 +40,21 @@ def test_a_merge_rewrites_only_the_partitions_with_replaced_rows(table):
     assert rows(table.read_registered(), "k", "v") == list(zip("abcde", [1, 0, 1, 1, 5]))
 
 
-def test_a_repeated_merge_writes_nothing(table):
+def test_a_repeated_merge_writes_nothing_but_still_registers_the_table(spark, lake, table):
     source = [("a", 2, 2024, 2), ("b", 0, 2024, 1), ("e", 5, 2024, 1)]
     merge(table, *source)
     before = data_files(table)
-    assert merge(table, *source).partitions == set()
+    with_empty_catalog = Lake(spark, lake.root, f"{lake.database.name}_anew")
+    reopened = with_empty_catalog.table("silver", table.name, SCHEMA, table.partition_by)
+    assert merge(reopened, *source).partitions == set()
     assert data_files(table) == before
+    assert reopened.read_registered().count() == 5
+
+
+def test_a_stale_partition_is_recognised_as_refilled_however_its_values_are_typed(spark, table):
+    refill = frame(spark, SCHEMA, [("z", 1, 2024, 1)])
+    table.overwrite_partitions(refill, stale=[("2024", "1"), ("2023", "12")])
+    assert rows(table.read_registered(), "k") == [("d",), ("z",)]
 
 
 def test_a_value_that_only_trades_places_with_a_null_is_a_change(spark, lake):
