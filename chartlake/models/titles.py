@@ -110,9 +110,10 @@ def _fit_mixture(documents: DataFrame, topics: int, iterations: int) -> NaiveBay
     model before it suggests, or at first arbitrarily. Only word totals are shuffled.
     """
     learner = _naive_bayes().setWeightCol("weight")
-    arbitrary = -F.log((F.pmod(F.xxhash64("words", "label"), F.lit(1000)) + 1) / 1001) / topics
+    # Starting shares are drawn from an exponential distribution, by a hash so that retries agree.
+    uniform = (F.pmod(F.xxhash64("words", "label"), F.lit(1000)) + 1) / 1001
     everywhere = documents.withColumn("label", F.explode(F.lit(list(range(topics)))))
-    model = learner.fit(everywhere.withColumn("weight", arbitrary))
+    model = learner.fit(everywhere.withColumn("weight", -F.log(uniform) / topics))
     for _ in range(iterations):
         shares = F.posexplode(vector_to_array(F.col("probability"))).alias("label", "weight")
         divided = model.transform(documents).select("features", shares)
