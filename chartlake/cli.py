@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.analytics import queries as analytics
 from chartlake.errors import LakeError
+from chartlake.functions.times import require_batch_date
 from chartlake.models import queries as models
 from chartlake.monitoring import queries as monitoring
 from chartlake.plans import daily, runbook
@@ -34,13 +36,27 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def _utc_time(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+# The parameters that some queries have.
+_QUERY_OPTIONS = {
+    "as_of": {"type": _utc_time, "help": "when the storage listing was taken"},
+    "batch_date": {"help": "the bronze date to merge"},
+    "holdout_from": {"type": require_batch_date, "help": "the first date not to train on"},
+    "strict": {"action": "store_true", "help": "fail on any malformed value"},
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command, and return 1 if it was refused or stopped at a failed stage."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartlake").setLevel(logging.INFO)
     try:
-        arguments.command(build_session(), arguments)
+        arguments.command(spark or build_session(), arguments)
     except LakeError as error:
         log.error("%s", error)
         return 1
@@ -91,7 +107,11 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of exported tables."""
-    result = QUERIES[arguments.name](spark, arguments.data)
+    query = QUERIES[arguments.name]
+    given = {name: value for name, value in vars(arguments).items() if name in _QUERY_OPTIONS}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise LakeError(f"{arguments.name} does not take {', '.join(sorted(unknown))}")
+    result = query(spark, arguments.data, **given)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -137,4 +157,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+    for name, settings in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
     return parser

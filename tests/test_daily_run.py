@@ -189,23 +189,29 @@ def test_a_refresh_recomputes_only_the_channels_that_changed(spark, lake):
     assert after["new"] > after["quiet"] == before["quiet"]
 
 
-def test_the_command_line_builds_and_describes_a_lake(spark, lake, raw, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+def test_the_command_line_builds_and_describes_a_lake(spark, lake, raw, capsys):
     place = ["--lake", lake.root, "--database", lake.database.name]
-    assert cli.main(["run", "--raw", raw.root, *place, "--date", "2024-03-09"]) == 1
-    assert cli.main(["follow", "--raw", raw.root, *place]) == 0
+    assert cli.main(["run", "--raw", raw.root, *place, "--date", "2024-03-09"], spark) == 1
+    assert cli.main(["follow", "--raw", raw.root, *place], spark) == 0
     for command in ("publish", "maintain", "status"):
-        assert cli.main([command, *place]) == 0
+        assert cli.main([command, *place], spark) == 0
     assert_gold_is_complete(lake)
     assert "|gold_channels|3|" in capsys.readouterr().out.replace(" ", "")
 
     statement = "SELECT max(_batch_date), count(*) FROM unknown_so_far.bronze_raw"
-    assert cli.main(["sql", "--lake", lake.root, "--database", "unknown_so_far", statement]) == 0
+    assert cli.main(["sql", *place[:-1], "unknown_so_far", statement], spark) == 0
     assert "|2024-03-02|2|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_the_command_line_runs_a_named_query(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+def test_the_command_line_runs_a_named_query(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["query", "top_videos", "--data", sample_dir, "--output", output]) == 0
+    assert cli.main(["query", "top_videos", "--data", sample_dir, "--output", output], spark) == 0
     assert spark.read.parquet(output).count() == 10
+
+
+def test_query_options_reach_only_the_queries_that_take_them(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "result")
+    options = ["--data", sample_dir, "--output", output, "--as-of", "2000-01-01"]
+    assert cli.main(["query", "top_videos", *options], spark) == 1
+    assert cli.main(["query", "expired_files", *options], spark) == 0
+    assert spark.read.parquet(output).isEmpty()
