@@ -37,7 +37,7 @@ def channel_stats_of(snapshots: str) -> str:
     """SQL for the gold channel table of some snapshots."""
     return f"""
 SELECT channel_id, channel_title, count(*) AS total_videos, sum(view_count)::BIGINT AS total_views,
-    sum(like_count)::BIGINT AS total_likes, trunc(avg(view_count))::BIGINT AS avg_views_per_video,
+    sum(like_count)::BIGINT AS total_likes, total_views // total_videos AS avg_views_per_video,
     avg({RATE}) AS avg_engagement_rate
 FROM {snapshots} GROUP BY ALL
 """

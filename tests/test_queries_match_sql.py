@@ -1,13 +1,14 @@
 """Every query whose result can be stated in SQL, compared with DuckDB's answer."""
 
 import importlib.util
+import json
 
 import pytest
 
 from chartlake.cli import QUERIES
 from chartlake.errors import GateFailed
 from tests.awkward_dataset import write_awkward_dataset
-from tests.builders import write_dataset
+from tests.builders import item, response, snapshot, utc, write_dataset
 from tests.comparison import assert_matches_sql
 
 
@@ -62,6 +63,27 @@ def test_on_the_paths_for_large_data(spark, awkward_dir, at_scale, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["merge_silver_batch", "run_daily_batch", "rerun_after_stop"])
+def test_when_the_id_gate_rejects_the_last_date(spark, tmp_path, name):
+    items = [item("a", 99), item(None)]
+    landed = {"file_id": 1, "batch_date": "2024-03-01", "body": json.dumps({"items": items})}
+    data_dir = write_dataset(
+        tmp_path,
+        landed_files=[landed],
+        bronze_responses=[response(1, items)],
+        video_snapshots=[snapshot("a")],
+    )
+    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
+@pytest.mark.parametrize("name", ["gold_top_channels", "upsert_snapshots", "snapshot_change_log"])
+def test_on_counts_and_times_at_the_ends_of_their_range(spark, tmp_path, name):
+    stored = snapshot("a", views=2**53 + 1, published_at=utc("1582-10-10"))
+    corrected = snapshot("a", views=-5, published_at=utc("9999-12-31 23:59:59"))
+    data_dir = write_dataset(tmp_path, video_snapshots=[stored], snapshot_updates=[corrected])
+    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     if name == "ingest_bronze":
