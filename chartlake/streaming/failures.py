@@ -100,7 +100,7 @@ def explain_failures(lake: Lake, points: DataFrame, activities: DataFrame) -> St
     causes = lake.table("streams", "failure_causes", explain(journal.before(0)).schema, (DAY,))
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        journal.record(with_day(delivered, "at"), delivery)
+        journal.record(with_day(delivered.distinct(), "at"), delivery)
         reach = (-MINUTES_AFTER_SIGNAL, MINUTES_BEFORE_SIGNAL)
         signal_days = F.array(*[utc_date(add_minutes("at", minutes)) for minutes in reach])
         days = distinct_dates(journal.of(delivery), F.explode(signal_days))
@@ -119,7 +119,7 @@ def track_bursts(lake: Lake, activities: DataFrame) -> StreamJob:
     bursts = lake.table("streams", "failure_bursts", schema, (DAY,))
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        if not journal.record(with_day(delivered, "at"), delivery):
+        if not journal.record(with_day(delivered.distinct(), "at"), delivery):
             return
         arrived = journal.of(delivery)
         horizon = arrived.agg(add_minutes(F.min("at"), -QUIET_MINUTES)).scalar()
