@@ -68,10 +68,14 @@ def every_salt(salts: Column | str) -> Column:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """``join_groups`` with the large keys of ``facts`` split in proportion to their size."""
-    sizes = facts.groupBy(*keys).agg(salt_count(F.count("*")).alias("_salts"))
+    sizes = facts.groupBy(*keys).agg(salt_count(F.count("*"), rows_per_salt).alias("_salts"))
     largest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)
     hot = F.broadcast(materialize(largest))
     salts = F.coalesce("_salts", F.lit(1))

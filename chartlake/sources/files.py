@@ -37,6 +37,13 @@ def count_files(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getFileCount()
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The length of the file at ``path``; 0 for a folder."""
+    file_system, located = _locate(spark, path)
+    status = file_system.getFileStatus(located)
+    return status.getLen() if status.isFile() else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, located = _locate(spark, path)

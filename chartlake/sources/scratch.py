@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -10,8 +10,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chartlake.errors import LakeError
+from chartlake.session import session_setting
 from chartlake.sources import files
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -47,11 +49,18 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Unlike a checkpoint it also gives the planner the
     true size of the rows, and lets later steps read single columns.
     """
-    spark = df.sparkSession
-    folder = _scope_folder.get() or files.session_folder(spark, _scratch_prefix(spark))
-    path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, _new_table_path(df.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation of several steps returns, and free the disk that it used.
+
+    The shuffle files of each step go as soon as its rows are stored, and its scratch tables when
+    the outcome is. So the disk needed is that of the largest step, not of all steps together.
+    """
+    path = _new_table_path(spark)
+    with scratch_scope(spark), session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        return _store(steps(), path)
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -61,5 +70,15 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
+def _new_table_path(spark: SparkSession) -> str:
+    folder = _scope_folder.get() or files.session_folder(spark, _scratch_prefix(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _scratch_prefix(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/chartlake-scratch-"
