@@ -8,6 +8,8 @@ _STEPS = 300
 _STEP_SIZE = 2.0
 # What a unit of a term's weight costs, in log-likelihood. It zeroes terms that add nothing.
 _PENALTY = 0.3
+# The share of terms hidden in each step, so that a term also learns to convict without its company.
+_DROPOUT = 0.4
 _BIAS_WITHOUT_EXAMPLES = -5.0
 
 
@@ -34,17 +36,18 @@ class Logistic:
     @classmethod
     def fit(cls, examples: Examples, answers: np.ndarray, usable: np.ndarray) -> "Logistic":
         """Fit the ``usable`` terms by projected AdaGrad. Rows whose answer is NaN take no part."""
-        relevant = usable[examples.term] & ~np.isnan(answers)[examples.row]
-        examples = replace(examples, row=examples.row[relevant], term=examples.term[relevant])
+        relevant = np.flatnonzero(usable[examples.term] & ~np.isnan(answers)[examples.row])
         terms = slice(1, 1 + len(usable))
         weights = np.zeros(terms.stop + examples.earlier.shape[1])
         weights[0] = _BIAS_WITHOUT_EXAMPLES
-        squares = np.ones_like(weights)
+        squares, generator = np.ones_like(weights), np.random.default_rng(0)
         for _ in range(_STEPS):
+            shown = relevant[generator.random(len(relevant)) >= _DROPOUT]
+            seen = replace(examples, row=examples.row[shown], term=examples.term[shown])
             model = cls(float(weights[0]), weights[terms], weights[terms.stop :])
-            errors = np.nan_to_num(model.predict(examples) - answers)
-            by_term = np.bincount(examples.term, errors[examples.row], len(usable)) + _PENALTY
-            gradient = np.concatenate([[errors.sum()], by_term, errors @ examples.earlier])
+            errors = np.nan_to_num(model.predict(seen) - answers)
+            by_term = np.bincount(seen.term, errors[seen.row], len(usable)) + _PENALTY
+            gradient = np.concatenate([[errors.sum()], by_term, errors @ seen.earlier])
             squares += gradient**2
             weights = weights - _STEP_SIZE * gradient / np.sqrt(squares)
             weights[terms] = np.maximum(weights[terms], 0)

@@ -28,8 +28,9 @@ FOLDS = 3
 TERMS_PER_CATEGORY = 1000
 # The log-likelihood ratio that a term must reach. Few of a million terms do so by chance.
 _LEAST_EVIDENCE = 6.0
-# Terms are words, runs of other symbols, and the first letters of longer words as rough stems.
-_TERM_PATTERNS = (r"[\p{L}\p{M}]+|[^\s\p{L}\p{M}\p{N}]{2,}", r"(\p{L}{5})[\p{L}\p{M}]*")
+# Terms are words and runs of other symbols, and their beginnings as rough stems.
+_TERM_PATTERN = r"[\p{L}\p{M}]+|[^\s\p{L}\p{M}\p{N}]{2,}"
+_STEM_LENGTHS = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -126,11 +127,12 @@ def train_chain(
 
 
 def _terms(text: Column | str) -> Column:
-    def extract(lowered: Column) -> Column:
-        patterns = enumerate(map(F.lit, _TERM_PATTERNS))
-        return F.concat(*[F.regexp_extract_all(lowered, p, group) for group, p in patterns])
+    def with_stems(words: Column) -> Column:
+        stems = [F.transform(words, lambda word: word.substr(1, n)) for n in _STEM_LENGTHS]
+        return F.concat(words, *stems)
 
-    return let(F.lower(or_empty(text)), extract)
+    found = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_TERM_PATTERN), 0)
+    return let(F.array_distinct(found), with_stems)
 
 
 def _sample(
