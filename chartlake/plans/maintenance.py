@@ -1,9 +1,11 @@
 """Daily upkeep of the lake's files. It changes no row and deletes no file."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.operators.zorder import ZCurve
 from chartlake.plans.gold import GOLD_TABLES
@@ -12,7 +14,7 @@ from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import Table
 from chartlake.storage.inventory import EXPIRING_LAYERS, expired_files
-from chartlake.storage.layout import cluster, compact, due_for_clustering
+from chartlake.storage.layout import ROWS_PER_FILE, cluster, compact
 
 # The columns by which silver is looked up.
 CLUSTER_COLUMNS = ("channel_id", "video_id", "published_date")
@@ -26,18 +28,22 @@ class MaintenanceReport:
     expired_files: int
 
 
-def maintain_layout(lake: Lake, expired: DataFrame | None = None) -> MaintenanceReport:
-    """Cluster the parts of silver that are due, compact gold, and list what may be deleted.
+def maintain_layout(
+    lake: Lake,
+    expired: DataFrame | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+    full: bool = False,
+) -> MaintenanceReport:
+    """Run ``cluster_silver``, compact gold, and list what may be deleted.
 
     ``expired`` defaults to what a listing of the lake shows now. Pass it to go by a storage
     inventory instead.
     """
 
     def rewrite(table: Table) -> int:
-        if table is not lake.silver:
-            return compact(table)
-        due = due_for_clustering(table)
-        return cluster(table, ZCurve.fit(table.read(due), CLUSTER_COLUMNS), due)
+        if table is lake.silver:
+            return cluster_silver(lake, rows_per_file, full)
+        return compact(table, rows_per_file)
 
     tables = [table for table in (lake.silver, *map(lake.gold, GOLD_TABLES)) if table.exists()]
     verified = run_together(lake.spark, rewrite, tables)
@@ -50,6 +56,27 @@ def maintain_layout(lake: Lake, expired: DataFrame | None = None) -> Maintenance
     )
 
 
+def cluster_silver(lake: Lake, rows_per_file: int = ROWS_PER_FILE, full: bool = False) -> int:
+    """Cluster every file written since the last time, and return the number of rows rewritten.
+
+    A ``full`` run fits the curve anew and rewrites all of silver. That also merges the small files
+    of many daily runs, so it is worth doing now and then.
+    """
+    return cluster(lake.silver, silver_curve(lake, refit=full), rows_per_file, everything=full)
+
+
+def silver_curve(lake: Lake, refit: bool = False) -> ZCurve:
+    """The curve along which silver is clustered. It is stored, so that all runs sort alike."""
+    stored = lake.table("audit", "silver_curve", "curve STRING")
+    if stored.exists() and not refit:
+        return ZCurve(**json.loads(stored.read().first().curve))
+    curve = ZCurve.fit(lake.silver.read(), CLUSTER_COLUMNS)
+    if any(map(any, curve.cuts.values())):
+        described = F.lit(json.dumps(asdict(curve))).alias("curve")
+        stored.swap_in(lake.spark.range(1, numPartitions=1).select(described))
+    return curve
+
+
 def expired_list(lake: Lake) -> Table:
     """The table in which maintenance lists the files past retention."""
     return lake.table("audit", "expired_files", schemas.LAKE_FILE)

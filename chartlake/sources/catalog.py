@@ -3,7 +3,7 @@
 import json
 import re
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -42,21 +42,45 @@ class Database:
         return self.spark.table(name).schema
 
     def register(
-        self, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        changed: Mapping[tuple, bool] | None = None,
     ) -> None:
-        """Create the table if it is absent, and bring its columns and partitions up to date."""
+        """Create the table if it is absent, and bring its columns and partitions up to date.
+
+        ``changed`` says of some partitions whether they now hold files. If it is given and the
+        table is known, only those are added or dropped, and the table's folder is not listed.
+        """
         name = self.full_name(table)
         registered = self.registered_schema(table, path)
-        if registered is None:
-            self._create(name, path, schema, partition_by)
-        elif _column_types(registered) != _column_types(schema):
-            # ALTER TABLE cannot add nested fields. Dropping an external table keeps its files.
-            self.spark.sql(f"DROP TABLE {name}")
+        is_current = registered is not None and _column_types(registered) == _column_types(schema)
+        if not is_current:
+            if registered is not None:
+                # ALTER TABLE cannot add nested fields. Dropping an external table keeps its files.
+                self.spark.sql(f"DROP TABLE {name}")
             self._create(name, path, schema, partition_by)
-        if partition_by:
+        if not partition_by:
+            self.spark.catalog.refreshTable(name)
+        elif changed is None or not is_current:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         else:
-            self.spark.catalog.refreshTable(name)
+            self._alter_partitions(name, partition_by, changed)
+
+    def _alter_partitions(
+        self, name: str, columns: Sequence[str], changed: Mapping[tuple, bool]
+    ) -> None:
+        specs = {True: [], False: []}
+        for values, has_files in changed.items():
+            literals = ["NULL" if value is None else _quoted(str(value)) for value in values]
+            pairs = ", ".join(map(" = ".join, zip(columns, literals)))
+            specs[has_files].append(f"PARTITION ({pairs})")
+        if specs[True]:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs[True])}")
+        if specs[False]:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs[False])}")
 
     def _create(
         self, name: str, path: str, schema: StructType, partition_by: Sequence[str]
@@ -69,8 +93,12 @@ class Database:
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {self._at(path)}")
 
     def _at(self, path: str) -> str:
-        escaped = files.qualify(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        return f"LOCATION '{escaped}'"
+        return f"LOCATION {_quoted(files.qualify(self.spark, path))}"
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 def _plain_name(name: str) -> str:

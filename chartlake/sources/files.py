@@ -1,12 +1,16 @@
 """Folder operations on whatever file system a path names, through Spark's Hadoop client."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over files that are a week older than the newest it has seen,
+# such as those copied in with their original modification time.
+OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark resolves it."""
@@ -29,6 +33,15 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside ``path``, fetched as they are asked for; none if it is missing."""
+    file_system, located = _locate(spark, path)
+    if file_system.exists(located):
+        listing = file_system.listStatusIterator(located)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """The number of files below ``path``, empty ones included; 0 if it is missing."""
     file_system, located = _locate(spark, path)
@@ -51,7 +64,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder. The target must not exist, so that nothing is ever overwritten."""
+    """Rename a file or folder. The target must not exist, so that nothing is ever overwritten."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
@@ -61,6 +74,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """``move`` each source to its target in turn. If one fails, those before it are undone."""
+    for done, (source, target) in enumerate(moves):
+        try:
+            move(spark, source, target)
+        except BaseException:
+            for origin, moved in reversed(moves[:done]):
+                move(spark, moved, origin)
+            raise
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Create a folder with a new, unique name, and remove what is left of it afterwards."""

@@ -1,24 +1,26 @@
 """A Parquet table that can be appended to, replaced and merged into by one writer at a time.
 
 Old files stay in place until their replacements are completely written, so a failed job or a lost
-executor leaves the table as it was. Only the final exchange of folders is not atomic.
+executor leaves the table as it was. Only the final exchange of files is not atomic.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.functions.constants import constant
-from chartlake.operators.fingerprints import count_rows, fingerprints, row_hash
-from chartlake.operators.joins import in_key_span, upsert
+from chartlake.operators.fingerprints import row_hash
+from chartlake.operators.joins import in_key_span
 from chartlake.sources import files
 from chartlake.sources.catalog import Database
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import materialize_measured
 
 # The values of a table's partition columns, in their order.
 Partition = tuple
@@ -62,7 +64,7 @@ class Table:
 
     def has_partitions(self) -> bool:
         """Whether any rows have been written to this partitioned table."""
-        return any("=" in name for name in files.subfolders(self.spark, self.path))
+        return any("=" in name for name in files.entries(self.spark, self.path))
 
     def with_schema(self, schema: StructType | str) -> "Table":
         """An unregistered view of the same files through another schema."""
@@ -81,11 +83,11 @@ class Table:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Scan the table, or list and scan only some of its partitions."""
         folders = [self.path] if partitions is None else map(self._folder, partitions)
-        present = sorted(folder for folder in folders if files.exists(self.spark, folder))
-        reader = self.spark.read.schema(self.schema or self.current_schema())
-        if present:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*present)
+        return self._scan([folder for folder in folders if files.exists(self.spark, folder)])
+
+    def read_files(self, uris: Collection[str]) -> DataFrame:
+        """Scan only some files, named as ``read_with_files`` names them."""
+        return self._scan([f"{self.path}/{self._relative(uri)}" for uri in uris])
 
     def read_with_files(self) -> DataFrame:
         """Scan the table, with the path of each row's file in ``_file``."""
@@ -96,14 +98,21 @@ class Table:
         return self.spark.table(self.database.full_name(self.name))
 
     def read_stream(self) -> DataFrame:
-        """Follow the files that are appended to the table."""
-        return self.spark.readStream.schema(self.current_schema()).parquet(self.path)
+        """Follow the files that are added to the table, whatever their modification time."""
+        reader = self.spark.readStream.schema(self.current_schema())
+        return reader.options(**files.OF_ANY_AGE).parquet(self.path)
+
+    def register(
+        self, schema: StructType | None = None, changed: Collection[Partition] | None = None
+    ) -> None:
+        """Make the catalog show the table as it is now. Doing so again is harmless.
 
-    def register(self, schema: StructType | None = None) -> None:
-        """Make the catalog show the table as it is now. Doing so again is harmless."""
+        Naming the ``changed`` partitions spares a listing of all the others.
+        """
         if self.database:
+            filled = None if changed is None else {key: self._has_files(key) for key in changed}
             columns = schema or self.current_schema()
-            self.database.register(self.name, self.path, columns, self.partition_by)
+            self.database.register(self.name, self.path, columns, self.partition_by, filled)
 
     def append(self, df: DataFrame, widened: StructType | None = None) -> Written:
         """Add rows as new files. ``widened`` is the table's new schema, if they add fields."""
@@ -112,7 +121,7 @@ class Table:
         # writer has left in the table's temporary folder.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
-        self.register(widened)
+        self.register(widened, written().partitions)
         return written()
 
     def overwrite(self, df: DataFrame) -> Written:
@@ -126,34 +135,49 @@ class Table:
 
         Partitions listed as ``stale`` lose their rows even if ``df`` has none for them.
         """
-        return self._replace_partitions(self._balanced(df), stale)
+        if not self.partition_by:
+            return self.overwrite(df)
+        rows, written = self._observed(self._balanced(df))
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        refilled = set(map(self._folder, written().partitions))
+        emptied = [key for key in stale if self._folder(key) not in refilled]
+        files.move_all(self.spark, self._folder_moves(emptied, self._retired_copy()))
+        self.register(changed=[*written().partitions, *emptied])
+        return written()
+
+    def swap_in(self, df: DataFrame) -> None:
+        """Replace the table by ``df``, in the file layout that it has.
 
-    def swap_in(
+        The old files are kept under ``<table>.retired``, from where they can be restored.
+        """
+        with self._staged(df) as staged:
+            leaving = self._folder_moves([()], self._retired_copy())
+            files.move_all(self.spark, [*leaving, (staged.path, self.path)])
+        self.register(None if self.schema else df.schema)
+
+    def replace_files(
         self,
+        old: Mapping[str, Partition],
         df: DataFrame,
-        partitions: Collection[Partition] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
         write_options: Mapping[str, str | int] | None = None,
-    ) -> None:
-        """Replace the table, or some partitions, by ``df`` in the file layout that it has.
+    ) -> Written:
+        """Replace some files, each given with its partition, by ``df`` in the layout that it has.
 
         The rows are staged beside the table, where ``verify`` may read and refuse them. The old
-        files are then kept under ``<table>.retired``, from where they can be restored.
+        files are then kept under ``<table>.retired``. All other files stay as they are.
         """
-        with files.staging_folder(self.spark, f"{self.path}.staging-") as folder:
-            staged = replace(self.with_schema(df.schema), path=f"{folder}/{self.name}")
-            self._writer(df).options(**write_options or {}).parquet(staged.path)
+        rows, written = self._observed(df)
+        with self._staged(rows, write_options) as staged:
+            stored = staged.read()
             if verify:
-                verify(staged.read())
-            retired = self._retired_copy()
-            for partition in [()] if partitions is None else partitions:
-                self._move(partition, retired)
-                try:
-                    staged._move(partition, self)
-                except BaseException:
-                    retired._move(partition, self)
-                    raise
-        self.register(None if self.schema else df.schema)
+                verify(stored)
+            leaving = self._file_moves(old, self._retired_copy())
+            files.move_all(self.spark, leaving + staged._file_moves(stored.inputFiles(), self))
+        changed = written().partitions.union(old.values())
+        self.register(changed=changed)
+        return Written(written().rows, changed)
 
     def merge(
         self,
@@ -164,38 +188,44 @@ class Table:
     ) -> Written:
         """Upsert ``source``, which has one row per key, creating the table if it is absent.
 
-        A partition is appended to if it only gains rows, and rewritten if rows are replaced. It
-        is left alone if it already holds its rows, ``audit_columns`` aside, so repeating a merge
-        does only what an interruption left undone. A source row that fails ``keep`` takes the
-        stored row out without replacing it.
+        New rows are appended, and rows equal to the stored ones, ``audit_columns`` aside, are
+        ignored. Only the files that hold a changed row are rewritten, so a merge costs what it
+        changes and repeating it writes nothing. A source row that fails ``keep`` takes the stored
+        row out without replacing it.
         """
         columns = self.current_schema().names
         if not self.exists():
             return self.append(source.where(F.lit(keep)).select(columns))
-        source = materialize(source)
-        incoming = source.where(F.lit(keep)).select(columns)
-        may_match = in_key_span(source, keys)
-
         content = row_hash([column for column in columns if column not in audit_columns])
-        candidates = self.read().where(may_match).withColumn("_content", content)
-        matches = candidates.join(source.select(*keys), list(keys))
-        held = fingerprints(matches, self.partition_by, F.col("_content"))
-        wanted = fingerprints(incoming, self.partition_by, content)
-        extended = wanted.keys() - held.keys()
-        changed = {partition for partition in held if held[partition] != wanted.get(partition)}
-
-        # Appending first means that a row on its way to another partition is never missing.
-        if extended:
-            self.append(incoming.where(self._within(extended)))
-        if changed:
-            stored, replacing = self.read(changed), incoming.where(self._within(changed))
-            merged = upsert(stored.where(may_match), replacing, keys, replaced_keys=source)
-            # The other rows, such as those of all other dates, are copied without any shuffle.
-            bystanders = stored.where(~may_match.eqNullSafe(True))
-            self._replace_partitions(self._balanced(merged).unionByName(bystanders), changed)
-        if not extended and not changed:
-            self.register()
-        return Written(count_rows(wanted), frozenset(extended | changed), count_rows(held))
+        partition = F.struct(*self.partition_by)
+        source, offered = materialize_measured(
+            source.withColumn("_wanted", F.when(F.lit(keep), content)),
+            rows=F.count("_wanted"),
+            partitions=F.collect_set(partition),
+        )
+        stored = self.read_with_files().where(in_key_span(source, keys))
+        placed_by = sorted({*keys, *self.partition_by, "_file"})
+        held = stored.select(*placed_by, content.alias("_held"))
+        is_stale = ~F.equal_null("_held", "_wanted")
+        matches, found = materialize_measured(
+            held.join(source.select(*keys, "_wanted"), list(keys)),
+            rows=F.count("*"),
+            stale=F.collect_set(F.when(is_stale, F.struct("_file", partition))),
+        )
+
+        unsettled = source.join(matches.where(~is_stale).select(*keys), list(keys), "left_anti")
+        incoming = unsettled.dropna(subset="_wanted").select(columns)
+        if old := {uri: tuple(values) for uri, values in found["stale"]}:
+            outdated = matches.where(is_stale).select(*keys, "_held")
+            rows = self.read_files(old).withColumn("_held", content)
+            staying = rows.join(outdated, outdated.columns, "left_anti").select(columns)
+            changed = self.replace_files(old, staying.union(self._balanced(incoming))).partitions
+        elif offered["rows"] != found["rows"] or not incoming.isEmpty():
+            changed = self.append(incoming).partitions
+        else:
+            changed = frozenset()
+            self.register(changed=list(map(tuple, offered["partitions"])))
+        return Written(offered["rows"], changed, found["rows"])
 
     def per_partition(self, numbers: Mapping[Partition, int]) -> Column:
         """For each row of this table, the number given for its partition, or null."""
@@ -204,23 +234,21 @@ class Table:
         by_label = {"/".join(map(_folder_value, key)): number for key, number in numbers.items()}
         return F.try_element_at(constant(by_label, "map<string, bigint>"), label)
 
-    def _replace_partitions(self, df: DataFrame, stale: Collection[Partition]) -> Written:
-        rows, written = self._observed(df)
-        if not self.partition_by:
-            self.swap_in(rows)
-            return written()
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        retired = self._retired_copy()
-        refilled = set(map(self._folder, written().partitions))
-        for partition in stale:
-            if self._folder(partition) not in refilled:
-                self._move(partition, retired)
-        self.register()
-        return written()
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema or self.current_schema())
+        if paths:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*sorted(paths))
 
-    def _within(self, partitions: Collection[Partition]) -> Column:
-        return self.per_partition(dict.fromkeys(partitions, 1)).isNotNull()
+    @contextmanager
+    def _staged(
+        self, df: DataFrame, write_options: Mapping[str, str | int] | None = None
+    ) -> Iterator["Table"]:
+        """Write rows beside the table. What has not been moved in when the block ends is removed."""
+        with files.staging_folder(self.spark, f"{self.path}.staging-") as folder:
+            staged = replace(self.with_schema(df.schema), path=f"{folder}/{self.name}")
+            self._writer(df).options(**write_options or {}).parquet(staged.path)
+            yield staged
 
     def _balanced(self, df: DataFrame) -> DataFrame:
         """Let Spark gather a small partition into one file, and split a large one over tasks."""
@@ -245,9 +273,20 @@ class Table:
         levels = zip(self.partition_by, map(_folder_value, partition))
         return "/".join([self.path, *(f"{column}={value}" for column, value in levels)])
 
-    def _move(self, partition: Partition, target: "Table") -> None:
-        if files.exists(self.spark, self._folder(partition)):
-            files.move(self.spark, self._folder(partition), target._folder(partition))
+    def _has_files(self, partition: Partition) -> bool:
+        return any(files.entries(self.spark, self._folder(partition)))
+
+    def _relative(self, uri: str) -> str:
+        """A data file's path within the table."""
+        return unquote("/".join(uri.split("/")[-len(self.partition_by) - 1 :]))
+
+    def _file_moves(self, uris: Collection[str], target: "Table") -> list[tuple[str, str]]:
+        names = map(self._relative, uris)
+        return [(f"{self.path}/{name}", f"{target.path}/{name}") for name in names]
+
+    def _folder_moves(self, keys: Collection[Partition], target: "Table") -> list[tuple[str, str]]:
+        moves = {self._folder(key): target._folder(key) for key in keys}
+        return [move for move in moves.items() if files.exists(self.spark, move[0])]
 
     def _retired_copy(self) -> "Table":
         """A new place for replaced files, named after the second in which they left the table."""

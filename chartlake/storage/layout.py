@@ -1,12 +1,15 @@
 """Rewriting a table's files without changing its rows: compaction and clustering."""
 
 import math
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.errors import RowsChanged
+from chartlake.functions.constants import constant
 from chartlake.operators.fingerprints import Fingerprint, count_rows, fingerprints
 from chartlake.operators.joins import pick_salt
 from chartlake.operators.zorder import ZCurve
@@ -14,57 +17,54 @@ from chartlake.sources.tables import Partition, Table
 
 ROWS_PER_FILE = 1_000_000
 
-# Even a small table is clustered into several files, or a lookup would have none to skip.
-_FEWEST_CLUSTERED_FILES = 8
 # Clustered files are named like this, which tells them from those that loads have written since.
 _CLUSTERED_FILE_PREFIX = "clustered"
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Rewrite a table into few, large files, and return its number of rows.
+    """Rewrite a table into few, large files, and return the number of rows rewritten.
 
     A partition gets at most twice as many files as it needs to keep to ``rows_per_file``.
-    An unpartitioned table gets as many as it needs, but never more than it had.
+    An unpartitioned table gets as many as it needs, but never more than it had. Whatever is
+    compact already keeps its files.
     """
-    rows = table.read()
-    before = fingerprints(rows, table.partition_by)
-    needed = {key: math.ceil(found.rows / rows_per_file) for key, found in before.items()}
-    if not needed:
+    old, needed = {}, {}
+    for partition, sizes in _file_sizes(table).items():
+        fewest = math.ceil(sum(sizes.values()) / rows_per_file)
+        if table.partition_by:
+            is_compact = len(sizes) < 2 * fewest and max(sizes.values()) <= rows_per_file
+        else:
+            is_compact = len(sizes) <= fewest
+        if not is_compact:
+            old |= dict.fromkeys(sizes, partition)
+            needed[partition] = fewest
+    if not old:
         return 0
+    rows = table.read_files(old)
+    before = fingerprints(rows, table.partition_by)
     if not table.partition_by:
-        return _rewrite(table, rows.repartition(min(needed[()], len(rows.inputFiles()))), before)
+        return _rewrite(table, old, rows.repartition(needed[()]), before)
     file_slot = pick_salt(table.per_partition(needed), *rows.columns)
     arranged = rows.repartition(sum(needed.values()), *table.partition_by, file_slot)
-    return _rewrite(table, arranged, before, {"maxRecordsPerFile": rows_per_file})
-
-
-def due_for_clustering(table: Table, tolerated_share: float = 0.1) -> list[Partition]:
-    """The partitions in which more than ``tolerated_share`` of the rows are not clustered.
-
-    A daily load adds a few rows to nearly every old partition. Waiting until they add up keeps
-    the daily rewrite in proportion to the new data, not to the table. No column is read.
-    """
-    is_clustered = F.col("_metadata.file_name").startswith(_CLUSTERED_FILE_PREFIX)
-    unclustered_share = F.avg((~is_clustered).cast("int"))
-    shares = table.read().groupBy(*table.partition_by).agg(unclustered_share).collect()
-    return [tuple(partition) for *partition, share in shares if (share or 0) > tolerated_share]
+    return _rewrite(table, old, arranged, before, {"maxRecordsPerFile": rows_per_file})
 
 
 def cluster(
-    table: Table,
-    curve: ZCurve,
-    partitions: Collection[Partition] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    table: Table, curve: ZCurve, rows_per_file: int = ROWS_PER_FILE, everything: bool = False
 ) -> int:
-    """Sort a table, or some partitions, along a curve, and return the number of rows rewritten.
+    """Sort the unclustered files along a curve, and return the number of rows rewritten.
 
-    The files of a partition hold consecutive stretches of the curve, of about ``rows_per_file``.
+    The new files of a partition hold consecutive stretches of the curve, of about
+    ``rows_per_file``. Files clustered before stay in place, unless ``everything`` is asked for.
     """
-    rows = table.read(partitions)
-    before = fingerprints(rows, table.partition_by)
-    if not before:
+    is_clustered = F.col("_metadata.file_name").startswith(_CLUSTERED_FILE_PREFIX)
+    due = _file_sizes(table, ~is_clustered | everything)
+    old = {uri: partition for partition, sizes in due.items() for uri in sizes}
+    if not old:
         return 0
-    ranges = max(math.ceil(count_rows(before) / rows_per_file), _FEWEST_CLUSTERED_FILES)
+    rows = table.read_files(old)
+    before = fingerprints(rows, table.partition_by)
+    ranges = math.ceil(count_rows(before) / rows_per_file)
     # Sorting by the partition columns first stops the writer from sorting the rows again. The
     # hash lets a crowd of rows at one point of the curve spread over several files.
     order = [*table.partition_by, "z_value"]
@@ -74,11 +74,32 @@ def cluster(
         .sortWithinPartitions(*order)
         .select(*rows.columns)
     )
-    return _rewrite(table, arranged, before, {"mapreduce.output.basename": _CLUSTERED_FILE_PREFIX})
+    naming = {"mapreduce.output.basename": _CLUSTERED_FILE_PREFIX}
+    return _rewrite(table, old, arranged, before, naming)
+
+
+def separate_batches(rows: DataFrame, rows_per_task: int = ROWS_PER_FILE) -> DataFrame:
+    """Arrange rows as daily loads write them: no task mixes dates, and a large date has many."""
+    sizes = rows.groupBy("_batch_date").count().collect()
+    tasks = {day: math.ceil(count / rows_per_task) for day, count in sizes}
+    firsts = dict(zip(tasks, accumulate(tasks.values(), initial=0)))
+    first, width = (constant(n, "map<string, int>")[F.col("_batch_date")] for n in (firsts, tasks))
+    task = (first + pick_salt(width, *rows.columns)).cast("int")
+    return rows.repartitionById(max(sum(tasks.values()), 1), task)
+
+
+def _file_sizes(table: Table, chosen: Column | bool = True) -> dict[Partition, dict[str, int]]:
+    """The rows in each chosen file, by partition. No column is read."""
+    rows = table.read_with_files().where(F.lit(chosen))
+    sizes = defaultdict(dict)
+    for *partition, uri, count in rows.groupBy(*table.partition_by, "_file").count().collect():
+        sizes[tuple(partition)][uri] = count
+    return sizes
 
 
 def _rewrite(
     table: Table,
+    old: Mapping[str, Partition],
     arranged: DataFrame,
     before: dict[Partition, Fingerprint],
     write_options: dict[str, str | int] | None = None,
@@ -89,5 +110,5 @@ def _rewrite(
         if fingerprints(staged, table.partition_by) != before:
             raise RowsChanged(f"the rewrite of {table.path} differs from it; the table was kept")
 
-    table.swap_in(arranged, before, verify, write_options)
+    table.replace_files(old, arranged, verify, write_options)
     return count_rows(before)

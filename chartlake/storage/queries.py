@@ -1,14 +1,13 @@
 """Layout jobs and storage reports run on a dataset."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.batches import number_batches
 from chartlake.operators.joins import Lookup, join_groups
-from chartlake.operators.zorder import ZCurve
-from chartlake.plans.maintenance import CLUSTER_COLUMNS
+from chartlake.plans.maintenance import CLUSTER_COLUMNS, cluster_silver, silver_curve
 from chartlake.plans.silver import KEY, as_silver, load_snapshots
 from chartlake.sources.datasets import LISTING_TIME, load
 from chartlake.sources.lake import Lake
@@ -16,9 +15,6 @@ from chartlake.sources.scratch import materialize
 from chartlake.storage import inventory, layout
 from chartlake.storage.skipping import files_read_per_lookup
 
-# A small table is cut into at least this many files, so that there is something to skip.
-_FEWEST_FILES_TO_COMPARE = 64
-
 
 def expired_files(spark: SparkSession, data_dir: str, as_of: datetime = LISTING_TIME) -> DataFrame:
     """The files that can be deleted safely.
@@ -54,10 +50,9 @@ def zorder_silver(
     lake = Lake.fresh(spark)
     table = lake.silver
     load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
-    curve = ZCurve.fit(table.read(), CLUSTER_COLUMNS)
-    layout.cluster(table, curve, rows_per_file=rows_per_file)
+    cluster_silver(lake, rows_per_file)
 
-    located = curve.locate(table.read_with_files())
+    located = silver_curve(lake).locate(table.read_with_files())
     spans = located.groupBy(*table.partition_by, "_file").agg(
         F.min("z_value").alias("first"), F.max("z_value").alias("last")
     )
@@ -83,9 +78,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with its contents and its file counts before and after.
     """
     table = Lake.fresh(spark).silver
-    rows = as_silver(load(spark, data_dir, "video_snapshots"))
-    batch_count = max(rows.select("_batch_date").distinct().count(), 1)
-    table.swap_in(number_batches(rows).repartitionById(batch_count, "batch_no").drop("batch_no"))
+    table.swap_in(layout.separate_batches(as_silver(load(spark, data_dir, "video_snapshots"))))
 
     by_partition = list(table.partition_by)
     fragments = table.read_with_files().groupBy(by_partition)
@@ -106,24 +99,25 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def data_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_skipping_report(
+    spark: SparkSession, data_dir: str, rows_per_file: int = layout.ROWS_PER_FILE
+) -> DataFrame:
     """What clustering silver buys: the files that one lookup has to open.
 
-    There is a row per layout and lookup column. Both layouts have files of the same size, so the
-    difference is due to the order of rows alone.
+    There is a row per layout and lookup column. The clustered layout is the one that maintenance
+    writes. Both have files of ``rows_per_file``, so any difference is due to the order of rows
+    alone, and a table whose months each fit in one file shows none.
     """
-    table = Lake.fresh(spark).silver
+    lake = Lake.fresh(spark)
     rows = as_silver(load(spark, data_dir, "video_snapshots"))
-    row_count = rows.count()
-    file_count = max(_FEWEST_FILES_TO_COMPARE, row_count // layout.ROWS_PER_FILE + 1)
 
     def measure(name: str) -> DataFrame:
-        report = files_read_per_lookup(table, CLUSTER_COLUMNS)
+        report = files_read_per_lookup(lake.silver, CLUSTER_COLUMNS)
         return report.select(F.lit(name).alias("layout"), "*")
 
-    load_order = [*table.partition_by, "_batch_date", F.xxhash64("video_id")]
-    table.swap_in(rows.repartitionByRange(file_count, *load_order))
+    file_count = max(math.ceil(rows.count() / rows_per_file), 1)
+    load_order = [*lake.silver.partition_by, "_batch_date", F.xxhash64("video_id")]
+    lake.silver.swap_in(rows.repartitionByRange(file_count, *load_order))
     before = measure("load_order")
-    curve = ZCurve.fit(table.read(), CLUSTER_COLUMNS)
-    layout.cluster(table, curve, rows_per_file=row_count // file_count + 1)
+    cluster_silver(lake, rows_per_file)
     return before.unionByName(measure("clustered"))

@@ -1,6 +1,8 @@
 """Small, made-up inputs. Each builder fills in the fields that a test does not care about."""
 
 import json
+import os
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -40,6 +42,12 @@ def land(raw: RawZone, folder: str, *bodies: object) -> None:
         (target / f"{len(list(target.iterdir()))}.json").write_text(text, encoding="utf-8")
 
 
+def backdate(paths: Iterable[Path], days: float) -> None:
+    """Make files look as if they were written some days ago."""
+    for path in paths:
+        os.utime(path, (path.stat().st_atime, path.stat().st_mtime - days * 86_400))
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

@@ -5,15 +5,17 @@ import uuid
 from pathlib import Path
 
 import pytest
-from hypothesis import settings
+from hypothesis import Phase, settings
 
 from chartlake.session import build_session
 from chartlake.sources.lake import Lake
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Every example runs Spark jobs, so there are few of them, and they are the same in every run.
-settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, database=None)
+# Every example runs Spark jobs, so there are few, the same in every run, and none is shrunk.
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, database=None, phases=[Phase.generate]
+)
 settings.load_profile("spark")
 
 

@@ -1,6 +1,7 @@
 """Compaction and clustering rearrange files and never change rows."""
 
 import math
+import operator
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import RowsChanged
 from chartlake.operators.zorder import ZCurve
+from chartlake.plans import silver
+from chartlake.plans.gold import publish_gold
+from chartlake.plans.maintenance import maintain_layout, silver_curve
+from chartlake.sources import schemas
 from chartlake.sources.tables import Table
 from chartlake.storage import layout, queries
 from chartlake.storage.inventory import expired_files
 from chartlake.storage.skipping import files_read_per_lookup
 from tests.awkward_dataset import write_awkward_dataset
-from tests.builders import data_files, frame
-from tests.comparison import assert_matches_sql, rows
+from tests.builders import data_files, frame, snapshot
+from tests.comparison import assert_matches_sql, rows, run_sql, sorted_rows
 
 
 @pytest.fixture
@@ -95,13 +100,43 @@ def test_clustered_files_hold_consecutive_sorted_stretches_of_the_curve(fragment
     assert len(by_file) > 10 and along_files == sorted(along_files)
 
 
-def test_a_partition_is_due_again_only_once_enough_new_rows_have_come(spark, fragmented):
-    assert set(layout.due_for_clustering(fragmented)) == {(1,), (None,)}
-    layout.cluster(fragmented, ZCurve.fit(fragmented.read(), ["x", "y"]))
-    assert layout.due_for_clustering(fragmented) == []
-    twenty_each = [("", 0, 1), ("", 0, None)] * 20
-    fragmented.append(frame(spark, "x STRING, y BIGINT, part INT", twenty_each))
-    assert layout.due_for_clustering(fragmented) == [(None,)]
+def test_compaction_leaves_alone_what_is_compact_already(spark, fragmented):
+    layout.compact(fragmented)
+    compact = {path for path in data_files(fragmented) if path.parent.name == "part=1"}
+    fragmented.append(frame(spark, "x STRING, y BIGINT, part INT", [("", 0, None)]))
+    assert layout.compact(fragmented) == 101
+    assert compact < data_files(fragmented) and len(data_files(fragmented)) == 2
+
+
+def test_maintenance_clusters_every_new_row_and_rewrites_nothing_else(spark, lake):
+    def snapshots(count, day):
+        made = [snapshot(f"v{n}", day, channel_id=f"c{n % 7}") for n in range(count)]
+        return frame(spark, schemas.SNAPSHOT, made)
+
+    silver.load_snapshots(lake, snapshots(1_000, "2024-03-01"))
+    publish_gold(lake)
+    gold_files = data_files(lake.gold("gold_top_channels"))
+    maintain_layout(lake, rows_per_file=300)
+    clustered, curve = data_files(lake.silver), silver_curve(lake)
+
+    silver.upsert_snapshots(lake, snapshots(10, "2024-03-02"))
+    assert maintain_layout(lake, rows_per_file=300).verified_rows["silver_videos"] == 10
+    assert len(clustered) == 4 and clustered < data_files(lake.silver)
+    assert all(path.name.startswith("clustered") for path in data_files(lake.silver))
+    assert silver_curve(lake) == curve
+    assert data_files(lake.gold("gold_top_channels")) == gold_files
+
+    assert maintain_layout(lake, full=True).verified_rows["silver_videos"] == 1_010
+    assert len(data_files(lake.silver)) == 1 and silver_curve(lake) != curve
+
+
+def test_a_large_date_is_written_by_several_tasks_and_no_file_mixes_dates(spark, lake):
+    day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20 + 1).cast("string")
+    table = lake.gold("daily")
+    table.swap_in(layout.separate_batches(spark.range(3_000).withColumn("_batch_date", day), 200))
+    stored = table.read_with_files().groupBy("_file", "_batch_date").count().collect()
+    assert len({row._file for row in stored}) == len(stored)
+    assert Counter(row._batch_date for row in stored) == {"0": 5} | {str(n + 1): 1 for n in range(20)}
 
 
 def test_buckets_follow_ranks_when_only_a_sample_is_seen(spark):
@@ -132,15 +167,18 @@ def test_clustered_silver_reports_a_consistent_curve(spark, sample_dir, tmp_path
 
 
 def test_compacted_silver_keeps_its_rows_in_one_file_per_partition(spark, sample_dir):
+    result = queries.compact_small_files(spark, sample_dir)
+    months = "year(published_at)::INT AS published_year, month(published_at)::INT AS published_month"
     assert_matches_sql(
-        queries.compact_small_files(spark, sample_dir),
-        """SELECT year(published_at)::INT AS published_year,
-            month(published_at)::INT AS published_month, count(*) AS row_count,
-            count(DISTINCT video_id) AS video_count, sum(view_count)::BIGINT AS total_views,
-            count(DISTINCT _batch_date) AS files_before, 1::BIGINT AS files_after
+        result.drop("files_before"),
+        f"""SELECT {months}, count(*) AS row_count, count(DISTINCT video_id) AS video_count,
+            sum(view_count)::BIGINT AS total_views, 1::BIGINT AS files_after
         FROM video_snapshots GROUP BY ALL""",
         sample_dir,
     )
+    dates = f"SELECT {months}, count(DISTINCT _batch_date) AS n FROM video_snapshots GROUP BY ALL"
+    before = rows(result, "published_year", "published_month", "files_before")
+    assert all(map(operator.ge, before, sorted_rows(run_sql(dates, sample_dir))))
 
 
 def test_the_sweep_counts_the_same_files_as_comparing_every_range(fragmented):
@@ -154,7 +192,7 @@ def test_the_sweep_counts_the_same_files_as_comparing_every_range(fragmented):
 
 
 def test_clustering_lets_lookups_by_channel_and_video_skip_more_files(spark, sample_dir):
-    report = queries.data_skipping_report(spark, sample_dir).collect()
+    report = queries.data_skipping_report(spark, sample_dir, rows_per_file=160).collect()
     read = {(row.layout, row.lookup_column): row.avg_files_read for row in report}
     assert len(read) == 6
     for column in ("channel_id", "video_id"):

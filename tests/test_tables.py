@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from chartlake.errors import LakeError
 from chartlake.sources import files
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import materialize, scratch_scope, shared_folder
+from chartlake.sources.scratch import materialize, materialize_outcome, scratch_scope, shared_folder
 from chartlake.sources.tables import Table
-from tests.builders import data_files, frame, local_path
+from chartlake.streaming.sinks import Journal, StreamJob
+from tests.builders import backdate, data_files, frame, local_path
 from tests.comparison import rows
 
 SCHEMA = "k STRING, v INT, year INT, month INT"
@@ -31,6 +32,17 @@ def merge(table, *source):
     return table.merge(frame(table.spark, SCHEMA, list(source)), ["k"])
 
 
+def refuse_staged_files(monkeypatch):
+    move = files.move
+
+    def refusing(spark, source, target):
+        if ".staging-" in source:
+            raise OSError("made-up failure")
+        move(spark, source, target)
+
+    monkeypatch.setattr(files, "move", refusing)
+
+
 def test_a_merge_rewrites_only_the_partitions_with_replaced_rows(table):
     before = data_files(table)
     written = merge(table, ("b", 0, 2024, 1), ("e", 5, 2023, 12))
@@ -40,6 +52,42 @@ def test_a_merge_rewrites_only_the_partitions_with_replaced_rows(table):
     assert rows(table.read_registered(), "k", "v") == list(zip("abcde", [1, 0, 1, 1, 5]))
 
 
+def test_a_new_row_among_equal_ones_leaves_every_file_in_place(table):
+    before = data_files(table)
+    written = merge(table, *STORED, ("e", 5, 2024, 1))
+    assert (written.rows, written.replaced_rows, written.partitions) == (5, 4, {(2024, 1)})
+    assert before < data_files(table)
+    assert rows(table.read_registered()) == [*STORED, ("e", 5, 2024, 1)]
+
+
+def test_a_correction_replaces_only_the_file_that_holds_it(table):
+    untouched = data_files(table)
+    merge(table, ("e", 5, 2024, 1), ("f", 5, 2024, 1))
+    [holder] = data_files(table) - untouched
+    merge(table, ("b", 1, 2024, 1), ("e", 6, 2024, 1))
+    assert untouched < data_files(table) and not holder.exists()
+    assert rows(table.read_registered()) == [*STORED, ("e", 6, 2024, 1), ("f", 5, 2024, 1)]
+
+
+def test_an_append_registers_only_its_own_partitions(spark, table):
+    table.with_schema(SCHEMA).append(frame(spark, SCHEMA, [("unannounced", 1, 1999, 1)]))
+    table.append(frame(spark, SCHEMA, [("e", 1, 2025, None)]))
+    assert rows(table.read_registered()) == [*STORED, ("e", 1, 2025, None)]
+    table.register()
+    assert table.read_registered().count() == 6
+
+
+def test_a_stream_reads_files_of_any_age(spark, lake):
+    inbox = Table(spark, f"{lake.root}/inbox", SCHEMA)
+    seen = Journal(lake, "seen", inbox.current_schema())
+    for row, days_old in zip(STORED, (0, 30)):
+        earlier = data_files(inbox)
+        inbox.append(frame(spark, SCHEMA, [row]))
+        backdate(data_files(inbox) - earlier, days_old)
+        StreamJob(lake, "copy", inbox.read_stream(), seen.record, seen.table).catch_up()
+    assert rows(seen.through(9)) == STORED[:2]
+
+
 def test_a_repeated_merge_writes_nothing_but_still_registers_the_table(spark, lake, table):
     source = [("a", 2, 2024, 2), ("b", 0, 2024, 1), ("e", 5, 2024, 1)]
     merge(table, *source)
@@ -72,11 +120,11 @@ def test_rows_that_move_leave_nothing_in_the_partitions_they_empty(spark, table)
     assert rows(partitions) == [("year=2024/month=1",), ("year=2024/month=2",)]
 
 
-def test_an_interrupted_merge_is_completed_by_repeating_it(table, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(Table, "_replace_partitions", None)
+def test_an_interrupted_merge_changes_nothing_and_is_completed_by_repeating_it(table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        refuse_staged_files(patch)
         merge(table, ("a", 2, 2024, 2))
-    assert table.read().where("k = 'a'").count() == 2
+    assert rows(table.read()) == STORED
     merge(table, ("a", 2, 2024, 2))
     assert rows(table.read()) == [("a", 2, 2024, 2), *STORED[1:]]
 
@@ -135,14 +183,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, write):
 
 
 def test_a_failed_exchange_of_folders_puts_the_old_files_back(table, monkeypatch):
-    move = files.move
-
-    def refuse_staged_files(spark, source, target):
-        if ".staging-" in source:
-            raise OSError("made-up failure")
-        move(spark, source, target)
-
-    monkeypatch.setattr(files, "move", refuse_staged_files)
+    refuse_staged_files(monkeypatch)
     with pytest.raises(OSError):
         table.overwrite(table.read().limit(1))
     assert rows(table.read()) == STORED
@@ -178,6 +219,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not stored.exists()
 
 
+def test_only_the_outcome_of_a_computation_outlives_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].groupBy().count()
+
+    assert rows(materialize_outcome(spark, compute)) == [(3,)]
+    assert not any(local_path(path).exists() for path in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):
