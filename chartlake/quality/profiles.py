@@ -53,7 +53,7 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def schema_drift(landed: DataFrame) -> DataFrame:
     """Count the JSON values of each landed date by path and type, and mark the new pairs."""
     counted = (
-        _count_json_values(split_responses(dated_bodies(landed)))
+        _count_json_values(split_responses(dated_bodies(landed)).drop("_position"))
         .groupBy("batch_date", "json_path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"))
     )

@@ -18,8 +18,6 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Like the JSON reader, let the last of two equally named members win.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Keyed stream state outgrows the heap, and only its changes need to be uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

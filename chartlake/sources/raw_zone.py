@@ -4,15 +4,17 @@ Only the first JSON value of a file counts, and it may span lines. An object is
 an array of objects is one response per element. A blank file holds nothing; any other is corrupt.
 """
 
+import json
 import logging
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,6 +25,10 @@ from chartlake.sources import files, schemas
 log = logging.getLogger(__name__)
 
 CORRUPT_RECORD = "_corrupt_record"
+RESCUED_RECORD = "_rescued_record"
+
+# Writing small files costs time per file, not per byte.
+FILES_PER_TASK = 2000
 
 # Spark names the folders that it writes like this. A folder named by its bare date is read too.
 _FOLDER_PREFIX = "_batch_date="
@@ -74,8 +80,12 @@ class RawZone:
 
         The dates that occur in ``responses`` lose their earlier files; other dates keep theirs.
         """
-        writer = responses.write.mode("overwrite").partitionBy("_batch_date")
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1).json(self.root)
+        # With the second commit algorithm each task moves its own files. They are still staged,
+        # and a date's folder is exchanged only when all tasks have succeeded.
+        by_tasks = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+        writer = _spread_files(responses).write.mode("overwrite").partitionBy("_batch_date")
+        writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1, **by_tasks)
+        writer.json(self.root)
 
     def restore(self, archive: DataFrame) -> int:
         """Turn archived rows (file_id, batch_date, body) back into files; return how many.
@@ -100,7 +110,7 @@ class RawZone:
 
         files.make_folder(self.spark, self.root)
         bodies = archive.select("file_id", "batch_date", F.col("body").cast("binary"))
-        return bodies.mapInArrow(write_files, "file_id BIGINT").count()
+        return _spread_files(bodies).mapInArrow(write_files, "file_id BIGINT").count()
 
     def infer_schemas(self, batch_dates: Sequence[str]) -> dict[str, StructType]:
         """The fields that each date's responses have, found in one pass over all the dates.
@@ -112,17 +122,29 @@ class RawZone:
         found = dict(responses.agg(F.schema_of_variant_agg("response")).collect())
         return {day: _as_struct(found.get(day, "VOID")) for day in batch_dates}
 
-    def read(self, batch_dates: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        """``parse_records`` over the files of some dates, with each one's date and source file."""
-        return parse_records(self._bodies(batch_dates), schema)
-
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def infer_schema(self, batch_dates: Sequence[str]) -> StructType:
+        """Like ``infer_schemas``, with the types settled over all the dates together."""
+        responses = parse_responses(self._bodies(batch_dates))
+        return _as_struct(responses.agg(F.schema_of_variant_agg("response")).first()[0])
+
+    def read(
+        self,
+        batch_dates: Sequence[str],
+        schema: StructType | None = None,
+        left_out: Collection[str] = (),
+    ) -> DataFrame:
+        """``parse_records`` over the files of some dates, with each file's date, name and time."""
+        return parse_records(self._bodies(batch_dates), schema, left_out)
+
+    def read_stream(
+        self, schema: StructType | None = None, files_per_batch: int | None = None
+    ) -> DataFrame:
         """Like ``read``, for the files of every validly named folder as they land."""
-        reader = self.spark.readStream.schema("value STRING")
+        reader = self.spark.readStream.schema("value STRING").options(**files.OF_ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         bodies = self._with_origin(reader.text(self.root, **_WHOLE_FILES))
-        return parse_records(bodies.where(parse_batch_date("_batch_date").isNotNull()))
+        return parse_records(bodies.where(parse_batch_date("_batch_date").isNotNull()), schema)
 
     def _bodies(self, batch_dates: Sequence[str]) -> DataFrame:
         folders = self.folders()
@@ -134,6 +156,7 @@ class RawZone:
         return whole_files.select(
             F.col("value").alias("body"),
             F.array_join(parts, "/").alias("_source_file"),
+            F.col("_metadata.file_modification_time").alias("_landed_at"),
             F.regexp_replace(F.get(parts, 0), f"^{_FOLDER_PREFIX}", "").alias("_batch_date"),
         )
 
@@ -143,40 +166,77 @@ def dated_bodies(archive: DataFrame) -> DataFrame:
     return archive.where(parse_batch_date("batch_date").isNotNull()).select("batch_date", "body")
 
 
-def parse_records(landed: DataFrame, schema: StructType | None = None) -> DataFrame:
+def parse_records(
+    landed: DataFrame, schema: StructType | None = None, left_out: Collection[str] = ()
+) -> DataFrame:
     """Replace each file's ``body`` by a row per response, with the members that ``schema`` names.
 
-    These default to the known members of a response. A response with a value of another type
-    keeps the rest, and its text in ``_corrupt_record``. A corrupt file gives a single row with
-    only its text. Spark's JSON file reader would instead keep whatever it can salvage from such
-    a file, which is why files are read whole and parsed here.
+    These default to the known members of a response. A response with a value of another type, or
+    with a member whose name is ``left_out``, keeps the rest, and its text in ``_rescued_record``.
+    A corrupt file gives a single row with only its text, in ``_corrupt_record``. Spark's JSON file
+    reader would instead keep whatever it can salvage from such a file, which is why files are read
+    whole and parsed here.
     """
     members = StructType.fromDDL(schemas.RESPONSE) if schema is None else schema
     with_text = StructType([*members, StructField(CORRUPT_RECORD, StringType())])
     responses = split_responses(landed)
     parsed = responses.withColumn("_record", F.from_json("body", with_text, _STANDARD_JSON))
-    record = F.col("_record")
-    is_sound = record[CORRUPT_RECORD].isNull() | F.try_parse_json("body").isNotNull()
-    return parsed.withColumn("_sound", is_sound).select(
-        *[F.when(F.col("_sound"), record[name]).alias(name) for name in members.names],
-        record[CORRUPT_RECORD].alias(CORRUPT_RECORD),
-        *landed.drop("body").columns,
+    record, sound = F.col("_record"), F.col("_sound")
+    fits = record[CORRUPT_RECORD].isNull()
+    is_whole = fits & ~_has_member("body", left_out)
+    judged = parsed.withColumns(
+        {"_sound": fits | _as_object("body").isNotNull(), "_text": F.when(~is_whole, F.col("body"))}
+    )
+    return judged.select(
+        *[F.when(sound, record[name]).alias(name) for name in members.names],
+        F.when(~sound, record[CORRUPT_RECORD]).alias(CORRUPT_RECORD),
+        F.when(sound, judged["_text"]).alias(RESCUED_RECORD),
+        *responses.drop("body").columns,
     )
 
 
 def parse_responses(landed: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by a row per ``response``: a variant, or null if corrupt."""
-    as_object = F.when(F.col("body").rlike(r"\A\s*\{"), F.try_parse_json("body"))
-    return split_responses(landed).withColumn("response", as_object).drop("body")
+    return split_responses(landed).withColumn("response", _as_object("body")).drop("body")
 
 
 def split_responses(landed: DataFrame) -> DataFrame:
-    """Split each ``body`` that is an array of objects into their texts, and drop blank ones."""
+    """Split each ``body`` that is an array of objects into their texts, and drop blank ones.
+
+    ``_position`` is a response's place in its file. JSON may repeat a member's name, and the last
+    one counts. Spark accepts that only by a session setting, which is therefore switched on here.
+    """
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.btrim("body", F.lit(_BYTE_ORDER_MARK))
     elements = F.try_parse_json(body).try_cast("array<map<string, variant>>")
     lists_objects = body.rlike(r"\A\s*\[") & F.forall(elements, F.isnotnull)
     texts = F.when(lists_objects, F.from_json(body, "array<string>"))
-    return landed.withColumn("body", F.explode(texts.when(body.rlike(r"\S"), F.array(body))))
+    texts = texts.when(~is_blank("body"), F.array(body))
+    others = landed.drop("body").columns
+    return landed.select(*others, F.posexplode(texts).alias("_position", "body"))
+
+
+def is_blank(body: str) -> Column:
+    """Whether a file's text is nothing but white space."""
+    return ~F.col(body).rlike(rf"[^\s{_BYTE_ORDER_MARK}]")
+
+
+def _as_object(body: str) -> Column:
+    return F.when(F.col(body).rlike(r"\A\s*\{"), F.try_parse_json(body))
+
+
+def _has_member(body: str, names: Collection[str]) -> Column:
+    """Whether a response has a member with one of these names, at any depth."""
+    if not names:
+        return F.lit(False)
+    spellings = F.lit([f"{json.dumps(name, ensure_ascii=False)}:" for name in sorted(names)])
+    return F.exists(spellings, lambda name: F.to_json(F.try_parse_json(body)).contains(name))
+
+
+def _spread_files(rows: DataFrame) -> DataFrame:
+    """Deal out rows that each become a file, so that all cores write and none has too many."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(rows.count() / FILES_PER_TASK), cores))
 
 
 def _as_struct(variant_schema: str) -> StructType:

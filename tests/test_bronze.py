@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chartlake.analytics.charts import rank_moves
 from chartlake.errors import BadBatchDate, GateFailed
 from chartlake.plans.bronze import (
     evolve_bronze,
@@ -15,14 +16,25 @@ from chartlake.plans.bronze import (
     read_responses,
 )
 from chartlake.quality.values import faulty_values
+from chartlake.session import DEFAULTS
 from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
 from chartlake.sources.raw_zone import parse_records
 from chartlake.streaming.layers import ingest_files
-from tests.builders import data_files, frame, item, land, local_path
+from tests.builders import backdate, data_files, frame, item, land, local_path
 from tests.comparison import rows
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session without the library's defaults, on which bronze must not depend."""
+    plain = spark.newSession()
+    for name in DEFAULTS:
+        if plain.conf.isModifiable(name):
+            plain.conf.unset(name)
+    return plain
+
+
 @pytest.fixture
 def raw(lake):
     return lake.raw_zone()
@@ -115,9 +127,83 @@ def test_a_bad_or_missing_date_fails_before_any_write(lake, raw, day, error):
 def test_a_value_of_the_wrong_type_costs_neither_its_record_nor_its_text(lake, raw):
     land(raw, "2024-03-01", [{"etag": "a", "feedId": "seven"}, {"etag": "b", "feedId": 7}])
     ingest_bronze(lake, raw, ["2024-03-01"])
-    odd, usual = rows(read_bronze(lake), "etag", "feedId", "_corrupt_record")
-    assert odd[:2] == ("a", None) and json.loads(odd[2])["feedId"] == "seven"
-    assert usual == ("b", 7, None)
+    odd, usual = rows(read_bronze(lake), "etag", "feedId", "_corrupt_record", "_rescued_record")
+    assert odd[:3] == ("a", None, None) and json.loads(odd[3])["feedId"] == "seven"
+    assert usual == ("b", 7, None, None)
+
+
+def test_a_repeated_member_name_is_read_whatever_the_session_says(spark, lake, raw):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    land(raw, "2024-03-01", '[{"etag":"a","etag":"b","items":[{"id":"c"}]},{"items":[{"id":"d"}]}]')
+    ingest_bronze(lake, raw, ["2024-03-01"])
+    stored = rows(read_bronze(lake), "etag", "items.id", "_corrupt_record")
+    assert stored == [("b", ["c"], None), (None, ["d"], None)]
+
+
+@pytest.mark.parametrize("load", [ingest_bronze, evolve_bronze])
+def test_members_that_can_have_no_column_are_rescued(lake, raw, load):
+    documents = [{"etag": "a", "ETag": "A"}, {"etag": "b", "_layer": "mine"}, {"etag": "ETag"}]
+    land(raw, "2024-03-01", *documents)
+    load(lake, raw, ["2024-03-01"])
+    stored = rows(lake.bronze.read_registered(), "etag", "_corrupt_record", "_rescued_record")
+    assert [(*row, text and json.loads(text)) for *row, text in stored] == [
+        ("ETag", None, None),
+        ("a", None, documents[0]),
+        ("b", None, documents[1]),
+    ]
+
+
+def test_one_ingest_settles_a_new_fields_type_over_all_its_dates(lake, raw):
+    land(raw, "2024-03-01", {"load": 1})
+    land(raw, "2024-03-02", {"load": 1.5})
+    ingest_bronze(lake, raw, raw.batch_dates())
+    stored = rows(lake.bronze.read_registered(), "load", "_corrupt_record", "_rescued_record")
+    assert stored == [(1.0, None, None), (1.5, None, None)]
+
+
+def test_an_empty_table_conflicts_with_nothing_and_stays_readable(lake, raw):
+    land(raw, "2024-03-01", {"feedId": "US", "items": [{"id": 1}], "error": "none"})
+    land(raw, "2024-03-02", {"feedId": "7", "items": [{"id": 2}, None]})
+    assert not evolve_bronze(lake, raw, raw.batch_dates()).refused
+    land(raw, "2024-03-03", {"feedId": "8"})
+    ingest_files(lake, raw).catch_up()
+    assert rows(lake.bronze.read_registered(), "feedId") == [("7",), ("8",), ("US",)]
+    declared = rows(read_bronze(lake), "feedId", "items.id", "error.code")
+    assert declared == [(7, ["2", None], None), (8, None, None), (None, ["1"], None)]
+
+
+def test_only_the_three_counts_may_turn_from_text_into_numbers(lake, raw):
+    land(raw, "2024-03-01", {"region": "US", "items": [item("a", 5)]})
+    land(raw, "2024-03-02", {"region": 7})
+    land(raw, "2024-03-03", {"items": [{"statistics": {"viewCount": 6}}]})
+    report = evolve_bronze(lake, raw, raw.batch_dates())
+    assert report.refused == {"2024-03-02": "region is long, not string"}
+    assert rows(read_bronze(lake), "_batch_date", "items.statistics.viewCount") == [
+        ("2024-03-01", ["5"]),
+        ("2024-03-03", ["6"]),
+    ]
+
+
+def test_a_file_copied_in_with_an_old_time_is_streamed_exactly_once(lake, raw):
+    land(raw, "2024-03-02", {"etag": "new"})
+    ingest_files(lake, raw).catch_up()
+    land(raw, "2024-03-01", {"etag": "old"})
+    backdate((local_path(raw.root) / "2024-03-01").iterdir(), days=30)
+    for _ in range(2):
+        ingest_files(lake, raw).catch_up()
+        assert rows(read_bronze(lake), "etag") == [("new",), ("old",)]
+
+
+def test_the_later_of_two_fetches_gives_the_chart(lake, raw):
+    def fetch(feed, video_id):
+        return {"feedId": feed, "items": [item(video_id)]}
+
+    land(raw, "2024-03-01/z", *[fetch(feed, "earlier") for feed in range(20)])
+    backdate((local_path(raw.root) / "2024-03-01/z").iterdir(), days=0.01)
+    land(raw, "2024-03-01/a", *[fetch(feed, "later") for feed in range(20)])
+    land(raw, "2024-03-01", [*[fetch(20, "earlier")] * 10, fetch(20, "later")])
+    ingest_bronze(lake, raw, ["2024-03-01"])
+    assert rows(rank_moves(read_responses(lake)), "video_id") == [("later",)] * 21
 
 
 @pytest.mark.parametrize("same_catalog", [True, False])
