@@ -1,20 +1,23 @@
 """The entry points that take landed files all the way to gold."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake.errors import GateFailed, LakeError
 from chartlake.functions.times import is_batch_date, resolve_batch_date
-from chartlake.plans.bronze import ingest_bronze, read_bronze
+from chartlake.operators.batches import distinct_dates
+from chartlake.plans.bronze import count_bronze, ingest_bronze, read_bronze
 from chartlake.plans.gold import publish_gold
 from chartlake.plans.maintenance import maintain_layout
-from chartlake.plans.silver import SilverReport, refine_silver
+from chartlake.plans.runbook import register_layers
+from chartlake.plans.silver import KEY, SilverReport, item_values, refine_silver
 from chartlake.sources import files
 from chartlake.sources.lake import DEFAULT_DATABASE, Lake
 from chartlake.sources.raw_zone import RawZone
@@ -23,6 +26,9 @@ log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold", "maintenance")
 
+_CAUGHT_UP = """batch_date STRING, status STRING, bronze_appended BIGINT, silver_inserted BIGINT,
+    silver_replaced BIGINT, bronze_total BIGINT, silver_total BIGINT"""
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -106,6 +112,40 @@ def backfill(lake: Lake, raw: RawZone) -> DataFrame:
     )
 
 
+def catch_up(lake: Lake, raw: RawZone) -> DataFrame:
+    """Load the landed dates of which silver lacks some video, oldest first, and rebuild gold.
+
+    Each valid date gets a row. ``status`` is 'complete' if nothing had to be written, 'null_ids' if
+    the date reached only bronze, and otherwise 'loaded'. The other columns count the rows that it
+    wrote, and those of the whole tables after it.
+    """
+    dates = raw.batch_dates()
+    incomplete = incomplete_dates(lake, raw, dates)
+    totals, outcomes = (count_bronze(lake), lake.silver.read().count()), []
+    for day in dates:
+        outcome = ("complete", 0, 0, 0)
+        if day in incomplete:
+            bronze = ingest_bronze(lake, raw, [day])
+            silver = refine_silver(lake, read_bronze(lake, [day]))
+            replaced = silver.merged.replaced_rows
+            status = "null_ids" if silver.rejected else "loaded"
+            outcome = (status, bronze.appended_rows, silver.merged.rows - replaced, replaced)
+            totals = (bronze.stored_rows, silver.stored_rows)
+        log.info("batch %s is %s; bronze holds %d rows and silver %d", day, outcome[0], *totals)
+        outcomes.append((day, *outcome, *totals))
+    publish_gold(lake)
+    register_layers(lake)
+    return lake.spark.createDataFrame(outcomes, _CAUGHT_UP)
+
+
+def incomplete_dates(lake: Lake, raw: RawZone, dates: Sequence[str]) -> list[str]:
+    """Those of some landed dates whose files show a video that silver lacks for that date."""
+    only_ids = StructType.fromDDL("items ARRAY<STRUCT<id: STRING>>")
+    landed = item_values(raw.read(dates, only_ids), ["video_id"]).dropna().distinct()
+    stored = lake.silver.read().where(F.col("_batch_date").isin(list(dates)))
+    return distinct_dates(landed.join(stored, KEY, "left_anti"))
+
+
 def _refine_or_fail(lake: Lake, day: str) -> SilverReport:
     report = refine_silver(lake, read_bronze(lake, [day]))
     if report.rejected:

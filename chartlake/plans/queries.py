@@ -10,11 +10,11 @@ from chartlake.errors import GateFailed
 from chartlake.functions.measures import total
 from chartlake.operators.batches import filter_batch, latest_batch
 from chartlake.operators.joins import upsert
-from chartlake.plans import bronze, daily, gold, maintenance, runbook, silver
+from chartlake.plans import bronze, daily, gold, maintenance, reporting, runbook, silver
 from chartlake.sources import schemas
 from chartlake.sources.datasets import LISTING_TIME, load, restore_raw_zone
 from chartlake.sources.lake import Lake
-from chartlake.sources.raw_zone import RawZone
+from chartlake.sources.raw_zone import RawZone, dated_bodies
 from chartlake.sources.scratch import materialize
 from chartlake.storage.inventory import expired_files
 
@@ -193,6 +193,17 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, stacked)
 
 
+def publish_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand silver to dashboards as a fact table with video, channel and date dimensions.
+
+    The result is every stored fact, with its channel's name on that day and its name now.
+    """
+    lake = Lake.fresh(spark)
+    reporting.publish_model(lake, load(spark, data_dir, "video_snapshots"))
+    channel = ["channel_key", "channel_id", "version_no", "title_then", "title_now"]
+    return reporting.read_model(lake).select(*silver.KEY, *channel, "debut_date", *silver.COUNTS)
+
+
 def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the waiting corrections into the stored channel table, and return it.
 
@@ -247,7 +258,7 @@ def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     run.
     """
     lake = Lake.fresh(spark)
-    raw = restore_raw_zone(lake, data_dir)
+    raw = _restore_last_date(lake, data_dir)
     silver.load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
     if not _run_last_date(lake, raw):
         return gold.daily_summary(lake.silver.read(partitions=[]))
@@ -263,6 +274,18 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.backfill(lake, restore_raw_zone(lake, data_dir))
 
 
+def catch_up_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from an outage, by loading the landed dates that silver holds in part or not at all.
+
+    The result has a row per landed date, with what it wrote and the size of both tables after it.
+    """
+    lake = Lake.fresh(spark)
+    responses = load(spark, data_dir, "bronze_responses")
+    lake.bronze.append(responses, responses.schema)
+    silver.load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
+    return daily.catch_up(lake, restore_raw_zone(lake, data_dir))
+
+
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from a run that stopped after silver, by running its date again.
 
@@ -270,7 +293,7 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     that there were two runs.
     """
     lake = Lake.fresh(spark)
-    raw = restore_raw_zone(lake, data_dir)
+    raw = _restore_last_date(lake, data_dir)
     _run_last_date(lake, raw, last_stage="silver")
     _run_last_date(lake, raw)
     return silver.with_bronze_support(lake)
@@ -315,6 +338,13 @@ def _silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.as_silver(load(spark, data_dir, "video_snapshots"))
 
 
+def _restore_last_date(lake: Lake, data_dir: str) -> RawZone:
+    landed = load(lake.spark, data_dir, "landed_files")
+    last_date = dated_bodies(landed).agg(F.max("batch_date")).first()[0]
+    lake.raw_zone().restore(landed.where(F.col("batch_date") == F.lit(last_date)))
+    return lake.raw_zone()
+
+
 def _run_last_date(lake: Lake, raw: RawZone, last_stage: str = daily.STAGES[-1]) -> bool:
     """Whether the run got past its gates. Any other failure is raised."""
     day = max(raw.batch_dates(), default=None)

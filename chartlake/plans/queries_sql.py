@@ -1,5 +1,6 @@
 """DuckDB statements of what the lake's jobs return, against which they are tested."""
 
+from chartlake.analytics.queries_sql import CHANNEL_TITLE_HISTORY
 from chartlake.sources.datasets_sql import (
     BRONZE_ITEMS,
     LANDED_ITEMS,
@@ -159,6 +160,50 @@ LEFT JOIN loaded USING (_batch_date)
 LEFT JOIN ({daily_summary_of(best_of(past_id_gate("items")))}) USING (_batch_date)
 """
 
+CATCH_UP_LAKE = f"""
+WITH landed AS (SELECT DISTINCT _batch_date, video_id FROM {LANDED_ITEMS}),
+offered AS (
+    SELECT _batch_date, bool_or(keys.video_id IS NULL) AS rejected,
+        count(stored.video_id) AS replaced, count(*) - replaced AS inserted
+    FROM (FROM landed UNION SELECT _batch_date, video_id FROM {BRONZE_ITEMS}) keys
+    LEFT JOIN video_snapshots stored USING (_batch_date, video_id) GROUP BY _batch_date
+),
+outcomes AS (
+    SELECT _batch_date AS batch_date,
+        CASE WHEN _batch_date NOT IN (
+                SELECT _batch_date FROM landed ANTI JOIN video_snapshots USING (_batch_date, video_id)
+                WHERE video_id IS NOT NULL) THEN 'complete'
+            WHEN rejected THEN 'null_ids' ELSE 'loaded' END AS status,
+        if(status = 'complete', 0, records) AS bronze_appended,
+        if(status = 'loaded', inserted, 0) AS silver_inserted,
+        if(status = 'loaded', replaced, 0) AS silver_replaced
+    FROM (SELECT DISTINCT batch_date AS _batch_date FROM landed_files WHERE {is_date("batch_date")})
+    LEFT JOIN offered USING (_batch_date)
+    LEFT JOIN (SELECT _batch_date, count(*) AS records FROM {LANDED_RESPONSES} GROUP BY ALL)
+        USING (_batch_date)
+)
+SELECT *,
+    (sum(bronze_appended) OVER so_far + (SELECT count(*) FROM bronze_responses))::BIGINT
+        AS bronze_total,
+    (sum(silver_inserted) OVER so_far + (SELECT count(*) FROM video_snapshots))::BIGINT
+        AS silver_total
+FROM outcomes WINDOW so_far AS (ORDER BY batch_date)
+"""
+
+PUBLISH_REPORTING_MODEL = f"""
+WITH versions AS (
+    SELECT *, row_number() OVER (ORDER BY channel_id, version_no) AS channel_key,
+        max_by(channel_title, version_no) OVER (PARTITION BY channel_id) AS title_now
+    FROM ({CHANNEL_TITLE_HISTORY})
+)
+SELECT video_id, _batch_date, coalesce(channel_key, 0) AS channel_key, fact.channel_id, version_no,
+    versions.channel_title AS title_then, title_now,
+    min(_batch_date::DATE) OVER (PARTITION BY video_id) AS debut_date,
+    view_count, like_count, comment_count
+FROM video_snapshots fact LEFT JOIN versions ON fact.channel_id = versions.channel_id
+    AND _batch_date::DATE >= valid_from AND coalesce(_batch_date::DATE < valid_to, true)
+"""
+
 RERUN_AFTER_STOP = f"""
 WITH items AS (
     SELECT *, 2 * count(*) OVER (PARTITION BY video_id) AS bronze_items

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from chartlake.plans.bronze import read_bronze
 from chartlake.plans.gold import GOLD_TABLES, channel_stats
+from chartlake.plans.reporting import model_tables
+from chartlake.plans.silver import check_stored_ids
 from chartlake.sources.lake import Lake
 
 
@@ -15,17 +17,18 @@ def register_layers(lake: Lake) -> None:
     """Make the stored bronze, silver and gold tables known to a session with an empty catalog."""
     if lake.bronze.has_partitions():
         lake.bronze.register()
-    for table in (lake.silver, *map(lake.gold, GOLD_TABLES)):
+    for table in (lake.silver, *map(lake.gold, GOLD_TABLES), *model_tables(lake)):
         if table.exists():
             table.register()
 
 
 def morning_reports(lake: Lake) -> list[DataFrame]:
-    """The reports below for a stored lake. A table that is not there yet counts as empty."""
+    """The reports below for a stored lake, and its null ids. A missing table counts as empty."""
     silver = lake.silver.read()
     channels = lake.gold("gold_top_channels").with_schema(channel_stats(silver).schema).read()
     layers = {"bronze": read_bronze(lake), "silver": silver, "gold_channels": channels}
-    return [layer_row_counts(layers), latest_batch_summary(silver), top_videos(silver)]
+    null_ids = check_stored_ids(silver).where(F.isnull("_batch_date") | ~F.col("passed"))
+    return [layer_row_counts(layers), latest_batch_summary(silver), top_videos(silver), null_ids]
 
 
 def layer_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

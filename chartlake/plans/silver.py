@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlake.functions.measures import engagement_rate
+from chartlake.errors import GateFailed
+from chartlake.functions.measures import engagement_rate, total
 from chartlake.functions.times import parse_utc
 from chartlake.operators.gates import check_not_null
 from chartlake.operators.joins import Lookup
@@ -18,6 +19,7 @@ from chartlake.plans.bronze import read_bronze
 from chartlake.plans.lineage import stamp_lineage
 from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
+from chartlake.sources.scratch import materialize
 from chartlake.sources.tables import Written
 
 log = logging.getLogger(__name__)
@@ -43,10 +45,11 @@ ITEM_FIELDS = {
 
 @dataclass(frozen=True)
 class SilverReport:
-    """The items read, what was merged, and the items without an id of each rejected date."""
+    """The items read, what was merged, the rows now stored, and each rejected date's null ids."""
 
     items: int
     merged: Written
+    stored_rows: int
     rejected: dict[str, int]
 
 
@@ -111,7 +114,23 @@ def refine_silver(lake: Lake, bronze: DataFrame, strict: bool = False) -> Silver
         log.warning("rejected batch %s: %d items lack an id", day, count)
     accepted = bronze.where(~F.col("_batch_date").isin(list(rejected)))
     merged = merge_candidates(lake, typed_items(accepted, strict=strict))
-    return SilverReport(sum(date.checked for date in dates), merged, rejected)
+    items = sum(date.checked for date in dates)
+    return SilverReport(items, merged, lake.silver.read().count(), rejected)
+
+
+def check_stored_ids(silver: DataFrame, strict: bool = False) -> DataFrame:
+    """The rows and null video ids of each date in silver, and under a null date of all of it.
+
+    The gate before a load cannot see null ids that corrections have brought in. A failure is only
+    reported, unless ``strict``.
+    """
+    counts = check_not_null(silver, "video_id", by=["_batch_date"])
+    dates = materialize(counts.select("_batch_date", "checked", "observed"))
+    whole = dates.agg(F.lit(None), total("checked"), total("observed").alias("null_ids"))
+    if strict and (null_ids := whole.first().null_ids):
+        raise GateFailed(f"silver holds {null_ids} rows without a video id")
+    report = dates.union(whole).toDF("_batch_date", "stored_rows", "null_ids")
+    return report.withColumn("passed", F.col("null_ids") == 0)
 
 
 def load_snapshots(lake: Lake, snapshots: DataFrame) -> Written:

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from chartlake import cli
 from chartlake.errors import BadBatchDate, GateFailed
-from chartlake.plans import daily, gold, silver
+from chartlake.plans import daily, gold, reporting, silver
 from chartlake.quality.values import quarantine
 from chartlake.sources import schemas
 from tests.builders import frame, item, land, response, snapshot
@@ -90,7 +90,8 @@ def test_two_days_with_a_stop_and_a_rerun_give_the_expected_tables(lake, raw):
     assert not rerun["silver"].merged.partitions
     assert (second["silver"].merged.rows, second["silver"].merged.replaced_rows) == (2, 0)
     assert second["gold"] == {name: len(expected) for name, expected in GOLD.items()}
-    assert second["maintenance"].verified_rows == second["gold"] | {"silver_videos": 5}
+    assert (second["bronze"].stored_rows, second["silver"].stored_rows) == (3, 6)
+    assert second["maintenance"].verified_rows == dict.fromkeys(GOLD, 0) | {"silver_videos": 2}
 
 
 def test_an_item_without_an_id_stops_the_run_before_silver_changes(lake, raw):
@@ -134,6 +135,54 @@ def test_failed_dates_do_not_hold_back_a_backfill(lake, raw):
     assert_gold_is_complete(lake)
 
 
+def test_catching_up_loads_only_the_dates_that_silver_lacks(spark, lake, raw):
+    run(lake, "2024-03-01", last_stage="silver")
+    silver.upsert_snapshots(lake, frame(spark, schemas.SNAPSHOT, [snapshot("v1", "2024-03-02")]))
+    land(raw, "2024-02-29", {"items": [item("v9"), item(None)]}, "made-up corrupt file")
+    land(raw, "2024-03-03", {"items": [item(None)]})
+    assert rows(daily.catch_up(lake, raw)) == [
+        ("2024-02-29", "null_ids", 2, 0, 0, 3, 5),
+        ("2024-03-01", "complete", 0, 0, 0, 3, 5),
+        ("2024-03-02", "loaded", 1, 1, 1, 4, 6),
+        ("2024-03-03", "complete", 0, 0, 0, 4, 6),
+    ]
+    assert_gold_is_complete(lake)
+
+
+def test_null_ids_that_corrections_stored_are_reported(spark, lake, capsys):
+    updates = [snapshot(""), snapshot(None), snapshot(None, views=2), snapshot("a", "2024-03-02")]
+    silver.upsert_snapshots(lake, frame(spark, schemas.SNAPSHOT, updates))
+    assert rows(silver.check_stored_ids(lake.silver.read())) == [
+        ("2024-03-01", 2, 1, False),
+        ("2024-03-02", 1, 0, True),
+        (None, 3, 1, False),
+    ]
+    with pytest.raises(GateFailed, match="1 rows without a video id"):
+        silver.check_stored_ids(lake.silver.read(), strict=True)
+    assert cli.main(["status", "--lake", lake.root, "--database", lake.database.name], spark) == 0
+    assert "|2024-03-01|2|1|false|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_facts_point_to_the_channels_name_of_their_day(spark, lake):
+    titles = {"01": None, "02": "Old", "04": "New", "05": None}
+    made = [snapshot("a", f"2024-03-{day}", channel_title=title) for day, title in titles.items()]
+    made += [snapshot("b", "2024-03-04", channel_title="new"), snapshot("c", channel_id=None)]
+    reporting.publish_model(lake, frame(spark, schemas.SNAPSHOT, made[:1]))
+    counts = reporting.publish_model(lake, frame(spark, schemas.SNAPSHOT, made))
+    assert counts == {"dim_video": 3, "dim_channel": 3, "dim_date": 5, "fact_snapshots": 6}
+    assert rows(reporting.read_model(lake), *silver.KEY, "channel_key", "title_then", "title_now") == [
+        ("a", "2024-03-01", 0, None, None),
+        ("a", "2024-03-02", 1, "Old", "New"),
+        ("a", "2024-03-04", 2, "New", "New"),
+        ("a", "2024-03-05", 2, "New", "New"),
+        ("b", "2024-03-04", 2, "New", "New"),
+        ("c", "2024-03-01", 0, None, None),
+    ]
+    videos = lake.gold("dim_video")
+    videos.overwrite(videos.read().where("video_id > 'a'").union(videos.read().where("video_id = 'b'")))
+    assert rows(reporting.check_references(lake).where("NOT passed"), "observed") == [(5,)]
+
+
 def test_a_backfill_from_a_missing_folder_writes_nothing(lake):
     with pytest.raises(GateFailed, match="no raw zone"):
         daily.backfill(lake, lake.raw_zone())
