@@ -9,8 +9,10 @@ _BUILT_IN_RULES = """(
     ) rules(metric, aggregation, window_minutes, slide_minutes, threshold, severity))"""
 
 
-def _alerts_of(rules: str) -> str:
-    """SQL for the firing windows of a table of rules, with every point put in all its windows."""
+def alerts_of(
+    rules: str = _BUILT_IN_RULES, points: str = "metric_points", counts: str = "true"
+) -> str:
+    """SQL for the firing windows of some rules, with a point put in each window where it counts."""
     return f"""
 SELECT rule_name, feed_id, to_timestamp(start * 60) AS window_start,
     to_timestamp((start + window_minutes) * 60) AS window_end, metric,
@@ -21,14 +23,15 @@ FROM (
     SELECT *, floor(epoch(ts) / 60)::BIGINT AS at_minute,
         unnest(range(floor(at_minute / slide_minutes)::BIGINT * slide_minutes,
             at_minute - window_minutes, -slide_minutes)) AS start
-    FROM metric_points JOIN {rules} USING (metric) WHERE value IS NOT NULL
+    FROM {points} JOIN {rules} USING (metric) WHERE value IS NOT NULL
 )
+WHERE {counts}
 GROUP BY rule_name, feed_id, start, window_minutes, metric, aggregation, threshold, severity
 HAVING observed > threshold
 """
 
 
-BUILT_IN_ALERTS = f"SELECT * EXCLUDE (rule_name) FROM ({_alerts_of(_BUILT_IN_RULES)})"
+BUILT_IN_ALERTS = f"SELECT * EXCLUDE (rule_name) FROM ({alerts_of()})"
 
 _COUNT_ALERTS = f"SELECT * REPLACE (observed::BIGINT AS observed) FROM ({BUILT_IN_ALERTS})"
 
@@ -40,7 +43,7 @@ FAILED_ACTIVITY_ALERTS = f"{_COUNT_ALERTS} WHERE metric = 'ActivityFailedRuns'"
 
 CAPACITY_ALERTS = f"FROM ({BUILT_IN_ALERTS}) WHERE metric = 'UsedCapacity'"
 
-RULE_DRIVEN_ALERTS = _alerts_of(
+RULE_DRIVEN_ALERTS = alerts_of(
     "(FROM alert_rules WHERE enabled AND window_minutes > 0 AND slide_minutes > 0)"
 )
 
@@ -111,9 +114,8 @@ GROUP BY feed_id, activity, limit_seconds
 """
 
 OVERLAPPING_RUNS = """
-WITH lasting AS (FROM batch_runs WHERE coalesce(ended_at > started_at, true))
 SELECT run.run_id, run.feed_id, run.batch_date, run.started_at, count(*) AS other_runs
-FROM lasting run JOIN lasting other USING (feed_id)
+FROM batch_runs run JOIN batch_runs other USING (feed_id)
 WHERE (other.started_at, other.run_id) < (run.started_at, run.run_id)
     AND coalesce(other.ended_at > run.started_at, true)
 GROUP BY ALL

@@ -19,6 +19,8 @@ DELIVERY_DEADLINE = time(6, 30)
 # How many seconds each Spark step of a run is allowed.
 STEP_LIMITS = {"bronze": 600, "silver": 900, "gold": 600, "optimize": 600}
 
+_EDGE = "struct<at: timestamp, starts: boolean, change: int>"
+
 
 def delivery_report(runs: DataFrame, deadline: time = DELIVERY_DEADLINE) -> DataFrame:
     """Per feed, the dates delivered by the UTC ``deadline``, later or never, and its run time.
@@ -58,7 +60,7 @@ def activity_reliability(activities: DataFrame, runs: DataFrame) -> DataFrame:
         F.when(failed, F.col("error_code")).alias("error_code"),
         seconds_between("started_at", _succeeded_at()).alias("seconds"),
     ).distinct()
-    dated = distinct.join(runs.select("run_id", "batch_date"), "run_id", "left")
+    dated = Lookup(runs.select("run_id", "batch_date"), ["run_id"]).join_to(distinct, "left")
     steps = materialize(dated.drop("activity_run_id", "run_id"))
 
     by_error = steps.groupBy(*group, "error_code").agg(
@@ -107,20 +109,24 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
 
     Tables take one writer at a time, so the dates of these runs are worth loading again. Runs are
     not compared in pairs: a sweep over time adds one at each start and takes one off at each end.
+
+    A run is no longer going at the instant it ends. Of runs that start together, the one with the
+    lesser id counts as first. A run without length can begin during others, but is never going.
     """
-    lasting = runs.where(F.isnull("ended_at") | (F.col("ended_at") > F.col("started_at")))
+    lasts = F.isnull("ended_at") | (F.col("ended_at") > F.col("started_at"))
     edges = F.array(
-        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change")),
+        F.struct("started_at", F.lit(True), lasts.cast("int")).cast(_EDGE),
+        F.struct(F.when(lasts, F.col("ended_at")), F.lit(False), F.lit(-1)).cast(_EDGE),
     )
-    events = lasting.select("run_id", "feed_id", "batch_date", F.inline(edges)).dropna(subset="at")
-    swept = running(events, ["at", "change", "run_id"], ["feed_id"], sums={"going": "change"})
-    return swept.where((F.col("change") == 1) & (F.col("going") > 1)).select(
+    events = runs.select("run_id", "feed_id", "batch_date", F.inline(edges)).dropna(subset="at")
+    swept = running(events, ["at", "starts", "run_id"], ["feed_id"], sums={"going": "change"})
+    others = F.col("going") - F.col("change")
+    return swept.where(F.col("starts") & (others > 0)).select(
         "run_id",
         "feed_id",
         "batch_date",
         F.col("at").alias("started_at"),
-        (F.col("going") - 1).alias("other_runs"),
+        others.alias("other_runs"),
     )
 
 

@@ -4,13 +4,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake.functions.measures import total
 from chartlake.functions.times import parse_batch_date
 from chartlake.operators.batches import calendar_of, within_batches_of
 from chartlake.operators.gates import check_not_empty, verdicts
+from chartlake.operators.joins import salted_join
 from chartlake.plans.silver import KEY, item_values, typed_items
-from chartlake.sources.raw_zone import dated_bodies, parse_records
+from chartlake.sources.raw_zone import dated_bodies, is_blank, parse_records
 
 
 def bronze_counts(bronze: DataFrame) -> DataFrame:
@@ -78,20 +80,27 @@ def quality_gates(landed: DataFrame, bronze: DataFrame) -> DataFrame:
 def failed_fetches(landed: DataFrame) -> DataFrame:
     """Per landed date, the responses that brought no videos, by cause, and the feeds they hit.
 
-    ``problem`` is 'api_error' (with its ``error_code``), 'corrupt' or 'empty_chart'. Such files
-    pass the landing gate, so an exhausted quota otherwise shows only as a thin silver batch.
+    ``problem`` is 'api_error' for any response with an error (``error_code`` is its code as text,
+    if it has one), 'corrupt', 'blank_file' or 'empty_chart'. Such files pass the landing gate, so
+    an exhausted quota otherwise shows only as a thin silver batch.
     """
+    # A blank file holds no response, so an empty one stands in for it.
+    filled = F.when(is_blank("body"), "{}").otherwise(F.col("body"))
+    bodies = dated_bodies(landed).withColumns({"blank": is_blank("body"), "body": filled})
+    # Read as text, a member keeps its JSON whatever its type.
+    members = StructType.fromDDL("feedId STRING, error STRING, items ARRAY<STRUCT<id: STRING>>")
     problem = (
         F.when(F.array_size("items") > 0, None)
-        .when(F.isnotnull("error.code"), "api_error")
+        .when(F.isnotnull("error"), "api_error")
         .when(F.isnotnull("_corrupt_record"), "corrupt")
+        .when(F.col("blank"), "blank_file")
         .otherwise("empty_chart")
     )
     # Good responses are dropped only after the count. An earlier filter would parse files twice.
     return (
-        parse_records(dated_bodies(landed))
+        parse_records(bodies, members)
         .withColumn("problem", problem)
-        .groupBy("batch_date", "problem", F.col("error.code").alias("error_code"))
+        .groupBy("batch_date", "problem", F.get_json_object("error", "$.code").alias("error_code"))
         .agg(F.count("problem").alias("responses"), F.count_distinct("feedId").alias("feeds"))
         .where(F.col("responses") > 0)
     )
@@ -111,11 +120,9 @@ def daily_health(runs: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataF
     states = dated_runs.groupBy(feed_day).agg(state.alias("run_state"))
     responses = bronze.groupBy(feed_day).agg(F.count("*").alias("bronze_rows"))
     stored = within_batches_of(silver, bronze).select(*KEY, F.lit(True).alias("stored"))
+    shown = item_values(bronze, ["video_id"], keep=["feed_id"]).dropna().distinct()
     videos = (
-        item_values(bronze, ["video_id"], keep=["feed_id"])
-        .dropna()
-        .distinct()
-        .join(stored, KEY, "left")
+        salted_join(shown, stored, KEY, "left")
         .groupBy(feed_day)
         .agg(F.count("*").alias("bronze_videos"), F.count("stored").alias("silver_videos"))
     )

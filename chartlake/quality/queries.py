@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.plans.silver import ITEM_FIELDS
+from chartlake.plans.silver import ITEM_FIELDS, check_stored_ids, load_snapshots, upsert_snapshots
 from chartlake.quality import loads, profiles, values
 from chartlake.sources.datasets import load
 from chartlake.sources.lake import Lake
@@ -26,6 +26,18 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.quality_gates(landed, load(spark, data_dir, "bronze_responses"))
 
 
+def stored_silver_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Merge the waiting corrections, then search all of stored silver for null video ids.
+
+    Corrections bypass the gate that loads pass. There is a row per date, and one with a null date
+    for the whole table.
+    """
+    lake = Lake.fresh(spark)
+    load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
+    upsert_snapshots(lake, load(spark, data_dir, "snapshot_updates"))
+    return check_stored_ids(lake.silver.read_registered(), strict)
+
+
 def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses that brought no videos, by date and cause."""
     return loads.failed_fetches(load(spark, data_dir, "landed_files"))

@@ -10,6 +10,7 @@ from chartlake.sources.datasets_sql import (
     instant_of,
     is_date,
     items_of,
+    merged_with,
 )
 
 STAGE_COUNTS = f"""
@@ -49,12 +50,21 @@ UNION ALL SELECT 'video_id_not_null', _batch_date, null_id_rows, null_id_rows =
 FROM ({STAGE_COUNTS})
 """
 
+STORED_SILVER_GATE = f"""
+SELECT _batch_date, count(*) AS stored_rows, count(*) - count(video_id) AS null_ids,
+    null_ids = 0 AS passed
+FROM {merged_with(best_of("snapshot_updates"))} GROUP BY ROLLUP (_batch_date)
+"""
+
 FAILED_FETCHES = f"""
 SELECT _batch_date AS batch_date,
-    CASE WHEN error_code IS NOT NULL THEN 'api_error' WHEN is_corrupt THEN 'corrupt'
+    CASE WHEN has_error THEN 'api_error' WHEN is_corrupt THEN 'corrupt'
         ELSE 'empty_chart' END AS problem,
-    error_code::BIGINT AS error_code, count(*) AS responses, count(DISTINCT feed_id) AS feeds
+    error_code, count(*) AS responses, count(DISTINCT feed_id) AS feeds
 FROM {LANDED_RESPONSES} WHERE coalesce(len(items), 0) = 0 GROUP BY ALL
+UNION ALL
+SELECT batch_date, 'blank_file', NULL, count(*), 0 FROM landed_files
+WHERE {is_date("batch_date")} AND NOT regexp_matches(body, '\\S') GROUP BY batch_date
 """
 
 DAILY_HEALTH_CHECK = f"""

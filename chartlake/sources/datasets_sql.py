@@ -77,7 +77,7 @@ LANDED_JSON = f"""(
 LANDED_RESPONSES = f"""(
     SELECT _batch_date, response IS NULL AS is_corrupt, (response ->> 'feedId')::BIGINT AS feed_id,
         response ->> 'etag' AS etag, (response ->> 'fetchMillis')::BIGINT AS fetch_millis,
-        response ->> '$.error.code' AS error_code,
+        response ->> '$.error.code' AS error_code, (response ->> 'error') IS NOT NULL AS has_error,
         from_json(response -> 'items', '[{{"id": "TEXT",
             "snippet": {{"publishedAt": "TEXT", "channelId": "TEXT", "title": "TEXT",
                 "channelTitle": "TEXT", "categoryId": "TEXT", "tags": ["TEXT"]}},

@@ -93,6 +93,14 @@ def test_runs_overlap_only_while_both_are_going(spark):
     assert rows(found, "run_id", "other_runs") == [(2, 1), (3, 2)]
 
 
+def test_a_run_without_length_can_begin_during_others_and_the_lesser_id_starts_first(spark):
+    spans = [("06:00", "06:00"), ("06:00", "07:00"), ("06:00", "06:20")]
+    spans += [("06:10", "06:10"), ("06:10", "06:15"), ("07:00", "07:00")]
+    history = [run(number, "2024-03-01", *span) for number, span in enumerate(spans)]
+    found = runs.overlapping_runs(frame(spark, schemas.BATCH_RUN, history))
+    assert rows(found, "run_id", "other_runs") == [(2, 1), (3, 2), (4, 2)]
+
+
 def test_headroom_turns_negative_once_a_step_overruns_its_limit(spark):
     steps = [
         failed_step(number, f"2024-03-01 {ended}")
