@@ -1,5 +1,6 @@
 """Watching the stream of metric points: alerts, and the points that come too late for them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,11 @@ from chartlake.operators.running import running
 from chartlake.sources.lake import Lake
 from chartlake.streaming.sinks import DAY, Journal, StreamJob, with_day
 
+LATENESS_MINUTES = 10
+_MINUTES_BEFORE_1970 = 1970 * 366 * 24 * 60
+# Otherwise Spark judges lateness by the watermark of one delivery earlier than it closes windows by.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
 def raise_alerts(
     lake: Lake,
@@ -35,6 +41,44 @@ def raise_alerts(
     return StreamJob(lake, "raise_alerts", windows, handle, alerts, output_mode="update")
 
 
+def send_final_alerts(
+    lake: Lake,
+    points: DataFrame,
+    rules: Sequence[AlertRule] = BUILT_IN_RULES,
+    lateness_minutes: int = LATENESS_MINUTES,
+) -> StreamJob:
+    """Append each alert once, when the watermark reaches the end of its window, and never alter it.
+
+    The watermark trails the greatest ``ts`` that the rules saw in earlier deliveries. A late point
+    is left out of just those windows that it has passed, and their state is dropped. Deliver the
+    ``closing_point`` to end the stream.
+    """
+    watched = F.col("metric").isin([rule.metric for rule in rules]) & F.isnotnull("value")
+    # Spark's watermark starts at 1970 rather than at nothing, so all times are moved past that.
+    slides = math.lcm(*[rule.slide_minutes for rule in rules])
+    shift = math.ceil(_MINUTES_BEFORE_1970 / slides) * slides
+    shifted = points.where(watched).withColumn("ts", add_minutes("ts", shift))
+    windows = evaluate_windows(shifted.withWatermark("ts", f"{lateness_minutes} minutes"), rules)
+    restored = {edge: add_minutes(edge, -shift) for edge in ("window_start", "window_end")}
+    alerts = windows.where("firing").withColumns(restored).select(ALERT_COLUMNS)
+    sent = Journal(lake, "final_alerts", alerts.schema)
+    return StreamJob(
+        lake, "send_final_alerts", alerts, sent.record, sent.table, settings=_ONE_WATERMARK
+    )
+
+
+def closing_point(
+    points: DataFrame,
+    rules: Sequence[AlertRule] = BUILT_IN_RULES,
+    lateness_minutes: int = LATENESS_MINUTES,
+) -> DataFrame:
+    """A point so far after all ``points`` that it closes their windows. Its own never close."""
+    margin = max(rule.window_minutes for rule in rules) + lateness_minutes
+    end = add_minutes(F.max("ts"), margin)
+    marker = points.agg(F.min("feed_id"), end, F.lit(rules[0].metric), F.lit(0).cast("long"), end)
+    return marker.toDF("feed_id", "ts", "metric", "value", "received_at").dropna()
+
+
 def divert_late_points(lake: Lake, points: DataFrame, tolerance_minutes: int = 10) -> StreamJob:
     """Set aside the points that lag their feed's clock, from a stream in order of arrival.
 

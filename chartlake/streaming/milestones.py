@@ -15,30 +15,33 @@ def reached_milestones(snapshots: DataFrame, milestones: Sequence[int] = MILESTO
     """For each video and milestone, the first snapshot at or above it, from a table or a stream.
 
     On a stream the state per video has a fixed size: its debut, and one snapshot per milestone.
+    ``is_new`` marks the milestones that the latest delivery with that video was the first to reach.
     """
-    day = F.to_date("_batch_date")
+    day, delivered = F.to_date("_batch_date"), F.col("delivered")
     crossings = []
     for milestone in milestones:
-        day_reached = F.when(F.col("view_count") >= milestone, day)
+        reaches = F.col("view_count") >= milestone
+        day_reached = F.when(reaches, day)
         crossings.append(
             F.struct(
                 F.lit(milestone).cast("long").alias("milestone"),
                 F.min(day_reached).alias("reached_date"),
                 F.min_by("view_count", day_reached).alias("view_count"),
                 F.datediff(F.min(day_reached), F.min(day)).alias("days_since_debut"),
+                (F.min(F.when(reaches, delivered)) == F.max(delivered)).alias("is_new"),
             )
         )
-    videos = snapshots.groupBy("video_id").agg(F.array(*crossings).alias("crossings"))
+    # A stream's clock stands still during a delivery, and shows the same time if that is replayed.
+    stamped = snapshots.withColumn("delivered", F.current_timestamp())
+    videos = stamped.groupBy("video_id").agg(F.array(*crossings).alias("crossings"))
     return videos.select("video_id", F.inline("crossings")).dropna(subset="reached_date")
 
 
 def announce_milestones(lake: Lake, snapshots: DataFrame) -> StreamJob:
-    """Append each of the ``reached_milestones`` once, from a stream in order of batch date."""
-    reached = reached_milestones(snapshots)
-    announced = Journal(lake, "view_milestones", reached.schema)
+    """Append each of the ``reached_milestones`` once, from a stream in order of batch date.
 
-    def handle(updated: DataFrame, delivery: int) -> None:
-        fresh = updated.join(announced.before(delivery), ["video_id", "milestone"], "left_anti")
-        announced.record(fresh, delivery)
-
-    return StreamJob(lake, "announce_milestones", reached, handle, announced.table, "update")
+    The state tells which are new, so earlier announcements are never read.
+    """
+    fresh = reached_milestones(snapshots).where("is_new").drop("is_new")
+    sent = Journal(lake, "view_milestones", fresh.schema)
+    return StreamJob(lake, "announce_milestones", fresh, sent.record, sent.table, "update")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.plans.silver import COUNTS, KEY, load_snapshots, with_bronze_support
+from chartlake.session import session_setting
 from chartlake.sources.datasets import load
 from chartlake.sources.lake import Lake
 from chartlake.streaming import failures, layers, metrics, milestones
-from chartlake.streaming.replay import replay
+from chartlake.streaming.replay import cut_by_day, deliver, replay
 
 # When the file stream is stopped and restarted, unless the caller says otherwise.
 RESTART_AT = datetime(2024, 3, 1, 6, 5, tzinfo=UTC)
@@ -70,6 +71,21 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def timely_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the alerts of all built-in rules once and for good, waiting ten minutes for late points.
+
+    Points are delivered day by day. Unlike ``stream_alerts`` this keeps only the open windows in
+    state, at the price of the points that come later.
+    """
+    lake, points = Lake.fresh(spark), load(spark, data_dir, "metric_points")
+    if days := [[day] for day in cut_by_day(points, "received_at")]:
+        # In a replay the next delivery follows at once, and closes windows as well as an empty one.
+        with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            deliver(metrics.send_final_alerts, lake, days)
+    sent = deliver(metrics.send_final_alerts, lake, [[metrics.closing_point(points)]])
+    return sent.select("feed_id", "metric", "window_start", "window_end", "observed", "severity")
+
+
 def stream_late_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the points that came too late for a prompt alert.
 

@@ -1,6 +1,6 @@
 """DuckDB statements of what the streams end up with, computed in one go, to test them against."""
 
-from chartlake.monitoring.queries_sql import BUILT_IN_ALERTS
+from chartlake.monitoring.queries_sql import BUILT_IN_ALERTS, alerts_of
 from chartlake.plans.queries_sql import daily_summary_of
 from chartlake.sources.datasets_sql import BRONZE_ITEMS, LANDED_ITEMS, best_of, merged_with
 
@@ -38,6 +38,21 @@ STREAM_ALERTS = f"""
 SELECT feed_id, metric, window_start, window_end, observed, severity FROM ({BUILT_IN_ALERTS})
 """
 
+_WITH_WATERMARKS = """(
+    SELECT *, max(ts) OVER (ORDER BY received_at::DATE
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP
+    ) - INTERVAL 10 MINUTES AS watermark
+    FROM metric_points
+    WHERE value IS NOT NULL AND metric IN
+        ('PipelineFailedRuns', 'PipelineSucceededRuns', 'ActivityFailedRuns', 'UsedCapacity'))"""
+
+_STILL_OPEN = "coalesce(to_timestamp((start + window_minutes) * 60) > watermark, true)"
+
+TIMELY_ALERTS = f"""
+SELECT feed_id, metric, window_start, window_end, observed, severity
+FROM ({alerts_of(points=_WITH_WATERMARKS, counts=_STILL_OPEN)})
+"""
+
 STREAM_LATE_POINTS = """
 SELECT feed_id, metric, ts, value, received_at,
     max(ts) OVER (PARTITION BY feed_id ORDER BY received_at

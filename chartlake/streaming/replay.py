@@ -1,12 +1,15 @@
 """Feeding stored history to a streaming job, to build its tables or to try out a change."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.times import utc_date
+from chartlake.operators.batches import distinct_dates
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import Table
 from chartlake.streaming.sinks import StreamJob
@@ -22,14 +25,25 @@ def replay(
 ) -> DataFrame:
     """Run ``make_job(lake, *streams)`` over tables, each given with its column of arrival time.
 
-    Every table arrives as files, in several deliveries. The job stops after each delivery and is
-    built anew for the next, so all that it remembers comes from its checkpoint and its tables.
+    Every table is cut into several deliveries of similar size.
+    """
+    parts = [cut_by_arrival(rows, arrival, deliveries) for rows, arrival in histories]
+    return deliver(make_job, lake, list(zip(*parts)))
+
+
+def deliver(
+    make_job: Callable[..., StreamJob], lake: Lake, deliveries: Sequence[Sequence[DataFrame]]
+) -> DataFrame:
+    """Hand a job one delivery after another as files, each with rows for each of its streams.
+
+    The job stops after each delivery and is built anew for the next, so all that it remembers comes
+    from its checkpoint and its tables.
     """
     inboxes = [
         Table(lake.spark, f"{lake.root}/_inbox/{number}", rows.schema)
-        for number, (rows, _) in enumerate(histories)
+        for number, rows in enumerate(deliveries[0])
     ]
-    for parts in zip(*[cut_by_arrival(rows, arrival, deliveries) for rows, arrival in histories]):
+    for parts in deliveries:
         for inbox, part in zip(inboxes, parts):
             part.write.mode("append").parquet(inbox.path)
         job = make_job(lake, *[inbox.read_stream() for inbox in inboxes])
@@ -37,6 +51,13 @@ def replay(
     return job.result()
 
 
+def cut_by_day(rows: DataFrame, arrival: str) -> list[DataFrame]:
+    """The rows of each UTC date of arrival in turn, by filters that reach the scan."""
+    starts = [datetime.combine(day, time(), UTC) for day in distinct_dates(rows, utc_date(arrival))]
+    moment = F.col(arrival)
+    return [rows.where((moment >= start) & (moment < start + timedelta(1))) for start in starts]
+
+
 def cut_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     """Cut rows into consecutive parts of similar size. Rows that arrived together stay together."""
     moment = F.zeroifnull(F.unix_seconds(F.col(arrival).cast("timestamp")))
