@@ -5,6 +5,11 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chartlake.functions.constants import constant
+from chartlake.sources.lake import Lake
+from chartlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +22,17 @@ class Outcome:
     scores: dict[str, float | None] = field(default_factory=dict)
     model: Any = None
 
-    def reported(self, label: str) -> DataFrame:
-        """Log the scores under ``label``, and return the predictions."""
-        log.info("%s on held-out dates: %s", label, self.scores)
+    def reported(self, lake: Lake, model_name: str) -> DataFrame:
+        """Log the scores, append them to ``model_scores``, and return the predictions."""
+        table = model_scores(lake)
+        scores = F.explode(constant(self.scores, "map<string, double>")).alias("score", "value")
+        named = F.lit(model_name).alias("model"), scores, F.current_timestamp().alias("scored_at")
+        table.append(lake.spark.range(1, numPartitions=1).select(*named))
+        log.info("%s on held-out dates: %s, kept in %s", model_name, self.scores, table.path)
         return self.predictions
+
+
+def model_scores(lake: Lake) -> Table:
+    """Every score that a model has had on held-out dates, to follow its quality over time."""
+    schema = "model STRING, score STRING, value DOUBLE, scored_at TIMESTAMP"
+    return lake.table("audit", "model_scores", schema)

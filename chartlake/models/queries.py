@@ -1,39 +1,46 @@
-"""The models trained on a dataset. Scores on the held-out dates are logged."""
+"""The models trained on a dataset.
+
+Scores on the held-out dates go to the ``model_scores`` table of ``lake``, by default a fresh one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.models import next_day, segments, titles
 from chartlake.sources.datasets import load
+from chartlake.sources.lake import Lake
 
 # The first date that is not trained on, unless the caller says otherwise.
 HOLDOUT_FROM = "2024-02-15"
 
 
 def predict_still_trending(
-    spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM, lake: Lake | None = None
 ) -> DataFrame:
     """Rate each held-out snapshot's chance of lasting another day, beside what happened."""
     silver = load(spark, data_dir, "video_snapshots")
-    return next_day.predict_still_trending(silver, holdout_from).reported("still trending")
+    outcome = next_day.predict_still_trending(silver, holdout_from)
+    return outcome.reported(lake or Lake.fresh(spark), "predict_still_trending")
 
 
 def forecast_view_gain(
-    spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM, lake: Lake | None = None
 ) -> DataFrame:
     """Estimate each held-out snapshot's growth until tomorrow, beside what happened."""
     silver = load(spark, data_dir, "video_snapshots")
-    return next_day.forecast_view_gain(silver, holdout_from).reported("view gain")
+    outcome = next_day.forecast_view_gain(silver, holdout_from)
+    return outcome.reported(lake or Lake.fresh(spark), "forecast_view_gain")
 
 
 def classify_category(
-    spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM, lake: Lake | None = None
 ) -> DataFrame:
     """Suggest a category for every recent or uncategorised video.
 
     The suggestion fills a gap, or flags a video that may be filed wrongly.
     """
     silver = load(spark, data_dir, "video_snapshots")
-    return titles.classify_category(silver, holdout_from).reported("category from title")
+    outcome = titles.classify_category(silver, holdout_from)
+    return outcome.reported(lake or Lake.fresh(spark), "classify_category")
 
 
 def channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:

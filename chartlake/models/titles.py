@@ -1,6 +1,5 @@
 """What the words of titles reveal: a video's category, and the topics on the chart."""
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
@@ -12,17 +11,16 @@ from chartlake.functions.measures import latest_known
 from chartlake.functions.text import words
 from chartlake.models.outcome import Outcome
 from chartlake.operators.batches import number_batches
+from chartlake.operators.ranking import top_per_group
 from chartlake.sources.scratch import materialize, materialize_measured
 
-# The models weigh this many of the commonest words, which bounds their size.
-VOCABULARY_SIZE = 1 << 18
+# Every word is hashed to one of this many features, which bounds a model's size and drops no word.
+FEATURES = 1 << 18
 # Stands for a title without words, so that every title has a feature. It cannot be a word itself.
 _NO_WORDS = "(no words)"
-# A title teaches a topic nothing once its share in that topic is below this.
-_NEGLIGIBLE_SHARE = 0.001
 
 
-def classify_category(silver: DataFrame, holdout_from: str) -> Outcome:
+def classify_category(silver: DataFrame, holdout_from: str, features: int = FEATURES) -> Outcome:
     """Predict categories from titles alone, by naive Bayes.
 
     It trains on the videos with a category that debuted before ``holdout_from``, and predicts for
@@ -34,8 +32,9 @@ def classify_category(silver: DataFrame, holdout_from: str) -> Outcome:
         F.min("_batch_date").alias("debut"),
     )
     is_example = F.isnotnull("category_id") & (F.col("debut") < holdout_from)
+    hashes = _hashed(_title_words(), features)
     videos, counted = materialize_measured(
-        videos.select("video_id", "category_id", _title_words(), is_example.alias("is_example")),
+        videos.select("video_id", "category_id", hashes, is_example.alias("is_example")),
         examples=F.count_if("is_example"),
     )
     training, held_out = videos.where("is_example"), videos.where(~F.col("is_example"))
@@ -45,7 +44,7 @@ def classify_category(silver: DataFrame, holdout_from: str) -> Outcome:
 
     indexer = StringIndexer(inputCol="category_id", outputCol="label").fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category")
-    stages = [_word_counter(), _naive_bayes(), naming.setLabels(indexer.labels)]
+    stages = [_hash_counter(features), _naive_bayes(), naming.setLabels(indexer.labels)]
     model = Pipeline(stages=stages).fit(indexer.transform(training))
     predictions = model.transform(held_out).select("video_id", "category_id", "predicted_category")
     correct = (F.col("category_id") == F.col("predicted_category")).cast("int")
@@ -84,23 +83,44 @@ def title_topics(silver: DataFrame, topics: int = 12, iterations: int = 12) -> D
     )
 
 
-def assign_topics(documents: DataFrame, topics: int, iterations: int) -> DataFrame:
+def assign_topics(
+    documents: DataFrame, topics: int, iterations: int, features: int = FEATURES
+) -> DataFrame:
     """Discover topics in rows of ``words``, and add each row's ``topic`` and its ``keywords``.
 
     A word that only one row has relates it to nothing. Rows without other words get no topic.
     """
-    counter = _word_counter().setMinDF(2).setBinary(True).fit(documents)
-    if not counter.vocabulary:
-        none = F.lit(None)
-        return documents.withColumns({"topic": none.cast("int"), "keywords": none.cast("string")})
-    counted = materialize(counter.transform(documents))
-    related = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    model = _fit_mixture(counted.where(related), topics, iterations)
-    topic = F.when(related, F.col("prediction").cast("int"))
-    keywords = F.get(F.lit(_keywords(model, counter.vocabulary)), topic)
-    return model.transform(counted).select(
-        *documents.columns, topic.alias("topic"), keywords.alias("keywords")
+    marked, found = materialize_measured(
+        _mark_related(documents).select("*", _hashed(F.col("words"), features)),
+        related=F.count_if("related"),
     )
+    unassigned = {"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
+    unrelated = marked.where(~F.col("related")).select(documents.columns).withColumns(unassigned)
+    if not found["related"]:
+        return unrelated
+    related = marked.where("related")
+    counter = _hash_counter(features).setMinDF(2).setBinary(True).fit(related)
+    counted = materialize(counter.transform(related))
+    predicted = _fit_mixture(counted, topics, iterations).transform(counted)
+    topic = F.col("prediction").cast("int").alias("topic")
+    assigned = materialize(predicted.select(*documents.columns, topic))
+    return unrelated.unionByName(assigned.join(F.broadcast(_keywords(assigned)), "topic"))
+
+
+def _mark_related(documents: DataFrame) -> DataFrame:
+    """Add whether a row is ``related``: whether it has more words than those that are its alone."""
+    numbered = materialize(documents.withColumn("row", F.monotonically_increasing_id()))
+    own_words = (
+        numbered.select("row", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("rows"), F.min("row").alias("row"))
+        .where(F.col("rows") == 1)
+        .groupBy("row")
+        .agg(F.count("*").alias("own_words"))
+    )
+    related = F.size(F.array_distinct("words")) > F.zeroifnull("own_words")
+    counted = numbered.join(own_words, "row", "left")
+    return counted.select(*documents.columns, related.alias("related"))
 
 
 def _fit_mixture(documents: DataFrame, topics: int, iterations: int) -> NaiveBayesModel:
@@ -117,25 +137,38 @@ def _fit_mixture(documents: DataFrame, topics: int, iterations: int) -> NaiveBay
     for _ in range(iterations):
         shares = F.posexplode(vector_to_array(F.col("probability"))).alias("label", "weight")
         divided = model.transform(documents).select("features", shares)
-        model = learner.fit(divided.where(F.col("weight") >= _NEGLIGIBLE_SHARE))
+        # A topic whose shares all round to 0 could not be fitted.
+        model = learner.fit(divided.withColumn("weight", F.col("weight") + 1e-12))
     return model
 
 
-def _keywords(model: NaiveBayesModel, vocabulary: list[str], count: int = 5) -> list[str]:
+def _keywords(assigned: DataFrame, count: int = 5) -> DataFrame:
     """For each topic, the words that do most to set it apart from titles in general."""
-    shares = np.exp(model.theta.toArray())
-    overall = np.exp(model.pi.toArray()) @ shares
-    distinction = shares * np.log(shares / overall)
-    return [" ".join(vocabulary[word] for word in np.argsort(-row)[:count]) for row in distinction]
+    used = assigned.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+    uses = materialize(used.groupBy("topic", "word").agg(F.count("*").alias("uses")))
+    sizes = uses.groupBy("topic").agg(F.sum("uses").alias("topic_uses"))
+    share = F.col("uses") / F.col("topic_uses")
+    overall = F.sum("uses").over(Window.partitionBy("word")) / uses.agg(F.sum("uses")).scalar()
+    lift = share * F.log(share / overall)
+    rated = uses.join(F.broadcast(sizes), "topic").withColumn("lift", lift)
+    best = top_per_group(rated, ["topic"], [F.desc("lift"), "word"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("keywords"))
 
 
 def _title_words() -> Column:
     found = F.nullif(words("video_title"), F.array().cast("array<string>"))
-    return F.coalesce(found, F.array(F.lit(_NO_WORDS))).alias("words")
+    return F.coalesce(found, F.array(F.lit(_NO_WORDS)))
+
+
+def _hashed(some_words: Column, features: int) -> Column:
+    hashes = F.transform(some_words, lambda word: F.pmod(F.xxhash64(word), features))
+    return hashes.cast("array<string>").alias("hashes")
 
 
-def _word_counter() -> CountVectorizer:
-    return CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+def _hash_counter(features: int) -> CountVectorizer:
+    """It has room for every hash, but gives none to those that never occur, which would blur it."""
+    return CountVectorizer(inputCol="hashes", outputCol="features", vocabSize=features)
 
 
 def _naive_bayes() -> NaiveBayes:

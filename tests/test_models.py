@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import words
 from chartlake.models import next_day, queries, segments, titles
 from chartlake.models.features import snapshot_examples
+from chartlake.models.outcome import Outcome, model_scores
 from chartlake.models.queries import HOLDOUT_FROM
 from chartlake.sources import schemas
 from chartlake.sources.datasets import load
@@ -142,6 +143,31 @@ def test_topics_found_without_labels_line_up_with_categories(silver):
     assert assigned.keywords.nunique() == assigned.topic.nunique() == 12
 
 
+def test_no_word_is_dropped_when_there_are_more_words_than_features(spark):
+    made = [([f"rare{n}", f"own{n}-{copy}"],) for n in range(100) for copy in range(2)]
+    documents = frame(spark, "words ARRAY<STRING>", [*made, (["alone"],), ([],)])
+    assigned = titles.assign_topics(documents, topics=2, iterations=1, features=8)
+    assert sorted(row.words for row in assigned.where("topic IS NULL").collect()) == [[], ["alone"]]
+
+    # Each word of category "b" is rarer than every word of category "a".
+    common = " ".join(f"common{n}" for n in range(16))
+    known = [(common, "a")] * 100 + [(f"rare{n}", "b") for n in range(60)]
+    videos = [
+        snapshot(f"{day}/{n}", day, video_title=title, category_id=category)
+        for day in ("2024-01-01", "2024-03-01")
+        for n, (title, category) in enumerate(known)
+    ]
+    outcome = titles.classify_category(frame(spark, schemas.SNAPSHOT, videos), HOLDOUT_FROM, 16)
+    assert outcome.scores["accuracy"] > 0.7
+
+
+def test_scores_are_kept_in_the_lake(spark, lake):
+    for accuracy in (0.5, None):
+        Outcome(spark.range(1), {"accuracy": accuracy}).reported(lake, "guess")
+    stored = rows(model_scores(lake).read_registered(), "model", "score", "value")
+    assert stored == [("guess", "accuracy", 0.5), ("guess", "accuracy", None)]
+
+
 def test_topic_shares_account_for_every_snapshot(spark, odd_dir):
     result = queries.title_topics(spark, odd_dir)
     totals = result.groupBy("_batch_date").agg(
