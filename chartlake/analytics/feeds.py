@@ -1,107 +1,106 @@
-"""Finding feeds that mostly repeat what a broader feed, one with more videos, already shows.
+"""Finding feeds that mostly repeat what a broader feed already shows.
 
-Feeds fall into buckets by the videos that they show, and each is compared with the broadest feed
-of a bucket, never with all its members. So the work stays linear even if most feeds are alike.
-Videos are weighted by rarity, which keeps the hits on every chart from linking unrelated feeds.
+A feed is broader if it has more videos, or as many and a greater id. Videos are weighted by rarity,
+which keeps the hits on every chart from linking unrelated feeds.
+
+The search is exact without comparing all pairs. Feeds with the same videos are searched once. And a
+feed that covers enough of another must show one of that feed's rarest videos, since the rest weigh
+too little, so only those are looked up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.graphs import trace_roots
 from chartlake.operators.joins import Lookup
 from chartlake.operators.ranking import keep_best
+from chartlake.operators.running import running
 from chartlake.plans.silver import item_values
 from chartlake.sources.scratch import materialize
 
-# Two feeds with a Jaccard index of one half share a MinHash bucket 99 times in 100.
-BANDS = 16
-HASHES_PER_BAND = 2
-
 _PAIR = ["feed_id", "broader_feed_id"]
 
 
 def feed_communities(bronze: DataFrame, min_overlap: float = 0.5) -> DataFrame:
     """``feed_overlaps`` with each feed's ``community_id`` and the number of ``community_feeds``.
 
-    A feed joins the community of its broader feed if that shows at least ``min_overlap`` of it.
-    A community is named after its broadest feed, which is the one most worth fetching.
+    A feed joins the community of its broader feed. A community is named after its broadest feed,
+    which is the one most worth fetching.
     """
-    feeds = materialize(feed_overlaps(bronze))
-    parent = F.when(F.col("overlap") >= min_overlap, F.col("broader_feed_id"))
-    traced = trace_roots(feeds.select("feed_id", parent).toDF("node", "parent"))
+    feeds = materialize(feed_overlaps(bronze, min_overlap))
+    traced = trace_roots(feeds.select(_PAIR).toDF("node", "parent"))
     members = traced.select("node", "root").toDF("feed_id", "community_id")
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_feeds"))
     return Lookup(sizes, ["community_id"]).join_to(members).join(feeds, "feed_id")
 
 
-def feed_overlaps(bronze: DataFrame) -> DataFrame:
-    """Per feed that shows any video, what it adds and which feed was found to cover most of it.
+def feed_overlaps(bronze: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+    """Per feed that shows any video, what it adds and which broader feed covers most of it.
 
     ``exclusive_videos`` are those of its ``videos`` that no other feed shows. ``overlap`` is the
-    exact weighted share of its videos that ``broader_feed_id`` shows too, 0 if it has no such feed.
+    weighted share of its videos that ``broader_feed_id`` shows too; on a tie that is the broadest.
+    Both are null if no broader feed reaches ``min_overlap``.
     """
     shown = _weighted_showings(bronze)
-    candidates = _containing_feeds(shown).union(_similar_feeds(shown)).distinct()
-    also_shown = shown.select(F.col("feed_id").alias("broader_feed_id"), "video_id")
-    compared = (
-        Lookup(candidates, ["feed_id"])
-        .join_to(shown.select("feed_id", "video_id", "weight"))
-        .join(also_shown, ["broader_feed_id", "video_id"])
-        .groupBy(_PAIR)
-        .agg(F.sum("weight").alias("covered"))
-    )
-    closest = keep_best(compared, ["feed_id"], [F.desc("covered"), "broader_feed_id"])
-    totals = shown.groupBy("feed_id").agg(
-        F.sum("weight").alias("weight"),
-        F.count("*").alias("videos"),
-        F.count_if(F.col("feeds") == 1).alias("exclusive_videos"),
-    )
-    overlap = F.zeroifnull("covered") / F.col("weight")
-    return totals.join(closest, "feed_id", "left").select(
-        *_PAIR, overlap.alias("overlap"), "videos", "exclusive_videos"
+    feeds = _with_twins(shown)
+    distinct = Lookup(feeds.where(F.col("feed_id") == F.col("twin")).drop("twin"), ["feed_id"])
+    closest = _closest_feeds(materialize(distinct.join_to(shown)), min_overlap)
+    found = Lookup(closest.withColumnRenamed("feed_id", "twin"), ["twin"]).join_to(feeds, "left")
+    # A twin covers all of a feed, and gives way only to a broader feed that does so too.
+    by_twin = (F.col("feed_id") != F.col("twin")) & (F.zeroifnull("overlap") < 1)
+    return found.select(
+        "feed_id",
+        F.when(by_twin, F.col("twin")).otherwise(F.col("broader_feed_id")).alias("broader_feed_id"),
+        F.when(by_twin, 1.0).otherwise(F.col("overlap")).alias("overlap"),
+        "videos",
+        "exclusive_videos",
     )
 
 
 def _weighted_showings(bronze: DataFrame) -> DataFrame:
-    """Distinct (feed_id, video_id), with the video's ``feeds``, the broadest one and its weight."""
+    """Distinct (feed_id, video_id), with the number of ``feeds`` that show it and its weight."""
     items = item_values(bronze, ["video_id"], keep=["feed_id"])
     shown = materialize(items.select("feed_id", "video_id").dropna().distinct())
-    sizes = shown.groupBy("feed_id").agg(F.count("*").alias("breadth"))
-    breadths = Lookup(sizes, ["feed_id"], feeds=F.count("*"))
-    by_video = breadths.join_to(shown).groupBy("video_id")
-    videos = by_video.agg(F.count("*").alias("feeds"), _broadest_feed())
+    videos = shown.groupBy("video_id").agg(F.count("*").alias("feeds"))
     # Whole-number weights add up alike in any order, so ties fall the same way in every run.
-    rarity = F.log((breadths.measures["feeds"] + 1) / F.col("feeds"))
+    rarity = F.log((shown.agg(F.count_distinct("feed_id")).scalar() + 1) / F.col("feeds"))
     weights = Lookup(videos.withColumn("weight", F.ceil(1000 * rarity)), ["video_id"])
     return materialize(weights.join_to(shown))
 
 
-def _containing_feeds(shown: DataFrame) -> DataFrame:
-    """For each feed, the one that is most often the broadest to show its videos.
-
-    This finds a feed that contains it, however much larger that is.
-    """
-    others = shown.where(F.col("feed_id") != F.col("broader_feed_id"))
-    votes = others.groupBy(_PAIR).agg(F.sum("weight").alias("votes"))
-    return keep_best(votes, ["feed_id"], [F.desc("votes"), "broader_feed_id"]).select(_PAIR)
-
-
-def _similar_feeds(shown: DataFrame) -> DataFrame:
-    """For each feed, the broadest feed of each of its MinHash buckets. This finds near twins."""
-
-    def bucket(band: int) -> Column:
-        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
-        return F.xxhash64(*[F.min(F.xxhash64("video_id", F.lit(seed))) for seed in seeds])
-
-    signatures = shown.groupBy("feed_id").agg(
-        F.count("*").alias("breadth"), F.array(*map(bucket, range(BANDS))).alias("buckets")
+def _with_twins(shown: DataFrame) -> DataFrame:
+    """Each feed's totals, and as ``twin`` the broadest of the feeds with exactly its videos."""
+    digest = ["digest_0", "digest_1"]
+    totals = materialize(
+        shown.groupBy("feed_id").agg(
+            F.sum("weight").alias("feed_weight"),
+            F.count("*").alias("videos"),
+            F.count_if(F.col("feeds") == 1).alias("exclusive_videos"),
+            *[F.bit_xor(F.xxhash64(F.lit(half), "video_id")).alias(half) for half in digest],
+        )
     )
-    bucketed = signatures.select("feed_id", "breadth", F.explode("buckets").alias("bucket"))
-    leaders = Lookup(bucketed.groupBy("bucket").agg(_broadest_feed()), ["bucket"])
-    led = leaders.join_to(bucketed).select(_PAIR)
-    return led.where(F.col("feed_id") != F.col("broader_feed_id"))
-
-
-def _broadest_feed() -> Column:
-    return F.max_by("feed_id", F.struct("breadth", "feed_id")).alias("broader_feed_id")
+    twins = Lookup(totals.groupBy(digest).agg(F.max("feed_id").alias("twin")), digest)
+    return twins.join_to(totals).drop(*digest)
+
+
+def _closest_feeds(shown: DataFrame, min_overlap: float) -> DataFrame:
+    """(feed_id, broader_feed_id, overlap) for each feed that some broader feed covers enough of."""
+    commonest_first = running(shown, ["weight", "video_id"], ["feed_id"], sums={"so_far": "weight"})
+    is_rare = F.col("so_far") / F.col("feed_weight") >= min_overlap
+    probes = commonest_first.where(is_rare & (F.col("feeds") > 1))
+    others = shown.select("feed_id", "videos", "video_id").toDF(_PAIR[1], "breadth", "video_id")
+    candidates = (
+        Lookup(probes.select("feed_id", "videos", "video_id"), ["video_id"])
+        .join_to(others)
+        .where(F.array("breadth", "broader_feed_id") > F.array("videos", "feed_id"))
+    )
+    compared = (
+        Lookup(candidates.select(_PAIR).distinct(), ["feed_id"])
+        .join_to(shown)
+        .join(others, ["broader_feed_id", "video_id"])
+        .groupBy(*_PAIR, "breadth")
+        .agg((F.sum("weight") / F.max("feed_weight")).alias("overlap"))
+        .where(F.col("overlap") >= min_overlap)
+    )
+    order = [F.desc("overlap"), F.desc("breadth"), F.desc("broader_feed_id")]
+    return keep_best(compared, ["feed_id"], order).drop("breadth")

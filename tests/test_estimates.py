@@ -1,6 +1,7 @@
 """Approximate and open-ended reports, held against exact answers."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import combinations
@@ -86,27 +87,38 @@ def test_feed_communities_cover_every_feed_with_exact_counts(spark, data_dir):
     by_id = {feed.feed_id: feed for feed in result.collect()}
     sizes = Counter(feed.community_id for feed in by_id.values())
     for feed in by_id.values():
-        joined = by_id[feed.broader_feed_id].community_id if feed.overlap >= 0.5 else feed.feed_id
+        joined = by_id[feed.broader_feed_id].community_id if feed.overlap else feed.feed_id
         assert (feed.community_id, feed.community_feeds) == (joined, sizes[joined])
 
 
-def test_buckets_find_nearly_all_the_feeds_that_comparing_every_pair_would(spark, sample_dir):
+def closest_by_brute_force(charts):
+    """Per feed that is half covered by a broader one, the best of these and its overlap."""
+    showings = Counter(video for videos in charts.values() for video in videos)
+    weight = {v: math.ceil(1000 * math.log((len(charts) + 1) / n)) for v, n in showings.items()}
+    closest = {}
+    for feed, other in combinations(sorted(charts, key=lambda feed: (len(charts[feed]), feed)), 2):
+        shared = charts[feed] & charts[other]
+        overlap = sum(map(weight.get, shared)) / sum(map(weight.get, charts[feed]))
+        if overlap >= closest.get(feed, (None, 0.5))[1]:
+            closest[feed] = (other, overlap)
+    return [(feed, *closest.get(feed, (None, None))) for feed in sorted(charts)]
+
+
+def test_the_rarest_videos_find_exactly_what_comparing_every_pair_would(spark, sample_dir):
     showings = f"""
         SELECT feed_id, list(DISTINCT video_id) FROM {BRONZE_ITEMS}
         WHERE feed_id IS NOT NULL AND video_id IS NOT NULL GROUP BY feed_id"""
     charts = {feed: set(videos) for feed, videos in sorted_rows(run_sql(showings, sample_dir))}
-    feed_counts = Counter(video for videos in charts.values() for video in videos)
-
-    def overlap(feed, other):
-        weight = {video: math.log((len(charts) + 1) / feed_counts[video]) for video in charts[feed]}
-        return sum(weight[video] for video in charts[feed] & charts[other]) / sum(weight.values())
-
-    narrow_first = sorted(charts, key=lambda feed: (len(charts[feed]), feed))
-    covered = {feed for feed, other in combinations(narrow_first, 2) if overlap(feed, other) >= 0.5}
-    joined = queries.feed_communities(spark, sample_dir).where("community_id <> feed_id").collect()
-    for feed in joined:
-        assert feed.overlap == pytest.approx(overlap(feed.feed_id, feed.broader_feed_id), abs=0.001)
-    assert len(joined) >= 0.95 * len(covered) > 0
+    found = queries.feed_communities(spark, sample_dir)
+    assert rows(found, "feed_id", "broader_feed_id", "overlap") == closest_by_brute_force(charts)
+
+
+def test_the_search_is_exact_among_many_tied_and_identical_feeds(spark):
+    chooser = random.Random(0)
+    charts = {feed: set(chooser.choices("abcdefghijkl", k=1 + feed % 6)) for feed in range(120)}
+    responses = [response(feed, list(map(item, charts[feed])), feed_id=feed) for feed in charts]
+    found = feeds.feed_overlaps(frame(spark, schemas.BRONZE_RESPONSE, responses))
+    assert rows(found, "feed_id", "broader_feed_id", "overlap") == closest_by_brute_force(charts)
 
 
 def communities(spark, charts):
