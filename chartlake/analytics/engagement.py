@@ -116,9 +116,9 @@ def engagement_outliers(silver: DataFrame, cutoff: float = 6, min_peers: int = 5
     The score counts median absolute deviations, which the outliers themselves cannot inflate.
     """
     peers = ["_batch_date", "category_id"]
-    rates = silver.where((F.col("view_count") > 0) & (F.col("like_count") > 0)).select(
-        "video_id", *peers, (F.col("like_count") / F.col("view_count") * 1000).alias("rate")
-    )
+    counted = silver.where((F.col("view_count") > 0) & (F.col("like_count") > 0))
+    rate = F.col("like_count") / F.col("view_count") * 1000
+    rates = materialize(counted.select("video_id", *peers, rate.alias("rate")))
     medians = exact_median(rates, peers, "rate", "median_rate", F.count("*").alias("peers"))
     sizeable = medians.where(F.col("peers") >= min_peers).drop("peers")
     centred = Lookup(sizeable, peers).join_to(rates)

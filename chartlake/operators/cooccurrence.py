@@ -12,6 +12,7 @@ from chartlake.sources.scratch import materialize
 
 MEMBERS_PER_BLOCK = 256
 _ITERATIONS_PER_JOB = 4
+_POOL_KEYS = ("member", "pool")
 
 
 class Cooccurrence:
@@ -66,7 +67,9 @@ class Cooccurrence:
         which is also the base score of the others, so it is tracked as a single number.
         """
         uniform = 1 / max(self._member_count, 1)
+        # The pools never change, so they are dealt out once for each of the joins that use them.
         pools = materialize(self._pools())
+        paying, drawing = (pools.repartition(key, f"{key}_salt").persist() for key in _POOL_KEYS)
         scores = self.members.where(F.col("strength") > 0).select(
             "member",
             "strength",
@@ -76,10 +79,12 @@ class Cooccurrence:
         base = uniform
         for done in range(1, iterations + 1):
             base = (1 - damping + damping * self._isolated_count * base) * uniform
-            received = _pass_scores(scores, pools)
+            received = _pass_scores(scores, paying, drawing)
             scores = received.withColumn("score", base + damping * F.col("score"))
-            if done % _ITERATIONS_PER_JOB == 0:
+            if done % _ITERATIONS_PER_JOB == 0 or done == iterations:
                 scores = materialize(scores)
+        paying.unpersist()
+        drawing.unpersist()
         isolated = self.members.where(F.col("strength") == 0).select("member", F.lit(base))
         return scores.select("member", "score").union(isolated)
 
@@ -109,7 +114,7 @@ class Cooccurrence:
         )
 
 
-def _pass_scores(scores: DataFrame, pools: DataFrame) -> DataFrame:
+def _pass_scores(scores: DataFrame, paying: DataFrame, drawing: DataFrame) -> DataFrame:
     """Replace each member's score by what its neighbours pass to it."""
     payments = scores.select(
         "member",
@@ -117,13 +122,13 @@ def _pass_scores(scores: DataFrame, pools: DataFrame) -> DataFrame:
         (F.col("score") / F.col("strength")).alias("payment"),
     )
     paid_in = (
-        pools.join(payments, ["member", "member_salt"])
+        paying.join(payments, ["member", "member_salt"])
         .groupBy("pool", "pool_salts")
         .agg(F.sum("payment").alias("paid_in"))
         .select("pool", every_salt("pool_salts").alias("pool_salt"), "paid_in")
     )
     return (
-        pools.join(paid_in, ["pool", "pool_salt"])
+        drawing.join(paid_in, ["pool", "pool_salt"])
         .groupBy("member", "strength", "member_salts")
         .agg(F.sum(F.col("weight") * F.col("paid_in")).alias("score"))
     )
