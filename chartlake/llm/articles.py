@@ -22,7 +22,8 @@ FURNITURE_WORDS = set(
     """ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 # Elements that belong to the running text. Their points go to the container around them.
 _PROSE_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption header".split())

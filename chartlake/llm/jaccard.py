@@ -55,14 +55,14 @@ def similar_groups(
     Other columns are ignored. No rows give no rows.
     """
     groups = _Join(shingle_words, Threshold.of(similarity), count_links).run(docs)
-    links = ["n_links"] if count_links else []
-    return groups.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), *links)
+    component = F.col("first.doc_id").alias("component_id")
+    return groups.select("doc_id", "n_shingles", component, *["n_links"] if count_links else [])
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """Of each group that ``similar_groups`` finds, one row with the least id and all its columns."""
+    """Of each of the ``similar_groups``, one row with the least id and all its columns."""
     groups = _Join(shingle_words, Threshold.of(similarity), count_links=False).run(docs)
     firsts = groups.where(F.struct(*KEY, "doc_id") == F.col("first"))
     staying = docs.select(*document_key(), whole_row()).join(firsts, KEY, "left_semi")
@@ -178,7 +178,7 @@ class _Join:
             yield pa.RecordBatch.from_pylist(rows, _FOREST)
 
     def _span(self, left: pa.StructArray, right: pa.StructArray) -> list[dict]:
-        """For each node with a link between two blocks, its root and the rows that it links with."""
+        """For each node with a link between two blocks, its root and how many rows it links to."""
         (nodes, copies, sets), (other_nodes, other_copies, other_sets) = (
             [list(field.to_numpy(zero_copy_only=False)) for field in block.flatten()]
             for block in (left, right)

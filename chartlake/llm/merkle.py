@@ -62,8 +62,8 @@ def difference(old: Column, new: Column) -> Column:
         return F.sort_array(spans)
 
     def changed_paragraphs(one: Column, other: Column) -> Column:
-        sections = F.when(one["root"] != other["root"], _surplus(one["sections"], other["sections"]))
-        return F.flatten(sections.otherwise(F.slice(one["sections"], 1, 0))["paragraphs"])
+        none = F.when(one["root"] == other["root"], F.slice(one["sections"], 1, 0))
+        return F.flatten(none.otherwise(_surplus(one["sections"], other["sections"]))["paragraphs"])
 
     def describe(removed: Column, added: Column) -> Column:
         changed = F.aggregate(
@@ -112,21 +112,19 @@ def _sections(paragraphs: Column) -> Column:
 def _surplus(nodes: Column, others: Column) -> Column:
     """The nodes left when each of ``others`` cancels one with its hash. Sorting pairs them up."""
 
-    def entries(some: Column, own: bool) -> Column:
-        return F.transform(
-            some,
-            lambda node, i: F.struct(node["hash"].alias("hash"), (i if own else F.lit(-1)).alias("i")),
-        )
+    def entry(node: Column, i: Column) -> Column:
+        return F.struct(node["hash"].alias("hash"), i.alias("i"))
 
     def uncancelled(run: Column) -> Column:
-        cancelling = F.size(F.filter(run, lambda entry: entry["i"] < 0))
-        return F.slice(run["i"], 2 * cancelling + 1, F.size(run))
+        cancelled = F.size(F.filter(run["i"], lambda i: i < 0))
+        return F.slice(run["i"], 2 * cancelled + 1, F.size(run))
 
     def by_hash(merged: Column) -> Column:
-        ends = F.transform(merged, lambda entry, i: entry["hash"] != F.get(merged, i + 1)["hash"])
+        ends = F.transform(merged, lambda one, i: one["hash"] != F.get(merged, i + 1)["hash"])
         return F.flatten(F.transform(_split_after(merged, ends), uncancelled))
 
-    left = let(F.sort_array(F.concat(entries(nodes, True), entries(others, False))), by_hash)
+    cancelling = F.transform(others, lambda node: entry(node, F.lit(-1)))
+    left = let(F.sort_array(F.concat(F.transform(nodes, entry), cancelling)), by_hash)
     return F.transform(left, lambda i: nodes[i])
 
 

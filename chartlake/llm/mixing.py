@@ -43,7 +43,7 @@ class Mix:
     placements: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, its source's size and target, and words ``taken``."""
+        """Per input row, its size, its source's size and target, and the words ``taken``."""
         taken = self.placements.groupBy("entry").agg(F.sum("length").alias("taken"))
         return self.sources.join_to(self.sizes.join(taken, "entry", "left")).select(
             "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
@@ -166,7 +166,8 @@ def _targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: floa
     sharing = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
     level = F.try_divide(F.sum("source_size").over(everything) * float(budget) - spent, sharing)
     target = F.least(room, weight * F.max("level").over(everything))
-    return sources.withColumn("level", level).select("source", "source_size", target.alias("target"))
+    levelled = sources.withColumn("level", level)
+    return levelled.select("source", "source_size", target.alias("target"))
 
 
 def _weight(weights: Weights) -> Column:

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import articles, bpe, exact_copies, jaccard, mixing, secrets, substrings, toxicity
+from chartlake.llm import bpe, exact_copies, jaccard, mixing, secrets, substrings, toxicity
+from chartlake.llm.articles import extract_articles
 from chartlake.llm.columns import words
 from chartlake.llm.corpus import load
 
@@ -59,7 +60,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
-    extracted = articles.extract_articles(load(spark, data_dir, "pages"))
+    extracted = extract_articles(load(spark, data_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -101,4 +102,5 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """``RANK_FILE`` from a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary.read(os.path.join(folder, RANK_FILE))

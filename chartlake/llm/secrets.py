@@ -82,18 +82,23 @@ def randomness(value: Column) -> Column:
     )
     fitting = F.filter(encodings, lambda encoding: F.btrim(value, encoding["symbols"]) == "")
 
-    def battery(encoding: Column) -> Column:
+    def battery(encoding: Column, spelled: Column) -> Column:
         def combine(symbols: Column) -> Column:
             size = F.length(encoding["symbols"])
             tests = [_uniformity(symbols, size), _runs(symbols, encoding), _serial(symbols, size)]
             surprise = -sum(F.log(F.greatest(chance, F.lit(1e-300))) for chance in tests)
             return let(surprise, lambda x: F.exp(-x) * (1 + x + x * x / 2))
 
-        symbols = F.transform(F.split(value, ""), lambda s: F.instr(encoding["symbols"], s) - 1)
+        def symbol_at(place: Column) -> Column:
+            return F.instr(encoding["symbols"], F.substring(spelled, place, 1).cast("string")) - 1
+
+        symbols = F.transform(F.sequence(F.lit(1), F.length(spelled)), symbol_at)
         return F.when(encoding.isNotNull(), let(symbols, combine))
 
+    # As bytes, even a blob of megabytes is read in place rather than split into as many strings.
+    chance = F.zip_with(F.slice(fitting, 1, 1), F.array(value.cast("binary")), battery)[0]
     is_plain = value.rlike("^(?:[0-9+/_-]*|[a-z+/_-]*|[A-Z+/_-]*)$")
-    return F.coalesce(F.when(~is_plain, let(F.get(fitting, 0), battery)), F.lit(0.0))
+    return F.coalesce(F.when(~is_plain, chance), F.lit(0.0))
 
 
 def _spans(text: Column, pattern: str, order: int) -> Column:
@@ -180,7 +185,8 @@ def _runs(symbols: Column, encoding: Column) -> Column:
 def _serial(symbols: Column, size: Column) -> Column:
     """Whether a symbol's value predicts the next one's, in either direction."""
     mean, variance, pairs = (size - 1) / 2, (size * size - 1) / 12, F.size(symbols) - 1
-    products = F.transform(F.slice(symbols, 2, pairs), lambda s, i: (s - mean) * (symbols[i] - mean))
+    followers = F.slice(symbols, 2, pairs)
+    products = F.transform(followers, lambda s, i: (s - mean) * (symbols[i] - mean))
     total = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
     return 2 * _normal_tail(F.abs(total) / variance / F.sqrt(pairs))
 

@@ -77,7 +77,7 @@ class Chain:
         return scored.select("doc_id", *chances)
 
     def reject(self, docs: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
-        """The rows, with all their columns, that are no likelier than ``threshold`` in a category."""
+        """The whole rows whose probability for a category is at most ``threshold``."""
         return docs.where(self.probabilities("text")[list(self.links).index(category)] <= threshold)
 
 

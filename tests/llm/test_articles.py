@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
@@ -13,10 +14,10 @@ from chartlake.llm import queries
 from chartlake.llm.articles import extract_articles, main_text
 from tests.llm.samples import bag, sql_rows
 
-FIRST = "The harbour, closed since spring, opened again on Monday, and the first boats left at dawn."
+FIRST = "The harbour, closed since spring, opened again on Monday, and the boats left at dawn."
 SECOND = "Fishers, who had waited for months, said the new wall would hold, even in a winter storm."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-CHATTER = "<p>Well, well, well, I never, ever, thought so, and I told them, again, and again.</p>" * 5
+CHATTER = "<p>Well, well, well, I never, ever, thought so, and said so, again, and again.</p>" * 5
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, to read</a>' for n in range(30))
 PAGES = "page_id bigint, url string, html string"
 
@@ -37,7 +38,7 @@ PAGES = "page_id bigint, url string, html string"
         f"<section><div>{FIRST}</div><div>{SECOND}</div></section>",
         "<div>" * 20_000 + STORY,
     ],
-    ids=range(12),
+    ids=count(),
 )
 def test_only_the_story_is_left(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
@@ -50,7 +51,7 @@ def test_only_the_story_is_left(page):
         f'<form><div class="has-sidebar"><h1>Open</h1>{STORY}</div></form>',
         f"<article><h1>Open</h1><div>{STORY}</div></article>",
     ],
-    ids=range(3),
+    ids=count(),
 )
 def test_the_headline_belongs_to_the_story(page):
     assert main_text(page) == f"Open\n{FIRST}\n{SECOND}"

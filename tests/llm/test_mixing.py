@@ -35,8 +35,8 @@ def test_targets_stop_at_two_epochs_and_are_met_to_the_word(mix):
         taken[row.source_size, round(row.target, 6)] += row.taken
     # 9000 words are shared. B stops at 200 and a at 2000, which leaves 6800 for weights 5 and 2,
     # until null stops at 1800.
-    targets = {(100, 200): 200, (1000, 2000): 2000, (0, 0): 0, (4000, 5000): 5000, (900, 1800): 1800}
-    assert dict(taken) == targets
+    targets = {100: 200, 1000: 2000, 0: 0, 4000: 5000, 900: 1800}
+    assert dict(taken) == {(size, target): target for size, target in targets.items()}
     assert len(usage) == len(ROWS) and all(row.taken <= 2 * row.size for row in usage)
 
 

@@ -10,7 +10,7 @@ from chartlake.llm.secrets import ENCODINGS, find_secrets
 from tests.llm.samples import ODD_TEXTS, assert_runs_in_the_jvm, bag, documents, sql_rows
 
 KINDS = ("assign", "access", "hex")
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 NAME_PARTS = """get set user name file path buffer reader stream table index value count handler
     request response factory service config manager item list node parent window""".split()
 
