@@ -12,17 +12,20 @@ from chartlake.analytics import queries as analytics
 from chartlake.errors import LakeError
 from chartlake.functions.times import require_batch_date
 from chartlake.models import queries as models
+from chartlake.models.outcome import model_scores
 from chartlake.monitoring import queries as monitoring
 from chartlake.plans import daily, runbook
 from chartlake.plans import queries as plans
 from chartlake.plans.gold import publish_gold
 from chartlake.plans.maintenance import maintain_layout
+from chartlake.plans.reporting import publish_model
 from chartlake.quality import queries as quality
 from chartlake.session import build_session
 from chartlake.sources.lake import DEFAULT_DATABASE, Lake
 from chartlake.sources.raw_zone import RawZone
 from chartlake.storage import queries as storage
 from chartlake.storage.inventory import storage_by_layer
+from chartlake.storage.layout import ROWS_PER_FILE
 from chartlake.streaming import queries as streaming
 from chartlake.streaming.layers import ingest_files
 
@@ -46,7 +49,9 @@ _QUERY_OPTIONS = {
     "as_of": {"type": _utc_time, "help": "when the storage listing was taken"},
     "batch_date": {"help": "the bronze date to merge"},
     "holdout_from": {"type": require_batch_date, "help": "the first date not to train on"},
-    "strict": {"action": "store_true", "help": "fail on any malformed value"},
+    "lake": {"help": "the root of the lake that keeps a model's scores"},
+    "rows_per_file": {"type": int, "help": "the size of the files to write"},
+    "strict": {"action": "store_true", "help": "fail instead of only reporting faults"},
 }
 
 
@@ -76,6 +81,12 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     outcomes.orderBy("batch_date").show(arguments.rows, truncate=False)
 
 
+def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load only the landed dates that silver holds in part or not at all."""
+    outcomes = daily.catch_up(_lake(spark, arguments), RawZone(spark, arguments.raw))
+    outcomes.show(arguments.rows, truncate=False)
+
+
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Stream the files that have landed since the last time into bronze and silver."""
     job = ingest_files(_lake(spark, arguments), RawZone(spark, arguments.raw))
@@ -84,16 +95,18 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rebuild the gold tables from silver."""
-    log.info("published %s", publish_gold(_lake(spark, arguments)))
+    publish = publish_model if arguments.model else publish_gold
+    log.info("published %s", publish(_lake(spark, arguments)))
 
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Cluster silver, compact gold and list the files past retention."""
-    log.info("%s", maintain_layout(_lake(spark, arguments)))
+    lake = _lake(spark, arguments)
+    log.info("%s", maintain_layout(lake, None, arguments.rows_per_file, arguments.full))
 
 
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Show row counts, the latest batch, the top videos and storage use."""
+    """Show row counts, the latest batch, the top videos, stored null ids and storage use."""
     lake = _lake(spark, arguments)
     for report in [*runbook.morning_reports(lake), storage_by_layer(lake.inventory())]:
         report.show(arguments.rows, truncate=40)
@@ -101,7 +114,10 @@ def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the lake's tables."""
-    runbook.register_layers(_lake(spark, arguments))
+    lake = _lake(spark, arguments)
+    runbook.register_layers(lake)
+    if model_scores(lake).exists():
+        model_scores(lake).register()
     spark.sql(arguments.statement).show(arguments.rows, truncate=40)
 
 
@@ -111,6 +127,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given = {name: value for name, value in vars(arguments).items() if name in _QUERY_OPTIONS}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise LakeError(f"{arguments.name} does not take {', '.join(sorted(unknown))}")
+    if "lake" in given:
+        given["lake"] = Lake(spark, arguments.lake)
     result = query(spark, arguments.data, **given)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -137,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = command.__name__.removeprefix("_")
+        name = command.__name__.removeprefix("_").replace("_", "-")
         added = commands.add_parser(name, parents=options, help=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -146,9 +164,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--date", help="yyyy-MM-dd; today in UTC if left out")
     run.add_argument("--until", choices=daily.STAGES, default=daily.STAGES[-1], help="last stage")
     add(_backfill, raw, lake, shown)
+    add(_catch_up, raw, lake, shown)
     add(_follow, raw, lake).add_argument("--every", help="keep going, e.g. every '1 hour'")
-    add(_publish, lake)
-    add(_maintain, lake)
+    publish = add(_publish, lake)
+    publish.add_argument("--model", action="store_true", help="the fact and dimension tables")
+    maintain = add(_maintain, lake)
+    maintain.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="file size")
+    maintain.add_argument("--full", action="store_true", help="cluster all of silver anew")
     add(_status, lake, shown)
     add(_sql, lake, shown).add_argument("statement", help="names tables as <database>.<table>")
     query = add(_query, shown)

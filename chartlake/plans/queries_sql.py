@@ -168,17 +168,19 @@ offered AS (
     FROM (FROM landed UNION SELECT _batch_date, video_id FROM {BRONZE_ITEMS}) keys
     LEFT JOIN video_snapshots stored USING (_batch_date, video_id) GROUP BY _batch_date
 ),
+lacking AS (
+    SELECT _batch_date, count(video_id) AS missing
+    FROM landed ANTI JOIN video_snapshots USING (_batch_date, video_id) GROUP BY _batch_date
+),
 outcomes AS (
     SELECT _batch_date AS batch_date,
-        CASE WHEN _batch_date NOT IN (
-                SELECT _batch_date FROM landed ANTI JOIN video_snapshots USING (_batch_date, video_id)
-                WHERE video_id IS NOT NULL) THEN 'complete'
+        CASE WHEN coalesce(missing, 0) = 0 THEN 'complete'
             WHEN rejected THEN 'null_ids' ELSE 'loaded' END AS status,
         if(status = 'complete', 0, records) AS bronze_appended,
         if(status = 'loaded', inserted, 0) AS silver_inserted,
         if(status = 'loaded', replaced, 0) AS silver_replaced
     FROM (SELECT DISTINCT batch_date AS _batch_date FROM landed_files WHERE {is_date("batch_date")})
-    LEFT JOIN offered USING (_batch_date)
+    LEFT JOIN offered USING (_batch_date) LEFT JOIN lacking USING (_batch_date)
     LEFT JOIN (SELECT _batch_date, count(*) AS records FROM {LANDED_RESPONSES} GROUP BY ALL)
         USING (_batch_date)
 )

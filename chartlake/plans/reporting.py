@@ -64,7 +64,8 @@ def read_model(lake: Lake) -> DataFrame:
 def video_dimension(silver: DataFrame) -> DataFrame:
     """Each video's first date on the chart, and what was last known of it."""
     known = map(latest_known, ["video_title", "category_id", "duration", "published_at"])
-    return silver.groupBy("video_id").agg(F.min(F.to_date("_batch_date")).alias("debut_date"), *known)
+    debut = F.min(F.to_date("_batch_date")).alias("debut_date")
+    return silver.groupBy("video_id").agg(debut, *known)
 
 
 def channel_dimension(silver: DataFrame) -> DataFrame:

@@ -244,7 +244,7 @@ class Table:
     def _staged(
         self, df: DataFrame, write_options: Mapping[str, str | int] | None = None
     ) -> Iterator["Table"]:
-        """Write rows beside the table. What has not been moved in when the block ends is removed."""
+        """Write rows beside the table. What the block does not move in is removed after it."""
         with files.staging_folder(self.spark, f"{self.path}.staging-") as folder:
             staged = replace(self.with_schema(df.schema), path=f"{folder}/{self.name}")
             self._writer(df).options(**write_options or {}).parquet(staged.path)

@@ -14,7 +14,7 @@ from chartlake.streaming.sinks import DAY, Journal, StreamJob, with_day
 
 LATENESS_MINUTES = 10
 _MINUTES_BEFORE_1970 = 1970 * 366 * 24 * 60
-# Otherwise Spark judges lateness by the watermark of one delivery earlier than it closes windows by.
+# Otherwise Spark judges lateness by an older watermark than the one that closes windows.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 

@@ -170,7 +170,8 @@ def test_facts_point_to_the_channels_name_of_their_day(spark, lake):
     reporting.publish_model(lake, frame(spark, schemas.SNAPSHOT, made[:1]))
     counts = reporting.publish_model(lake, frame(spark, schemas.SNAPSHOT, made))
     assert counts == {"dim_video": 3, "dim_channel": 3, "dim_date": 5, "fact_snapshots": 6}
-    assert rows(reporting.read_model(lake), *silver.KEY, "channel_key", "title_then", "title_now") == [
+    facts = reporting.read_model(lake)
+    assert rows(facts, *silver.KEY, "channel_key", "title_then", "title_now") == [
         ("a", "2024-03-01", 0, None, None),
         ("a", "2024-03-02", 1, "Old", "New"),
         ("a", "2024-03-04", 2, "New", "New"),
@@ -179,7 +180,7 @@ def test_facts_point_to_the_channels_name_of_their_day(spark, lake):
         ("c", "2024-03-01", 0, None, None),
     ]
     videos = lake.gold("dim_video")
-    videos.overwrite(videos.read().where("video_id > 'a'").union(videos.read().where("video_id = 'b'")))
+    videos.overwrite(videos.read().replace("a", "b"))
     assert rows(reporting.check_references(lake).where("NOT passed"), "observed") == [(5,)]
 
 

@@ -136,7 +136,8 @@ def test_a_large_date_is_written_by_several_tasks_and_no_file_mixes_dates(spark,
     table.swap_in(layout.separate_batches(spark.range(3_000).withColumn("_batch_date", day), 200))
     stored = table.read_with_files().groupBy("_file", "_batch_date").count().collect()
     assert len({row._file for row in stored}) == len(stored)
-    assert Counter(row._batch_date for row in stored) == {"0": 5} | {str(n + 1): 1 for n in range(20)}
+    files_per_date = Counter(row._batch_date for row in stored)
+    assert files_per_date == {"0": 5} | {str(n + 1): 1 for n in range(20)}
 
 
 def test_buckets_follow_ranks_when_only_a_sample_is_seen(spark):
@@ -168,7 +169,7 @@ def test_clustered_silver_reports_a_consistent_curve(spark, sample_dir, tmp_path
 
 def test_compacted_silver_keeps_its_rows_in_one_file_per_partition(spark, sample_dir):
     result = queries.compact_small_files(spark, sample_dir)
-    months = "year(published_at)::INT AS published_year, month(published_at)::INT AS published_month"
+    months = "year(published_at)::INT published_year, month(published_at)::INT published_month"
     assert_matches_sql(
         result.drop("files_before"),
         f"""SELECT {months}, count(*) AS row_count, count(DISTINCT video_id) AS video_count,

@@ -33,7 +33,8 @@ def run(run_id, feed, status, day=FIRST):
 
 
 def test_storage_by_layer(report):
-    files = [listed("a", 30), listed("b", None), listed("c", 10, "Silver"), listed("d", None, "raw")]
+    files = [listed("a", 30), listed("b", None), listed("c", 10, "Silver")]
+    files += [listed("d", None, "raw")]
     assert report("storage_by_layer", lake_files=files) == [
         ("Silver", 1, 10, 0.25),
         ("raw", 1, 0, 0.0),
@@ -163,7 +164,8 @@ def test_activity_reliability(report):
     codes = ["a", "B", None, None]
     steps += [failed_step(n, FIRST) | {"error_code": code} for n, code in enumerate(codes)]
     steps += [steps[4], failed_step(9, FIRST, run_id=404)]
-    assert report("activity_reliability", activity_runs=steps, batch_runs=[run(1, 1, "Failed")]) == [
+    runs = [run(1, 1, "Failed")]
+    assert report("activity_reliability", activity_runs=steps, batch_runs=runs) == [
         (FIRST, "fetch", 8, 4, "B", 20.0, 40.0),
         (None, "fetch", 1, 1, None, None, None),
     ]
@@ -175,9 +177,9 @@ def test_current_videos(report):
         snapshot("a", SECOND, 9, video_title="t", channel_id="c2"),
         snapshot("a", "2024-03-09", 0, channel_id=None, published_at=None),
     ]
-    assert report("current_videos", video_snapshots=silver) == [
-        ("a", "c2", "t", "7", utc("2024-02-28 10:00"), date(2024, 3, 1), date(2024, 3, 9), 3, 0, 9, 2)
-    ]
+    [video] = report("current_videos", video_snapshots=silver)
+    assert video[:5] == ("a", "c2", "t", "7", utc("2024-02-28 10:00"))
+    assert video[5:] == (date(2024, 3, 1), date(2024, 3, 9), 3, 0, 9, 2)
 
 
 def test_video_daily_growth(report):
@@ -231,7 +233,8 @@ def test_channel_leaderboard(report):
 
 
 def test_engagement_cube(report):
-    silver = [snapshot("a", "2024-02-29", 0, like_count=1), snapshot("a", FIRST, 8, channel_id=None)]
+    silver = [snapshot("a", "2024-02-29", 0, like_count=1)]
+    silver += [snapshot("a", FIRST, 8, channel_id=None)]
     found = report("engagement_cube", video_snapshots=silver)
     assert [row[0] for row in found] == [0, 0, 1, 1, 2, 2, 3, 3, 4, 5, 6, 7]
     assert [*found[:2], found[-1]] == [
