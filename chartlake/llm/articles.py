@@ -25,6 +25,8 @@ FURNITURE_WORDS = set(
     replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# Whole class names and ids that mark the content.
+CONTENT_LABELS = {"article", "content", "entry", "main", "post", "story"}
 # Elements that belong to the running text. Their points go to the container around them.
 _PROSE_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption header".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -85,11 +87,12 @@ def _is_furniture(node: Element | Block, page: Element) -> bool:
     labels = map(str.lower, _LABEL_WORD.findall(node.labels))
     if node.tag not in FURNITURE_TAGS and FURNITURE_WORDS.isdisjoint(labels):
         return False
-    if not node.has_headline:
-        return True
-    # A form or a "has-sidebar" division may wrap the page, and an article has its own header.
-    wraps_page = node.tag in ("form", "div", "article") and 2 * node.characters > page.characters
-    return not wraps_page and not _is_article(node.parent)
+    if node.has_headline and (_is_article(node) or _is_article(node.parent)):
+        return False
+    # A form or a division of class "content has-sidebar" may wrap the whole page.
+    holds_content = node.has_headline or not CONTENT_LABELS.isdisjoint(node.labels.split())
+    can_wrap = node.tag in ("form", "div", "article") and 2 * node.characters > page.characters
+    return not (holds_content and can_wrap)
 
 
 def _score(elements: list[Element]) -> dict[Element, float]:
@@ -125,7 +128,7 @@ def _continues(sibling: Element | Block, best: Element, scores: dict[Element, fl
     alike = (sibling.tag, sibling.labels) == (best.tag, best.labels)
     if alike and (best.labels or best.tag == "section"):
         return _link_density(sibling) < _MENU_LINK_DENSITY
-    return scores[sibling] >= max(scores[best] * _SIBLING_SHARE, 10)
+    return not _is_article(best) and scores[sibling] >= max(scores[best] * _SIBLING_SHARE, 10)
 
 
 def _blocks(top: Element | Block) -> Iterator[Block]:

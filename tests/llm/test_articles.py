@@ -36,6 +36,7 @@ PAGES = "page_id bigint, url string, html string"
         f'<title>T</title><script>a="</p>"</script><style>p{{}}</style><!-- <p>x --><![if]>{STORY}',
         f'<div>{FIRST}<br><br>{SECOND}<span hidden>x</span><p style="display: none">y</div>',
         f"<section><div>{FIRST}</div><div>{SECOND}</div></section>",
+        f'<div class="content no-sidebar">{STORY}</div><div class="ad content">Buy</div>',
         "<div>" * 20_000 + STORY,
     ],
     ids=count(),
@@ -50,6 +51,7 @@ def test_only_the_story_is_left(page):
         f"<article><header><h1>Open</h1></header>{STORY}</article>",
         f'<form><div class="has-sidebar"><h1>Open</h1>{STORY}</div></form>',
         f"<article><h1>Open</h1><div>{STORY}</div></article>",
+        f'<article class="tag-social"><h1>Open</h1>{STORY}</article><aside>{CHATTER}</aside>',
     ],
     ids=count(),
 )
@@ -62,6 +64,11 @@ def test_a_sibling_is_kept_if_it_reads_like_a_paragraph():
     assert main_text(page).splitlines() == [FIRST, SECOND] * 3 + [FIRST]
 
 
+def test_a_sibling_that_scores_well_continues_a_division_but_not_an_article():
+    assert main_text(f"<div>{STORY * 5}</div><div>{STORY * 2}</div><p>Print").count(FIRST) == 7
+    assert main_text(f"<article>{STORY * 5}</article><div>{STORY * 2}</div>").count(FIRST) == 5
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<article><p> a&amp;lt;\n\t<b>b</b>c &#x1F600;&eacute; <p><p>1 < 2<ul><li>x<li>y</ul>"
     assert main_text(page) == "a&lt; bc 😀é\n1 < 2\nx\ny"
