@@ -6,6 +6,7 @@ with one vectorised comparison, and a prefix scan over the blocks tells each whe
 that it continues began.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -92,7 +93,7 @@ def _find_separators(
     for batch in batches:
         for index, block in enumerate(batch.to_pylist()):
             start, stop = block["block"], min(block["block"] + block_tokens, block["tokens"])
-            file_system, path = FileSystem.from_uri(block["path"])
+            file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", block["path"]))
             with file_system.open_input_file(path) as file:
                 data = file.read_at((stop - start) * width, start * width)
             ids = np.frombuffer(data, f"<u{width}", count=stop - start)

@@ -21,7 +21,7 @@ from chartlake.functions.constants import constant
 from chartlake.llm.columns import let, or_empty
 from chartlake.llm.logistic import Examples, Logistic
 from chartlake.operators.ranking import top_per_group
-from chartlake.sources.scratch import materialize, scratch_scope
+from chartlake.sources.scratch import materialize, materialize_measured, scratch_scope
 
 TRAINING_ROWS = 30_000
 FOLDS = 3
@@ -142,14 +142,13 @@ def _sample(
     names = [f"label_{number}" for number in range(len(categories))]
     merged = [F.max(name).alias(name) for name in names]
     answers = labels.select("doc_id", *[labels[name].cast("int") for name in categories])
-    picked = (
-        answers.toDF("doc_id", *names)
-        .groupBy("doc_id")
-        .agg(*merged)
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(rows)
+    answers = answers.toDF("doc_id", *names).groupBy("doc_id").agg(*merged)
+    known, found = materialize_measured(
+        answers.join(docs.select("doc_id"), "doc_id", "left_semi"), rows=F.count("*")
     )
+    # Only the low end of the hashes can be picked, so only that end is sent to be sorted.
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    picked = known.where(lot * found["rows"] <= 2 * rows + 100).orderBy(lot, "doc_id").limit(rows)
     labelled = docs.select("doc_id", or_empty("text").alias("text"))
     texts = labelled.join(F.broadcast(picked), "doc_id").groupBy("text").agg(*merged)
     return texts.select(
