@@ -26,13 +26,14 @@ from chartlake.llm.columns import let, or_empty
 from chartlake.sources.scratch import materialize_outcome
 
 # The split pattern of byte-level vocabularies in the GPT-2 family.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A word has at most one id per byte, so the shared table is at most 13 times this size.
 SHARED_WORD_BYTES = 8 * 1024 * 1024
 # The fold is quadratic in a word's length. Longer words get the same merges from a heap.
 LONGEST_FOLDED_WORD = 256
 _WORDS_PER_CHUNK = 2_000_000
-_NO_MERGE = 2**31 - 1
+_START_BITS = 9
+_NO_MERGE = 2 ** (31 - _START_BITS) - 1
 _PIECES_PER_BUCKET = 4
 
 
@@ -46,6 +47,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a piece for each of the 256 bytes")
+        if self.size > _NO_MERGE:
+            raise ValueError(f"ranks must stay below {_NO_MERGE}")
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -59,7 +62,12 @@ class Vocabulary:
         return max(self.ranks.values()) + 1
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of one word. Bytes are spelled as Latin-1 characters, one for each."""
+        """The ids of a word of at most ``LONGEST_FOLDED_WORD`` bytes.
+
+        Bytes are spelled as Latin-1 characters, one for each. The fold's state has a number per
+        part and one for the word's end: the rank of merging the part with the next, followed by
+        its start. So the least number is the leftmost of the best merges.
+        """
         # Spark searches a map from its first key on, so the map is split into small buckets.
         buckets = [{} for _ in range(len(self.ranks) // _PIECES_PER_BUCKET)]
         for piece, rank in self.ranks.items():
@@ -70,39 +78,36 @@ class Vocabulary:
             def rank_of(piece: Column) -> Column:
                 return table[F.crc32(piece.cast("binary")) % len(buckets)][piece]
 
-            def rank_at(parts: Column, i: Column) -> Column:
-                pair = F.concat(parts[i], F.get(parts, i + 1))
-                return F.coalesce(rank_of(pair), F.lit(_NO_MERGE))
-
-            def start(parts: Column) -> Column:
-                ranks = F.transform(parts, lambda _, i: rank_at(parts, i))
-                return F.struct(parts.alias("parts"), ranks.alias("ranks"))
-
-            def merge(state: Column, at: Column) -> Column:
-                old, ranks = state["parts"], state["ranks"]
+            def part(start: Column, pair_bytes: Column) -> Column:
+                rank = F.coalesce(rank_of(spelled.substr(start, pair_bytes)), F.lit(_NO_MERGE))
+                return F.shiftleft(rank, _START_BITS).bitwiseOR(start)
 
-                def part(following: Column, i: Column) -> Column:
-                    unmoved = F.when(i < at, old[i]).when(i > at, following)
-                    return unmoved.otherwise(F.concat(old[i], following))
+            def merge(parts: Column, at: Column) -> Column:
+                def paired_anew(old: Column, i: Column) -> Column:
+                    return part(_start(old), _start(F.get(parts, unchanged + i + 3)) - _start(old))
 
-                def rerank(parts: Column) -> Column:
-                    def rank(_: Column, i: Column) -> Column:
-                        known = F.when(i < at - 1, ranks[i]).when(i > at, ranks[i + 1])
-                        return known.otherwise(rank_at(parts, i))
+                unchanged = F.greatest(at - 2, F.lit(0))
+                return F.concat(
+                    F.slice(parts, 1, unchanged),
+                    F.transform(F.slice(parts, unchanged + 1, at - unchanged), paired_anew),
+                    F.slice(parts, at + 2, LONGEST_FOLDED_WORD),
+                )
 
-                    return F.struct(parts.alias("parts"), F.transform(parts, rank).alias("ranks"))
+            def step(parts: Column, _: Column) -> Column:
+                at = F.array_position(parts, F.array_min(parts)).cast("int")
+                can_merge = F.array_min(parts) < _NO_MERGE << _START_BITS
+                return F.when(can_merge, let(at, lambda at: merge(parts, at))).otherwise(parts)
 
-                return let(F.transform(F.slice(old, 2, F.size(old)), part), rerank)
+            def ids(parts: Column) -> Column:
+                def piece(following: Column, i: Column) -> Column:
+                    start = _start(parts[i])
+                    return rank_of(spelled.substr(start, _start(following) - start))
 
-            def step(state: Column, _: Column) -> Column:
-                best = F.array_min(state["ranks"])
-                at = (F.array_position(state["ranks"], best) - 1).cast("int")
-                return F.when(best < _NO_MERGE, let(at, lambda i: merge(state, i))).otherwise(state)
+                return F.transform(F.slice(parts, 2, LONGEST_FOLDED_WORD), piece)
 
-            single = F.split(spelled, "")
-            merged = F.aggregate(
-                single, let(single, start), step, lambda last: F.transform(last["parts"], rank_of)
-            )
+            starts = F.sequence(F.lit(1), F.length(spelled) + 1)
+            singles = F.transform(starts, lambda s: part(s, F.when(s < F.length(spelled), 2)))
+            merged = let(singles, lambda parts: F.aggregate(parts, parts, step, ids))
             whole = rank_of(spelled)
             return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
@@ -215,6 +220,10 @@ def _known_runs(
     )
 
 
+def _start(part: Column) -> Column:
+    return part.bitwiseAND(2**_START_BITS - 1)
+
+
 def _offsets(lengths: pa.Array) -> np.ndarray:
     return np.cumulative_sum(lengths.to_numpy(), dtype=np.int32, include_initial=True)
 
