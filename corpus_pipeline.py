@@ -6,6 +6,7 @@ text is empty, a null source is a source of its own, repeated rows end as one, a
 give no tokens.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import exact_copies, jaccard, queries
 from chartlake.llm.corpus import load
+from chartlake.session import build_session
 from chartlake.sources.scratch import materialize_outcome
 
 
@@ -58,3 +60,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_outcome(spark, partial(stage, spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder to write the tokens to, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
