@@ -5,6 +5,7 @@ executor leaves the table as it was. Only the final exchange of files is not ato
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -158,26 +159,33 @@ class Table:
 
     def replace_files(
         self,
-        old: Mapping[str, Partition],
+        old: Collection[str],
         df: DataFrame,
         verify: Callable[[DataFrame], None] | None = None,
         write_options: Mapping[str, str | int] | None = None,
-    ) -> Written:
-        """Replace some files, each given with its partition, by ``df`` in the layout that it has.
+    ) -> None:
+        """Replace some files by ``df``, in the layout that it has. All others stay as they are.
 
         The rows are staged beside the table, where ``verify`` may read and refuse them. The old
-        files are then kept under ``<table>.retired``. All other files stay as they are.
+        files are then kept under ``<table>.retired``.
         """
-        rows, written = self._observed(df)
-        with self._staged(rows, write_options) as staged:
+        with self._staged(df, write_options) as staged:
             stored = staged.read()
             if verify:
                 verify(stored)
-            leaving = self._file_moves(old, self._retired_copy())
-            files.move_all(self.spark, leaving + staged._file_moves(stored.inputFiles(), self))
-        changed = written().partitions.union(old.values())
+            leaving, arriving = self._by_partition(old), self._by_partition(stored.inputFiles())
+            changed, retired = leaving.keys() | arriving.keys(), self._retired_copy()
+            departures, arrivals = [], []
+            for key in changed:
+                # A partition that keeps none of its files is exchanged as a folder, in two moves.
+                if key and len(leaving[key]) == files.count_files(self.spark, self._folder(key)):
+                    departures += self._folder_moves([key], retired)
+                    arrivals += staged._folder_moves([key], self)
+                else:
+                    departures += self._file_moves(leaving[key], retired)
+                    arrivals += staged._file_moves(arriving[key], self)
+            files.move_all(self.spark, departures + arrivals)
         self.register(changed=changed)
-        return Written(written().rows, changed)
 
     def merge(
         self,
@@ -219,7 +227,9 @@ class Table:
             outdated = matches.where(is_stale).select(*keys, "_held")
             rows = self.read_files(old).withColumn("_held", content)
             staying = rows.join(outdated, outdated.columns, "left_anti").select(columns)
-            changed = self.replace_files(old, staying.union(self._balanced(incoming))).partitions
+            merged, written = self._observed(staying.union(self._balanced(incoming)))
+            self.replace_files(old, merged)
+            changed = written().partitions.union(old.values())
         elif offered["rows"] != found["rows"] or not incoming.isEmpty():
             changed = self.append(incoming).partitions
         else:
@@ -276,6 +286,14 @@ class Table:
     def _has_files(self, partition: Partition) -> bool:
         return any(files.entries(self.spark, self._folder(partition)))
 
+    def _by_partition(self, uris: Collection[str]) -> dict[Partition, list[str]]:
+        """Group data files by the partition, its values as text, that their folders name."""
+        groups = defaultdict(list)
+        for uri in uris:
+            values = [level.partition("=")[2] for level in self._relative(uri).split("/")[:-1]]
+            groups[tuple(None if value == _NULL_FOLDER else value for value in values)].append(uri)
+        return groups
+
     def _relative(self, uri: str) -> str:
         """A data file's path within the table."""
         return unquote("/".join(uri.split("/")[-len(self.partition_by) - 1 :]))

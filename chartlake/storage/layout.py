@@ -2,7 +2,6 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +27,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
     An unpartitioned table gets as many as it needs, but never more than it had. Whatever is
     compact already keeps its files.
     """
-    old, needed = {}, {}
+    old, needed = [], {}
     for partition, sizes in _file_sizes(table).items():
         fewest = math.ceil(sum(sizes.values()) / rows_per_file)
         if table.partition_by:
@@ -36,7 +35,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
         else:
             is_compact = len(sizes) <= fewest
         if not is_compact:
-            old |= dict.fromkeys(sizes, partition)
+            old.extend(sizes)
             needed[partition] = fewest
     if not old:
         return 0
@@ -59,7 +58,7 @@ def cluster(
     """
     is_clustered = F.col("_metadata.file_name").startswith(_CLUSTERED_FILE_PREFIX)
     due = _file_sizes(table, ~is_clustered | everything)
-    old = {uri: partition for partition, sizes in due.items() for uri in sizes}
+    old = [uri for sizes in due.values() for uri in sizes]
     if not old:
         return 0
     rows = table.read_files(old)
@@ -99,7 +98,7 @@ def _file_sizes(table: Table, chosen: Column | bool = True) -> dict[Partition, d
 
 def _rewrite(
     table: Table,
-    old: Mapping[str, Partition],
+    old: list[str],
     arranged: DataFrame,
     before: dict[Partition, Fingerprint],
     write_options: dict[str, str | int] | None = None,

@@ -48,6 +48,14 @@ def test_landing_a_date_again_replaces_only_its_own_files(spark, raw):
     assert sorted(document["etag"] for document in documents) == [' "ü"\n', "a", "b"]
 
 
+def test_responses_from_one_partition_are_landed_by_several_tasks(spark, raw, monkeypatch):
+    monkeypatch.setattr("chartlake.sources.raw_zone.FILES_PER_TASK", 5)
+    responses = frame(spark, "n INT, _batch_date STRING", [(n, "2024-03-01") for n in range(20)])
+    raw.land(responses.coalesce(1))
+    tasks = [path.name.split("-")[1] for path in local_path(raw.root).rglob("*.json")]
+    assert len(tasks) == 20 and len(set(tasks)) >= 4
+
+
 def test_archived_files_are_restored_byte_for_byte_and_inside_the_zone(spark, raw):
     bodies = {"2024-03-01": '{\r\n "é": 1}', "../outside": "", "latest": "no JSON\n"}
     archive = [
