@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import add_minutes, time_slot, utc_date
 from chartlake.monitoring.alerts import FAILED_RUNS
 from chartlake.operators.batches import distinct_dates
+from chartlake.operators.joins import salted_join
 from chartlake.sources.lake import Lake
 from chartlake.streaming.sinks import DAY, Journal, StreamJob, with_day
 
@@ -40,22 +41,17 @@ def match_causes(signals: DataFrame, steps: DataFrame) -> DataFrame:
     """Each distinct signal with its feed's failed steps around it, or with nulls if there are none.
 
     The join is on feed and time slot, so a busy feed spreads over many tasks, and a signal meets
-    only the steps near its own slot. It is an inner join because Spark can split a crowded slot,
-    as in an outage, on both sides of that but not of an outer join.
+    only the steps near its own slot. A slot crowded with steps, as in an outage, is salted.
     """
     span = MINUTES_BEFORE_SIGNAL + MINUTES_AFTER_SIGNAL
     earliest = add_minutes("at", -MINUTES_AFTER_SIGNAL)
     latest = add_minutes("at", MINUTES_BEFORE_SIGNAL)
     slots = F.sequence(time_slot(earliest, span), time_slot(latest, span))
-    causes = steps.distinct().withColumnRenamed("feed_id", "step_feed_id")
-    causes = causes.withColumn("slot", F.explode(slots))
-    in_period = (
-        (F.col("feed_id") == F.col("step_feed_id"))
-        & (time_slot("signal_ts", span) == F.col("slot"))
-        & F.col("signal_ts").between(earliest, latest)
-    )
+    causes = steps.distinct().withColumn("slot", F.explode(slots))
     moments = signals.select("feed_id", F.col("at").alias("signal_ts")).distinct()
-    explained = moments.join(causes, in_period).select(*_SIGNAL, *_CAUSE)
+    slotted = moments.withColumn("slot", time_slot("signal_ts", span))
+    near = salted_join(causes, slotted, ["feed_id", "slot"])
+    explained = near.where(F.col("signal_ts").between(earliest, latest)).select(*_SIGNAL, *_CAUSE)
     unexplained = moments.join(explained.select(_SIGNAL).distinct(), _SIGNAL, "left_anti")
     return explained.unionByName(unexplained, allowMissingColumns=True)
 
@@ -76,7 +72,7 @@ def group_bursts(steps: DataFrame, quiet_minutes: int = QUIET_MINUTES) -> DataFr
         "feed_id", "slot", F.count_if("after_quiet").over(in_order).alias("burst")
     )
     return (
-        slotted.join(bursts, ["feed_id", "slot"])
+        salted_join(slotted, bursts, ["feed_id", "slot"])
         .groupBy("feed_id", "burst")
         .agg(
             F.min("at").alias("burst_start"),
