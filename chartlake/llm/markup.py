@@ -51,7 +51,7 @@ class Element:
     linked: int = 0
     has_headline: bool = False
 
-    def descendants(self) -> "Iterator[Element]":
+    def descendants(self) -> Iterator["Element"]:
         """This element and all below it in page order, without recursion."""
         pending = [self]
         while pending:
