@@ -12,18 +12,21 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.functions.constants import constant
-from chartlake.llm.chunks import split_batch
+from chartlake.llm.chunks import text_chunks
 from chartlake.llm.columns import let, or_empty
-from chartlake.sources.scratch import materialize_outcome
+from chartlake.sources.scratch import materialize, scratch_scope
 
 # The split pattern of byte-level vocabularies in the GPT-2 family.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +34,8 @@ SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 SHARED_WORD_BYTES = 8 * 1024 * 1024
 # The fold is quadratic in a word's length. Longer words get the same merges from a heap.
 LONGEST_FOLDED_WORD = 256
-_WORDS_PER_CHUNK = 2_000_000
+_CHUNK_BYTES = 8 * 1024 * 1024
+_WORD_LISTS = pa.list_(pa.string())
 _START_BITS = 9
 _NO_MERGE = 2 ** (31 - _START_BITS) - 1
 _PIECES_PER_BUCKET = 4
@@ -39,7 +43,10 @@ _PIECES_PER_BUCKET = 4
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces of bytes with their ranks, which are also their ids."""
+    """Pieces of bytes with their ranks, which are also their ids.
+
+    As usual, a space in a match of ``pattern`` either opens it or lies in a run of white space.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -82,21 +89,18 @@ class Vocabulary:
                 rank = F.coalesce(rank_of(spelled.substr(start, pair_bytes)), F.lit(_NO_MERGE))
                 return F.shiftleft(rank, _START_BITS).bitwiseOR(start)
 
-            def merge(parts: Column, at: Column) -> Column:
-                def paired_anew(old: Column, i: Column) -> Column:
-                    return part(_start(old), _start(F.get(parts, unchanged + i + 3)) - _start(old))
+            def merge(parts: Column, best: Column) -> Column:
+                def renewed(other: Column, i: Column) -> Column:
+                    start = _start(parts[i])
+                    anew = part(start, _start(F.get(parts, i + 3)) - start)
+                    touched = (parts[i] == best) | (parts[i + 1] == best)
+                    return F.when(touched, anew).otherwise(other)
 
-                unchanged = F.greatest(at - 2, F.lit(0))
-                return F.concat(
-                    F.slice(parts, 1, unchanged),
-                    F.transform(F.slice(parts, unchanged + 1, at - unchanged), paired_anew),
-                    F.slice(parts, at + 2, LONGEST_FOLDED_WORD),
-                )
+                fewer = F.transform(F.array_remove(parts, best), renewed)
+                return F.when(best < _NO_MERGE << _START_BITS, fewer).otherwise(parts)
 
             def step(parts: Column, _: Column) -> Column:
-                at = F.array_position(parts, F.array_min(parts)).cast("int")
-                can_merge = F.array_min(parts) < _NO_MERGE << _START_BITS
-                return F.when(can_merge, let(at, lambda at: merge(parts, at))).otherwise(parts)
+                return let(F.array_min(parts), lambda best: merge(parts, best))
 
             def ids(parts: Column) -> Column:
                 def piece(following: Column, i: Column) -> Column:
@@ -119,41 +123,46 @@ class Vocabulary:
         pieces = {rank: piece for piece, rank in self.ranks.items()}
         return _concatenate(ids, [pieces.get(rank, b"") for rank in range(self.size)])
 
-    def pack(self, ids: Column | str, width: int = 4) -> Column:
-        """Some ids as little-endian unsigned integers of ``width`` bytes, as trainers read them."""
-        return _concatenate(ids, [rank.to_bytes(width, "little") for rank in range(self.size)])
+    def pack(self, ids: Column | str) -> Column:
+        """Some ids as little-endian unsigned 32-bit integers, as trainers read them."""
+        return _concatenate(ids, [rank.to_bytes(4, "little") for rank in range(self.size)])
 
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, shared_word_bytes: int = SHARED_WORD_BYTES
 ) -> DataFrame:
-    """Encode each text without special tokens: one row of ``doc_id`` and ``ids`` per input row.
+    """Encode each text without special tokens.
+
+    The result has one row per input row: ``doc_id``, ``ids``, and the ids ``packed`` as by
+    ``Vocabulary.pack``. ``shared_word_bytes`` only changes where a word is folded, never its ids.
 
     A null text is empty and has no ids. Rows are encoded one by one, so null and repeated ids make
-    no difference. Other columns are ignored. No rows give no rows. ``shared_word_bytes`` only
-    changes where a word is folded, never its ids.
+    no difference. Other columns are ignored. No rows give no rows.
     """
-    pattern = F.lit(f"(?U){vocabulary.pattern}")
-    split = docs.select("doc_id", F.regexp_extract_all(or_empty("text"), pattern, 0).alias("words"))
-    common = _commonest_words(split, shared_word_bytes)
-    common = common.withColumn("ids", vocabulary.encode_word(F.col("word"))).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (common["word"].combine_chunks(), common["ids"].combine_chunks(), dict(vocabulary.ranks))
-    )
+    texts, pattern = docs.select("doc_id", or_empty("text").alias("text")), vocabulary.pattern
+    table = _shared_table(texts, vocabulary, shared_word_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast((table, vocabulary.ranks))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["words"].value_lengths().to_numpy()
-            for chunk in split_batch(batch, sizes, _WORDS_PER_CHUNK):
-                runs, rare = _known_runs(chunk["words"], *shared.value)
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "runs": runs, "rare": rare})
-
-    def then_word(run: Column, word: Column) -> Column:
-        return F.when(word.isNull(), run).otherwise(F.concat(run, vocabulary.encode_word(word)))
-
-    added = StructType.fromDDL("runs array<array<int>>, rare array<string>")
-    found = split.mapInArrow(look_up, StructType([split.schema["doc_id"], *added]))
-    return found.select("doc_id", F.flatten(F.zip_with("runs", "rare", then_word)).alias("ids"))
+        parts, ranks = shared.value
+        known = pa.concat_tables(pq.ParquetFile(pa.BufferReader(part)).read() for part in parts)
+        known = [column.combine_chunks() for column in known.columns]
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            found = _known_runs(*_split(chunk["text"], pattern), *known, ranks)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **found})
+
+    def interleaved(runs: str, between: Column) -> Column:
+        return F.array_compact(F.flatten(F.zip_with(runs, between, lambda a, b: F.array(a, b))))
+
+    added = StructType.fromDDL("runs array<array<int>>, bytes array<binary>, rare array<string>")
+    found = texts.mapInArrow(look_up, StructType([texts.schema["doc_id"], *added]))
+    folded = found.withColumn("rare", F.transform("rare", vocabulary.encode_word))
+    packed = interleaved("bytes", F.transform("rare", vocabulary.pack))
+    return folded.select(
+        "doc_id",
+        F.flatten(interleaved("runs", F.col("rare"))).alias("ids"),
+        _join_bytes(packed).alias("packed"),
+    )
 
 
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -182,42 +191,85 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in following.items()]
 
 
-def _commonest_words(split: DataFrame, budget: int) -> DataFrame:
-    """The distinct words down to the least count at which their bytes fit in a budget."""
-    spark = split.sparkSession
-    words = split.select(F.explode_outer("words").alias("word"))
-    foldable = words.where(F.octet_length("word") <= LONGEST_FOLDED_WORD)
-    counts = materialize_outcome(spark, foldable.groupBy("word").count)
-    level = F.floor(F.log2("count") * 4)
-    levels = counts.groupBy(level.alias("level")).agg(F.sum(F.octet_length("word"))).collect()
-    fitting = []
-    for value, size in sorted(levels, reverse=True):
-        if (budget := budget - size) >= 0:
-            fitting.append(value)
-    chosen = counts.where(level.isin(fitting)).select("word")
-    return chosen.repartition(spark.sparkContext.defaultParallelism)
+def _shared_table(texts: DataFrame, vocabulary: Vocabulary, budget: int) -> list[bytes]:
+    """The commonest distinct words that fit in a budget, with their ids, as Parquet in memory."""
+    spark, pattern = texts.sparkSession, vocabulary.pattern
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            words, spelled = _split(chunk["text"], pattern)
+            uses = np.bincount(spelled.flatten(), minlength=len(words))
+            yield pa.record_batch({"word": words, "uses": uses})
+
+    with scratch_scope(spark):
+        partial_counts = texts.mapInArrow(count, "word string, uses bigint")
+        foldable = partial_counts.where(F.octet_length("word") <= LONGEST_FOLDED_WORD)
+        counts = materialize(foldable.groupBy("word").agg(F.sum("uses").alias("uses")))
+        level = F.floor(F.log2("uses") * 4)
+        levels = counts.groupBy(level.alias("level")).agg(F.sum(F.octet_length("word"))).collect()
+        fitting = []
+        for value, size in sorted(levels, reverse=True):
+            if (budget := budget - size) >= 0:
+                fitting.append(value)
+        cores = spark.sparkContext.defaultParallelism
+        chosen = counts.where(level.isin(fitting)).select("word").repartition(cores)
+        stored = materialize(chosen.withColumn("ids", vocabulary.encode_word(F.col("word"))))
+        parts = spark.read.format("binaryFile").load(list(map(unquote, stored.inputFiles())))
+        return [part.content for part in parts.select("content").toLocalIterator()]
+
+
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of some texts, and each text as a list of indices into them.
+
+    No word spans the place before a space that has a visible neighbour. So the texts are first cut
+    there, and the pattern only has to run on the distinct pieces.
+    """
+    bounds = _offsets(pc.binary_length(texts))
+    data = pa.concat_arrays([texts]).buffers()[2]
+    symbols = np.frombuffer(data, np.uint8, bounds[-1])
+    visible = (symbols > 0x20) & (symbols < 0x7F)
+    is_cut = np.zeros(len(symbols) + 1, bool)
+    is_cut[1:-2] = (symbols[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    pieces = pieces.dictionary_encode()
+
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+    matches = pa.array(map(tuple, map(regex.compile(pattern).findall, distinct)), _WORD_LISTS)
+    words = matches.flatten().dictionary_encode()
+    spelled = pa.ListArray.from_arrays(matches.offsets, words.indices).take(pieces.indices)
+    first_words = spelled.offsets.take(np.searchsorted(cuts, bounds))
+    return words.dictionary, pa.ListArray.from_arrays(first_words, spelled.flatten())
 
 
 def _known_runs(
-    texts: pa.ListArray, known: pa.Array, known_ids: pa.ListArray, ranks: Mapping[bytes, int]
-) -> tuple[pa.ListArray, pa.ListArray]:
-    """Per text, the words still to be folded, and the ids before, between and after them."""
-    words = texts.flatten()
-    long = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).unique()
-    if len(long):
-        merged = [merge_by_heap(word.encode(), ranks) for word in long.to_pylist()]
-        known = pa.concat_arrays([known, long])
-        known_ids = pa.concat_arrays([known_ids, pa.array(merged, known_ids.type)])
-    encoded = known_ids.take(pc.index_in(words, known))
-    ids_before = _offsets(encoded.value_lengths().fill_null(0))
-    rare = np.flatnonzero(encoded.is_null())
-    first_word = _offsets(texts.value_lengths())
+    words: pa.Array,
+    texts: pa.ListArray,
+    known: pa.Array,
+    known_ids: pa.ListArray,
+    ranks: Mapping[bytes, int],
+) -> dict[str, pa.ListArray]:
+    """Per text, the ``rare`` words, and the ids before, between and after them in two forms."""
+    long = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD))
+    merged = pa.array([merge_by_heap(w.encode(), ranks) for w in long.to_pylist()], known_ids.type)
+    present = pc.is_in(known, words)
+    known, known_ids = known.filter(present), known_ids.filter(present)
+    places = pc.index_in(words, pa.concat_arrays([known, long]))
+    encoded = pa.concat_arrays([known_ids, merged]).take(places).take(texts.flatten())
+
+    rare, first_word = np.flatnonzero(encoded.is_null()), texts.offsets.to_numpy()
     first_rare = np.searchsorted(rare, first_word)
-    runs = pa.ListArray.from_arrays(ids_before[np.sort([*first_word, *rare])], encoded.flatten())
-    return (
-        pa.ListArray.from_arrays(first_rare + np.arange(len(first_rare)), runs),
-        pa.ListArray.from_arrays(first_rare, words.take(rare)),
-    )
+    first_run = first_rare + np.arange(len(first_rare))
+    edges = encoded.offsets.to_numpy()[np.sort(np.concatenate([first_word, rare]))]
+    ids = encoded.flatten().to_numpy().astype("<i4", copy=False)
+    buffers = [None, pa.py_buffer(edges * 4), pa.py_buffer(ids)]
+    packed = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+    return {
+        "runs": pa.ListArray.from_arrays(first_run, pa.ListArray.from_arrays(edges, ids)),
+        "bytes": pa.ListArray.from_arrays(first_run, packed),
+        "rare": pa.ListArray.from_arrays(first_rare, words.take(texts.flatten().take(rare))),
+    }
 
 
 def _start(part: Column) -> Column:
@@ -229,7 +281,10 @@ def _offsets(lengths: pa.Array) -> np.ndarray:
 
 
 def _concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
+    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    return _join_bytes(F.transform(ids, lambda rank: F.get(table, rank)))
+
+
+def _join_bytes(pieces: Column) -> Column:
     # Spark joins strings byte for byte, valid UTF-8 or not, and has no such function for binary.
-    encoded = [base64.b64encode(piece).decode() for piece in pieces]
-    table = constant(encoded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda rank: F.get(table, rank)), "").cast("binary")
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")

@@ -26,20 +26,19 @@ def map_texts(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            for chunk in split_batch(batch, sizes, CHUNK_BYTES):
-                yield pa.RecordBatch.from_pydict(compute(chunk), arrow_schema)
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            yield pa.RecordBatch.from_pydict(compute(chunk), arrow_schema)
 
     return df.mapInArrow(run, schema)
 
 
-def split_batch(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``sizes`` add up to about ``limit``."""
-    chunk = np.cumsum(sizes, dtype=np.int64) // limit
-    starts = np.flatnonzero(np.diff(chunk, prepend=-1))
-    for start, end in pairwise([*starts, len(chunk)]):
-        yield batch.slice(start, end - start)
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows that hold about ``size`` bytes in their ``text``."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size, prepend=-1))
+        for start, end in pairwise([*starts, len(lengths)]):
+            yield batch.slice(start, end - start)
 
 
 class Words:

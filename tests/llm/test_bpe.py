@@ -5,8 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartlake.llm import bpe, queries
@@ -27,7 +31,7 @@ def expected_ids(vocabulary):
     ).encode_ordinary
 
 
-@pytest.mark.parametrize("shared_word_bytes", [0, 300])
+@pytest.mark.parametrize("shared_word_bytes", [0, 300, 10**6])
 def test_ids_match_wherever_a_word_is_folded(spark, vocabulary, expected_ids, shared_word_bytes):
     chooser = random.Random(0)
     texts = [*ODD_TEXTS, "<|endoftext|>", "it's they'LL   go  \n\n", "the cat " * 50_000]
@@ -39,6 +43,15 @@ def test_ids_match_wherever_a_word_is_folded(spark, vocabulary, expected_ids, sh
     assert Counter((row.doc_id, tuple(row.ids), bytes(row.decoded)) for row in found) == Counter(
         (doc_id, tuple(expected_ids(text or "")), (text or "").encode()) for doc_id, text in rows
     )
+    assert all(row.packed == np.array(row.ids, "<u4").tobytes() for row in found)
+
+
+@settings(max_examples=500)
+@given(st.lists(st.text(SYMBOLS + "    ", max_size=12), min_size=1, max_size=4))
+def test_cutting_at_spaces_first_changes_no_word(texts):
+    words, spelled = bpe._split(pa.array(["skipped", *texts]).slice(1), bpe.SPLIT_PATTERN)
+    found = [words.take(text.values).to_pylist() for text in spelled]
+    assert found == [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
 
 
 def test_the_heap_merges_like_the_library(vocabulary, expected_ids):
