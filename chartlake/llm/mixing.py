@@ -21,8 +21,9 @@ from chartlake.sources.scratch import materialize
 
 BLOCK_WORDS = 2048
 SHARD_BLOCKS = 8192
-_SHUFFLE_ROUNDS = 64
+_SHUFFLE_TURNS = 64
 _LEAST_TICKET_RANGES = 4096
+_SLOTS_PER_TASK = 200_000
 _CONTENT = ("text", "source")
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -145,7 +146,7 @@ def permute(index: Column, size: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_TURNS))
     return F.aggregate(turns, index.cast("long"), swap_or_not)
 
 
@@ -231,13 +232,17 @@ def _shard_counts(sources: Lookup, shard_blocks: int, seed: int) -> DataFrame:
 def _drawn_blocks(counts: DataFrame, sources: Lookup, block_words: int, seed: int) -> DataFrame:
     """The block in each slot, and the ``room`` that its source's target leaves for it."""
     draws = F.sequence("before", F.col("before") + F.col("count") - 1)
-    slots = sources.join_to(counts).repartition("shard").withColumn("draw", F.explode(draws))
+    # A count stands for hundreds of slots. The planner cannot see that, so the tasks are sized
+    # here, and the slots are stored before it decides how to join them.
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    tasks = max((sources.measures["slots"] or 0) // _SLOTS_PER_TASK, cores)
+    slots = sources.join_to(counts).repartition(tasks, "shard").withColumn("draw", F.explode(draws))
     epoch, index = _quotient(F.col("draw"), F.col("blocks")), F.col("draw") % F.col("blocks")
     # A source's short last block stays last, so the words before any draw are known.
     whole = _quotient(F.col("source_size"), block_words)
     shuffled = permute(index, whole, F.xxhash64("source", epoch, F.lit(seed)))
     order = Window.partitionBy("shard").orderBy(F.xxhash64("source", "draw", F.lit(seed)), "source")
-    return slots.select(
+    drawn = slots.select(
         "shard",
         (F.row_number().over(order) - 1).alias("slot"),
         "source",
@@ -245,6 +250,7 @@ def _drawn_blocks(counts: DataFrame, sources: Lookup, block_words: int, seed: in
         F.when(index < whole, shuffled).otherwise(index).alias("block"),
         (F.col("wanted") - epoch * F.col("source_size") - index * block_words).alias("room"),
     )
+    return materialize(drawn)
 
 
 def _pack(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
