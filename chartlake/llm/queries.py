@@ -94,7 +94,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return bpe.encode(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(vocabulary.pack("ids"), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
         "ids",
     )
