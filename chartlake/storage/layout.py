@@ -39,7 +39,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
             needed[partition] = fewest
     if not old:
         return 0
-    rows = table.read_files(old)
+    rows = table.read(needed)
     before = fingerprints(rows, table.partition_by)
     if not table.partition_by:
         return _rewrite(table, old, rows.repartition(needed[()]), before)
