@@ -8,12 +8,11 @@ Spark counts the terms of the labelled texts and picks, for every fold, those th
 category. Only these few are fitted, in memory. A fitted chain is a plain column expression.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +41,6 @@ class Chain:
 
     def probabilities(self, text: Column | str) -> Column:
         """The probability of each category for a text, as an array in the chain's order."""
-        vocabulary = constant(self.vocabulary, "array<string>")
-        found = F.array_intersect(_terms(text), vocabulary)
-        present = F.transform(found, lambda term: F.array_position(vocabulary, term) - 1)
         links = constant(
             [
                 {"bias": link.bias, "terms": link.terms.tolist(), "earlier": link.earlier.tolist()}
@@ -63,7 +59,7 @@ class Chain:
 
             return F.aggregate(links, F.array().cast("array<double>"), predict)
 
-        return let(present, along_chain)
+        return let(_places(_terms(text), self.vocabulary), along_chain)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and ``p_<category>`` for each category.
@@ -99,24 +95,25 @@ def train_chain(
         raise ValueError("a chain needs a category and at least two folds")
     with scratch_scope(docs.sparkSession):
         sample = materialize(_sample(docs, labels, categories, training_rows, folds))
-        chosen = _telling_terms(sample, len(categories), folds).toPandas()
-        vocabulary = sorted(set(chosen["term"]))
-        known = F.array_intersect("terms", constant(vocabulary, "array<string>"))
-        table = sample.withColumn("terms", known).toArrow().sort_by("digest")
-
-    terms, fold = table["terms"].combine_chunks(), table["fold"].to_numpy()
+        chosen = defaultdict(set)
+        for category, held_out, term in _telling_terms(sample, len(categories), folds).collect():
+            chosen[category, held_out].add(term)
+        vocabulary = sorted(set().union(*chosen.values()))
+        rows = sample.withColumn("terms", _places(F.col("terms"), vocabulary)).collect()
+
+    rows.sort(key=lambda row: row.digest)
+    fold = np.array([row.fold for row in rows], int)
     examples = Examples(
-        row=terms.value_parent_indices().to_numpy(),
-        term=pc.index_in(terms.flatten(), pa.array(vocabulary, pa.string())).to_numpy(),
-        earlier=np.empty((len(table), 0)),
+        row=np.fromiter((n for n, row in enumerate(rows) for _ in row.terms), np.int32),
+        term=np.fromiter((term for row in rows for term in row.terms), np.int32),
+        earlier=np.empty((len(rows), 0)),
     )
     links = {}
     for number, category in enumerate(categories):
-        answers = table[f"label_{number}"].to_numpy().astype(float)
+        answers = np.array([row[f"label_{number}"] for row in rows], float)
 
         def fit_without(held_out: int) -> Logistic:
-            picked = chosen[(chosen["category"] == number) & (chosen["held_out"] == held_out)]
-            usable = np.isin(np.array(vocabulary, object), picked["term"])
+            usable = np.array([term in chosen[number, held_out] for term in vocabulary], bool)
             return Logistic.fit(examples, np.where(fold == held_out, np.nan, answers), usable)
 
         links[category] = fit_without(folds)
@@ -135,6 +132,12 @@ def _terms(text: Column | str) -> Column:
     return let(F.array_distinct(found), with_stems)
 
 
+def _places(terms: Column, vocabulary: list[str]) -> Column:
+    """The index in the vocabulary of each distinct term that is in it."""
+    known = constant(vocabulary, "array<string>")
+    return F.transform(F.array_intersect(terms, known), lambda t: F.array_position(known, t) - 1)
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int, folds: int
 ) -> DataFrame:
