@@ -9,7 +9,7 @@ folded where it stands. So no text is shuffled and no token is exploded into a r
 import base64
 import heapq
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import unquote
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from chartlake.functions.constants import constant
 from chartlake.llm.chunks import text_chunks
-from chartlake.llm.columns import let, or_empty
+from chartlake.llm.columns import let, or_empty, unprinted
 from chartlake.sources.scratch import materialize, scratch_scope
 
 # The split pattern of byte-level vocabularies in the GPT-2 family.
@@ -115,17 +115,30 @@ class Vocabulary:
             whole = rank_of(spelled)
             return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
-        table = F.array(constant(buckets, "array<map<string,int>>"))
+        table = F.array(unprinted(constant(buckets, "array<map<string,int>>")))
         return F.zip_with(table, F.array(F.decode(word.cast("binary"), "ISO-8859-1")), fold)[0]
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that some ids stand for. Null gives null; unknown and null ids give nothing."""
-        pieces = {rank: piece for piece, rank in self.ranks.items()}
-        return _concatenate(ids, [pieces.get(rank, b"") for rank in range(self.size)])
+        pieces = [""] * self.size
+        for piece, rank in self.ranks.items():
+            pieces[rank] = base64.b64encode(piece).decode()
+
+        def concatenate(table: Column) -> Column:
+            return _join_bytes(F.transform(ids, lambda rank: F.get(table, rank)))
+
+        return let(unprinted(constant(pieces, "array<binary>")), concatenate)
 
     def pack(self, ids: Column | str) -> Column:
         """Some ids as little-endian unsigned 32-bit integers, as trainers read them."""
-        return _concatenate(ids, [rank.to_bytes(4, "little") for rank in range(self.size)])
+
+        def little_endian(rank: Column) -> Column:
+            swapped = F.lit(0).cast("long")
+            for shift in (0, 8, 16, 24):
+                swapped = swapped * 256 + F.shiftright(rank, shift).bitwiseAND(255)
+            return F.unhex(F.lpad(F.hex(swapped), 8, "0"))
+
+        return _join_bytes(F.transform(ids, little_endian))
 
 
 def encode(
@@ -280,11 +293,6 @@ def _offsets(lengths: pa.Array) -> np.ndarray:
     return np.cumulative_sum(lengths.to_numpy(), dtype=np.int32, include_initial=True)
 
 
-def _concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    return _join_bytes(F.transform(ids, lambda rank: F.get(table, rank)))
-
-
 def _join_bytes(pieces: Column) -> Column:
     # Spark joins strings byte for byte, valid UTF-8 or not, and has no such function for binary.
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")

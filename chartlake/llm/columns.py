@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Words are separated by these characters and no others. They are what \s means to Spark.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SUMS_PER_STRETCH = 256
+# The default of spark.sql.debug.maxToStringFields.
+_PRINTED_ARGUMENTS = 25
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -15,6 +17,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def unprinted(table: Column) -> Column:
+    """A large literal, placed so that descriptions of the plan leave it out. Bind it with ``let``.
+
+    Spark describes a plan anew after every stage, and keeps the descriptions of past queries in
+    memory. They spell out literals in full, but only the first arguments of a function.
+    """
+    not_constant = let(F.lit(None), lambda nothing: nothing)
+    return F.element_at(F.array(not_constant, *[F.lit(None)] * _PRINTED_ARGUMENTS, table), -1)
+
+
 def or_empty(text: Column | str) -> Column:
     """A text, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))

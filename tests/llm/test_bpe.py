@@ -70,6 +70,17 @@ def test_the_leftmost_of_equal_pairs_merges_first_and_a_whole_piece_needs_no_mer
     assert decoded == b"aa\xff"
 
 
+def test_ids_of_any_width_are_packed_least_byte_first(spark, vocabulary):
+    ids = [0, 1, 255, 256, 65_535, 65_536, 0x3F80FF, 2**31 - 1]
+    [packed] = spark.range(1).select(vocabulary.pack(F.lit([*ids, None]))).first()
+    assert packed == np.array(ids, "<u4").tobytes()
+
+
+def test_a_plan_does_not_spell_out_the_vocabulary(spark, capsys):
+    queries.tokenize(documents(spark, [(1, "a short text")])).explain("formatted")
+    assert len(capsys.readouterr().out) < 20_000
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError):
         bpe.Vocabulary({b"a": 0})
