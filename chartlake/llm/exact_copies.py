@@ -51,7 +51,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that ``mark_copies`` keeps, with all their columns, whatever these are named."""
     winners = F.broadcast(frequent_winners(_stored_claims(docs), counters))
-    rows = docs.select(whole_row(), _digest(), _merit()).join(winners, "digest", "left")
+    rows = docs.select(whole_row(), bare_digest(), _merit()).join(winners, "digest", "left")
     unbeaten = rows.where(F.col("winner").isNull() | (F.col("merit") <= F.col("winner.merit")))
     return keep_best(unbeaten, ["digest"], ["merit", "row.text"]).select("row.*")
 
@@ -81,10 +81,11 @@ def frequent_winners(claims: DataFrame, counters: int) -> DataFrame:
 def _stored_claims(docs: DataFrame) -> DataFrame:
     """Each row's digest and its claim to stay. The least claim wins, and no two are equal."""
     claim = F.struct(_merit(), F.monotonically_increasing_id().alias("row"))
-    return materialize(docs.select(_digest(), claim.alias("claim")))
+    return materialize(docs.select(bare_digest(), claim.alias("claim")))
 
 
-def _digest() -> Column:
+def bare_digest() -> Column:
+    """The ``digest`` that texts share if they are equal once white space is deleted."""
     bare = reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, or_empty("text"))
     return F.unhex(F.sha2(bare, 256)).alias("digest")
 

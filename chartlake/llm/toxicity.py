@@ -4,10 +4,11 @@ Each link is a logistic regression on the terms of a text and on the probabiliti
 before it gave. In training these probabilities are predicted out of fold, so that a link learns to
 trust its predecessors only as far as they deserve on texts they have not seen.
 
-Spark counts the terms of the labelled texts and picks, for every fold, those that speak for a
-category. Only these few are fitted, in memory. A fitted chain is a plain column expression.
+Spark counts the terms of the labelled texts and picks, for every fold, all those that speak for a
+category. These are fitted in memory. A fitted chain is a plain column expression.
 """
 
+import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.constants import constant
-from chartlake.llm.columns import let, or_empty
+from chartlake.llm.columns import let, or_empty, unprinted
+from chartlake.llm.exact_copies import bare_digest
+from chartlake.llm.jaccard import similar_groups
 from chartlake.llm.logistic import Examples, Logistic
-from chartlake.operators.ranking import top_per_group
 from chartlake.sources.scratch import materialize, materialize_measured, scratch_scope
 
 TRAINING_ROWS = 30_000
 FOLDS = 3
-TERMS_PER_CATEGORY = 1000
 # The log-likelihood ratio that a term must reach. Few of a million terms do so by chance.
 _LEAST_EVIDENCE = 6.0
 # Terms are words and runs of other symbols, and their beginnings as rough stems.
@@ -57,16 +58,17 @@ class Chain:
                 margin = F.aggregate(parts, link["bias"], lambda total, part: total + part)
                 return F.array_append(earlier, 1 / (1 + F.exp(-margin)))
 
-            return F.aggregate(links, F.array().cast("array<double>"), predict)
+            return F.aggregate(unprinted(links), F.array().cast("array<double>"), predict)
 
         return let(_places(_terms(text), self.vocabulary), along_chain)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and ``p_<category>`` for each category.
 
-        Every term of a text counts, once. A null or empty text has no terms and gets the
-        probabilities of a text without evidence. Rows are scored one by one, so null and repeated
-        ids make no difference. Other columns are ignored. No rows give no rows.
+        Every term of a text that spoke for a category in training counts, once. A null or empty
+        text has no terms and gets the probabilities of a text without evidence. Rows are scored one
+        by one, so null and repeated ids make no difference. Other columns are ignored. No rows give
+        no rows.
         """
         scored = docs.select("doc_id", self.probabilities("text").alias("chances"))
         chances = [F.col("chances")[i].alias(f"p_{name}") for i, name in enumerate(self.links)]
@@ -88,13 +90,16 @@ def train_chain(
 
     ``labels`` has ``doc_id`` and a column of 0 or 1 per category. A null label leaves the document
     out of that category alone. Labels with a null id, or without a document, are ignored. Copies of
-    a text count once, and where their labels disagree it is in the category. With nothing to learn
-    from, a link gives every text a probability near 0.
+    a text, whatever their white space, count once, and where their labels disagree it is in the
+    category. Near copies, as ``similar_groups`` finds them, count once if they are labelled alike;
+    if not, the few words that set them apart are worth learning. With nothing to learn from, a link
+    gives every text a probability near 0.
     """
     if not categories or folds < 2:
         raise ValueError("a chain needs a category and at least two folds")
     with scratch_scope(docs.sparkSession):
-        sample = materialize(_sample(docs, labels, categories, training_rows, folds))
+        texts = materialize(_sample(docs, labels, categories, training_rows))
+        sample = materialize(_examples(texts, folds))
         chosen = defaultdict(set)
         for category, held_out, term in _telling_terms(sample, len(categories), folds).collect():
             chosen[category, held_out].add(term)
@@ -134,14 +139,23 @@ def _terms(text: Column | str) -> Column:
 
 def _places(terms: Column, vocabulary: list[str]) -> Column:
     """The index in the vocabulary of each distinct term that is in it."""
-    known = constant(vocabulary, "array<string>")
-    return F.transform(F.array_intersect(terms, known), lambda t: F.array_position(known, t) - 1)
+    # Spark searches an array or a map from end to end, so the vocabulary is dealt into buckets.
+    buckets = [{} for _ in range(len(vocabulary) + 1)]
+    for place, term in enumerate(vocabulary):
+        buckets[zlib.crc32(term.encode()) % len(buckets)][term] = place
 
+    def look_up(table: Column) -> Column:
+        def place_of(term: Column) -> Column:
+            bucket = (F.crc32(term.cast("binary")) % len(buckets)).cast("int")
+            return F.try_element_at(table[bucket], term)
 
-def _sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int, folds: int
-) -> DataFrame:
-    """The distinct labelled texts to learn from, with their terms and folds."""
+        return F.array_compact(F.array_distinct(F.transform(terms, place_of)))
+
+    return let(unprinted(constant(buckets, "array<map<string, int>>")), look_up)
+
+
+def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int) -> DataFrame:
+    """The labelled texts to learn from, one of all that differ only in white space."""
     names = [f"label_{number}" for number in range(len(categories))]
     merged = [F.max(name).alias(name) for name in names]
     answers = labels.select("doc_id", *[labels[name].cast("int") for name in categories])
@@ -153,17 +167,28 @@ def _sample(
     lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
     picked = known.where(lot * found["rows"] <= 2 * rows + 100).orderBy(lot, "doc_id").limit(rows)
     labelled = docs.select("doc_id", or_empty("text").alias("text"))
-    texts = labelled.join(F.broadcast(picked), "doc_id").groupBy("text").agg(*merged)
-    return texts.select(
+    longest = F.max(F.struct(F.length("text"), "text"))["text"].alias("text")
+    copies = labelled.join(F.broadcast(picked), "doc_id").groupBy(bare_digest())
+    texts = copies.agg(longest, *merged)
+    return texts.select(F.xxhash64("text").alias("digest"), "text", *names)
+
+
+def _examples(texts: DataFrame, folds: int) -> DataFrame:
+    """The terms of one text per group of near copies and set of labels. A group shares a fold."""
+    names = texts.drop("digest", "text").columns
+    groups = similar_groups(texts.select(F.col("digest").alias("doc_id"), "text"))
+    members = texts.join(groups.withColumnRenamed("doc_id", "digest"), "digest")
+    firsts = members.groupBy("component_id", *names).agg(F.min("digest").alias("digest"))
+    return texts.join(F.broadcast(firsts.drop(*names)), "digest").select(
         *names,
-        F.xxhash64("text").alias("digest"),
-        F.pmod(F.xxhash64("text"), folds).alias("fold"),
+        "digest",
+        F.pmod("component_id", folds).alias("fold"),
         F.array_distinct(_terms("text")).alias("terms"),
     )
 
 
 def _telling_terms(sample: DataFrame, categories: int, folds: int) -> DataFrame:
-    """The terms that best tell each category, judged without each fold and, last, on all."""
+    """All terms that speak for each category, judged without each fold and, last, on all."""
     counts = {}
     for category in range(categories):
         for held_out in range(folds + 1):
@@ -188,6 +213,4 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int) -> DataFrame:
     surprise_outside = F.zeroifnull(F.log((1 - rate) / (1 - base_rate)))
     evidence = inside * F.log(rate / base_rate) + outside * surprise_outside
     telling = judged.where((rate > base_rate) & (evidence >= _LEAST_EVIDENCE))
-    order = [evidence.desc(), "term"]
-    best = top_per_group(telling, ["category", "held_out"], order, TERMS_PER_CATEGORY)
-    return best.select("category", "held_out", "term")
+    return telling.select("category", "held_out", "term")

@@ -14,6 +14,7 @@ from tests.llm.samples import ODD_TEXTS, bag, documents
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
 CATEGORIES = ["insult", "threat", "toxic"]
 HARMLESS = [a + b + c for a in "bdfgklmnpr" for b in "aeiou" for c in "lmnrst"]
+RARE = [word + ending for word in HARMLESS for ending in "aeiou"]
 
 
 def example(doc_id):
@@ -95,3 +96,42 @@ def test_accuracy_on_the_held_out_labels_of_a_realistic_corpus(spark, sample_dir
     scored = trained.score(docs).join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
     flagged = (scored["p_toxic"] > queries.TOXICITY_THRESHOLD).groupby(scored["toxic"]).mean()
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
+def trained_on(spark, examples):
+    """A chain of one link, from pairs of a text and whether it is toxic."""
+    docs = documents(spark, enumerate(text for text, _ in examples))
+    labels = [(n, toxic) for n, (_, toxic) in enumerate(examples)]
+    return train_chain(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), ["toxic"])
+
+
+def test_every_telling_term_counts_however_many_there_are(spark):
+    chooser = random.Random(0)
+    toxic = [(" ".join(chooser.sample(RARE, len(RARE))), 1) for _ in range(20)]
+    toxic += [(f"{word} zorch", 1) for word in HARMLESS[:10]]
+    clean = [(word, 0) for word in HARMLESS[:100]]
+    trained = trained_on(spark, toxic + clean)
+    assert {*RARE, "zorch"} <= set(trained.vocabulary)
+    kept = trained.reject(documents(spark, [(1, "zorch"), (2, "bal")]), "toxic")
+    assert bag(kept, "text") == {("bal",): 1}
+
+
+def test_a_flood_of_copies_of_one_toxic_text_counts_once(spark):
+    chooser = random.Random(0)
+    near = [" ".join([*RARE[:n], "zorch", *RARE[n + 1 :]]) for n in range(300)]
+    spaced = ["".join(word + chooser.choice(["", " ", "\n"]) for word in RARE) for _ in range(100)]
+    examples = [(text, labels[-1]) for text, labels in map(example, range(800))]
+    trained = trained_on(spark, examples + [(f"{text} zorch", 1) for text in near + spaced])
+
+    held_out = documents(spark, [(n, example(n)[0]) for n in range(1000, 1500)])
+    scores = trained.score(held_out).collect()
+    flagged = [[p > 0.5 for n, p in scores if example(n)[1][-1] == toxic] for toxic in (0, 1)]
+    assert np.mean(flagged[1]) >= 0.99 and np.mean(flagged[0]) <= 0.01
+    assert set(RARE).isdisjoint(trained.vocabulary)
+
+
+def test_near_copies_with_different_labels_both_teach(spark):
+    texts = [" ".join(random.Random(n).choices(HARMLESS, k=100)) for n in range(41)]
+    pairs = [(text + " zorch" * toxic, toxic) for text in texts for toxic in (0, 1)]
+    held_out = documents(spark, [(toxic, text) for text, toxic in pairs[-2:]])
+    assert bag(trained_on(spark, pairs[:-2]).reject(held_out, "toxic"), "doc_id") == {(0,): 1}
