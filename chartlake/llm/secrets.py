@@ -3,6 +3,7 @@
 Any long run of symbols is a candidate. Its encoding is the smallest alphabet that holds it, and
 three tests ask whether it could have been drawn uniformly from that alphabet. Names, paths and
 other structured strings fail them and are dismissed; what cannot be told from chance is reported.
+A dismissed run may still hold a key, as a URL does, so its long pieces are then tested in turn.
 """
 
 import math
@@ -33,8 +34,10 @@ ENCODINGS = {
     "base64url": ("-_" + digits, ascii_uppercase, ascii_lowercase),
 }
 RANDOM = "random"
-SHORTEST_CANDIDATE = 20
+# The length of an 80-bit secret in base32.
+SHORTEST_CANDIDATE = 16
 DISMISSAL_RATE = 0.05
+_LONGEST_WITH_FULL_SHARE = 20
 _SPANS = "array<struct<start: int, order: int, end: int, value: string>>"
 
 
@@ -42,7 +45,8 @@ def find_secrets(docs: DataFrame, dismissal_rate: float = DISMISSAL_RATE) -> Dat
     """One row per input row: ``doc_id`` and ``spans``, a list of (kind, start, end) by start.
 
     Kinds are those of ``SHAPES``, each matched leftmost and without overlap, and ``random`` for
-    what the tests add outside these. Offsets count code points from 0, end exclusive.
+    what the tests add outside these, from ``SHORTEST_CANDIDATE`` symbols on. Offsets count code
+    points from 0, end exclusive.
     ``dismissal_rate`` bounds the expected share of truly random strings among those dismissed.
 
     A null or empty text has no spans. Each text is judged alone and whole, so null and repeated
@@ -55,8 +59,14 @@ def find_secrets(docs: DataFrame, dismissal_rate: float = DISMISSAL_RATE) -> Dat
         value = F.regexp_extract(span["value"], SHAPES["assign"], 2)
         return F.length(value) >= SHORTEST_ASSIGNED_VALUE
 
-    candidates = _spans(text, f"[A-Za-z0-9+/_-]{{{SHORTEST_CANDIDATE},}}", len(SHAPES))
-    random = _not_dismissed(candidates, dismissal_rate)
+    # Each step is a column of its own: as one expression they nest too deep for Spark's analyzer.
+    judged = (
+        docs.select("doc_id", "text", _candidates(text, "+/_-").alias("runs"))
+        .withColumn("runs", _judge(F.col("runs"), dismissal_rate))
+        .withColumn("pieces", F.flatten(F.transform("runs.dismissed", _pieces)))
+        .withColumn("pieces", _judge(F.col("pieces"), dismissal_rate)["standing"])
+    )
+    random = F.concat("runs.standing", _joined(F.col("pieces")))
     found = F.sort_array(F.concat(F.filter(assigned, is_long_enough), *others, random))
     kinds = F.lit([*SHAPES, RANDOM])
     spans = F.transform(
@@ -67,7 +77,7 @@ def find_secrets(docs: DataFrame, dismissal_rate: float = DISMISSAL_RATE) -> Dat
             span["end"].alias("end"),
         ),
     )
-    return docs.select("doc_id", spans.alias("spans"))
+    return judged.select("doc_id", spans.alias("spans"))
 
 
 def randomness(value: Column) -> Column:
@@ -118,34 +128,82 @@ def _spans(text: Column, pattern: str, order: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _not_dismissed(candidates: Column, rate: float) -> Column:
-    """The candidates of one text that a weighted Benjamini-Hochberg procedure leaves standing.
+def _candidates(text: Column, separators: str) -> Column:
+    """The long runs of letters, digits and some separators."""
+    return _spans(text, f"[A-Za-z0-9{separators}]{{{SHORTEST_CANDIDATE},}}", len(SHAPES))
+
+
+def _pieces(run: Column) -> Column:
+    """The candidates within a run, once it is cut at the plain words between its separators.
+
+    A separator may also be a symbol of a key, so the pieces of base64 and of base64url are taken as
+    well as those without separators. They can overlap.
+    """
+    cut = F.regexp_replace(run["value"], "(?<![A-Za-z0-9])([a-z]{4,}+)[+/_-]", "$1 ")
+    cut = F.regexp_replace(cut, "[+/_-](?=[a-z]{4,}+(?![A-Z0-9]))", " ")
+    wide = F.concat(_candidates(cut, "+/"), _candidates(cut, "_-"))
+    pieces = F.concat(_candidates(cut, ""), F.filter(wide, lambda p: p["value"].rlike("[+/_-]")))
+
+    def in_text(piece: Column) -> Column:
+        start, end = run["start"] + piece["start"], run["start"] + piece["end"]
+        return F.struct(start, piece["order"], end, piece["value"])
+
+    return F.transform(F.filter(pieces, lambda p: p["value"] != run["value"]), in_text).cast(_SPANS)
+
+
+def _joined(pieces: Column) -> Column:
+    """One span for each stretch of overlapping pieces."""
+
+    def stretches(bounds: Column) -> Column:
+        starts, ends = bounds[0], bounds[1]
+        first = F.filter(starts, lambda start, i: (i == 0) | (F.get(ends, i - 1) < start))
+        last = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
+        return F.zip_with(first, last, lambda a, b: F.struct(a, F.lit(len(SHAPES)), b, F.lit("")))
+
+    bounds = F.array(F.sort_array(pieces["start"]), F.sort_array(pieces["end"]))
+    return let(bounds, stretches).cast(_SPANS)
+
+
+def _judge(candidates: Column, rate: float) -> Column:
+    """A text's candidates, ``dismissed`` or left ``standing`` by weighted Benjamini-Hochberg.
 
     The tests have little power on short strings and plenty on long ones, so a candidate's share of
     the error budget falls with its length.
     """
 
     def weigh(span: Column) -> Column:
-        weighted = randomness(span["value"]) * F.length(span["value"]) / SHORTEST_CANDIDATE
+        length = F.greatest(F.length(span["value"]), F.lit(_LONGEST_WITH_FULL_SHARE))
+        weighted = randomness(span["value"]) * length / _LONGEST_WITH_FULL_SHARE
         return F.struct(weighted.alias("chance"), span.alias("span"))
 
     def step_up(ranked: Column) -> Column:
         tests = F.size(ranked)
         below = F.transform(ranked, lambda c, i: F.when(c["chance"] <= rate * (i + 1) / tests, i))
         dismissed = F.coalesce(F.array_max(below) + 1, F.lit(0))
-        return F.slice(ranked, dismissed + 1, tests)["span"]
+        return F.struct(
+            F.slice(ranked, 1, dismissed)["span"].alias("dismissed"),
+            F.slice(ranked, dismissed + 1, tests)["span"].alias("standing"),
+        )
 
     return let(F.sort_array(F.transform(candidates, weigh)), step_up)
 
 
 def _without_covered_additions(spans: Column) -> Column:
-    """Drop random strings inside a known shape, which is among the few spans before them."""
+    """Drop random strings inside a known shape, which is the last of its kind before them."""
+
+    def last_ends(order: Column) -> Column:
+        seen = running_sums(F.transform(spans, lambda span: (span["order"] == order).cast("int")))
+        ends = F.filter(spans, lambda span: span["order"] == order)["end"]
+        return let(ends, lambda ends: F.transform(seen, lambda count: F.get(ends, count - 1)))
+
+    def outside(ends: Column) -> Column:
+        def is_news(span: Column, i: Column) -> Column:
+            earlier = [ends[order][i] for order in range(len(SHAPES))]
+            return (span["order"] < len(SHAPES)) | (F.greatest(F.lit(0), *earlier) < span["end"])
 
-    def is_news(span: Column, i: Column) -> Column:
-        earlier = [F.get(spans, i - back)["end"] for back in range(1, len(SHAPES) + 1)]
-        return (span["order"] < len(SHAPES)) | (F.greatest(F.lit(0), *earlier) < span["end"])
+        return F.filter(spans, is_news)
 
-    return F.filter(spans, is_news)
+    return let(F.transform(F.lit(list(range(len(SHAPES)))), last_ends), outside)
 
 
 def _describe(classes: tuple[str, ...]) -> dict:

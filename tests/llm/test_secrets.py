@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from chartlake.llm import queries
 from chartlake.llm.secrets import ENCODINGS, find_secrets
 from tests.llm.samples import ODD_TEXTS, assert_runs_in_the_jvm, bag, documents, sql_rows
@@ -64,6 +66,31 @@ def test_the_tests_add_spans_only_outside_known_shapes(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("before", "key", "after"),
+    [
+        ("😀 example.com/web_hooks/", "cjnwjv1Swet7TFXZ0DHul9n8c70sCDysHxXgCwgx", ""),
+        ("example.com/web_hooks/", "q7Zr2LxV9m-Tb4KcW1nHs_8YdG3pFj", "/status"),
+        ("backup_signing-", "q7Zr2LxV9m/Tb4KcW1nHs+8YdG3pFj", " here"),
+        ("example.com/services/incoming/messages/channel/general/", "q7Zr2LxV9mTb4KcW1nHs", ""),
+        ("the seed is ", "K5QZ2WMD7HXA3RTF", "."),
+    ],
+)
+def test_keys_in_paths_and_short_keys_are_found_whole(spark, before, key, after):
+    found = spans_of(spark, [before + key + after, before + "response_handler/v2" + after])
+    assert found == [[("random", len(before), len(before + key))], []]
+
+
+def test_pieces_of_a_run_are_reported_once(spark):
+    chooser = random.Random(2)
+    keys = ["".join(chooser.choices("".join(ENCODINGS["base62"]), k=30)) for _ in range(6)]
+    overlapping, assigned = "{}/{}_{}".format(*keys), "token=" + "/web_hooks/".join(keys)
+    assert spans_of(spark, [overlapping, assigned]) == [
+        [("random", 0, len(overlapping))],
+        [("assign", 0, len(assigned))],
+    ]
+
+
 def test_null_and_repeated_ids_each_get_their_row(spark):
     found = find_secrets(documents(spark, [(None, "token=abcdef"), (1, None), (1, None)]))
     assert bag(found.selectExpr("doc_id", "size(spans)")) == {(None, 1): 1, (1, 0): 2}
