@@ -3,7 +3,7 @@
 Page furniture is pruned first. Each remaining paragraph earns points for its length and commas and
 passes them up to its ancestors, less the further up they are. An element's points are discounted
 by the share of its text that is in links. The best element is the article, together with those of
-its siblings that score well or read like paragraphs.
+its siblings that score well or read like paragraphs, and the prose between them however short.
 """
 
 import re
@@ -33,6 +33,7 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 2
 _SIBLING_SHARE = 0.2
 _MENU_LINK_DENSITY = 0.5
+_PROSE_LINK_DENSITY = _MENU_LINK_DENSITY / 2
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -66,7 +67,12 @@ def main_text(html: str) -> str:
     while best.parent and best.parent.characters == best.characters and not _is_article(best):
         best = best.parent
     around = best.parent.children if best.parent else [best]
-    kept = [node for node in around if node is best or _continues(node, best, scores)]
+    parts = {i for i, node in enumerate(around) if node is best or _continues(node, best, scores)}
+    kept = [
+        around[i]
+        for i in range(min(parts), max(parts) + 1)
+        if i in parts or (_is_prose(around[i]) and _link_density(around[i]) < _PROSE_LINK_DENSITY)
+    ]
     return "\n".join(block.text for node in kept for block in _blocks(node))
 
 
@@ -99,9 +105,7 @@ def _score(elements: list[Element]) -> dict[Element, float]:
     points = dict.fromkeys(elements, 0.0)
     containers = {}
     for element in elements:
-        in_prose = element.tag in _PROSE_TAGS or (
-            element.tag == "div" and all(isinstance(child, Block) for child in element.children)
-        )
+        in_prose = _is_prose(element)
         ancestor = containers[element] = containers[element.parent] if in_prose else element
         earned = sum(_points(child) for child in element.children if isinstance(child, Block))
         for share in _ANCESTOR_SHARES if earned else ():
@@ -122,7 +126,7 @@ def _points(block: Block) -> float:
 def _continues(sibling: Element | Block, best: Element, scores: dict[Element, float]) -> bool:
     """Whether a sibling of the best element is part of the same article."""
     if isinstance(sibling, Block) or sibling.tag in _PROSE_TAGS:
-        if _link_density(sibling) >= _MENU_LINK_DENSITY / 2:
+        if _link_density(sibling) >= _PROSE_LINK_DENSITY:
             return False
         return sibling.has_headline or (sibling.characters >= 80 and not _is_article(best))
     alike = (sibling.tag, sibling.labels) == (best.tag, best.labels)
@@ -142,6 +146,12 @@ def _blocks(top: Element | Block) -> Iterator[Block]:
             pending.extend(reversed(node.children))
 
 
+def _is_prose(node: Element | Block) -> bool:
+    if isinstance(node, Block) or node.tag in _PROSE_TAGS:
+        return True
+    return node.tag == "div" and all(isinstance(child, Block) for child in node.children)
+
+
 def _is_menu(element: Element) -> bool:
     return element.tag in ("ul", "ol", "div") and _link_density(element) > _MENU_LINK_DENSITY
 

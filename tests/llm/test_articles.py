@@ -64,6 +64,16 @@ def test_a_sibling_is_kept_if_it_reads_like_a_paragraph():
     assert main_text(page).splitlines() == [FIRST, SECOND] * 3 + [FIRST]
 
 
+def test_short_prose_between_two_parts_of_the_story_is_kept():
+    between = "<h2>Sub</h2><p>Short sentence.</p><ul><li>Item</ul>Loose<div>Line</div>"
+    furniture = '<p><a href="/more">More</a></p><p class="ad">Buy</p>'
+    parts = f"<div class=part>{STORY * 5}</div>{between}{furniture}<div class=part>{STORY}</div>"
+    assert main_text(f"<p>Back</p>{parts}<p>Print</p>").splitlines() == [
+        *[FIRST, SECOND] * 5,
+        *["Sub", "Short sentence.", "Item", "Loose", "Line", FIRST, SECOND],
+    ]
+
+
 def test_a_sibling_that_scores_well_continues_a_division_but_not_an_article():
     assert main_text(f"<div>{STORY * 5}</div><div>{STORY * 2}</div><p>Print").count(FIRST) == 7
     assert main_text(f"<article>{STORY * 5}</article><div>{STORY * 2}</div>").count(FIRST) == 5
