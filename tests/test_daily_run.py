@@ -12,6 +12,7 @@ from chartlake.quality.values import quarantine
 from chartlake.sources import schemas
 from tests.builders import frame, item, land, response, snapshot
 from tests.comparison import rows
+from tests.stages import task_counts
 
 ALPHA = {"channelTitle": " Alpha ", "categoryId": "10"}
 BETA = {"channelId": "c2", "channelTitle": "Beta", "categoryId": "20"}
@@ -149,6 +150,18 @@ def test_catching_up_loads_only_the_dates_that_silver_lacks(spark, lake, raw):
     assert_gold_is_complete(lake)
 
 
+def test_catching_up_reads_many_small_files_in_few_tasks(spark, lake):
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    for feed in range(cores):
+        charts = [{"items": [item(f"{feed}-{number}")]} for number in range(70)]
+        land(lake.raw_zone(), f"2024-03-01/{feed}", *charts)
+    with task_counts(spark) as counts:
+        outcomes = rows(daily.catch_up(lake, lake.raw_zone()))
+    landed = cores * 70
+    assert outcomes == [("2024-03-01", "loaded", landed, landed, 0, landed, landed)]
+    assert max(counts) <= cores
+
+
 def test_null_ids_that_corrections_stored_are_reported(spark, lake, capsys):
     updates = [snapshot(""), snapshot(None), snapshot(None, views=2), snapshot("a", "2024-03-02")]
     silver.upsert_snapshots(lake, frame(spark, schemas.SNAPSHOT, updates))
