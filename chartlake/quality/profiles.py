@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.functions.measures import total
+from chartlake.session import session_setting
 from chartlake.sources.raw_zone import dated_bodies, split_responses
+from chartlake.sources.scratch import materialize
+
+# The JSON text that a Python worker is handed at a time.
+BYTES_PER_BATCH = 2 * 1024 * 1024
 
 _JSON_TYPES = {
     dict: "object",
@@ -51,14 +56,20 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:
-    """Count the JSON values of each landed date by path and type, and mark the new pairs."""
+    """Count the JSON values of each landed date by path and type, and mark the new pairs.
+
+    The report is computed at once, since the small batches that bound a worker's memory are a
+    setting of the session, which is restored afterwards.
+    """
     counted = (
         _count_json_values(split_responses(dated_bodies(landed)).drop("_position"))
         .groupBy("batch_date", "json_path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
     first_seen = F.min("batch_date").over(Window.partitionBy("json_path", "json_type"))
-    return counted.withColumn("is_new", F.col("batch_date") == first_seen)
+    batch_limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_setting(landed.sparkSession, batch_limit, str(BYTES_PER_BATCH)):
+        return materialize(counted.withColumn("is_new", F.col("batch_date") == first_seen))
 
 
 def _count_json_values(responses: DataFrame) -> DataFrame:
