@@ -1,6 +1,7 @@
 """The shape of each batch, set against earlier ones: its JSON fields and its column values."""
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from types import NoneType
@@ -17,6 +18,8 @@ from chartlake.sources.scratch import materialize
 
 # The JSON text that a Python worker is handed at a time.
 BYTES_PER_BATCH = 2 * 1024 * 1024
+# A task that counts cells holds each distinct one in memory.
+CELLS_PER_TASK = 2_000_000
 
 _JSON_TYPES = {
     dict: "object",
@@ -31,8 +34,23 @@ _JSON_TYPES = {
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per batch and column: nulls, exact distinct values and the rows of the commonest value.
 
-    All columns are counted in one scan, as (column, value) cells.
+    All columns are counted together, as (column, value) cells. The rows are first dealt into
+    equal shares of neighbouring batches, so a larger table takes more tasks, not larger ones, and
+    a common value is counted within each share before it is shuffled. The profile is computed at
+    once, while the session's shuffles have that many partitions.
     """
+    spark = df.sparkSession
+    needed = math.ceil(df.count() * len(columns) / CELLS_PER_TASK)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    dealt = df.repartitionByRange(tasks, "_batch_date", F.xxhash64(*columns))
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        return materialize(_profile_cells(dealt, columns))
+
+
+def _profile_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     instants = {name for name, kind in df.dtypes if kind == "timestamp"}
     as_text = [
         (F.unix_micros(name) if name in instants else F.col(name)).cast("string").alias(name)

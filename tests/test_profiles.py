@@ -5,6 +5,7 @@ import json
 from chartlake.quality import profiles
 from tests.builders import frame
 from tests.comparison import rows
+from tests.stages import task_counts
 
 FIRST = "2024-03-01"
 
@@ -25,3 +26,19 @@ def test_drift_is_counted_in_small_batches(spark, monkeypatch, configure):
     landed = frame(spark, "batch_date STRING, body STRING", bodies).coalesce(1)
     assert rows(profiles.schema_drift(landed)) == [(FIRST, "etag", "string", 300, True)]
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64m"
+
+
+def test_more_cells_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "CELLS_PER_TASK", 20)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    size, partitions = tasks * 10, spark.conf.get("spark.sql.shuffle.partitions")
+    made = [(FIRST, number, "hd") for number in range(size)]
+    table = frame(spark, "_batch_date STRING, id INT, kind STRING", made).coalesce(1)
+    with task_counts(spark) as counts:
+        found = rows(profiles.column_profile(table, ["id", "kind"]))
+    assert found == [
+        (FIRST, "id", size, 0, size, 1, 0.0, None),
+        (FIRST, "kind", size, 0, 1, size, 0.0, None),
+    ]
+    assert counts.count(tasks) >= 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
