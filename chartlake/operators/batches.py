@@ -1,14 +1,18 @@
 """Selecting batches, and the calendar that they span.
 
-Whatever is broadcast, collected or sorted in one task here has at most one row per calendar date.
+Whatever is broadcast, collected or sorted in one task here has at most one row per calendar date,
+or per date and coarse partition, such as a month.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import resolve_batch_date
+from chartlake.operators.joins import join_groups, pick_salt
+from chartlake.sources.scratch import materialize_measured
 
 
 def filter_batch(df: DataFrame, batch_date: str | None = None) -> DataFrame:
@@ -33,6 +37,24 @@ def number_batches(df: DataFrame) -> DataFrame:
     return df.join(F.broadcast(numbered), "_batch_date")
 
 
+def in_batch_order(df: DataFrame, partition_by: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Deal rows into equal tasks that each hold consecutive batches of a partition.
+
+    A large batch is spread over several tasks, and small partitions share one. The ranges come from
+    counts, which read only these columns, where ``repartitionByRange`` would compute all twice.
+    """
+    keys = [*partition_by, "_batch_date"]
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_size"))
+    first = F.sum("_size").over(Window.orderBy(*keys)) - F.col("_size")
+    spans, found = materialize_measured(sizes.withColumn("_first", first), rows=F.sum("_size"))
+    rows = found["rows"] or 1
+    tasks = math.ceil(rows / rows_per_task)
+    place = F.zeroifnull(F.col("_first") + pick_salt(F.col("_size"), *df.columns))
+    task = F.floor(place / math.ceil(rows / tasks)).cast("int")
+    placed = join_groups(df, F.broadcast(spans), keys, "left").withColumn("_task", task)
+    return placed.repartitionById(tasks, F.col("_task")).select(*df.columns)
+
+
 def on_day_before(column: str, keys: Sequence[str]) -> Column:
     """For rows unique by ``keys`` and batch, the value of ``column`` one calendar day earlier."""
     history = Window.partitionBy(*keys).orderBy("_batch_date")

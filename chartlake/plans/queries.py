@@ -11,6 +11,7 @@ from chartlake.functions.measures import total
 from chartlake.operators.batches import filter_batch, latest_batch
 from chartlake.operators.joins import upsert
 from chartlake.plans import bronze, daily, gold, maintenance, reporting, runbook, silver
+from chartlake.session import run_together
 from chartlake.sources import schemas
 from chartlake.sources.datasets import LISTING_TIME, load, restore_raw_zone
 from chartlake.sources.lake import Lake
@@ -281,9 +282,13 @@ def catch_up_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.fresh(spark)
     responses = load(spark, data_dir, "bronze_responses")
-    lake.bronze.append(responses, responses.schema)
-    silver.load_snapshots(lake, load(spark, data_dir, "video_snapshots"))
-    return daily.catch_up(lake, restore_raw_zone(lake, data_dir))
+    stores = [
+        lambda: silver.load_snapshots(lake, load(spark, data_dir, "video_snapshots")),
+        lambda: lake.bronze.append(responses, responses.schema),
+        lambda: restore_raw_zone(lake, data_dir),
+    ]
+    run_together(spark, lambda store: store(), stores)
+    return daily.catch_up(lake, lake.raw_zone())
 
 
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

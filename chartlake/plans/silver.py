@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from chartlake.errors import GateFailed
 from chartlake.functions.measures import engagement_rate, total
 from chartlake.functions.times import parse_utc
+from chartlake.operators.batches import in_batch_order
 from chartlake.operators.gates import check_not_null
 from chartlake.operators.joins import Lookup
 from chartlake.operators.ranking import keep_best
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 KEY = ["video_id", "_batch_date"]
 COUNTS = ["view_count", "like_count", "comment_count"]
 
+# A merge rewrites whole files, so this bounds the rows of other dates that it has to copy.
+ROWS_PER_LOADED_FILE = 150_000
+
 # Silver's columns, and where each is found in an item of a response.
 ITEM_FIELDS = {
     "video_id": "id",
@@ -134,8 +138,13 @@ def check_stored_ids(silver: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_snapshots(lake: Lake, snapshots: DataFrame) -> Written:
-    """Make silver hold exactly these snapshots, which have one row per key."""
-    return lake.silver.overwrite(as_silver(snapshots))
+    """Make silver hold exactly these snapshots, which have one row per key.
+
+    Each file gets consecutive batch dates of its month. Merging a date later then rewrites the few
+    files around that date, however long the history is.
+    """
+    rows = in_batch_order(as_silver(snapshots), lake.silver.partition_by, ROWS_PER_LOADED_FILE)
+    return lake.silver.overwrite(rows, arranged=True)
 
 
 def upsert_snapshots(lake: Lake, updates: DataFrame) -> Written:

@@ -1,5 +1,6 @@
 """Landed files through to gold, with expected values worked out by hand."""
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from chartlake.errors import BadBatchDate, GateFailed
 from chartlake.plans import daily, gold, reporting, silver
 from chartlake.quality.values import quarantine
 from chartlake.sources import schemas
-from tests.builders import frame, item, land, response, snapshot
+from tests.builders import data_files, frame, item, land, response, snapshot
 from tests.comparison import rows
 from tests.stages import task_counts
 
@@ -162,6 +163,23 @@ def test_catching_up_reads_many_small_files_in_few_tasks(spark, lake):
     assert max(counts) <= cores
 
 
+def test_catching_up_rewrites_only_the_files_of_the_dates_it_loads(spark, lake, monkeypatch):
+    monkeypatch.setattr(silver, "ROWS_PER_LOADED_FILE", 5)
+    days = [f"2024-03-0{day}" for day in range(1, 9)]
+    history = [snapshot(f"v{number}", day) for number in range(5) for day in days]
+    silver.load_snapshots(lake, frame(spark, schemas.SNAPSHOT, history))
+    before = data_files(lake.silver)
+    land(lake.raw_zone(), "2024-03-07", {"items": [item("v0", 9), item("v5", 9)]})
+
+    assert rows(daily.catch_up(lake, lake.raw_zone())) == [("2024-03-07", "loaded", 1, 1, 1, 1, 41)]
+    untouched = before & data_files(lake.silver)
+    assert sum(pq.read_metadata(path).num_rows for path in untouched) == 35
+    views = {(row["video_id"], row["_batch_date"]): 1 for row in history}
+    views |= {("v0", "2024-03-07"): 9, ("v5", "2024-03-07"): 9}
+    stored = rows(lake.silver.read_registered(), *silver.KEY, "view_count")
+    assert stored == [(*key, views[key]) for key in sorted(views)]
+
+
 def test_null_ids_that_corrections_stored_are_reported(spark, lake, capsys):
     updates = [snapshot(""), snapshot(None), snapshot(None, views=2), snapshot("a", "2024-03-02")]
     silver.upsert_snapshots(lake, frame(spark, schemas.SNAPSHOT, updates))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.errors import RowsChanged
+from chartlake.operators.batches import in_batch_order
 from chartlake.operators.zorder import ZCurve
 from chartlake.plans import silver
 from chartlake.plans.gold import publish_gold
@@ -130,6 +131,17 @@ def test_maintenance_clusters_every_new_row_and_rewrites_nothing_else(spark, lak
     assert len(data_files(lake.silver)) == 1 and silver_curve(lake) != curve
 
 
+def test_batch_order_spreads_a_large_date_and_keeps_null_keys_and_repeated_rows(spark):
+    schema = "part INT, _batch_date STRING, n INT"
+    made = [(1, "2024-03-02", n) for n in range(900)]
+    made += [(part, day, 0) for part in (None, 1, 2) for day in (None, "2024-03-03")] * 2
+    arranged = in_batch_order(frame(spark, schema, made), ["part"], 250)
+    assert Counter(rows(arranged)) == Counter(made)
+    sizes = [size for _, size in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 300
+    assert in_batch_order(frame(spark, schema, []), ["part"], 250).isEmpty()
+
+
 def test_a_large_date_is_written_by_several_tasks_and_no_file_mixes_dates(spark, lake):
     day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20 + 1).cast("string")
     table = lake.gold("daily")
