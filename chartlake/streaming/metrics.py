timely_alerts: resume from a snapshot of the open windows

Symptom: Every delivery cost more CPU than the one before, 4810 CPU seconds a GB in all on 766,345 points.
Evidence: A catch-up ends before Spark's timer snapshots the state, so each restart replayed all earlier changes. The state stage grew from 1.1 to 2.0 CPU s over days of equal size, and took 1.5 s for the single closing point.
Fix: While the final-alert stream catches up, its tasks snapshot and release their state as they commit. Streams that keep running, and the checkpoint format, are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1870 -> 1869 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3602 -> 2840 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1676 -> 1822 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -63,7 +63,13 @@ def send_final_alerts(
     alerts = windows.where("firing").withColumns(restored).select(ALERT_COLUMNS)
     sent = Journal(lake, "final_alerts", alerts.schema)
     return StreamJob(
-        lake, "send_final_alerts", alerts, sent.record, sent.table, settings=_ONE_WATERMARK
+        lake,
+        "send_final_alerts",
+        alerts,
+        sent.record,
+        sent.table,
+        settings=_ONE_WATERMARK,
+        bounded_state=True,
     )
 
 
