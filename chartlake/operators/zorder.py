@@ -21,11 +21,17 @@ class ZCurve:
     bits: int
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], bits: int = 8) -> "ZCurve":
-        """Estimate the cuts from a sample of bounded size, as a range partitioner does."""
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], bits: int = 8, rows: int | None = None
+    ) -> "ZCurve":
+        """Estimate the cuts from a sample of bounded size, as a range partitioner does.
+
+        Giving the number of ``rows`` in ``df`` spares counting them.
+        """
         if bits > 16 or bits * len(columns) > 63:
             raise ValueError("a curve has at most 16 bits per column and 63 in all")
-        fraction = min(1.0, SAMPLE_ROWS / max(df.count(), 1))
+        rows = df.count() if rows is None else rows
+        fraction = min(1.0, SAMPLE_ROWS / max(rows, 1))
         sample = df.select(*columns).sample(fraction, seed=0)
         ordered = sample.agg(
             F.count("*").alias("_sampled"),
@@ -34,6 +40,11 @@ class ZCurve:
         cuts = ordered.select(*[_cuts(name, 1 << bits).alias(name) for name in columns]).first()
         return cls(cuts.asDict(), bits)
 
+    @property
+    def length(self) -> int:
+        """The number of points on the curve, which every ``z_value`` is less than."""
+        return 1 << self.bits * len(self.cuts)
+
     def locate(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_bucket`` for each column, and their interleaved bits as ``z_value``."""
         for name in self.cuts:
@@ -42,16 +53,21 @@ class ZCurve:
         return df.withColumn("z_value", interleave(buckets, self.bits))
 
     def _with_bucket(self, df: DataFrame, name: str) -> DataFrame:
-        """Count the cuts below each value by binary search: one step per bit, and no join."""
         value, target = F.col(name), f"{name}_bucket"
-        bucket = F.col(target)
         value_type = df.schema[name].dataType.simpleString()
         cuts = constant(self.cuts[name], "array<string>").cast(f"array<{value_type}>")
-        df = df.withColumn(target, F.lit(0))
-        for step in (1 << bit for bit in reversed(range(self.bits))):
-            stays = value <= F.get(cuts, bucket.bitwiseOR(step - 1))
-            df = df.withColumn(target, F.when(stays, bucket).otherwise(bucket.bitwiseOR(step)))
-        return df.withColumn(target, F.when(value.isNull(), 0).otherwise(bucket))
+        df = with_cuts_below(df, target, value, cuts, self.bits)
+        return df.withColumn(target, F.when(value.isNull(), 0).otherwise(F.col(target)))
+
+
+def with_cuts_below(df: DataFrame, name: str, value: Column, cuts: Column, bits: int) -> DataFrame:
+    """Add how many of ``2 ** bits - 1`` sorted cuts lie below a value, by binary search."""
+    bucket = F.col(name)
+    df = df.withColumn(name, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(bits))):
+        stays = value <= F.get(cuts, bucket.bitwiseOR(step - 1))
+        df = df.withColumn(name, F.when(stays, bucket).otherwise(bucket.bitwiseOR(step)))
+    return df
 
 
 def interleave(columns: Sequence[str], bits: int) -> Column:

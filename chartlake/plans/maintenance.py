@@ -1,6 +1,7 @@
 """Daily upkeep of the lake's files. It changes no row and deletes no file."""
 
 import json
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -14,7 +15,7 @@ from chartlake.sources import schemas
 from chartlake.sources.lake import Lake
 from chartlake.sources.tables import Table
 from chartlake.storage.inventory import EXPIRING_LAYERS, expired_files
-from chartlake.storage.layout import ROWS_PER_FILE, cluster, compact
+from chartlake.storage.layout import ROWS_PER_FILE, cluster, compact, files_to_cluster
 
 # The columns by which silver is looked up.
 CLUSTER_COLUMNS = ("channel_id", "video_id", "published_date")
@@ -62,15 +63,22 @@ def cluster_silver(lake: Lake, rows_per_file: int = ROWS_PER_FILE, full: bool =
     A ``full`` run fits the curve anew and rewrites all of silver. That also merges the small files
     of many daily runs, so it is worth doing now and then.
     """
-    return cluster(lake.silver, silver_curve(lake, refit=full), rows_per_file, everything=full)
+    due = files_to_cluster(lake.silver, everything=full)
+    file_sizes = [rows for sizes in due.values() for rows in sizes.values()]
+    return cluster(lake.silver, silver_curve(lake, full, file_sizes), rows_per_file, due=due)
 
 
-def silver_curve(lake: Lake, refit: bool = False) -> ZCurve:
-    """The curve along which silver is clustered. It is stored, so that all runs sort alike."""
+def silver_curve(lake: Lake, refit: bool = False, file_sizes: Collection[int] = ()) -> ZCurve:
+    """The curve along which silver is clustered. It is stored, so that all runs sort alike.
+
+    If ``file_sizes`` has the rows of every file of silver, a fit does not count them again.
+    """
     stored = lake.table("audit", "silver_curve", "curve STRING")
     if stored.exists() and not refit:
         return ZCurve(**json.loads(stored.read().first().curve))
-    curve = ZCurve.fit(lake.silver.read(), CLUSTER_COLUMNS)
+    silver = lake.silver.read()
+    rows = sum(file_sizes) if len(file_sizes) == len(silver.inputFiles()) else None
+    curve = ZCurve.fit(silver, CLUSTER_COLUMNS, rows=rows)
     if any(map(any, curve.cuts.values())):
         described = F.lit(json.dumps(asdict(curve))).alias("curve")
         stored.swap_in(lake.spark.range(1, numPartitions=1).select(described))

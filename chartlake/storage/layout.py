@@ -1,7 +1,9 @@
 """Rewriting a table's files without changing its rows: compaction and clustering."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +11,15 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import RowsChanged
 from chartlake.functions.constants import constant
-from chartlake.operators.fingerprints import Fingerprint, count_rows, fingerprints
+from chartlake.operators.fingerprints import (
+    Fingerprint,
+    combined,
+    count_rows,
+    fingerprints,
+    observe_fingerprint,
+)
 from chartlake.operators.joins import pick_salt
-from chartlake.operators.zorder import ZCurve
+from chartlake.operators.zorder import ZCurve, with_cuts_below
 from chartlake.sources.tables import Partition, Table
 
 ROWS_PER_FILE = 1_000_000
@@ -19,6 +27,13 @@ ROWS_PER_FILE = 1_000_000
 # Clustered files are named like this, which tells them from those that loads have written since.
 _CLUSTERED_FILE_PREFIX = "clustered"
 
+# The sample that tells where clustered files end. It sizes them to within a few percent.
+_SAMPLES_PER_FILE = 2_000
+_MOST_SAMPLES = 1_000_000
+
+# The rows in each of some files, by partition.
+FileSizes = dict[Partition, dict[str, int]]
+
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Rewrite a table into few, large files, and return the number of rows rewritten.
@@ -40,7 +55,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
     if not old:
         return 0
     rows = table.read(needed)
-    before = fingerprints(rows, table.partition_by)
+    rows, before = observe_fingerprint(rows, rows.columns)
     if not table.partition_by:
         return _rewrite(table, old, rows.repartition(needed[()]), before)
     file_slot = pick_salt(table.per_partition(needed), *rows.columns)
@@ -48,29 +63,42 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
     return _rewrite(table, old, arranged, before, {"maxRecordsPerFile": rows_per_file})
 
 
+def files_to_cluster(table: Table, everything: bool = False) -> FileSizes:
+    """The files that are not clustered yet, or else ``everything``, with their sizes."""
+    is_clustered = F.col("_metadata.file_name").startswith(_CLUSTERED_FILE_PREFIX)
+    return _file_sizes(table, ~is_clustered | everything)
+
+
 def cluster(
-    table: Table, curve: ZCurve, rows_per_file: int = ROWS_PER_FILE, everything: bool = False
+    table: Table,
+    curve: ZCurve,
+    rows_per_file: int = ROWS_PER_FILE,
+    everything: bool = False,
+    due: FileSizes | None = None,
 ) -> int:
     """Sort the unclustered files along a curve, and return the number of rows rewritten.
 
     The new files of a partition hold consecutive stretches of the curve, of about
     ``rows_per_file``. Files clustered before stay in place, unless ``everything`` is asked for.
+    A caller that has the ``files_to_cluster`` already passes them as ``due``.
     """
-    is_clustered = F.col("_metadata.file_name").startswith(_CLUSTERED_FILE_PREFIX)
-    due = _file_sizes(table, ~is_clustered | everything)
+    due = files_to_cluster(table, everything) if due is None else due
     old = [uri for sizes in due.values() for uri in sizes]
     if not old:
         return 0
     rows = table.read_files(old)
-    before = fingerprints(rows, table.partition_by)
-    ranges = math.ceil(count_rows(before) / rows_per_file)
-    # Sorting by the partition columns first stops the writer from sorting the rows again. The
-    # hash lets a crowd of rows at one point of the curve spread over several files.
-    order = [*table.partition_by, "z_value"]
+    sizes = {partition: sum(due[partition].values()) for partition in sorted(due, key=str)}
+    number = table.per_partition({partition: n for n, partition in enumerate(sizes)})
+    located = curve.locate(rows)
+    edges = _task_edges(located, curve, number, list(sizes.values()), rows_per_file)
+
+    watched, before = observe_fingerprint(located, rows.columns)
+    # The hash lets a crowd of rows at one point of the curve spread over several files.
+    place = _place(curve, number, F.xxhash64(*rows.columns) / 2.0**64 + 0.5)
+    # Sorting by the partition columns first stops the writer from sorting the rows again.
     arranged = (
-        curve.locate(rows)
-        .repartitionByRange(ranges, *order, F.xxhash64(*rows.columns))
-        .sortWithinPartitions(*order)
+        _split_at(watched, place, edges)
+        .sortWithinPartitions(*table.partition_by, "z_value")
         .select(*rows.columns)
     )
     naming = {"mapreduce.output.basename": _CLUSTERED_FILE_PREFIX}
@@ -87,7 +115,7 @@ def separate_batches(rows: DataFrame, rows_per_task: int = ROWS_PER_FILE) -> Dat
     return rows.repartitionById(max(sum(tasks.values()), 1), task)
 
 
-def _file_sizes(table: Table, chosen: Column | bool = True) -> dict[Partition, dict[str, int]]:
+def _file_sizes(table: Table, chosen: Column | bool = True) -> FileSizes:
     """The rows in each chosen file, by partition. No column is read."""
     rows = table.read_with_files().where(F.lit(chosen))
     sizes = defaultdict(dict)
@@ -96,18 +124,67 @@ def _file_sizes(table: Table, chosen: Column | bool = True) -> dict[Partition, d
     return sizes
 
 
+def _place(curve: ZCurve, partition_number: Column, tiebreak: Column) -> Column:
+    """One number that sorts by partition, then along the curve, then by a tiebreak from 0 to 1."""
+    return partition_number + (F.col("z_value") + tiebreak) / float(curve.length)
+
+
+def _task_edges(
+    located: DataFrame, curve: ZCurve, number: Column, sizes: list[int], rows_per_task: int
+) -> list[float]:
+    """The places that cut numbered partitions of these sizes into tasks of equal size.
+
+    The sizes tell which partitions are cut. Only those are sampled, and only the curve's columns,
+    where ``repartitionByRange`` would read all rows whole, some of them twice.
+    """
+    total, ends = sum(sizes), list(accumulate(sizes))
+    tasks = math.ceil(total / rows_per_task)
+    shares = defaultdict(list)
+    for task in range(1, tasks):
+        rank = task * total // tasks
+        cut = bisect_right(ends, rank)
+        shares[cut].append((rank - ends[cut] + sizes[cut]) / sizes[cut])
+    if not shares:
+        return []
+    fraction = min(tasks * _SAMPLES_PER_FILE, _MOST_SAMPLES, total) / total
+    sample = located.where(number.isin(list(shares))).sample(fraction, seed=0)
+    # A random tiebreak is spread like a hash, and needs no other column.
+    found = sample.select(_place(curve, number, F.rand(0)).alias("place")).toArrow()
+    # A partition's number is the place where it starts, so even an unsampled one has an edge.
+    places = sorted([*shares, *found["place"].to_pylist()])
+    edges = []
+    for cut, wanted in shares.items():
+        start, end = bisect_left(places, cut), bisect_left(places, cut + 1)
+        edges += [places[start + int(share * (end - start))] for share in wanted]
+    return edges
+
+
+def _split_at(rows: DataFrame, place: Column, edges: list[float]) -> DataFrame:
+    """Give a task to the rows up to each of some sorted edges, and one to those beyond."""
+    bits = len(edges).bit_length()
+    padded = edges + [math.inf] * (2**bits - 1 - len(edges))
+    cuts = constant(padded, "array<double>")
+    dealt = with_cuts_below(rows.withColumn("_place", place), "_task", F.col("_place"), cuts, bits)
+    return dealt.repartitionById(len(edges) + 1, F.col("_task"))
+
+
 def _rewrite(
     table: Table,
     old: list[str],
     arranged: DataFrame,
-    before: dict[Partition, Fingerprint],
+    before: Callable[[], Fingerprint],
     write_options: dict[str, str | int] | None = None,
 ) -> int:
     """Swap the rearranged rows in, once they have been read back and found unchanged."""
+    after: dict[Partition, Fingerprint] = {}
 
     def verify(staged: DataFrame) -> None:
-        if fingerprints(staged, table.partition_by) != before:
+        after.update(fingerprints(staged, table.partition_by))
+        if combined(after) == before():
+            return
+        # A repeated task is observed twice, so the old files have the last word.
+        if after != fingerprints(table.read_files(old), table.partition_by):
             raise RowsChanged(f"the rewrite of {table.path} differs from it; the table was kept")
 
     table.replace_files(old, arranged, verify, write_options)
-    return count_rows(before)
+    return count_rows(after)

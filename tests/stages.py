@@ -4,19 +4,39 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkStageInfo
 from pyspark.sql import SparkSession
 
 
 @contextmanager
 def task_counts(spark: SparkSession) -> Iterator[list[int]]:
     """A list that holds, after the block, the number of tasks of each stage that it ran."""
-    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    counts = []
+    with _stages(spark) as stages:
+        yield counts
+    counts += [stage.numTasks for stage in stages]
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the rows that each of its stages read from files."""
+    counts = []
+    with _stages(spark) as stages:
+        yield counts
+    store = spark.sparkContext._jsc.sc().statusStore()
+    counts += [store.lastStageAttempt(stage.stageId).inputRecords() for stage in stages]
+
+
+@contextmanager
+def _stages(spark: SparkSession) -> Iterator[list[SparkStageInfo]]:
+    context, group, ran = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield counts
+        yield ran
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    counts += [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+    ran += [stage for stage in stages if stage and stage.numCompletedTasks]

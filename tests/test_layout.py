@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import RowsChanged
 from chartlake.operators.batches import in_batch_order
+from chartlake.operators.fingerprints import Fingerprint
 from chartlake.operators.zorder import ZCurve
 from chartlake.plans import silver
 from chartlake.plans.gold import publish_gold
-from chartlake.plans.maintenance import maintain_layout, silver_curve
+from chartlake.plans.maintenance import (
+    CLUSTER_COLUMNS,
+    cluster_silver,
+    maintain_layout,
+    silver_curve,
+)
 from chartlake.sources import schemas
 from chartlake.sources.tables import Table
 from chartlake.storage import layout, queries
@@ -24,6 +30,7 @@ from chartlake.storage.skipping import files_read_per_lookup
 from tests.awkward_dataset import write_awkward_dataset
 from tests.builders import data_files, frame, snapshot
 from tests.comparison import assert_matches_sql, rows, run_sql, sorted_rows
+from tests.stages import rows_read
 
 
 @pytest.fixture
@@ -101,6 +108,51 @@ def test_clustered_files_hold_consecutive_sorted_stretches_of_the_curve(fragment
     assert len(by_file) > 10 and along_files == sorted(along_files)
 
 
+def test_clustering_samples_only_the_months_it_cuts_and_counts_silver_once(spark, lake):
+    made = [snapshot(f"v{n}", channel_id=f"c{n % 7}") for n in range(700)]
+    made += [snapshot(None, channel_id=None, published_at=None)] * 300
+    silver.load_snapshots(lake, frame(spark, schemas.SNAPSHOT, made))
+    before, curve = rows(lake.silver.read()), ZCurve.fit(lake.silver.read(), CLUSTER_COLUMNS)
+    with rows_read(spark) as scans:
+        assert cluster_silver(lake, rows_per_file=500) == 1_000
+    # The four whole scans size the files, fit the curve, rewrite the rows and read them back.
+    assert sorted(size for size in scans if size > 1) == [700] + [1_000] * 4
+    assert rows(lake.silver.read()) == before and silver_curve(lake) == curve
+    assert cluster_silver(lake) == 0
+
+
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_crowd_at_one_point_of_the_curve_is_split_evenly(spark, lake, partition_by):
+    made = spark.range(60_000).withColumns(
+        {
+            "x": F.when(F.col("id") % 3 == 0, F.col("id")),
+            "part": F.when(F.col("id") % 5 == 0, F.col("id") % 7),
+        }
+    )
+    table = lake.table("silver", "crowded", made.schema, partition_by)
+    table.swap_in(made)
+    assert layout.cluster(table, ZCurve.fit(made, ["x"]), rows_per_file=10_000) == 60_000
+    task = F.regexp_extract("_file", r"clustered-(\d+)", 1)
+    sizes = [size for _, size in table.read_with_files().groupBy(task).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 11_000
+
+
+def test_a_sound_rewrite_is_accepted_although_a_task_was_observed_twice(fragmented, monkeypatch):
+    overcounted = Fingerprint(3_300, 0)
+    monkeypatch.setattr(layout, "observe_fingerprint", lambda df, _: (df, lambda: overcounted))
+    before = rows(fragmented.read())
+    assert layout.compact(fragmented) == 3_000
+    assert rows(fragmented.read()) == before
+
+
+def test_clustering_that_loses_rows_in_its_shuffle_is_not_swapped_in(fragmented, monkeypatch):
+    monkeypatch.setattr(layout, "_split_at", lambda df, *_: df.dropna(subset="y"))
+    before = data_files(fragmented)
+    with pytest.raises(RowsChanged):
+        layout.cluster(fragmented, ZCurve.fit(fragmented.read(), ["x"]))
+    assert data_files(fragmented) == before
+
+
 def test_compaction_leaves_alone_what_is_compact_already(spark, fragmented):
     layout.compact(fragmented)
     compact = {path for path in data_files(fragmented) if path.parent.name == "part=1"}
