@@ -40,8 +40,10 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
 
     A partition gets at most twice as many files as it needs to keep to ``rows_per_file``.
     An unpartitioned table gets as many as it needs, but never more than it had. Whatever is
-    compact already keeps its files.
+    compact already keeps its files, and an unpartitioned table of one file is not even scanned.
     """
+    if not table.partition_by and len(table.read().inputFiles()) <= 1:
+        return 0
     old, needed = [], {}
     for partition, sizes in _file_sizes(table).items():
         fewest = math.ceil(sum(sizes.values()) / rows_per_file)

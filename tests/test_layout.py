@@ -74,6 +74,16 @@ def test_compaction_never_adds_files_to_an_unpartitioned_table(spark, lake):
     assert len(data_files(table)) == 2
 
 
+@pytest.mark.parametrize("made", [[], [(None,), (1,), (1,)]])
+def test_compaction_does_not_scan_an_unpartitioned_table_of_one_file(spark, lake, made):
+    table = lake.gold("single")
+    table.swap_in(frame(spark, "n INT", made).coalesce(1))
+    before = data_files(table)
+    with rows_read(spark) as scans:
+        assert layout.compact(table, rows_per_file=2) == 0
+    assert not scans and data_files(table) == before
+
+
 def test_a_rewrite_that_alters_a_value_is_not_swapped_in(fragmented, monkeypatch):
     writer = Table._writer
     monkeypatch.setattr(Table, "_writer", lambda table, df: writer(table, df.fillna(0, "y")))
